@@ -1,0 +1,62 @@
+"""The input tables: one Parquet file or folder named ``<table>.parquet`` for each."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridflow.sources.files import Folder
+from gridflow.sources.schemas import INPUTS, ddl, empty_frame
+
+BYTES_PER_BATCH = 256 * 2**30
+
+
+@dataclass(frozen=True)
+class Fleet:
+    """How many districts and meters are expected to report in every cycle."""
+
+    districts: int
+    meters: int
+
+
+def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table with its declared schema.
+
+    A table that nothing has written yet reads as empty and an absent column as null. A missing
+    ``data_dir`` is an error, since it is far more likely a typing mistake.
+    """
+    folder = Folder(spark, data_dir)
+    if folder.exists(f"{table}.parquet"):
+        return spark.read.schema(ddl(INPUTS[table])).parquet(f"{folder.path}/{table}.parquet")
+    if not folder.exists():
+        raise FileNotFoundError(f"No data folder at {data_dir}")
+    return empty_frame(spark, INPUTS[table])
+
+
+def stream_input(
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Follow an input table in place as a stream of its files, for flows that take any order."""
+    # A file stream wants a folder or a pattern; the braces make a pattern of a single file too.
+    pattern = f"{data_dir}/{{{table}.parquet}}"
+    return (
+        spark.readStream.schema(ddl(INPUTS[table]))
+        .option("maxBytesPerTrigger", bytes_per_batch)
+        .parquet(pattern)
+    )
+
+
+def input_size(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The stored size of an input table in bytes."""
+    return Folder(spark, data_dir).size(f"{table}.parquet")
+
+
+def registered_districts(spark: SparkSession, data_dir: str) -> int:
+    return read_input(spark, data_dir, "district_registry").count()
+
+
+def registered_meters(spark: SparkSession, data_dir: str) -> int:
+    return read_input(spark, data_dir, "meter_registry").count()
+
+
+def registered_fleet(spark: SparkSession, data_dir: str) -> Fleet:
+    return Fleet(registered_districts(spark, data_dir), registered_meters(spark, data_dir))

@@ -1,0 +1,57 @@
+"""Replay of stored rows in the order they arrived, for backfills through the streaming flows."""
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridflow.sources.inputs import BYTES_PER_BATCH, input_size, read_input
+from gridflow.sources.tables import TableSpec, Warehouse
+
+MIN_SLICES = 2
+
+
+def slice_count(spark: SparkSession, data_dir: str, table: str) -> int:
+    """How many slices keep each batch of an input table to a workable size."""
+    return max(MIN_SLICES, math.ceil(input_size(spark, data_dir, table) / BYTES_PER_BATCH))
+
+
+def arrival_slices(rows: DataFrame, slices: int) -> list[DataFrame]:
+    """Cut ``rows`` into equal spans of ``received_at``, oldest first. No row is left out."""
+    arrival = F.unix_micros("received_at")
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return [rows]
+    cuts = (first + (last + 1 - first) * index // slices for index in range(slices + 1))
+    return [
+        rows.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
+    ]
+
+
+def replay(rows: DataFrame, warehouse: Warehouse, name: str, slices: int) -> Iterator[DataFrame]:
+    """Deliver ``rows`` to an inbox slice by slice, yielding the inbox's stream after each.
+
+    Files carry no arrival order, which watermarks and cycle closing depend on. Draining the stream
+    after each delivery gives it to them. Replaying into the same warehouse again delivers only the
+    rows that arrived after those already in the inbox.
+    """
+    inbox = warehouse.log(TableSpec(f"inbox/{name}", dict(rows.dtypes)))
+    if inbox.exists():
+        (delivered,) = inbox.read().agg(F.max(F.unix_micros("received_at"))).first()
+        if delivered is not None:
+            rows = rows.where(F.col("received_at") > F.timestamp_micros(F.lit(delivered)))
+    for part in arrival_slices(rows, slices):
+        inbox.append(part)
+        yield inbox.stream()
+
+
+def replay_input(
+    warehouse: Warehouse, data_dir: str, table: str, name: str, columns: Sequence[str] = ("*",)
+) -> Iterator[DataFrame]:
+    """Replay the given columns of an input table through the inbox ``name``."""
+    spark = warehouse.spark
+    rows = read_input(spark, data_dir, table).select(*columns)
+    return replay(rows, warehouse, name, slice_count(spark, data_dir, table))

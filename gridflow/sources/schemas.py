@@ -1,0 +1,194 @@
+"""Schemas of the broker's messages and of the input tables."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Schema = dict[str, str]
+
+METER_TOPIC = "smart_meter_readings"
+DISTRIBUTOR_TOPIC = "distributor_aggregations"
+CONCENTRATOR_TOPIC = "district_aggregations"
+WEATHER_TOPIC = "weather_data"
+NEWS_TOPIC = "rss_industrial_news"
+
+GRID_TOPICS = (METER_TOPIC, DISTRIBUTOR_TOPIC, CONCENTRATOR_TOPIC)
+TOPICS = (*GRID_TOPICS, WEATHER_TOPIC, NEWS_TOPIC)
+
+ARRIVAL: Schema = {"seq": "bigint", "received_at": "timestamp"}
+
+PLACE: Schema = {
+    "concentrator_id": "string",
+    "district": "string",
+    "zone_type": "string",
+    "latitude": "double",
+    "longitude": "double",
+}
+
+FAULT_COUNTS: Schema = {"overload_count": "bigint", "voltage_drop_count": "bigint"}
+
+LOAD_FIGURES: Schema = {
+    "total_energy_consumption": "double",
+    "avg_voltage": "double",
+    "avg_current": "double",
+    "total_meters": "bigint",
+    **FAULT_COUNTS,
+}
+
+METER_READING: Schema = {
+    "level": "string",
+    "cycle_id": "bigint",
+    "city": "string",
+    "meter_id": "string",
+    "distributor_id": "string",
+    **PLACE,
+    "energy_consumption": "double",
+    "voltage": "double",
+    "current": "double",
+    "status": "string",
+    "timestamp": "string",
+}
+
+DISTRIBUTOR_REPORT: Schema = {
+    "level": "string",
+    "cycle_id": "bigint",
+    "city": "string",
+    "distributor_id": "string",
+    **PLACE,
+    **LOAD_FIGURES,
+    "timestamp": "string",
+}
+
+DISTRICT_REPORT: Schema = {
+    "level": "string",
+    "cycle_id": "bigint",
+    "city": "string",
+    **PLACE,
+    **LOAD_FIGURES,
+    "total_distributors": "bigint",
+    "timestamp": "string",
+}
+
+WEATHER_OBSERVATION: Schema = {
+    "source": "string",
+    "city": "string",
+    "timestamp": "string",
+    "temperature": "double",
+    "humidity": "double",
+    "cloudiness": "double",
+    "wind_speed": "double",
+}
+
+WEATHER_LABELS: Schema = {
+    "weather_condition": "string",
+    "cooling_risk": "boolean",
+    "heating_risk": "boolean",
+    "solar_variability_risk": "boolean",
+    "wind_risk": "boolean",
+}
+
+NEWS_BULLETIN: Schema = {
+    "source": "string",
+    "city": "string",
+    "district": "string",
+    "timestamp": "string",
+    "title": "string",
+    "description": "string",
+    "category": "string",
+    "severity": "string",
+    "language": "string",
+}
+
+FORECAST: Schema = {
+    "predicted_cycle_id": "bigint",
+    "based_on_cycle_id": "bigint",
+    "district": "string",
+    "zone_type": "string",
+    "predicted_consumption": "double",
+    "latest_real_consumption": "double",
+    "avg_voltage": "double",
+    "avg_current": "double",
+    "total_meters": "bigint",
+    "prediction_generated_at": "timestamp",
+}
+
+MODEL_METRICS: Schema = {
+    "mae": "double",
+    "rmse": "double",
+    "r2_score": "double",
+    "training_time_seconds": "double",
+    "inference_time_seconds": "double",
+    "train_rows": "bigint",
+    "test_rows": "bigint",
+}
+
+PAYLOADS: dict[str, Schema] = {
+    METER_TOPIC: METER_READING,
+    DISTRIBUTOR_TOPIC: DISTRIBUTOR_REPORT,
+    CONCENTRATOR_TOPIC: {**DISTRICT_REPORT, "district_status": "string"},
+    WEATHER_TOPIC: {**WEATHER_OBSERVATION, **WEATHER_LABELS},
+    NEWS_TOPIC: NEWS_BULLETIN,
+}
+
+INPUTS: dict[str, Schema] = {
+    "broker_messages": {**ARRIVAL, "topic": "string", "payload": "string"},
+    "meter_readings": {**ARRIVAL, **METER_READING},
+    "distributor_reports": {**ARRIVAL, **DISTRIBUTOR_REPORT},
+    "district_reports": {**ARRIVAL, **DISTRICT_REPORT},
+    "weather_observations": {**ARRIVAL, **WEATHER_OBSERVATION},
+    "news_bulletins": {**ARRIVAL, **NEWS_BULLETIN},
+    "forecast_log": {"seq": "bigint", **FORECAST},
+    "district_registry": {"city": "string", **PLACE, "factor": "double"},
+    "meter_registry": {
+        "meter_id": "string",
+        "distributor_id": "string",
+        "concentrator_id": "string",
+        "district": "string",
+    },
+    "model_runs": {
+        "seq": "bigint",
+        "run_id": "bigint",
+        "model_name": "string",
+        "task": "string",
+        **MODEL_METRICS,
+        "created_at": "timestamp",
+    },
+    "cycle_ledger": {
+        "cycle_id": "bigint",
+        "status": "string",
+        "completed_at": "timestamp",
+        "raw_meter_deleted": "boolean",
+    },
+}
+
+
+def ddl(schema: Schema) -> str:
+    """``schema`` as the DDL text that Spark's readers take."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+
+
+def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Exactly the columns of ``schema``, in its order and with its types."""
+    return rows.selectExpr(
+        *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items())
+    )
+
+
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A frame without rows, which the optimizer removes from any plan that uses it."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def literal_frame(
+    spark: SparkSession, schema: Schema, rows: Sequence[Mapping[str, object]]
+) -> DataFrame:
+    """A frame of a handful of values, such as model metrics, built without Python workers."""
+    if not rows:
+        return empty_frame(spark, schema)
+    structs = (
+        F.struct(*(F.lit(row[name]).cast(kind).alias(name) for name, kind in schema.items()))
+        for row in rows
+    )
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
