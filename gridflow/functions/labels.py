@@ -1,6 +1,7 @@
 """Lookups and graded labels."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def look_up(key: Column, values: Mapping[str, float], default: float) -> Column:
     )
 
 
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array literal. Unlike ``F.lit`` it takes one call into the JVM, not one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def percent_light(part: Column, whole: Column, orange_band: tuple[float, float]) -> Column:
     """Traffic light for a percentage: green below the band, orange within it, red above it."""
     low, high = orange_band

@@ -67,7 +67,10 @@ def one_hot_encoded(features: DataFrame, known: DataFrame) -> DataFrame:
     )
     own_columns = (name for name in features.columns if not name.startswith("_"))
     return features.select(
-        *own_columns, offset.alias("width"), slots.alias("slots"), slot_values.alias("slot_values")
+        *own_columns,
+        (offset + len(NUMERIC)).alias("width"),
+        slots.alias("slots"),
+        slot_values.alias("slot_values"),
     )
 
 

@@ -78,12 +78,16 @@ def stratified_split(
     )
 
 
+def is_held_out() -> Column:
+    return F.col("split") == "test"
+
+
 def training_rows(split: DataFrame) -> DataFrame:
-    return split.where(F.col("split") == "train")
+    return split.where(~is_held_out())
 
 
 def held_out_rows(split: DataFrame) -> DataFrame:
-    return split.where(F.col("split") == "test")
+    return split.where(is_held_out())
 
 
 def in_training_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:

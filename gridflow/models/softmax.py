@@ -1,0 +1,186 @@
+"""Multinomial logistic regression on sparse rows, by preconditioned L-BFGS.
+
+Each step is one pass over the examples, so the number of steps is what a fit costs. MLlib scales
+every feature to unit variance internally, which turns the penalty on rare terms into a very badly
+conditioned problem: on TF-IDF weights it takes hundreds of passes. Centring the features and
+scaling by the actual curvature reaches the same optimum in about twenty.
+
+Examples have the columns ``slots`` and ``values``, their non-zero entries, and an integer ``label``.
+Weights have one row per class, with the intercept in the last column.
+"""
+
+import math
+import sys
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gridflow.session import cached
+
+# Tasks get this module's code with their closure, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_ITERATIONS = 1_000
+GRADIENT_TOLERANCE = 1e-4
+
+_HISTORY = 20
+_SUFFICIENT_DECREASE = 1e-4
+_SHRINK_STEP = 0.25
+# With more tasks than this, their partial sums are combined on the executors first.
+_MAX_COLLECTED_SUMS = 64
+
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+Preconditioner = Callable[[np.ndarray], np.ndarray]
+
+
+class _SparseRows:
+    """A batch of examples as a matrix, with a last column of ones for the intercept."""
+
+    def __init__(self, slots: pa.ListArray, values: pa.ListArray):
+        self.count = len(slots)
+        self.rows = np.repeat(np.arange(self.count), slots.value_lengths().to_numpy())
+        self.slots = slots.flatten().to_numpy()
+        self.values = values.flatten().to_numpy()
+
+    def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self.rows, self.values * row[self.slots], self.count) for row in weights]
+        scores = np.stack(sums, axis=1) + weights[:, -1]
+        return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+
+    def column_sums(self, row_weights: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+        sums = np.bincount(self.slots, self.values**power * row_weights[self.rows], width)
+        return np.append(sums, row_weights.sum())
+
+
+def fit_softmax(
+    examples: DataFrame,
+    width: int,
+    classes: int,
+    penalty: float,
+    tolerance: float = GRADIENT_TOLERANCE,
+) -> np.ndarray:
+    """The weights that minimise the summed log loss plus ``penalty`` times half their squared norm.
+
+    Intercepts are not penalised.
+    """
+
+    def moments(rows: _SparseRows, labels: np.ndarray) -> np.ndarray:
+        sums = (rows.column_sums(np.ones(rows.count), width, power) for power in (1, 2))
+        return np.concatenate([*sums, np.bincount(labels, minlength=classes)])
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def loss_and_gradient(rows: _SparseRows, labels: np.ndarray) -> np.ndarray:
+            log_probabilities = rows.log_probabilities(weights)
+            is_label = labels[:, None] == np.arange(classes)
+            errors = np.exp(log_probabilities) - is_label
+            gradient = [rows.column_sums(error, width) for error in errors.T]
+            return np.append(gradient, -log_probabilities[is_label].sum())
+
+        means = _sum_over(examples, tasks, loss_and_gradient) / count
+        loss = means[-1] + (ridge * weights**2).sum() / 2
+        return loss, means[:-1].reshape(weights.shape) + ridge * weights
+
+    with cached(examples):
+        tasks = examples.rdd.getNumPartitions()
+        totals = _sum_over(examples, tasks, moments)
+        count = totals[width]
+        mean, mean_square, shares = np.split(totals / count, [width + 1, 2 * (width + 1)])
+        ridge = np.append(np.full(width, penalty / count), 0.0)
+        start = np.column_stack([np.zeros((classes, width)), np.log(shares)])
+        precondition = _preconditioner(mean, mean_square, shares, ridge)
+        return _minimise(objective, start, precondition, tolerance)
+
+
+def class_probabilities(weights: np.ndarray, slots: Column, values: Column) -> Column:
+    """Each row's probability of every class, as an array."""
+
+    @F.arrow_udf("array<double>")
+    def probabilities(slots: pa.Array, values: pa.Array) -> pa.Array:
+        matrix = np.exp(_SparseRows(slots, values).log_probabilities(weights))
+        offsets = np.arange(0, matrix.size + 1, len(weights), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+    return probabilities(slots, values)
+
+
+def _sum_over(
+    examples: DataFrame, tasks: int, measure: Callable[[_SparseRows, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """Add up a vector-valued ``measure`` over all batches of examples."""
+
+    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_one_sum(
+            measure(_SparseRows(batch["slots"], batch["values"]), batch["label"].to_numpy())
+            for batch in batches
+        )
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_one_sum(np.frombuffer(part.as_py()) for batch in batches for part in batch["sum"])
+
+    sums = examples.mapInArrow(measure_batches, "sum binary")
+    if tasks > _MAX_COLLECTED_SUMS:
+        sums = sums.repartition(math.isqrt(tasks)).mapInArrow(combine, "sum binary")
+    return sum(np.frombuffer(row["sum"]) for row in sums.collect())
+
+
+def _as_one_sum(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = sum(vectors)
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"sum": [total.tobytes()]})
+
+
+def _preconditioner(
+    mean: np.ndarray, mean_square: np.ndarray, shares: np.ndarray, ridge: np.ndarray
+) -> Preconditioner:
+    """The inverse of the Hessian's diagonal at the start, taken for centred features."""
+    centre = np.append(mean[:-1], 0.0)
+    curvature = np.outer(shares * (1 - shares), mean_square - centre**2) + ridge
+
+    def precondition(gradient: np.ndarray) -> np.ndarray:
+        step = (gradient - np.outer(gradient[:, -1], centre)) / curvature
+        step[:, -1] -= step @ centre
+        return step
+
+    return precondition
+
+
+def _minimise(
+    objective: Objective, point: np.ndarray, precondition: Preconditioner, tolerance: float
+) -> np.ndarray:
+    """L-BFGS with backtracking, for a convex objective."""
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
+    loss, gradient = objective(point)
+    stride = 1.0
+    for _ in range(MAX_ITERATIONS):
+        if np.abs(gradient).max() <= tolerance:
+            break
+        step = -stride * _inverse_hessian_times(gradient, history, precondition)
+        new_loss, new_gradient = objective(point + step)
+        if new_loss <= loss + _SUFFICIENT_DECREASE * np.vdot(gradient, step):
+            history.append((step, new_gradient - gradient))
+            point, loss, gradient, stride = point + step, new_loss, new_gradient, 1.0
+        else:
+            stride *= _SHRINK_STEP
+    return point
+
+
+def _inverse_hessian_times(
+    vector: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]], precondition: Preconditioner
+) -> np.ndarray:
+    """The two-loop recursion of Nocedal (1980) over past steps and their changes of gradient."""
+    amounts = []
+    for step, change in reversed(history):
+        amounts.append(np.vdot(step, vector) / np.vdot(step, change))
+        vector = vector - amounts[-1] * change
+    vector = precondition(vector)
+    if history:
+        step, change = history[-1]
+        vector *= np.vdot(step, change) / np.vdot(change, precondition(change))
+    for step, change in history:
+        vector += (amounts.pop() - np.vdot(change, vector) / np.vdot(step, change)) * step
+    return vector

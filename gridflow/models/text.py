@@ -3,33 +3,29 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    ElementwiseProduct,
-    IndexToString,
-    Normalizer,
-    StringIndexer,
-)
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.functions.labels import constant_array
 from gridflow.functions.text import tokens, with_bigrams
-from gridflow.models.holdout import class_sizes, held_out_rows, in_training_layout, training_rows
+from gridflow.models.holdout import class_sizes, held_out_rows, in_training_layout, is_held_out
+from gridflow.models.softmax import class_probabilities, fit_softmax
 from gridflow.operators.joins import overall
 from gridflow.operators.news import term_frequencies
-from gridflow.operators.ordering import top_rows
 from gridflow.session import checkpointed
 
 VOCABULARY_SIZE = 3_000
 MIN_TOKEN_LENGTH = 2
-MAX_ITERATIONS = 1_000
-# The weight of the summed log loss against the L2 penalty.
-INVERSE_PENALTY = 1.0
+L2_PENALTY = 1.0
+
+# A classifier holds a weight for every category and term, so categories must be a modest list.
+MAX_CATEGORIES = 1_000
 
 
 def with_terms(items: DataFrame) -> DataFrame:
@@ -40,119 +36,137 @@ def with_terms(items: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TfIdf:
-    """The commonest terms of some texts, and the stages that weigh them into unit vectors."""
+    """A vocabulary, with the number of texts that hold each term out of ``item_count``."""
 
-    vocabulary: DataFrame
-    stages: Sequence[Transformer]
+    terms: Sequence[str]
+    document_counts: Sequence[int]
+    item_count: int
 
     @classmethod
     def fit(cls, items: DataFrame, item_count: int, size: int = VOCABULARY_SIZE) -> "TfIdf":
         """Choose the ``size`` terms that occur most often, ties in code point order."""
         frequencies = term_frequencies(with_terms(items), F.col("terms"))
-        vocabulary = checkpointed(top_rows(frequencies, [F.desc("occurrences"), "term"], size))
-        entries = sorted(vocabulary.select("position", "term", "item_count").collect())
-        # A vector needs a slot even where no text has a term. The empty term never matches.
-        _, terms, holders = zip(*entries or [(1, "", 0)], strict=True)
+        commonest = frequencies.orderBy(F.desc("occurrences"), "term").take(size)
+        if not commonest:
+            # A vector needs at least one slot. No text holds the empty term.
+            return cls([""], [0], item_count)
+        return cls([row.term for row in commonest], [row.item_count for row in commonest], item_count)
+
+    @cached_property
+    def _pipeline(self) -> PipelineModel:
         # The added 1 keeps a term that every text holds from being ignored.
-        rarity = [math.log((1 + item_count) / (1 + count)) + 1 for count in holders]
+        rarity = [math.log((1 + self.item_count) / (1 + count)) + 1 for count in self.document_counts]
         stages = [
-            CountVectorizerModel.from_vocabulary(list(terms), inputCol="terms", outputCol="counts"),
-            ElementwiseProduct(
-                scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="weighted"
-            ),
-            Normalizer(inputCol="weighted", outputCol="features"),
+            CountVectorizerModel.from_vocabulary(list(self.terms), "terms", "counts"),
+            ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="raw"),
+            Normalizer(inputCol="raw", outputCol="unit"),
         ]
-        return cls(vocabulary, stages)
+        return PipelineModel(stages)
 
     def transform(self, items: DataFrame) -> DataFrame:
-        """Add the vectors ``counts`` and ``features``."""
-        return PipelineModel(list(self.stages)).transform(with_terms(items))
+        """Add arrays of each item's vocabulary ``slots``, their ``counts`` and unit-length ``values``."""
+        return self._pipeline.transform(with_terms(items)).select(
+            *items.columns,
+            F.unwrap_udt("counts")["indices"].alias("slots"),
+            F.unwrap_udt("counts")["values"].alias("counts"),
+            F.unwrap_udt("unit")["values"].alias("values"),
+        )
 
     def weights(self, items: DataFrame) -> DataFrame:
         """One row for each item and vocabulary term in it, computed without a shuffle."""
-        counts, features = F.unwrap_udt("counts"), F.unwrap_udt("features")
-        entries = F.arrays_zip(
-            counts["indices"].alias("slot"),
-            counts["values"].alias("term_count"),
-            features["values"].alias("weight"),
-        )
-        # The vocabulary was cut to a fixed number of terms.
-        terms = F.broadcast(self.vocabulary)
+        entries = F.inline(F.arrays_zip("slots", "counts", "values")).alias("slot", "count", "weight")
+        slot = F.col("slot")
         return (
             self.transform(items)
-            .select("seq", F.inline(entries))
-            .join(terms, F.col("slot") + 1 == F.col("position"))
+            .select("seq", entries)
             .select(
                 "seq",
-                "term",
-                F.col("term_count").cast("bigint"),
-                F.col("item_count").alias("document_count"),
+                constant_array(self.terms, "string")[slot].alias("term"),
+                F.col("count").cast("bigint").alias("term_count"),
+                constant_array(self.document_counts, "bigint")[slot].alias("document_count"),
                 "weight",
             )
         )
 
 
-def fit_classifier(items: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of ``category`` on the TF-IDF weights of ``text``."""
-    item_count = items.count()
+@dataclass(frozen=True)
+class NewsClassifier:
+    """A logistic regression of the category on TF-IDF weights."""
+
+    tfidf: TfIdf
+    categories: Sequence[str]
+    weights: np.ndarray
+
+
+def fit_classifier(items: DataFrame) -> NewsClassifier | None:
+    """Learn ``category`` from ``text``. Without items there is no classifier."""
+    sizes = dict(class_sizes(items, "category").take(MAX_CATEGORIES + 1))
+    if not sizes:
+        return None
+    if len(sizes) > MAX_CATEGORIES:
+        raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories")
+    categories, item_count = sorted(sizes), sum(sizes.values())
+    items = in_training_layout(items.select("seq", "text", "category"), ["seq"], item_count)
     tfidf = TfIdf.fit(items, item_count)
-    indexer = StringIndexer(inputCol="category", outputCol="label").fit(items)
-    laid_out = in_training_layout(items.select("seq", "text", "category"), ["seq"], item_count)
-    examples = indexer.transform(tfidf.transform(laid_out)).select("features", "label")
-    regression = LogisticRegression(
-        maxIter=MAX_ITERATIONS, regParam=1 / (INVERSE_PENALTY * item_count), standardization=False
-    )
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return PipelineModel([*tfidf.stages, regression.fit(checkpointed(examples)), namer])
+    label = F.array_position(constant_array(categories, "string"), F.col("category")) - 1
+    examples = tfidf.transform(items).select("slots", "values", label.alias("label"))
+    # Two classes share one decision boundary, each holding half of its weights.
+    penalty = 2 * L2_PENALTY if len(categories) == 2 else L2_PENALTY
+    weights = fit_softmax(examples, len(tfidf.terms), len(categories), penalty)
+    return NewsClassifier(tfidf, categories, weights)
 
 
-def classified(items: DataFrame, classifier: PipelineModel | None) -> DataFrame:
+def classified(items: DataFrame, classifier: NewsClassifier | None) -> DataFrame:
     """Add ``predicted_category`` and its probability, ``confidence``. Works on streams too.
 
     Without a classifier there are no rows.
     """
     if classifier is None:
-        return items.limit(0).withColumns({"predicted_category": F.lit(""), "confidence": F.lit(0.0)})
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return classifier.transform(with_terms(items)).select(
-        *items.columns, "predicted_category", confidence.alias("confidence")
+        return items.limit(0).selectExpr("*", "'' AS predicted_category", "0D AS confidence")
+    probabilities = class_probabilities(classifier.weights, F.col("slots"), F.col("values"))
+    confidence = F.array_max("probabilities")
+    likeliest = F.array_position("probabilities", confidence) - 1
+    return (
+        classifier.tfidf.transform(items)
+        .withColumn("probabilities", probabilities)
+        .select(
+            *items.columns,
+            constant_array(classifier.categories, "string")[likeliest].alias("predicted_category"),
+            confidence.alias("confidence"),
+        )
     )
 
 
-def fit_on_split(split: DataFrame) -> PipelineModel | None:
-    """The classifier of a split's training items, or none if the split is empty."""
-    return None if split.isEmpty() else fit_classifier(training_rows(split))
-
-
-def class_metrics(split: DataFrame, classifier: PipelineModel | None) -> DataFrame:
+def class_metrics(split: DataFrame, classifier: NewsClassifier | None) -> DataFrame:
     """Each category's counts and F1 on the held-out items, next to the accuracy and weighted F1."""
-    confusion = checkpointed(
-        classified(held_out_rows(split), classifier).groupBy("category", "predicted_category").count()
-    )
-    hits = F.when(F.col("category") == F.col("predicted_category"), F.col("count"))
-    actual = confusion.groupBy("category").agg(
-        F.sum("count").alias("support"), F.sum(hits).alias("correct_count")
-    )
-    predicted = confusion.groupBy(F.col("predicted_category").alias("category")).agg(
-        F.sum("count").alias("predicted_count")
+    is_correct = F.col("category") == F.col("predicted_category")
+    guesses = (
+        classified(held_out_rows(split), classifier)
+        .groupBy("predicted_category")
+        .agg(F.count("*").alias("predicted_count"), F.count_if(is_correct).alias("correct_count"))
+        .withColumnRenamed("predicted_category", "category")
     )
     f1 = F.try_divide(2 * F.col("correct_count"), F.col("support") + F.col("predicted_count"))
     classes = checkpointed(
-        class_sizes(split, "category")
-        .join(actual, "category", "left")
-        .join(predicted, "category", "left")
+        split.groupBy("category")
+        .agg(F.count("*").alias("class_size"), F.count_if(is_held_out()).alias("support"))
+        .join(guesses, "category", "left")
         .fillna(0)
         .withColumn("class_f1", F.coalesce(f1, F.lit(0.0)))
     )
-    weighted_f1 = F.sum(F.col("class_f1") * F.col("support"))
-    return classes.select(
+    totals = F.struct(
+        F.sum("class_size").alias("total_rows"),
+        F.try_divide(F.sum("correct_count"), F.sum("support")).alias("accuracy"),
+        F.try_divide(F.sum(F.col("class_f1") * F.col("support")), F.sum("support")).alias("f1_score"),
+    )
+    return classes.withColumn("totals", overall(classes, totals)).select(
         "category",
         "class_size",
-        overall(classes, F.sum("class_size")).alias("total_rows"),
+        "totals.total_rows",
         "support",
         "predicted_count",
         "correct_count",
         "class_f1",
-        overall(classes, F.try_divide(F.sum("correct_count"), F.sum("support"))).alias("accuracy"),
-        overall(classes, F.try_divide(weighted_f1, F.sum("support"))).alias("f1_score"),
+        "totals.accuracy",
+        "totals.f1_score",
     )

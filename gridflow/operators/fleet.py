@@ -1,5 +1,7 @@
 """Audits of the meter fleet: which meters report twice, not at all, or from the wrong place."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ _DEVICE_COUNTS = {
 _CYCLES_PER_STRETCH = 1024
 
 
+@dataclass(frozen=True)
+class Fleet:
+    """How many districts and meters are expected to report in every cycle."""
+
+    districts: int
+    meters: int
+
+
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """Meters with several rows in one cycle.
 

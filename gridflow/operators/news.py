@@ -134,7 +134,7 @@ def commonest_words(bulletins: DataFrame, words: int = CLOUD_WORDS) -> DataFrame
         labelled(bulletins), tokens(full_text(), CLOUD_MIN_WORD_LENGTH), ["category"]
     )
     top = top_per_key(counts, ["category"], [F.desc("occurrences"), "term"], words)
-    return top.withColumnRenamed("term", "word")
+    return top.selectExpr("category", "position", "term AS word", "occurrences", "item_count")
 
 
 def low_voltage_with_outage_news(

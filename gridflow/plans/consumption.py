@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import iso_text
+from gridflow.inputs import district_rows, read_input
 from gridflow.operators import consumption, districts, hierarchy, incidents, risk
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.readings import failed_checks, flagged, with_values
 from gridflow.session import checkpointed
-from gridflow.sources.inputs import read_input
 from gridflow.sources.messages import encode
-from gridflow.sources.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, FAULT_COUNTS, LOAD_FIGURES
+from gridflow.sources.schemas import (
+    CONCENTRATOR_TOPIC,
+    DISTRIBUTOR_TOPIC,
+    FAULT_COUNTS,
+    LOAD_FIGURES,
+)
 from gridflow.sources.tables import Warehouse
+from gridflow.stores.raw import write_outbox
 
 _CONCENTRATOR_COLUMNS = (
     *hierarchy.CONCENTRATOR_KEY,
@@ -104,7 +110,7 @@ def hierarchy_rollup_job(spark: SparkSession, data_dir: str, output: str | None
     }
     for topic, rows in levels.items():
         timed = rows.withColumn("timestamp", iso_text(F.current_timestamp()))
-        _write_outbox(warehouse, topic, encode(timed, topic))
+        write_outbox(warehouse, topic, encode(timed, topic))
     return concentrators.select(*_CONCENTRATOR_COLUMNS, "district_status")
 
 
@@ -117,7 +123,7 @@ def rollup_message_publish(
     def publish(table: str, topic: str) -> DataFrame:
         messages = encode(read_input(spark, data_dir, table).distinct(), topic, "seq")
         stored = warehouse.publish(f"sent/{topic}", messages)
-        _write_outbox(warehouse, topic, stored)
+        write_outbox(warehouse, topic, stored)
         return stored
 
     distributors = publish("distributor_reports", DISTRIBUTOR_TOPIC)
@@ -134,30 +140,24 @@ def energy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_saturation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each district's load against its capacity, with saturation and voltage lights."""
-    rows = districts.current_rows(read_input(spark, data_dir, "district_reports"))
+    rows = district_rows(spark, data_dir)
     return risk.saturation(rows, read_input(spark, data_dir, "district_registry"))
 
 
 def low_load_windows(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
     """Find each district's quietest hours of the day, for planning maintenance."""
-    rows = districts.current_rows(read_input(spark, data_dir, "district_reports"))
-    return districts.quietest_hours(rows, hours)
+    return districts.quietest_hours(district_rows(spark, data_dir), hours)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an incident log by merging a district's alerts of consecutive cycles into episodes."""
-    rows = districts.current_rows(read_input(spark, data_dir, "district_reports"))
-    return districts.episodes(rows)
+    return districts.episodes(district_rows(spark, data_dir))
 
 
 def voltage_incident_areas(
     spark: SparkSession, data_dir: str, within_km: float = incidents.NEIGHBOUR_KM
 ) -> DataFrame:
     """Join the voltage alerts of nearby districts and adjacent cycles into wide-area incidents."""
-    rows = districts.current_rows(read_input(spark, data_dir, "district_reports"))
-    alerts = incidents.located_voltage_alerts(rows, read_input(spark, data_dir, "district_registry"))
+    registry = read_input(spark, data_dir, "district_registry")
+    alerts = incidents.located_voltage_alerts(district_rows(spark, data_dir), registry)
     return incidents.incident_areas(alerts, within_km)
-
-
-def _write_outbox(warehouse: Warehouse, topic: str, messages: DataFrame) -> None:
-    warehouse.publish(f"outbox/{topic}", messages.select("payload"), file_format="text")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridflow.inputs import read_input
 from gridflow.models import fraud, profiles
 from gridflow.operators import customers
 from gridflow.operators.readings import billable
-from gridflow.sources.inputs import read_input
 from gridflow.sources.tables import Warehouse
 
 

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.inputs import district_rows, read_input
 from gridflow.operators import dashboard
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.districts import current_rows, highest_cycle, latest_states
 from gridflow.operators.forecasts import last_writes, with_forecast
 from gridflow.operators.risk import district_status
 from gridflow.session import checkpointed, concurrently
-from gridflow.sources.inputs import read_input
 from gridflow.sources.schemas import LOAD_FIGURES
 from gridflow.sources.tables import Warehouse
 
@@ -56,35 +56,35 @@ def dashboard_refresh_job(
 def cycle_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures and the status of every cycle."""
     ledger = read_input(spark, data_dir, "cycle_ledger")
-    return dashboard.headline_figures(_district_rows(spark, data_dir), ledger)
+    return dashboard.headline_figures(district_rows(spark, data_dir), ledger)
 
 
 def district_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the districts of every cycle by the energy they used."""
-    rows = _district_rows(spark, data_dir)
+    rows = district_rows(spark, data_dir)
     return dashboard.ranked(rows.select(*DISTRICT_KEY, "zone_type", "total_energy_consumption"))
 
 
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each cycle's load by zone type, with every zone's share."""
-    return dashboard.zone_shares(_district_rows(spark, data_dir))
+    return dashboard.zone_shares(district_rows(spark, data_dir))
 
 
 def recent_heatmap(
     spark: SparkSession, data_dir: str, newest: int = dashboard.HEATMAP_ROWS
 ) -> DataFrame:
     """Build the live heatmap of energy by district and minute from the newest district rows."""
-    return dashboard.minute_heatmap(_district_rows(spark, data_dir), newest)
+    return dashboard.minute_heatmap(district_rows(spark, data_dir), newest)
 
 
 def hourly_heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the whole history out as a matrix of energy by district and hour of the day."""
-    return dashboard.hour_matrix(_district_rows(spark, data_dir))
+    return dashboard.hour_matrix(district_rows(spark, data_dir))
 
 
 def voltage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each district's mean voltage as a series in cycle order, ready to chart."""
-    return dashboard.voltage_series(_district_rows(spark, data_dir))
+    return dashboard.voltage_series(district_rows(spark, data_dir))
 
 
 def latest_district_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,10 +114,6 @@ def selector_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selector_choices(read_input(spark, data_dir, "district_reports"))
 
 
-def _district_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rows(read_input(spark, data_dir, "district_reports"))
-
-
 def _snapshot(selected: DataFrame, ledger: DataFrame, forecasts: DataFrame) -> DataFrame:
     described = dashboard.with_cycle_status(dashboard.ranked(selected), ledger)
     return with_forecast(described, forecasts).select(

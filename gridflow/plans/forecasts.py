@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.inputs import district_rows, read_input
 from gridflow.operators import forecasts, model_log, shedding
 from gridflow.operators.dashboard import ranked
-from gridflow.operators.districts import current_rows
 from gridflow.operators.readings import billable
-from gridflow.sources.inputs import read_input
 from gridflow.sources.schemas import MODEL_METRICS
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import COMPARISONS
@@ -48,7 +47,7 @@ def forecast_accuracy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictive_saturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn where a forecast nears capacity, and show whether the measured load bore it out."""
-    measured = current_rows(read_input(spark, data_dir, "district_reports"))
+    measured = district_rows(spark, data_dir)
     return forecasts.with_outcome(_warnings(spark, data_dir), measured).select(
         *forecasts.FORECAST_KEY,
         "capacity",
@@ -88,7 +87,7 @@ def model_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.compared(
-        current_rows(read_input(spark, data_dir, "district_reports")),
+        district_rows(spark, data_dir),
         forecasts.last_writes(read_input(spark, data_dir, "forecast_log")),
     )
 

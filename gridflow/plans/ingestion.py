@@ -6,18 +6,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.inputs import (
+    read_input,
+    registered_districts,
+    registered_fleet,
+    replay_input,
+    stream_input,
+)
 from gridflow.operators.cycles import PURGE_GRACE
 from gridflow.sources.broker import subscribe_to_log
-from gridflow.sources.inputs import read_input, registered_districts, registered_fleet, stream_input
 from gridflow.sources.messages import decode_readings, rejections
-from gridflow.sources.replay import replay_input
 from gridflow.sources.schemas import INPUTS, LOAD_FIGURES, METER_TOPIC, empty_frame
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.districts import DISTRICT_LOAD, REPRESENTATION
 from gridflow.stores.ledger import Ledger
 from gridflow.stores.quality import QUALITY_REPORT, REPORT_COLUMNS
 from gridflow.stores.raw import LANDED, NEWS, WEATHER
-from gridflow.streaming.ingestion import start_meter_reports, start_news, start_service, start_weather
+from gridflow.streaming.ingestion import (
+    start_meter_reports,
+    start_news,
+    start_service,
+    start_weather,
+)
 from gridflow.streaming.landing import start_cycle_closing, start_landing
 from gridflow.streaming.runner import supervise
 

@@ -5,12 +5,11 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.inputs import district_rows, read_input
 from gridflow.models import text
-from gridflow.models.holdout import stratified_split
+from gridflow.models.holdout import stratified_split, training_rows
 from gridflow.operators import news
-from gridflow.operators.districts import current_rows
 from gridflow.session import checkpointed
-from gridflow.sources.inputs import read_input
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.news import NEWS_REPORTS, store_classifier_metrics
 
@@ -36,7 +35,7 @@ def news_tfidf_weights(
 def news_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn news categories from text, and classify the training and held-out items."""
     split = _split_texts(spark, data_dir)
-    return text.classified(split, text.fit_on_split(split)).select(
+    return text.classified(split, text.fit_classifier(training_rows(split))).select(
         "seq", "category", "split", "predicted_category", "confidence"
     )
 
@@ -44,7 +43,7 @@ def news_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the news classifier on held-out items: accuracy, weighted F1 and counts per class."""
     split = _split_texts(spark, data_dir)
-    return text.class_metrics(split, text.fit_on_split(split))
+    return text.class_metrics(split, text.fit_classifier(training_rows(split)))
 
 
 def news_risk_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,7 +54,7 @@ def news_risk_job(spark: SparkSession, data_dir: str, output: str | None = None)
     warehouse = Warehouse(spark, output)
     split = _split_texts(spark, data_dir)
     started = time.monotonic()
-    classifier = text.fit_on_split(split)
+    classifier = text.fit_classifier(training_rows(split))
     fitted = time.monotonic()
     if classifier is not None:
         metrics = text.class_metrics(split, classifier)
@@ -80,7 +79,7 @@ def news_state_at_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each bulletin to the state that its district was in when it was published."""
     return news.with_state_when_published(
         read_input(spark, data_dir, "news_bulletins"),
-        current_rows(read_input(spark, data_dir, "district_reports")),
+        district_rows(spark, data_dir),
     )
 
 
@@ -101,7 +100,7 @@ def news_word_cloud(spark: SparkSession, data_dir: str, words: int = news.CLOUD_
 def inspection_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call for an inspection where low voltage coincides with news of failures, cuts or overloads."""
     return news.low_voltage_with_outage_news(
-        current_rows(read_input(spark, data_dir, "district_reports")),
+        district_rows(spark, data_dir),
         read_input(spark, data_dir, "news_bulletins"),
     )
 

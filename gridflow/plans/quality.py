@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.inputs import read_input, registered_districts, registered_meters
 from gridflow.operators import cycles, fleet, quality, sketches
 from gridflow.operators.consumption import representation_counts, representation_rates
 from gridflow.operators.joins import overall
 from gridflow.operators.readings import complete, flagged
 from gridflow.session import checkpointed
-from gridflow.sources.inputs import read_input, registered_districts, registered_meters
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.quality import (
     METER_SUMMARIES,

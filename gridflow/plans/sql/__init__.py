@@ -7,13 +7,19 @@ subqueries that they have in common.
 
 from importlib.resources import files
 
+_FOLDER = files(__name__)
+_SHARED = "shared.sql"
+
+
+def with_shared(select: str) -> str:
+    """Make a self-contained statement of a query that uses the shared subqueries."""
+    return f"{_FOLDER.joinpath(_SHARED).read_text('utf-8')}SELECT * FROM (\n{select})"
+
 
 def statements() -> dict[str, str]:
-    """A self-contained statement for each job that has one, by the job's name."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in files(__name__).iterdir()
-        if file.name.endswith(".sql")
+    """The statement of each job that has one, by the job's name."""
+    return {
+        file.name.removesuffix(".sql"): with_shared(file.read_text("utf-8"))
+        for file in sorted(_FOLDER.iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql") and file.name != _SHARED
     }
-    shared = texts.pop("shared")
-    return {name: f"{shared}SELECT * FROM (\n{texts[name]})" for name in sorted(texts)}

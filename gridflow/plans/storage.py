@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.inputs import read_input, registered_districts, slice_count
 from gridflow.operators import cycles
 from gridflow.operators.consumption import DISTRICT_KEY, arrived_late, load_totals
 from gridflow.operators.joins import lookup_join, overall
-from gridflow.operators.readings import flagged
+from gridflow.operators.readings import flagged, with_values
 from gridflow.operators.risk import district_status
 from gridflow.session import checkpointed
-from gridflow.sources.inputs import read_input, registered_districts
-from gridflow.sources.replay import arrival_slices, slice_count
+from gridflow.sources.replay import arrival_slices
 from gridflow.sources.schemas import LOAD_FIGURES
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.districts import DISTRICT_HISTORY, DISTRICT_LOAD, add_load_totals
@@ -32,7 +32,7 @@ def district_table_upsert(
 ) -> DataFrame:
     """Apply district reports batch by batch to a table that keeps each key's newest report."""
     table = Warehouse(spark, output).keyed(DISTRICT_HISTORY)
-    reports = read_input(spark, data_dir, "district_reports")
+    reports = with_values(read_input(spark, data_dir, "district_reports"), *DISTRICT_KEY)
     for batch in arrival_slices(reports, slice_count(spark, data_dir, "district_reports")):
         table.upsert_changed(batch)
     return table.read().select(

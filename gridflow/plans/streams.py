@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridflow.inputs import read_input, replay_input, stream_input
 from gridflow.models.text import fit_classifier
 from gridflow.operators.forecasts import last_writes
 from gridflow.operators.news import prepared
 from gridflow.operators.readings import READING_KEY
-from gridflow.sources.inputs import read_input, stream_input
-from gridflow.sources.replay import replay_input
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import FORECAST_ALERTS
-from gridflow.stores.news import SCORED_NEWS, has_classifier, save_classifier
+from gridflow.stores.news import SCORED_NEWS, save_classifier, saved_classifier
 from gridflow.stores.raw import UNIQUE_READINGS
 from gridflow.streaming.forecasts import start_forecast_alerts
 from gridflow.streaming.news import CHECKED_INCIDENTS, start_incident_checks, start_news_scoring
 from gridflow.streaming.readings import (
-    CLOSED_SESSIONS,
+    FAULT_SESSIONS,
     QUARTER_HOUR_LOAD,
-    open_fault_sessions,
     start_deduplication,
     start_fault_sessions,
     start_quarter_hours,
@@ -52,8 +50,7 @@ def stream_fault_sessions(
     columns = ("received_at", "level", "distributor_id", "status", "voltage")
     for readings in replay_input(warehouse, data_dir, "meter_readings", "fault_sessions", columns):
         supervise(start_fault_sessions(readings, warehouse))
-    under_way = warehouse.publish("open_fault_sessions", open_fault_sessions(warehouse))
-    sessions = warehouse.log(CLOSED_SESSIONS).read().unionByName(under_way)
+    sessions = warehouse.keyed(FAULT_SESSIONS).read()
     return sessions.select(
         "distributor_id",
         "session_start",
@@ -89,11 +86,13 @@ def stream_news_fault_join(
 def stream_news_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Classify and risk-score live news with a classifier trained once on the stored bulletins."""
     warehouse = Warehouse(spark, output)
-    items = prepared(read_input(spark, data_dir, "news_bulletins"))
-    if not has_classifier(warehouse) and not items.isEmpty():
-        save_classifier(warehouse, fit_classifier(items))
-    if has_classifier(warehouse):
-        supervise(start_news_scoring(stream_input(spark, data_dir, "broker_messages"), warehouse))
+    if saved_classifier(warehouse) is None:
+        trained = fit_classifier(prepared(read_input(spark, data_dir, "news_bulletins")))
+        if trained is not None:
+            save_classifier(warehouse, trained)
+    if (classifier := saved_classifier(warehouse)) is not None:
+        messages = stream_input(spark, data_dir, "broker_messages")
+        supervise(start_news_scoring(messages, classifier, warehouse))
     scored = warehouse.log(SCORED_NEWS).read()
     return scored.select(
         "seq", "district", "severity", "original_category", "predicted_category", "risk_score"

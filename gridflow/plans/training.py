@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.inputs import district_rows, read_input
 from gridflow.models import backtest
 from gridflow.models.features import TARGET, feature_table, one_hot_encoded
 from gridflow.models.holdout import MIN_LOAD_ROWS, random_split
@@ -10,12 +11,10 @@ from gridflow.models.linear import fit_linear
 from gridflow.models.selection import best_trial, next_cycle_forecasts, run_trials, scored_split
 from gridflow.models.trees import fit_boosted, fit_forest
 from gridflow.operators.consumption import DISTRICT_KEY, assessed, load_totals
-from gridflow.operators.districts import current_rows
 from gridflow.operators.forecasts import compared, last_writes
 from gridflow.operators.joins import overall
 from gridflow.operators.readings import flagged
 from gridflow.session import checkpointed
-from gridflow.sources.inputs import read_input
 from gridflow.sources.schemas import Schema, empty_frame, literal_frame
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import (
@@ -56,7 +55,7 @@ _COMPARISON: Schema = {
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the district history into the cleaned feature table that the load models train on."""
-    return feature_table(_district_rows(spark, data_dir))
+    return feature_table(district_rows(spark, data_dir))
 
 
 def forecast_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None)
     stored = warehouse.keyed(FORECASTS)
     stored.upsert(last_writes(read_input(spark, data_dir, "forecast_log")), "opening")
     store_forecasts(warehouse, forecasts)
-    errors = compared(_district_rows(spark, data_dir), stored.read())
+    errors = compared(district_rows(spark, data_dir), stored.read())
     warehouse.keyed(COMPARISONS).upsert_changed(errors)
     return forecasts.withColumn("model_name", F.lit(best.name)).select(*_NEW_FORECASTS)
 
@@ -138,19 +137,15 @@ def readings_to_forecast(spark: SparkSession, data_dir: str, output: str | None
 
 def district_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure true forecast skill: fit each district on its past and test it on its future."""
-    return backtest.backtest_districts(_district_rows(spark, data_dir))
+    return backtest.backtest_districts(district_rows(spark, data_dir))
 
 
 def weather_informed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each next cycle from recent load and the city's weather, on the latest cycles."""
     observations = read_input(spark, data_dir, "weather_observations")
-    examples = backtest.weather_examples(_district_rows(spark, data_dir), observations)
+    examples = backtest.weather_examples(district_rows(spark, data_dir), observations)
     return backtest.backtest_with_weather(examples)
 
 
-def _district_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_rows(read_input(spark, data_dir, "district_reports"))
-
-
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpointed(random_split(forecast_features(spark, data_dir), DISTRICT_KEY))

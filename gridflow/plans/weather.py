@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridflow.inputs import district_rows, read_input
 from gridflow.operators import weather
-from gridflow.operators.districts import current_rows
-from gridflow.sources.inputs import read_input
 from gridflow.sources.schemas import WEATHER_LABELS
 
 
@@ -17,7 +16,7 @@ def weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_at_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every district's load the weather last observed in its city."""
     return weather.with_last_observation(
-        current_rows(read_input(spark, data_dir, "district_reports")),
+        district_rows(spark, data_dir),
         read_input(spark, data_dir, "weather_observations"),
     )
 
@@ -25,6 +24,6 @@ def weather_at_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each district's load follows temperature, and how high it runs in hot hours."""
     return weather.temperature_sensitivity(
-        current_rows(read_input(spark, data_dir, "district_reports")),
+        district_rows(spark, data_dir),
         read_input(spark, data_dir, "weather_observations"),
     )

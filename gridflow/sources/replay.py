@@ -1,22 +1,13 @@
 """Replay of stored rows in the order they arrived, for backfills through the streaming flows."""
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.sources.inputs import BYTES_PER_BATCH, input_size, read_input
 from gridflow.sources.tables import TableSpec, Warehouse
 
-MIN_SLICES = 2
-
-
-def slice_count(spark: SparkSession, data_dir: str, table: str) -> int:
-    """How many slices keep each batch of an input table to a workable size."""
-    return max(MIN_SLICES, math.ceil(input_size(spark, data_dir, table) / BYTES_PER_BATCH))
-
 
 def arrival_slices(rows: DataFrame, slices: int) -> list[DataFrame]:
     """Cut ``rows`` into equal spans of ``received_at``, oldest first. No row is left out."""
@@ -46,12 +37,3 @@ def replay(rows: DataFrame, warehouse: Warehouse, name: str, slices: int) -> Ite
     for part in arrival_slices(rows, slices):
         inbox.append(part)
         yield inbox.stream()
-
-
-def replay_input(
-    warehouse: Warehouse, data_dir: str, table: str, name: str, columns: Sequence[str] = ("*",)
-) -> Iterator[DataFrame]:
-    """Replay the given columns of an input table through the inbox ``name``."""
-    spark = warehouse.spark
-    rows = read_input(spark, data_dir, table).select(*columns)
-    return replay(rows, warehouse, name, slice_count(spark, data_dir, table))

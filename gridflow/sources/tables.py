@@ -91,6 +91,9 @@ class Warehouse:
         report.replace(rows)
         return report.read()
 
+    def is_published(self, name: str) -> bool:
+        return Report(self, TableSpec(name, {})).exists()
+
     def published(self, name: str, file_format: str = "parquet") -> DataFrame:
         """The current edition of a report."""
         return Report(self, TableSpec(name, {}, file_format=file_format)).read()
@@ -270,19 +273,18 @@ class KeyedTable(_Table):
         return with_keys_in(self.read(around=keys), keys, keys.columns)
 
     def upsert(
-        self, rows: DataFrame, load: str | None = None, within: DataFrame | None = None
+        self, rows: DataFrame, load: str | None = None, replacing: DataFrame | None = None
     ) -> None:
         """Insert or replace ``rows``, which hold each key at most once.
 
-        With ``within``, stored rows that match it and are not among ``rows`` are withdrawn in the
-        same commit. That is how an alert disappears when its cause does.
+        Stored rows given as ``replacing`` are withdrawn in the same commit, unless ``rows`` has
+        their key. That is how an alert disappears when its cause does.
         """
         if self.has_load(load):
             return
-        changes = conform(rows, self.spec.schema).withColumn(_LIVE, F.lit(True))
-        if within is not None and self.exists():
-            withdrawn = self.matching(within).select(*self.spec.schema, F.lit(False).alias(_LIVE))
-            changes = changes.unionByName(withdrawn)
+        changes = rows.select(*self.spec.schema, F.lit(True).alias(_LIVE))
+        if replacing is not None:
+            changes = changes.union(replacing.select(*self.spec.schema, F.lit(False)))
         self._write(changes, load, regroup=True)
 
     def upsert_changed(self, rows: DataFrame) -> None:

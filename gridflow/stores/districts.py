@@ -99,8 +99,8 @@ def add_load_totals(
         revised = totals.select(*DISTRICT_KEY)
 
         def update_alerts() -> None:
-            alerts = risk_alerts(table.matching(revised))
-            warehouse.keyed(DISTRICT_ALERTS).upsert(alerts, load, within=revised)
+            alerts = warehouse.keyed(DISTRICT_ALERTS)
+            alerts.upsert(risk_alerts(table.matching(revised)), load, alerts.matching(revised))
 
         def update_progress() -> None:
             if expected_districts is not None:

@@ -1,6 +1,7 @@
 """Forecasts, their errors, and the log of the models that made them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ _ERRORS: Schema = {
     "percentage_error": "double",
 }
 
-FORECASTS = TableSpec("forecasts", FORECAST, keys=FORECAST_KEY)
+FORECASTS = TableSpec(
+    "forecasts", FORECAST, keys=FORECAST_KEY, blocks=replace(ONE_DAY, column="predicted_cycle_id")
+)
 
 COMPARISONS = TableSpec(
     "forecast_comparisons",

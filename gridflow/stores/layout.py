@@ -1,6 +1,13 @@
-"""How stored tables are split into folders."""
+"""How stored tables are split into folders, and looking rows up by time."""
 
-from gridflow.sources.tables import Blocks
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridflow.functions.clock import floor_time
+from gridflow.operators.joins import with_keys_in
+from gridflow.sources.tables import Blocks, KeyedTable, LogTable
 
 # Raw readings are purged a cycle at a time.
 EACH_CYCLE = Blocks("cycle_id", 1)
@@ -11,5 +18,25 @@ TWO_HOURS = Blocks("cycle_id", 8)
 # Tables that are written in bulk.
 ONE_DAY = Blocks("cycle_id", 96)
 
-# Tables that are looked up by time instead of by cycle.
-SIX_HOURS_OF_ARRIVAL = Blocks("received_at", 6 * 3600)
+
+def six_hours_of(time_column: str) -> Blocks:
+    """The layout of tables that are looked up by time instead of by cycle."""
+    return Blocks(time_column, 6 * 3600)
+
+
+def stored_near(
+    table: LogTable | KeyedTable, rows: DataFrame, key: str, period: timedelta, periods: int = 1
+) -> DataFrame:
+    """The rows of a time-partitioned table that lie near one of ``rows`` with the same ``key``.
+
+    Time is cut into fixed periods, and near means at most ``periods`` of them away. That includes
+    everything within ``periods`` times ``period``. Only the folders concerned are read.
+    """
+    at = table.spec.blocks.column
+    own_period = floor_time(F.col(at), period)
+    around = F.array(*(F.col("_period") + step * period for step in range(-periods, periods + 1)))
+    wanted = rows.select(key, own_period.alias("_period")).distinct()
+    wanted = wanted.withColumn("_period", F.explode(around))
+    stored = table.read(around=wanted.withColumnRenamed("_period", at))
+    nearby = with_keys_in(stored.withColumn("_period", own_period), wanted, [key, "_period"])
+    return nearby.drop("_period")

@@ -1,11 +1,13 @@
 """Scored news, and the saved classifier that scores it."""
 
-import time
+from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.models.text import NewsClassifier, TfIdf
 from gridflow.operators.news import REPORT_KEY
 from gridflow.sources.schemas import Schema
 from gridflow.sources.tables import TableSpec, Warehouse
@@ -60,18 +62,20 @@ def store_classifier_metrics(
     warehouse.publish(CLASSIFIER_METRICS, record)
 
 
-def has_classifier(warehouse: Warehouse) -> bool:
-    return bool(warehouse.folder(_CLASSIFIER).children("_saved"))
+def save_classifier(warehouse: Warehouse, classifier: NewsClassifier) -> None:
+    """Make ``classifier`` the one that scores live news."""
+    record = {
+        **asdict(classifier.tfidf),
+        "categories": classifier.categories,
+        "weights": classifier.weights.tolist(),
+    }
+    warehouse.publish(_CLASSIFIER, warehouse.spark.createDataFrame(pa.Table.from_pylist([record])))
 
 
-def save_classifier(warehouse: Warehouse, classifier: PipelineModel) -> None:
-    """Save a new version of the classifier. It counts only once it is complete."""
-    folder, version = warehouse.folder(_CLASSIFIER), time.time_ns()
-    classifier.save(f"{folder.path}/{version}")
-    folder.touch(f"_saved/{version}")
-
-
-def saved_classifier(warehouse: Warehouse) -> PipelineModel:
-    """The version of the classifier that was saved last."""
-    folder = warehouse.folder(_CLASSIFIER)
-    return PipelineModel.load(f"{folder.path}/{max(folder.children('_saved'))}")
+def saved_classifier(warehouse: Warehouse) -> NewsClassifier | None:
+    """The classifier that was saved last, if any."""
+    if not warehouse.is_published(_CLASSIFIER):
+        return None
+    record = warehouse.published(_CLASSIFIER).first()
+    tfidf = TfIdf(record.terms, record.document_counts, record.item_count)
+    return NewsClassifier(tfidf, record.categories, np.array(record.weights))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from gridflow.operators import quality
+from gridflow.operators.fleet import Fleet
 from gridflow.operators.readings import CHECK_COUNTS
 from gridflow.session import cached
-from gridflow.sources.inputs import Fleet
 from gridflow.sources.schemas import Schema
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import TWO_HOURS
@@ -67,5 +67,6 @@ def add_to_quality_report(warehouse: Warehouse, flagged: DataFrame, load: str, f
 
 def replace_quality_alerts(warehouse: Warehouse, report: DataFrame, load: str | None = None) -> None:
     """Make the stored alerts of the report's cycles exactly those that the report sets off."""
-    alerts = quality.alerts_on_quality(report)
-    warehouse.keyed(QUALITY_ALERTS).upsert(alerts, load, within=report.select("cycle_id"))
+    table = warehouse.keyed(QUALITY_ALERTS)
+    raised_before = table.matching(report.select("cycle_id"))
+    table.upsert(quality.alerts_on_quality(report), load, replacing=raised_before)

@@ -1,4 +1,4 @@
-"""Append-only tables of messages as they came in."""
+"""Tables of messages as they came in, and the outbox of those that go out."""
 
 from functools import partial
 
@@ -19,7 +19,7 @@ from gridflow.sources.schemas import (
     WEATHER_TOPIC,
 )
 from gridflow.sources.tables import TableSpec, Warehouse
-from gridflow.stores.layout import EACH_CYCLE, SIX_HOURS_OF_ARRIVAL, TWO_HOURS
+from gridflow.stores.layout import EACH_CYCLE, TWO_HOURS, six_hours_of
 
 LANDED = {
     topic: TableSpec(
@@ -34,7 +34,7 @@ WEATHER, NEWS = (
     TableSpec(
         topic,
         {**ARRIVAL, "readable": "boolean", **PAYLOADS[topic]},
-        blocks=SIX_HOURS_OF_ARRIVAL,
+        blocks=six_hours_of("received_at"),
         stamp="processed_at",
     )
     for topic in (WEATHER_TOPIC, NEWS_TOPIC)
@@ -83,3 +83,14 @@ def archive_manifest(warehouse: Warehouse) -> DataFrame:
             F.sum("energy_consumption").alias("total_energy_consumption"),
         )
     )
+
+
+def write_outbox(warehouse: Warehouse, topic: str, messages: DataFrame) -> None:
+    """Write a topic's outgoing messages to its own folder as UTF-8 JSON lines."""
+    warehouse.publish(f"outbox/{topic}", messages.select("payload"), file_format="text")
+
+
+def read_outbox(warehouse: Warehouse, topic: str) -> DataFrame:
+    """The messages last written to a topic's outbox."""
+    lines = warehouse.published(f"outbox/{topic}", file_format="text")
+    return lines.select(F.lit(topic).alias("topic"), F.col("value").alias("payload"))

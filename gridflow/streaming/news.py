@@ -6,23 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridflow.functions.clock import floor_time
-from gridflow.models.text import classified
+from gridflow.models.text import NewsClassifier, classified
 from gridflow.operators import news
-from gridflow.operators.joins import with_keys_in
 from gridflow.operators.readings import meter_level, with_values
 from gridflow.session import cached
 from gridflow.sources.messages import decode_news
 from gridflow.sources.schemas import ARRIVAL
 from gridflow.sources.tables import TableSpec, Warehouse
-from gridflow.stores.layout import SIX_HOURS_OF_ARRIVAL
-from gridflow.stores.news import SCORED_NEWS, saved_classifier
+from gridflow.stores.layout import six_hours_of, stored_near
+from gridflow.stores.news import SCORED_NEWS
 from gridflow.streaming.runner import start_flow
 
 OUTAGE_SIGNS = TableSpec(
     "outage_signs",
     {**ARRIVAL, "district": "string", "is_incident": "boolean", "voltage": "double"},
-    blocks=SIX_HOURS_OF_ARRIVAL,
+    blocks=six_hours_of("received_at"),
 )
 
 CHECKED_INCIDENTS = TableSpec(
@@ -38,16 +36,18 @@ CHECKED_INCIDENTS = TableSpec(
     keys=("seq",),
 )
 
-_PLACE_AND_TIME = ["district", "period"]
-
 
 def start_news_scoring(
-    messages: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
+    messages: DataFrame,
+    classifier: NewsClassifier,
+    warehouse: Warehouse,
+    interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Classify and risk-score news messages with the classifier saved in the warehouse."""
+    """Classify every news message that has a text, and score its risk by the predicted category."""
     items = news.prepared(decode_news(messages)).withColumnRenamed("category", "original_category")
-    scored = news.with_risk_score(classified(items, saved_classifier(warehouse)), "predicted_category")
-    return start_flow(scored, warehouse, "news_scoring", warehouse.log(SCORED_NEWS).append, interval)
+    scored = news.with_risk_score(classified(items, classifier), "predicted_category")
+    sink = warehouse.log(SCORED_NEWS).append
+    return start_flow(scored, warehouse, "news_scoring", sink, interval)
 
 
 def start_incident_checks(
@@ -63,30 +63,23 @@ def start_incident_checks(
     district brings very many of both. Both are logged instead, and each batch recounts the
     incidents near it, so it does not matter which stream runs ahead or by how much.
     """
-    incidents = news.incident_bulletins(bulletins).withColumn("is_incident", F.lit(True))
+    incidents = news.incident_bulletins(bulletins)
     drops = (
         with_values(meter_level(readings), "district")
         .where(F.col("status") == "voltage_drop")
         .select(*ARRIVAL, "district", F.lit(False).alias("is_incident"), "voltage")
     )
     log = warehouse.log(OUTAGE_SIGNS)
-    period = floor_time(F.col("received_at"), reach)
-
-    def logged_near(batch: DataFrame, steps: int) -> DataFrame:
-        """The logged signs within so many periods of one of the batch's, in the same district."""
-        nearby = F.array(*(F.col("period") + step * reach for step in range(-steps, steps + 1)))
-        touched = batch.select("district", period.alias("period")).distinct()
-        periods = touched.withColumn("period", F.explode(nearby))
-        signs = log.read(around=periods.withColumnRenamed("period", "received_at"))
-        return with_keys_in(signs.withColumn("period", period), periods, _PLACE_AND_TIME)
 
     def recount(batch: DataFrame, load: str) -> None:
         with cached(batch):
             log.append(batch, load)
-            affected = logged_near(batch, 1).where("is_incident").select(*ARRIVAL, "district")
-            evidence = logged_near(batch, 2).where("NOT is_incident")
-            checked = news.confirmed_by_drops(affected, evidence, reach)
+            affected = stored_near(log, batch, "district", reach).where("is_incident")
+            evidence = stored_near(log, batch, "district", reach, 2).where("NOT is_incident")
+            checked = news.confirmed_by_drops(affected.select(*incidents.columns), evidence, reach)
             warehouse.keyed(CHECKED_INCIDENTS).upsert(checked, load)
 
-    signs = incidents.unionByName(drops, allowMissingColumns=True)
+    signs = drops.unionByName(
+        incidents.withColumn("is_incident", F.lit(True)), allowMissingColumns=True
+    )
     return start_flow(signs, warehouse, "incident_checks", recount, interval)

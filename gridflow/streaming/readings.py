@@ -6,24 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridflow.functions.clock import CYCLE, MICROSECOND, interval_text, seconds_between, sent_at
+from gridflow.functions.clock import CYCLE, interval_text, seconds_between, sent_at
 from gridflow.functions.labels import first_match
-from gridflow.operators.readings import (
-    FAULT_STATUSES,
-    complete,
-    fault_counts,
-    identified,
-    meter_level,
-    with_values,
-)
-from gridflow.session import session_setting
-from gridflow.sources.schemas import FAULT_COUNTS, INPUTS, empty_frame
-from gridflow.sources.tables import Blocks, TableSpec, Warehouse
+from gridflow.operators import faults
+from gridflow.operators.readings import complete, fault_counts, identified, with_values
+from gridflow.session import cached
+from gridflow.sources.schemas import FAULT_COUNTS, INPUTS
+from gridflow.sources.tables import TableSpec, Warehouse
+from gridflow.stores.layout import six_hours_of, stored_near
 from gridflow.stores.raw import UNIQUE_READINGS
-from gridflow.streaming.runner import progress_folder, start_flow, stateful
+from gridflow.streaming.runner import start_flow, stateful
 
 CLOCK_TOLERANCE = timedelta(minutes=30)
-SESSION_GAP = 2 * CYCLE
 
 # How far the partitions of a live topic may lag behind one another.
 ARRIVAL_SLACK = timedelta(minutes=5)
@@ -39,13 +33,13 @@ QUARTER_HOUR_LOAD = TableSpec(
         **FAULT_COUNTS,
     },
     keys=("window_start", "district"),
-    blocks=Blocks("window_start", 24 * 3600),
+    blocks=six_hours_of("window_start"),
 )
 
 MISTIMED_READINGS = TableSpec("mistimed_readings", {**INPUTS["meter_readings"], "reason": "string"})
 
-CLOSED_SESSIONS = TableSpec(
-    "closed_fault_sessions",
+FAULT_SESSIONS = TableSpec(
+    "fault_sessions",
     {
         "distributor_id": "string",
         "session_start": "timestamp",
@@ -53,11 +47,10 @@ CLOSED_SESSIONS = TableSpec(
         **FAULT_COUNTS,
         "min_voltage": "double",
     },
+    keys=("distributor_id", "last_fault_at"),
+    blocks=six_hours_of("last_fault_at"),
 )
 
-_SESSION_FLOW = "fault_sessions"
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 def start_quarter_hours(
     readings: DataFrame,
@@ -103,41 +96,22 @@ def start_fault_sessions(
     readings: DataFrame,
     warehouse: Warehouse,
     interval: timedelta | None = None,
-    gap: timedelta = SESSION_GAP,
+    gap: timedelta = faults.SESSION_GAP,
 ) -> StreamingQuery:
     """Group each distributor's faults, in arrival order, into bursts that ``gap`` of quiet ends.
 
-    A burst is stored once it has ended; ``open_fault_sessions`` shows those still under way.
+    A streaming session window would show a burst only after it is over. Here the table always holds
+    those under way too: each batch extends the stored bursts that ended shortly before its own.
     """
-    # Spark would join a fault that comes exactly one gap later to the same session.
-    session = F.session_window("received_at", interval_text(gap - MICROSECOND))
-    sessions = (
-        with_values(meter_level(readings), "distributor_id")
-        .where(F.col("status").isin(*FAULT_STATUSES))
-        .withWatermark("received_at", interval_text(ARRIVAL_SLACK))
-        .groupBy("distributor_id", session)
-        .agg(
-            F.min("received_at").alias("session_start"),
-            F.max("received_at").alias("last_fault_at"),
-            *fault_counts(),
-            F.min("voltage").alias("min_voltage"),
-        )
-    )
-    sink = stateful(warehouse.log(CLOSED_SESSIONS).append)
-    # Otherwise every fault of a failing distributor would be shuffled to a single task.
-    with session_setting(readings.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-        return start_flow(sessions, warehouse, _SESSION_FLOW, sink, interval)
-
-
-def open_fault_sessions(warehouse: Warehouse) -> DataFrame:
-    """The bursts that were still under way at the flow's last batch, read from its state."""
-    progress = progress_folder(warehouse, _SESSION_FLOW)
-    if not progress.children("commits"):
-        return empty_frame(warehouse.spark, CLOSED_SESSIONS.schema)
-    # State holds the grouping columns and then the aggregates, in order but without their names.
-    key, *aggregates = CLOSED_SESSIONS.schema
-    state = warehouse.spark.read.format("statestore").load(progress.path)
-    return state.select("value.*").toDF(key, "window", *aggregates).drop("window")
+    table = warehouse.keyed(FAULT_SESSIONS)
+
+    def extend(batch: DataFrame, load: str) -> None:
+        with cached(faults.fragments(batch, gap)) as fragments:
+            recent = stored_near(table, fragments, "distributor_id", gap)
+            sessions = faults.sessions(recent.unionByName(fragments), gap)
+            table.upsert(sessions, load, replacing=recent)
+
+    return start_flow(faults.fault_readings(readings), warehouse, "fault_sessions", extend, interval)
 
 
 def start_deduplication(

@@ -1,14 +1,31 @@
-"""Comparing results as unordered sets of rows."""
+"""Running SQL on the input tables, and comparing results as unordered sets of rows."""
 
 import math
 from datetime import datetime
 
+import duckdb
 import pyarrow as pa
 
+from gridflow.plans.sql import with_shared
+from gridflow.sources.schemas import INPUTS
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement in DuckDB, with the input tables as views."""
+    with duckdb.connect() as connection:
+        for name in INPUTS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return pa.table(connection.sql(statement))
+
+
+def query(data_dir: str, select: str) -> list[dict]:
+    """The rows of a query that may use the shared subqueries."""
+    return run_sql(data_dir, with_shared(select)).to_pylist()
+
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
-    """Both have the same columns and rows, in any row order. Doubles may differ by ``tolerance``."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    """Both have the same columns and rows, in any row order. Doubles may differ slightly."""
+    assert actual.column_names == expected.column_names, actual.column_names
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
