@@ -1,8 +1,13 @@
 """Tokens, terms and one-line summaries."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
 
 def has_content(text: Column) -> Column:
     """Whether ``text`` holds anything but Unicode white space."""
@@ -11,7 +16,13 @@ def has_content(text: Column) -> Column:
 
 def tokens(text: Column, min_length: int = 1) -> Column:
     """The runs of Unicode letters, digits and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(rf"[\p{{L}}\p{{N}}_]{{{min_length},}}"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_WORD_CHARACTER}{{{min_length},}}"), 0)
+
+
+def mentions_any(text: Column, words: Sequence[str]) -> Column:
+    """Whether one of the lower-case ``words`` is a token of ``text``."""
+    choices = "|".join(map(re.escape, words))
+    return F.lower(text).rlike(f"(?<!{_WORD_CHARACTER})(?:{choices})(?!{_WORD_CHARACTER})")
 
 
 def with_bigrams(words: Column) -> Column:

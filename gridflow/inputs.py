@@ -14,7 +14,6 @@ from gridflow.sources.tables import Warehouse
 from gridflow.stores.views import stored_as_input
 
 BYTES_PER_BATCH = 256 * 2**30
-MIN_SLICES = 2
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,31 +36,46 @@ def district_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
     """Follow an input table in place as a stream of its files, for flows that take any order."""
+    reader = spark.readStream.schema(ddl(INPUTS[table]))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream wants a folder or a pattern; the braces make a pattern of a single file too.
-    pattern = f"{data_dir}/{{{table}.parquet}}"
-    return (
-        spark.readStream.schema(ddl(INPUTS[table]))
-        .option("maxBytesPerTrigger", bytes_per_batch)
-        .parquet(pattern)
-    )
-
-
-def slice_count(spark: SparkSession, data_dir: str, table: str) -> int:
-    """How many slices keep each batch of an input table to a workable size."""
-    size = Folder(spark, data_dir).size(f"{table}.parquet")
-    return max(MIN_SLICES, math.ceil(size / BYTES_PER_BATCH))
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def replay_input(
-    warehouse: Warehouse, data_dir: str, table: str, name: str, columns: Sequence[str] = ("*",)
+def stream_in_arrival_order(
+    warehouse: Warehouse,
+    data_dir: str,
+    table: str,
+    flow: str,
+    columns: Sequence[str] = ("*",),
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> Iterator[DataFrame]:
-    """Replay columns of an input table through the inbox ``name``, for flows that need order."""
-    spark = warehouse.spark
-    rows = read_input(spark, data_dir, table).select(*columns)
-    return replay(rows, warehouse, name, slice_count(spark, data_dir, table))
+    """Streams to drain one after another, whose batches follow the table's order of arrival.
+
+    A table that fits one batch is read in place, since there is no order within a batch. A larger
+    one is replayed in slices through an inbox. A flow keeps the kind of source that it began with,
+    because its saved progress refers to that source's files.
+    """
+    spark, markers = warehouse.spark, warehouse.folder(f"sources/{flow}")
+    slices = slice_count(spark, data_dir, table, bytes_per_batch)
+    if not markers.exists():
+        markers.touch("in_place" if slices == 1 else "replayed")
+    if markers.exists("in_place"):
+        yield stream_input(spark, data_dir, table, bytes_per_batch=None).select(*columns)
+    else:
+        rows = read_input(spark, data_dir, table).select(*columns)
+        yield from replay(rows, warehouse, flow, slices)
+
+
+def slice_count(
+    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> int:
+    """How many slices keep each batch of an input table to a workable size."""
+    return max(1, math.ceil(Folder(spark, data_dir).size(f"{table}.parquet") / bytes_per_batch))
 
 
 def registered_districts(spark: SparkSession, data_dir: str) -> int:

@@ -5,13 +5,12 @@ They take one row per cycle and district, so a window over a district holds at m
 
 import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import fraction_of_day
 from gridflow.models.features import TARGET
+from gridflow.models.least_squares import fit_formula
 from gridflow.operators.ordering import ARRIVAL_ORDER
 from gridflow.operators.readings import with_values
 from gridflow.operators.temporal import as_of_join
@@ -21,7 +20,7 @@ MIN_PAIRS = 36
 TEST_PERIOD_SHARE = 0.25
 
 _DAILY_HARMONICS = 4
-_RIDGE = 1e-6
+_RIDGE = 1e-3
 
 
 def with_predecessor(districts: DataFrame, *columns: str) -> DataFrame:
@@ -101,23 +100,16 @@ def backtest_with_weather(examples: DataFrame) -> DataFrame:
     """
     examples = checkpointed(examples)
     is_test = F.col("cycle_id") >= F.lit(_first_test_cycle(examples))
-    design = examples.withColumns(
-        {
-            "features": _change_features(),
-            "label": F.col("actual") - F.col("previous"),
-            "weight": 1 / (1 + F.abs("previous")),
-        }
+    previous = F.col("previous")
+    change = fit_formula(
+        examples.where(~is_test),
+        [previous * shape for shape in _daily_and_weather_shapes()],
+        F.col("actual") - previous,
+        weight=1 / (1 + F.abs(previous)),
+        ridge=_RIDGE,
     )
-    train, test = design.where(~is_test), design.where(is_test)
-    if train.isEmpty():
-        scored = test.withColumn("prediction", F.lit(0.0))
-    else:
-        regression = LinearRegression(
-            weightCol="weight", fitIntercept=False, regParam=_RIDGE, solver="normal"
-        )
-        scored = regression.fit(train).transform(test)
-    predicted = F.greatest(F.col("previous") + F.col("prediction"), F.lit(0.0))
-    return scored.select(
+    predicted = F.greatest(previous + change, F.lit(0.0))
+    return examples.where(is_test).select(
         "cycle_id", "district", "previous", "temperature", "actual", predicted.alias("predicted")
     )
 
@@ -128,9 +120,8 @@ def _first_test_cycle(examples: DataFrame) -> int | None:
     return cycles.orderBy(F.desc("cycle_id")).limit(test_cycles).agg(F.min("cycle_id")).first()[0]
 
 
-def _change_features() -> Column:
+def _daily_and_weather_shapes() -> list[Column]:
     angle = 2 * math.pi * fraction_of_day(F.col("known_at"))
     waves = (wave(angle * k) for k in range(1, _DAILY_HARMONICS + 1) for wave in (F.sin, F.cos))
     weather = (F.coalesce("temperature", F.lit(0.0)), F.isnull("temperature").cast("double"))
-    shapes = (F.lit(1.0), *waves, *weather)
-    return array_to_vector(F.array(*(F.col("previous") * shape for shape in shapes)))
+    return [F.lit(1.0), *waves, *weather]

@@ -63,7 +63,8 @@ def one_hot_encoded(features: DataFrame, known: DataFrame) -> DataFrame:
     entries += [(offset + index, F.col(name).cast("double")) for index, name in enumerate(NUMERIC)]
     occupied = [slot.isNotNull() & (value != 0) for slot, value in entries]
     slots, slot_values = (
-        F.array_compact(F.array(*map(F.when, occupied, part))) for part in zip(*entries, strict=True)
+        F.array_compact(F.array(*map(F.when, occupied, part)))
+        for part in zip(*entries, strict=True)
     )
     own_columns = (name for name in features.columns if not name.startswith("_"))
     return features.select(

@@ -66,7 +66,7 @@ def tampering_signals(billable: DataFrame) -> DataFrame:
 
 
 def scored(signals: DataFrame, suspicious_from: float = SUSPICIOUS_FROM) -> DataFrame:
-    """Add ``fraud_score``: by how many deviations a meter's worst sign, its ``reason``, is abnormal.
+    """Add ``fraud_score``: how many deviations a meter's worst sign, its ``reason``, is off.
 
     Normal is learned from the fleet's quartiles, which the tampered meters themselves hardly move.
     """

@@ -54,10 +54,11 @@ def class_sizes(items: DataFrame, label: str) -> DataFrame:
 def stratified_split(
     items: DataFrame, label: str, keys: Sequence[str], min_rows: int = MIN_TEXTS, seed: int = SEED
 ) -> DataFrame:
-    """Add a ``split`` that holds out the same share of every class, to the nearest item.
+    """Add a ``split`` that holds out the same share of every class and of all, to within one item.
 
-    If a class has a single item, all items are split together and ``stratified`` is false. Too few
-    items or classes give no rows.
+    The items are lined up class by class in random order, and picked at even steps. If a class has
+    a single item, classes are ignored and ``stratified`` is false. Too few items or classes give no
+    rows.
     """
     sizes = class_sizes(items, label)
     class_count, total, smallest = sizes.agg(
@@ -66,15 +67,15 @@ def stratified_split(
     if class_count < MIN_CLASSES or total < min_rows:
         items = items.limit(0)
     stratified = class_count > 0 and smallest > 1
-    drawn = with_position(items, [_shuffled(keys, seed), *keys], [label] if stratified else [])
-    stratum_size = F.col("class_size") if stratified else F.lit(total or 0)
-    test_count = F.round(stratum_size * held_out_share(F.lit(total or 0)))
+    drawn = with_position(items, [*([label] if stratified else []), _shuffled(keys, seed), *keys])
+    position, share = F.col("position"), held_out_share(F.lit(total or 0))
+    is_picked = F.floor(position * share) > F.floor((position - 1) * share)
     return lookup_join(drawn, sizes, [label]).select(
         *items.columns,
         "class_size",
         F.lit(class_count).cast("bigint").alias("class_count"),
         F.lit(stratified).alias("stratified"),
-        _side(F.col("position") <= test_count).alias("split"),
+        _side(is_picked).alias("split"),
     )
 
 

@@ -9,17 +9,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.models.features import NUMERIC, TARGET, CategoryLevels
+from gridflow.models.least_squares import fit_formula
 
 MAX_ZONE_COLUMNS = 32
 
-# A column whose variation within districts is below this share of its size is rounding noise.
-_CONSTANT_BELOW = 1e-20
-_COLLINEAR_BELOW = 1e-10
 _CONVERGED_BELOW = 1e-5
 
 
@@ -34,8 +31,8 @@ class LinearLoadModel:
         rows = rows.withColumn("predicted", self.formula)
         for effect in self.effects:
             rows = effect.attach(rows, "_effect")
-            rows = rows.withColumn("predicted", F.col("predicted") + F.col("_effect")).drop("_effect")
-        return rows
+            rows = rows.withColumn("predicted", F.col("predicted") + F.col("_effect"))
+        return rows.drop("_effect")
 
 
 def fit_linear(train: DataFrame, max_zone_columns: int = MAX_ZONE_COLUMNS) -> LinearLoadModel:
@@ -55,39 +52,9 @@ def fit_linear(train: DataFrame, max_zone_columns: int = MAX_ZONE_COLUMNS) -> Li
 def _fit_within_districts(
     train: DataFrame, terms: Sequence[Column], target: Column
 ) -> LinearLoadModel:
-    scatter, squares = _scatter_within_districts(train, [*terms, target])
-    weights = _solve(scatter[:-1, :-1], scatter[:-1, -1], squares[:-1])
-    formula = sum((term * float(w) for term, w in zip(terms, weights, strict=True)), F.lit(0.0))
-    return LinearLoadModel(formula, [CategoryLevels.fit(train, "district", F.avg(target - formula))])
-
-
-def _scatter_within_districts(
-    rows: DataFrame, columns: Sequence[Column]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The summed products of deviations from district means, and each column's sum of squares."""
-    indexes = range(len(columns))
-    products = (F.covar_pop("value", F.col("values")[other]) * F.count("*") for other in indexes)
-    matrix_rows = (
-        rows.select("district", F.array(*columns).alias("values"))
-        .repartition("district")
-        .select("*", F.posexplode("values").alias("index", "value"))
-        .groupBy("district", "index")
-        .agg(F.array(*products).alias("products"), F.sum(F.col("value") ** 2).alias("squares"))
-        .groupBy("index")
-        .agg(F.array(*(F.sum(F.col("products")[other]) for other in indexes)), F.sum("squares"))
-        .collect()
-    )
-    _, scatter, squares = zip(*sorted(matrix_rows), strict=True)
-    return np.array(scatter), np.array(squares)
-
-
-def _solve(scatter: np.ndarray, moments: np.ndarray, squares: np.ndarray) -> np.ndarray:
-    """Solve the normal equations. Constant terms get no weight and collinear ones share theirs."""
-    variation = scatter.diagonal()
-    varies = variation > _CONSTANT_BELOW * squares
-    scale = varies / np.sqrt(np.where(varies, variation, 1.0))
-    correlations = scatter * np.outer(scale, scale)
-    return scale * np.linalg.lstsq(correlations, moments * scale, rcond=_COLLINEAR_BELOW)[0]
+    formula = fit_formula(train, terms, target, within="district")
+    effects = CategoryLevels.fit(train, "district", F.avg(target - formula))
+    return LinearLoadModel(formula, [effects])
 
 
 def _backfit_zones(

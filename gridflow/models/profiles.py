@@ -29,11 +29,15 @@ def daily_profiles(billable: DataFrame) -> DataFrame:
     known = F.array_compact("means")
 
     def share(mean: Column) -> Column:
-        return F.round(F.coalesce(mean, "typical") / (F.col("typical") * len(_HOURS)), _PROFILE_DIGITS)
+        return F.round(
+            F.coalesce(mean, "typical") / (F.col("typical") * len(_HOURS)), _PROFILE_DIGITS
+        )
 
     return (
         billable.select(
-            "meter_id", hour_of_day(sent_at()).alias("hour"), F.col("energy_consumption").alias("energy")
+            "meter_id",
+            hour_of_day(sent_at()).alias("hour"),
+            F.col("energy_consumption").alias("energy"),
         )
         # Narrow rows are cheaper to shuffle than partial means for every hour.
         .repartition("meter_id")

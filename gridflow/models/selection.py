@@ -51,7 +51,9 @@ def scored_split(split: DataFrame, trainer: Trainer) -> DataFrame:
         scored = split.withColumn("predicted", F.lit(None).cast("double"))
     else:
         scored = trainer(training_rows(split)).predict(split)
-    return scored.select("cycle_id", "district", "split", F.col(TARGET).alias("actual"), "predicted")
+    return scored.select(
+        "cycle_id", "district", "split", F.col(TARGET).alias("actual"), "predicted"
+    )
 
 
 def run_trials(split: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS) -> list[Trial]:
@@ -69,9 +71,11 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
 
 
 def next_cycle_forecasts(features: DataFrame, model: LoadModel) -> DataFrame:
-    """Forecast the cycle after the highest one, from each district's own last row, never below 0."""
+    """Forecast the cycle after the highest one, from each district's last row, never below 0."""
     highest = overall(features, F.max("cycle_id"))
-    upcoming = newest_per_key(features, ["district"], ["cycle_id"]).withColumn("cycle_id", highest + 1)
+    upcoming = newest_per_key(features, ["district"], ["cycle_id"]).withColumn(
+        "cycle_id", highest + 1
+    )
     return model.predict(upcoming).select(
         "district",
         F.col("cycle_id").alias("predicted_cycle_id"),

@@ -5,14 +5,16 @@ every feature to unit variance internally, which turns the penalty on rare terms
 conditioned problem: on TF-IDF weights it takes hundreds of passes. Centring the features and
 scaling by the actual curvature reaches the same optimum in about twenty.
 
-Examples have the columns ``slots`` and ``values``, their non-zero entries, and an integer ``label``.
+Examples have the columns ``slots`` and ``values``, their non-zero entries, and a class ``label``.
 Weights have one row per class, with the intercept in the last column.
 """
 
 import math
+import pickle
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,32 +30,41 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_ITERATIONS = 1_000
 GRADIENT_TOLERANCE = 1e-4
 
+_ROWS_PER_BLOCK = 1_000
 _HISTORY = 20
 _SUFFICIENT_DECREASE = 1e-4
 _SHRINK_STEP = 0.25
 # With more tasks than this, their partial sums are combined on the executors first.
 _MAX_COLLECTED_SUMS = 64
 
+Batches = Iterator[pa.RecordBatch]
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
 class _SparseRows:
-    """A batch of examples as a matrix, with a last column of ones for the intercept."""
+    """A batch of examples as a matrix, with an implied last column of ones for the intercept."""
 
-    def __init__(self, slots: pa.ListArray, values: pa.ListArray):
-        self.count = len(slots)
-        self.rows = np.repeat(np.arange(self.count), slots.value_lengths().to_numpy())
-        self.slots = slots.flatten().to_numpy()
-        self.values = values.flatten().to_numpy()
+    lengths: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_lists(cls, slots: pa.ListArray, values: pa.ListArray) -> "_SparseRows":
+        positions = slots.flatten().to_numpy().astype(np.intp)
+        return cls(slots.value_lengths().to_numpy(), positions, values.flatten().to_numpy())
 
     def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
-        sums = [np.bincount(self.rows, self.values * row[self.slots], self.count) for row in weights]
-        scores = np.stack(sums, axis=1) + weights[:, -1]
+        filled = self.lengths > 0
+        starts = (np.cumsum(self.lengths) - self.lengths)[filled]
+        scores = np.tile(weights[:, -1], (len(self.lengths), 1))
+        for column, row in zip(scores.T, weights, strict=True):
+            column[filled] += np.add.reduceat(self.values * row[self.slots], starts)
         return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
-    def column_sums(self, row_weights: np.ndarray, width: int, power: int = 1) -> np.ndarray:
-        sums = np.bincount(self.slots, self.values**power * row_weights[self.rows], width)
+    def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
+        sums = np.bincount(self.slots, self.values * np.repeat(row_weights, self.lengths), width)
         return np.append(sums, row_weights.sum())
 
 
@@ -70,7 +81,8 @@ def fit_softmax(
     """
 
     def moments(rows: _SparseRows, labels: np.ndarray) -> np.ndarray:
-        sums = (rows.column_sums(np.ones(rows.count), width, power) for power in (1, 2))
+        squared = replace(rows, values=rows.values**2)
+        sums = (matrix.column_sums(np.ones(len(labels)), width) for matrix in (rows, squared))
         return np.concatenate([*sums, np.bincount(labels, minlength=classes)])
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -81,13 +93,13 @@ def fit_softmax(
             gradient = [rows.column_sums(error, width) for error in errors.T]
             return np.append(gradient, -log_probabilities[is_label].sum())
 
-        means = _sum_over(examples, tasks, loss_and_gradient) / count
+        means = _sum_over(blocks, tasks, loss_and_gradient) / count
         loss = means[-1] + (ridge * weights**2).sum() / 2
         return loss, means[:-1].reshape(weights.shape) + ridge * weights
 
-    with cached(examples):
-        tasks = examples.rdd.getNumPartitions()
-        totals = _sum_over(examples, tasks, moments)
+    with cached(examples.mapInArrow(_pack, "block binary")) as blocks:
+        tasks = blocks.rdd.getNumPartitions()
+        totals = _sum_over(blocks, tasks, moments)
         count = totals[width]
         mean, mean_square, shares = np.split(totals / count, [width + 1, 2 * (width + 1)])
         ridge = np.append(np.full(width, penalty / count), 0.0)
@@ -101,34 +113,46 @@ def class_probabilities(weights: np.ndarray, slots: Column, values: Column) -> C
 
     @F.arrow_udf("array<double>")
     def probabilities(slots: pa.Array, values: pa.Array) -> pa.Array:
-        matrix = np.exp(_SparseRows(slots, values).log_probabilities(weights))
+        matrix = np.exp(_SparseRows.from_lists(slots, values).log_probabilities(weights))
         offsets = np.arange(0, matrix.size + 1, len(weights), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
     return probabilities(slots, values)
 
 
+def _pack(batches: Batches) -> Batches:
+    """Turn rows into blocks of ready-made arrays, which cost nothing to hand over in every pass."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_BLOCK):
+            part = batch.slice(start, _ROWS_PER_BLOCK)
+            rows = _SparseRows.from_lists(part["slots"], part["values"])
+            block = pickle.dumps((*astuple(rows), part["label"].to_numpy()))
+            yield pa.record_batch({"block": [block]})
+
+
 def _sum_over(
-    examples: DataFrame, tasks: int, measure: Callable[[_SparseRows, np.ndarray], np.ndarray]
+    blocks: DataFrame, tasks: int, measure: Callable[[_SparseRows, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Add up a vector-valued ``measure`` over all batches of examples."""
+    """Add up a vector-valued ``measure`` of rows and labels over all blocks."""
 
-    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_one_sum(
-            measure(_SparseRows(batch["slots"], batch["values"]), batch["label"].to_numpy())
-            for batch in batches
-        )
+    def measure_blocks(batches: Batches) -> Batches:
+        unpacked = map(pickle.loads, _blobs(batches))
+        return _as_one_sum(measure(_SparseRows(*arrays), labels) for *arrays, labels in unpacked)
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_one_sum(np.frombuffer(part.as_py()) for batch in batches for part in batch["sum"])
+    def combine(batches: Batches) -> Batches:
+        return _as_one_sum(map(np.frombuffer, _blobs(batches)))
 
-    sums = examples.mapInArrow(measure_batches, "sum binary")
+    sums = blocks.mapInArrow(measure_blocks, "sum binary")
     if tasks > _MAX_COLLECTED_SUMS:
         sums = sums.repartition(math.isqrt(tasks)).mapInArrow(combine, "sum binary")
     return sum(np.frombuffer(row["sum"]) for row in sums.collect())
 
 
-def _as_one_sum(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _blobs(batches: Batches) -> Iterator[pa.Buffer]:
+    return (blob.as_buffer() for batch in batches for blob in batch.column(0))
+
+
+def _as_one_sum(vectors: Iterable[np.ndarray]) -> Batches:
     total = sum(vectors)
     if isinstance(total, np.ndarray):
         yield pa.record_batch({"sum": [total.tobytes()]})
@@ -161,7 +185,7 @@ def _minimise(
             break
         step = -stride * _inverse_hessian_times(gradient, history, precondition)
         new_loss, new_gradient = objective(point + step)
-        if new_loss <= loss + _SUFFICIENT_DECREASE * np.vdot(gradient, step):
+        if new_loss <= loss + _SUFFICIENT_DECREASE * _dot(gradient, step):
             history.append((step, new_gradient - gradient))
             point, loss, gradient, stride = point + step, new_loss, new_gradient, 1.0
         else:
@@ -175,12 +199,16 @@ def _inverse_hessian_times(
     """The two-loop recursion of Nocedal (1980) over past steps and their changes of gradient."""
     amounts = []
     for step, change in reversed(history):
-        amounts.append(np.vdot(step, vector) / np.vdot(step, change))
+        amounts.append(_dot(step, vector) / _dot(step, change))
         vector = vector - amounts[-1] * change
     vector = precondition(vector)
     if history:
         step, change = history[-1]
-        vector *= np.vdot(step, change) / np.vdot(change, precondition(change))
+        vector *= _dot(step, change) / _dot(change, precondition(change))
     for step, change in history:
-        vector += (amounts.pop() - np.vdot(change, vector) / np.vdot(step, change)) * step
+        vector += (amounts.pop() - _dot(change, vector) / _dot(step, change)) * step
     return vector
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    return float((one * other).sum())

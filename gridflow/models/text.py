@@ -50,21 +50,27 @@ class TfIdf:
         if not commonest:
             # A vector needs at least one slot. No text holds the empty term.
             return cls([""], [0], item_count)
-        return cls([row.term for row in commonest], [row.item_count for row in commonest], item_count)
+        return cls(
+            [row.term for row in commonest], [row.item_count for row in commonest], item_count
+        )
 
     @cached_property
     def _pipeline(self) -> PipelineModel:
         # The added 1 keeps a term that every text holds from being ignored.
-        rarity = [math.log((1 + self.item_count) / (1 + count)) + 1 for count in self.document_counts]
+        rarity = [
+            math.log((1 + self.item_count) / (1 + count)) + 1 for count in self.document_counts
+        ]
         stages = [
             CountVectorizerModel.from_vocabulary(list(self.terms), "terms", "counts"),
-            ElementwiseProduct(scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="raw"),
+            ElementwiseProduct(
+                scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="raw"
+            ),
             Normalizer(inputCol="raw", outputCol="unit"),
         ]
         return PipelineModel(stages)
 
     def transform(self, items: DataFrame) -> DataFrame:
-        """Add arrays of each item's vocabulary ``slots``, their ``counts`` and unit-length ``values``."""
+        """Add each item's vocabulary ``slots``, their ``counts`` and unit-length ``values``."""
         return self._pipeline.transform(with_terms(items)).select(
             *items.columns,
             F.unwrap_udt("counts")["indices"].alias("slots"),
@@ -74,7 +80,9 @@ class TfIdf:
 
     def weights(self, items: DataFrame) -> DataFrame:
         """One row for each item and vocabulary term in it, computed without a shuffle."""
-        entries = F.inline(F.arrays_zip("slots", "counts", "values")).alias("slot", "count", "weight")
+        entries = F.inline(F.arrays_zip("slots", "counts", "values")).alias(
+            "slot", "count", "weight"
+        )
         slot = F.col("slot")
         return (
             self.transform(items)
@@ -154,10 +162,11 @@ def class_metrics(split: DataFrame, classifier: NewsClassifier | None) -> DataFr
         .fillna(0)
         .withColumn("class_f1", F.coalesce(f1, F.lit(0.0)))
     )
+    weighted_f1 = F.sum(F.col("class_f1") * F.col("support"))
     totals = F.struct(
         F.sum("class_size").alias("total_rows"),
         F.try_divide(F.sum("correct_count"), F.sum("support")).alias("accuracy"),
-        F.try_divide(F.sum(F.col("class_f1") * F.col("support")), F.sum("support")).alias("f1_score"),
+        F.try_divide(weighted_f1, F.sum("support")).alias("f1_score"),
     )
     return classes.withColumn("totals", overall(classes, totals)).select(
         "category",

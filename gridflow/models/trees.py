@@ -27,8 +27,8 @@ LEARNING_RATE = 0.1
 
 _QUANTILE_BINS = 128
 
-# MLlib bins features by quantile, which lumps the few giant districts that make most of the variance
-# together with ordinary ones. Sizes are therefore also offered in bands of equal width.
+# MLlib bins features by quantile, which lumps the few giant districts that make most of the
+# variance together with ordinary ones. So sizes are also offered in bands of equal width.
 _SIZE_FEATURES = ("district_level", "total_meters")
 _SIZE_BANDS = 32
 
@@ -78,7 +78,9 @@ def fit_forest(
 
 def fit_boosted(train: DataFrame, stages: int = BOOSTING_STAGES) -> TreeLoadModel:
     """Fit gradient-boosted trees on squared error."""
-    return _fit(GBTRegressor(maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=LEARNING_RATE), train)
+    return _fit(
+        GBTRegressor(maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=LEARNING_RATE), train
+    )
 
 
 def _fit(estimator: Estimator, train: DataFrame) -> TreeLoadModel:

@@ -24,7 +24,7 @@ from gridflow.operators.risk import FAULT_SHARE, district_status
 
 DISTRICT_KEY = ("cycle_id", "district")
 ZONE_KEY = (*DISTRICT_KEY, "zone_type")
-DESCRIPTION = ("city", "zone_type", "latitude", "longitude", "concentrator_id")
+DESCRIPTION = ("zone_type", "city", "latitude", "longitude", "concentrator_id")
 
 _FAULT_COUNTS = ("overload_count", "voltage_drop_count")
 _ADDITIVE = (
@@ -39,14 +39,14 @@ _ADDITIVE = (
 def load_totals(flagged: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataFrame:
     """Total the complete ones among flagged readings by ``keys``.
 
-    Repeated and implausible readings count. A descriptive field that is not a key takes the
-    greatest of the group's values, so the choice does not depend on the order of the rows.
+    Repeated and implausible readings count. Descriptive fields that are not keys are those of the
+    reading that arrived last.
     """
     return (
         complete(flagged)
         .groupBy(*keys)
         .agg(
-            *(F.max(name).alias(name) for name in DESCRIPTION if name not in keys),
+            *_last_described([name for name in DESCRIPTION if name not in keys], "received_at"),
             F.sum("energy_consumption").alias("total_energy_consumption"),
             F.avg("voltage").alias("avg_voltage"),
             F.avg("current").alias("avg_current"),
@@ -63,7 +63,7 @@ def load_totals(flagged: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataF
 def merge_load_totals(totals: DataFrame) -> DataFrame:
     """Combine partial load totals into one row per cycle and district."""
     return totals.groupBy(*DISTRICT_KEY).agg(
-        *(F.max(name).alias(name) for name in DESCRIPTION),
+        *_last_described(DESCRIPTION, "last_received_at"),
         *(F.sum(name).alias(name) for name in _ADDITIVE),
         _merged_mean("avg_voltage", "total_meters"),
         _merged_mean("avg_current", "total_meters"),
@@ -86,7 +86,7 @@ def assessed(totals: DataFrame, share: float = FAULT_SHARE) -> DataFrame:
 
 
 def clean_totals(flagged: DataFrame) -> DataFrame:
-    """Total each meter's newest valid reading. An invalid correction never displaces a valid one."""
+    """Total each meter's newest valid reading. An invalid correction never displaces it."""
     kept = newest_per_key(flagged.where(F.col("invalid_record") == 0), READING_KEY)
     return kept.groupBy(*DISTRICT_KEY).agg(
         F.count("*").alias("total_meters"),
@@ -98,7 +98,7 @@ def clean_totals(flagged: DataFrame) -> DataFrame:
 
 
 def arrived_late(allowance: timedelta = CYCLE) -> Column:
-    """Whether a reading took longer than ``allowance`` to arrive. An unreadable clock is not late."""
+    """Whether a reading is known to have taken longer than ``allowance`` to arrive."""
     delay = seconds_between(sent_at(), F.col("received_at"))
     return F.coalesce(delay > allowance.total_seconds(), F.lit(False))
 
@@ -136,5 +136,10 @@ def representation_rates(counts: DataFrame, expected_meters: int) -> DataFrame:
     )
 
 
+def _last_described(fields: Sequence[str], arrival: str) -> list[Column]:
+    last = F.max(F.struct(arrival, *fields))
+    return [last[name].alias(name) for name in fields]
+
+
 def _merged_mean(mean: str, count: str) -> Column:
     return (F.sum(F.col(mean) * F.col(count)) / F.sum(count)).alias(mean)

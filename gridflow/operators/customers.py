@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.clock import CYCLE_HOURS, DAY, HOUR, event_time, floor_time
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.readings import with_values
+from gridflow.session import checkpointed
 
 HIGH_CONSUMER_RATIO = 1.3
 ANONYMITY_THRESHOLD = 50
@@ -32,7 +33,7 @@ def hourly_statement(billable: DataFrame) -> DataFrame:
 
 def versus_peers(billable: DataFrame, high_ratio: float = HIGH_CONSUMER_RATIO) -> DataFrame:
     """Each meter's mean energy against the mean of the meters in its district."""
-    meters = (
+    meters = checkpointed(
         with_values(billable, "district")
         .groupBy("district", "meter_id")
         .agg(F.count("*").alias("cycle_count"), F.avg("energy_consumption").alias("mean_energy"))

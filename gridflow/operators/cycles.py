@@ -1,12 +1,13 @@
 """When a cycle counts as completed, and what had landed by then."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import seconds_between
-from gridflow.operators.joins import lookup_join, with_keys_in, without_keys_in
+from gridflow.operators.joins import lookup_join, without_keys_in
 from gridflow.operators.ordering import ARRIVAL_ORDER, top_per_key, with_position
 from gridflow.operators.readings import with_values
 
@@ -15,6 +16,13 @@ PROCESSING = "processing"
 
 PURGE_GRACE = timedelta(seconds=10)
 
+# What an audit calls a cycle's concentrator reports, distributor reports and readings.
+AUDIT_COUNTS = (
+    "district_aggregation_count",
+    "distributor_aggregation_count",
+    "meter_count_before_delete",
+)
+
 
 def progress(rows: DataFrame, expected_districts: int) -> DataFrame:
     """How many districts each cycle has heard from; it is completed once all are in."""
@@ -47,14 +55,14 @@ def fully_reported(
     )
 
 
-def closing_messages(
-    concentrator_reports: DataFrame, cycles: DataFrame, expected_concentrators: int
-) -> DataFrame:
-    """For each of ``cycles``, the arrival of the report that made its concentrators complete."""
-    reports = with_keys_in(
-        with_values(concentrator_reports, "concentrator_id"), cycles, ["cycle_id"]
+def closing_messages(concentrator_reports: DataFrame, expected_concentrators: int) -> DataFrame:
+    """For each cycle, the arrival of the report that made its concentrators complete."""
+    first_reports = top_per_key(
+        with_values(concentrator_reports, "concentrator_id"),
+        ["cycle_id", "concentrator_id"],
+        ARRIVAL_ORDER,
+        limit=1,
     )
-    first_reports = top_per_key(reports, ["cycle_id", "concentrator_id"], ARRIVAL_ORDER, 1)
     return (
         with_position(first_reports.select("cycle_id", *ARRIVAL_ORDER), ARRIVAL_ORDER, ["cycle_id"])
         .where(F.col("position") == max(expected_concentrators, 1))
@@ -62,40 +70,37 @@ def closing_messages(
     )
 
 
-def audited(
-    cycles: DataFrame, concentrators: DataFrame, distributors: DataFrame, readings: DataFrame
-) -> DataFrame:
-    """Complete ``cycles``, adding how many rows of each level they hold, repeats included."""
-    counted = {
-        "district_aggregation_count": concentrators,
-        "distributor_aggregation_count": distributors,
-        "meter_count_before_delete": readings,
-    }
-    for name, rows in counted.items():
-        cycles = cycles.join(rows_per_cycle(rows, name), "cycle_id", "left")
-    return cycles.fillna(0, list(counted)).withColumn("status", F.lit(COMPLETED))
-
-
-def audited_at_close(
-    closings: DataFrame, concentrators: DataFrame, distributors: DataFrame, readings: DataFrame
-) -> DataFrame:
-    """Audit cycles as of their closing message. Later readings go into ``late_meter_count``."""
+def arrivals(concentrators: DataFrame, distributors: DataFrame, readings: DataFrame) -> DataFrame:
+    """The cycle and arrival of every message of the three levels, numbered 0 to 2 in ``tier``."""
+    levels = (
+        rows.select("cycle_id", *ARRIVAL_ORDER, F.lit(tier).alias("tier"))
+        for tier, rows in enumerate((concentrators, distributors, readings))
+    )
+    return reduce(DataFrame.union, levels)
 
-    def landed_by_close(rows: DataFrame) -> DataFrame:
-        arrived, closed = F.col("received_at"), F.col("completed_at")
-        in_time = (arrived < closed) | ((arrived == closed) & (F.col("seq") <= F.col("closing_seq")))
-        return lookup_join(rows, closings, ["cycle_id"], "inner").where(in_time)
 
-    audit = audited(closings, *map(landed_by_close, (concentrators, distributors, readings)))
-    late = F.coalesce("all_readings", F.lit(0)) - F.col("meter_count_before_delete")
+def audited(cycles: DataFrame, messages: DataFrame) -> DataFrame:
+    """Complete ``cycles``, adding their number of ``arrivals`` of each level, repeats included."""
+    counts = messages.groupBy("cycle_id").agg(*_tier_counts(F.lit(True)))
+    return cycles.join(counts, "cycle_id").withColumn("status", F.lit(COMPLETED))
+
+
+def audited_at_close(closings: DataFrame, messages: DataFrame) -> DataFrame:
+    """Audit cycles as of their closing message. Later readings go into ``late_meter_count``."""
+    arrived, closed = F.col("received_at"), F.col("completed_at")
+    is_late = (arrived > closed) | ((arrived == closed) & (F.col("seq") > F.col("closing_seq")))
+    is_reading = F.col("tier") == AUDIT_COUNTS.index("meter_count_before_delete")
     return (
-        audit.join(rows_per_cycle(readings, "all_readings"), "cycle_id", "left")
-        .withColumn("late_meter_count", late)
-        .drop("all_readings")
+        lookup_join(messages, closings, ["cycle_id"], "inner")
+        .groupBy(*closings.columns)
+        .agg(*_tier_counts(~is_late), F.count_if(is_late & is_reading).alias("late_meter_count"))
+        .withColumn("status", F.lit(COMPLETED))
     )
 
 
-def due_for_purge(ledger: DataFrame, now: Column | None, grace: timedelta = PURGE_GRACE) -> DataFrame:
+def due_for_purge(
+    ledger: DataFrame, now: Column | None, grace: timedelta = PURGE_GRACE
+) -> DataFrame:
     """The completed cycles whose grace period is over. Without ``now``, every period is."""
     if now is None:
         return completed(ledger)
@@ -105,3 +110,10 @@ def due_for_purge(ledger: DataFrame, now: Column | None, grace: timedelta = PURG
 
 def rows_per_cycle(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("cycle_id").agg(F.count("*").alias(name))
+
+
+def _tier_counts(counted: Column) -> list[Column]:
+    return [
+        F.count_if(counted & (F.col("tier") == tier)).alias(name)
+        for tier, name in enumerate(AUDIT_COUNTS)
+    ]

@@ -54,7 +54,7 @@ def zone_shares(districts: DataFrame) -> DataFrame:
 
 
 def minute_heatmap(districts: DataFrame, newest: int = HEATMAP_ROWS) -> DataFrame:
-    """Energy by district and minute over the ``newest`` rows, with 0 in the cells they leave empty."""
+    """Energy by district and minute over the ``newest`` rows, with 0 in empty cells."""
     taken = most_recent(districts, newest).withColumn("minute", minute_label(F.col("received_at")))
     in_cell = F.when(F.col("minute") == F.col("time_label"), F.col(_ENERGY))
     return (
@@ -115,7 +115,7 @@ def alert_feed(districts: DataFrame, length: int = ALERT_FEED_LENGTH) -> DataFra
 
 
 def selector_choices(reports: DataFrame) -> DataFrame:
-    """The sorted cycles and districts to filter by. The highest cycle and its districts are default."""
+    """The sorted cycles and districts to filter by. The default is all of the highest cycle."""
     keys = with_values(reports, *DISTRICT_KEY)
 
     def choices(selector: str, column: str) -> DataFrame:

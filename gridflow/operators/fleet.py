@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.exact import percent
 from gridflow.functions.labels import percent_light
-from gridflow.operators.joins import lookup_join, overall
+from gridflow.operators.joins import broadcast_if_few, overall, with_keys_in
 from gridflow.operators.readings import READING_KEY, identified, meter_level, with_values
+from gridflow.session import checkpointed
 
 # The control room's orange band for the percentage of silent meters.
 SILENCE_BAND = (1, 5)
@@ -26,8 +27,8 @@ _DEVICE_COUNTS = {
     "district": "district_count",
 }
 
-# A meter's cycles are gathered in stretches of this many, which bounds the size of the arrays.
-_CYCLES_PER_STRETCH = 1024
+# As many cycles as a bigint has bits.
+_CYCLES_PER_STRETCH = 64
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,16 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
 
     ``row_count`` above ``message_count`` means replays, ``message_count`` above ``version_count``
     means re-sent messages, and more than one version means corrections. Repeats are rare, so they
-    are found with a plain count and only their rows are examined further.
+    are found by counting hashes of the key, and only their rows are examined further.
     """
-    rows = identified(readings)
-    repeats = rows.groupBy(*READING_KEY).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    rows = identified(readings).withColumn("key_hash", F.xxhash64(*READING_KEY))
+    suspects = broadcast_if_few(rows.groupBy("key_hash").count().where("count > 1").drop("count"))
     newest = F.max(F.struct("received_at", "seq", "energy_consumption"))
     return (
-        lookup_join(rows, repeats, READING_KEY, "inner")
-        .groupBy(*READING_KEY, "row_count")
+        with_keys_in(rows, suspects, ["key_hash"])
+        .groupBy(*READING_KEY)
         .agg(
+            F.count("*").alias("row_count"),
             F.count_distinct("seq").alias("message_count"),
             F.count_distinct(F.struct(*_MEASURES)).alias("version_count"),
             F.min("received_at").alias("first_received_at"),
@@ -59,22 +61,41 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
             newest["seq"].alias("newest_seq"),
             newest["energy_consumption"].alias("newest_energy"),
         )
+        .where("row_count > 1")
+    )
+
+
+def reported_cycles(readings: DataFrame) -> DataFrame:
+    """The sorted ``cycles`` in which each meter reported, in one row for every ``stretch`` of 64.
+
+    They are gathered as bits of one integer, so repeats vanish before the shuffle and whatever
+    follows works on far fewer rows than there are readings.
+    """
+    place = F.pmod("cycle_id", F.lit(_CYCLES_PER_STRETCH))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+    places = F.filter(
+        F.sequence(F.lit(0), F.lit(_CYCLES_PER_STRETCH - 1)), lambda at: F.getbit("bits", at) == 1
+    )
+    return (
+        identified(readings)
+        .groupBy("meter_id", (F.col("cycle_id") - place).alias("stretch"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .withColumn("cycles", F.transform(places, lambda at: F.col("stretch") + at))
+        .drop("bits")
     )
 
 
 def reporting_gaps(readings: DataFrame) -> DataFrame:
-    """The runs of cycles that each meter missed, from its first report to the fleet's last cycle."""
-    reports = identified(readings)
-    stretch = F.floor(F.col("cycle_id") / _CYCLES_PER_STRETCH).alias("stretch")
-    next_stretch = F.lead(F.col("cycles")[0]).over(Window.partitionBy("meter_id").orderBy("stretch"))
+    """The runs of cycles that each meter missed, from its first report to the fleet's last."""
+    in_order = Window.partitionBy("meter_id").orderBy("stretch")
     steps = (
-        reports.groupBy("meter_id", stretch)
-        .agg(F.sort_array(F.collect_set("cycle_id")).alias("cycles"))
-        .withColumn("resumes", next_stretch)
+        reported_cycles(readings)
+        .withColumn("resumes", F.lead(F.col("cycles")[0]).over(in_order))
         .select("*", F.posexplode("cycles").alias("index", "cycle_id"))
         .withColumn("next_report", F.coalesce(F.get("cycles", F.col("index") + 1), "resumes"))
     )
-    gap_end = F.coalesce(F.col("next_report") - 1, overall(reports, F.max("cycle_id")))
+    last_cycle = overall(identified(readings), F.max("cycle_id"))
+    gap_end = F.coalesce(F.col("next_report") - 1, last_cycle)
     return (
         steps.withColumn("last_missing_cycle", gap_end)
         .where(F.col("last_missing_cycle") > F.col("cycle_id"))
@@ -90,17 +111,18 @@ def reporting_gaps(readings: DataFrame) -> DataFrame:
 
 def silent_meter_shares(readings: DataFrame, meter_registry: DataFrame) -> DataFrame:
     """For every cycle and registered district, the share of its meters that sent nothing."""
-    reports = with_values(meter_level(readings), "cycle_id").select(*READING_KEY)
     heard = (
-        reports.join(meter_registry.select("meter_id", "district"), "meter_id")
+        reported_cycles(readings)
+        .join(meter_registry.select("meter_id", "district"), "meter_id")
+        .select(F.explode("cycles").alias("cycle_id"), "district")
         .groupBy("cycle_id", "district")
-        .agg(F.count_distinct("meter_id").alias("reporting_meters"))
+        .agg(F.count("*").alias("reporting_meters"))
     )
     # The list of cycles grows by 96 a day, whatever the size of the grid.
     expected = (
         meter_registry.groupBy("district")
         .agg(F.count("*").alias("registered_meters"))
-        .withColumn("cycles", overall(reports, F.collect_set("cycle_id")))
+        .withColumn("cycles", overall(meter_level(readings), F.collect_set("cycle_id")))
         .select(F.explode("cycles").alias("cycle_id"), "district", "registered_meters")
     )
     registered = F.col("registered_meters")
@@ -149,7 +171,8 @@ def registry_mismatches(readings: DataFrame, meter_registry: DataFrame) -> DataF
 
 def device_counts(readings: DataFrame) -> DataFrame:
     """Distinct meters, distributors and concentrators in each district, and in the whole grid."""
-    placements = with_values(meter_level(readings), "district").select(*_DEVICE_COUNTS).distinct()
+    located = with_values(meter_level(readings), "district")
+    placements = checkpointed(located.select(*_DEVICE_COUNTS).distinct())
 
     def counted(scope: str, district: Column, *keys: str) -> DataFrame:
         counts = (F.count_distinct(field).alias(name) for field, name in _DEVICE_COUNTS.items())

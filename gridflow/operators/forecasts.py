@@ -43,7 +43,7 @@ def with_forecast(districts: DataFrame, forecasts: DataFrame, how: str = "left")
 def compared(districts: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The district rows that have a forecast, with its error. Works on a stream of rows too.
 
-    A missing value counts as 0. The percentage is 0 for a zero load and negative for a negative one.
+    A missing value counts as 0. The percentage is 0 for a zero load and negative below that.
     """
     actual, error = F.col("actual_consumption"), F.col("absolute_error")
     return (
@@ -80,7 +80,7 @@ def error_series(comparisons: DataFrame) -> DataFrame:
 
 
 def error_metrics(actual: Column, predicted: Column) -> list[Column]:
-    """Aggregates: ``mae``, ``rmse`` and ``r2_score``, which is null if the actuals are all equal."""
+    """Aggregates: ``mae``, ``rmse`` and ``r2_score``, which is null if all actuals are equal."""
     error = actual - predicted
     mean_square = F.avg(error * error)
     unexplained = F.try_divide(mean_square, F.var_pop(actual))
@@ -124,7 +124,7 @@ def saturation_warnings(forecasts: DataFrame, district_registry: DataFrame) -> D
 
 
 def with_outcome(warnings: DataFrame, districts: DataFrame) -> DataFrame:
-    """Add the share of capacity that was then measured, and whether it ``confirmed`` the warning."""
+    """Add the share of capacity later measured, and whether it ``confirmed`` the warning."""
     measured = districts.selectExpr(
         "cycle_id AS predicted_cycle_id", "district", "total_energy_consumption AS actual"
     )

@@ -3,7 +3,7 @@
 The method is that of Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.operators.joins import lookup_join
@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = checkpointed(_undirected(edges))
     while not links.isEmpty():
         merge = checkpointed(_merge_targets(links, salt=len(merges)))
-        links = checkpointed(_undirected(_follow(_follow(links, "node", merge), "neighbour", merge)))
+        links = checkpointed(
+            _undirected(_follow(_follow(links, "node", merge), "neighbour", merge))
+        )
         merges.append(merge)
     labels = merges.pop() if merges else links.select("node", F.col("node").alias("component"))
     for merge in reversed(merges):
@@ -40,7 +42,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, salt: int) -> DataFrame:
-    def rank(column: str):
+    def rank(column: str) -> Column:
         return F.xxhash64(F.lit(salt), column)
 
     lesser = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))

@@ -29,13 +29,17 @@ _ENERGY = "total_energy_consumption"
 
 def to_distributors(readings: DataFrame, keys: Sequence[str] = DISTRIBUTOR_KEY) -> DataFrame:
     """Roll readings up by ``keys``. Every reading counts; null measures are skipped."""
+
+    def last_known(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name)
+
     described = [name for name in ("city", *PLACE) if name not in keys]
     return (
         with_values(meter_level(readings), *keys)
         .groupBy(*keys)
         .agg(
             F.lit("distributor").alias("level"),
-            *(F.max(name).alias(name) for name in described),
+            *map(last_known, described),
             F.round(exact_sum(F.col("energy_consumption")), ENERGY_PLACES).alias(_ENERGY),
             exact_mean(F.col("voltage"), places=MEAN_PLACES).alias("avg_voltage"),
             exact_mean(F.col("current"), places=MEAN_PLACES).alias("avg_current"),
@@ -62,7 +66,7 @@ def to_registered_concentrators(distributors: DataFrame, district_registry: Data
 
 
 def described_by_registry(rows: DataFrame, district_registry: DataFrame) -> DataFrame:
-    """Replace the district's fields by those registered for the concentrator; add its ``factor``."""
+    """Take the district's fields and its ``factor`` from the concentrator's registry entry."""
     entries = top_per_key(district_registry, ["concentrator_id"], ["district"], 1)
     described = entries.select("concentrator_id", *_DISTRICT_FIELDS, "factor")
     return lookup_join(rows.drop(*_DISTRICT_FIELDS), described, ["concentrator_id"])

@@ -2,12 +2,13 @@
 
 Two alerts are linked if they are near each other and at most one cycle apart. Listing such pairs
 would be quadratic in a dense city, so space is cut into cubes small enough for all alerts in one to
-be linked. A cube over a run of consecutive cycles is one node of a graph, and all that remains is to
+be linked. A cube over a run of consecutive cycles is one node of a graph, and it remains only to
 decide which nearby nodes touch. Working in three dimensions avoids special cases at the poles and
 the date line.
 """
 
 import math
+from collections.abc import Iterable
 from functools import reduce
 from operator import add
 
@@ -94,7 +95,7 @@ def _touching_nodes(sites: DataFrame, side: float, chord: float) -> DataFrame:
 
 
 def _cubes(sites: DataFrame, side: float) -> DataFrame:
-    """One struct ``near`` per occupied cube and cycle, with its witnesses and whether it has more."""
+    """One struct ``near`` per occupied cube and cycle, with its witnesses and if it has more."""
     keys = ["node", "cycle_id", "cube"]
     shuffled = [F.xxhash64("point"), "point"]
     return (
@@ -136,10 +137,8 @@ def _part_pairs(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 
 def _judged(pairs: DataFrame, side: float, chord: float) -> DataFrame:
     """Keep the pairs of cubes that ``touch``, and those that still might."""
-    gaps = (
-        F.greatest(F.abs(F.col(f"near.cube.{axis}") - F.col(f"far.cube.{axis}")) - 1, F.lit(0)) * side
-        for axis in _AXES
-    )
+    offsets = (F.abs(F.col(f"near.cube.{axis}") - F.col(f"far.cube.{axis}")) for axis in _AXES)
+    gaps = (F.greatest(offset - 1, F.lit(0)) * side for offset in offsets)
 
     def close(one: Column, other: Column) -> Column:
         return _squared_length(one[axis] - other[axis] for axis in _AXES) <= chord**2
@@ -149,7 +148,9 @@ def _judged(pairs: DataFrame, side: float, chord: float) -> DataFrame:
     )
     return checkpointed(
         pairs.where(_squared_length(gaps) <= chord**2)
-        .select("near", "far", "near.node", F.col("far.node").alias("neighbour"), touch.alias("touch"))
+        .select(
+            "near", "far", "near.node", F.col("far.node").alias("neighbour"), touch.alias("touch")
+        )
         .where("touch OR near.crowded OR far.crowded")
     )
 
@@ -166,5 +167,5 @@ def _cube(side: float) -> Column:
     return F.struct(*(F.floor(F.col("point")[axis] / side).alias(axis) for axis in _AXES))
 
 
-def _squared_length(parts) -> Column:
+def _squared_length(parts: Iterable[Column]) -> Column:
     return reduce(add, (part * part for part in parts))

@@ -1,7 +1,7 @@
 """Key joins that stay balanced when one key holds much of the data.
 
-None of them forces a broadcast. Adaptive execution broadcasts a side once it has measured it as
-small, and otherwise splits the partitions of a hot key over several tasks.
+None of them assumes that a side is small. Adaptive execution broadcasts one that it has measured
+as small, and otherwise splits the partitions of a hot key over several tasks.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.session import checkpointed
 
-def same_keys(left_alias: str, right_alias: str, keys: Sequence[str]) -> Column:
-    """Join condition on equally named keys, in which null matches null."""
-    matches = (F.col(f"{left_alias}.{key}").eqNullSafe(F.col(f"{right_alias}.{key}")) for key in keys)
-    return reduce(and_, matches)
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def lookup_join(
@@ -44,6 +42,15 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return lookup_join(rows, others.select(*keys), keys, "left_anti")
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Checkpoint a frame of fixed-width keys, and mark it for broadcast if it counts few enough.
+
+    Adaptive execution would find that out too, but only after shuffling the other side.
+    """
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows``, usable as a constant in any other frame."""
     return rows.agg(aggregate).scalar()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.clock import CYCLE, HOUR, MICROSECOND, event_time, seconds_between
 from gridflow.functions.exact import two_decimals
 from gridflow.functions.labels import look_up
-from gridflow.functions.text import has_content, summary_line, tokens
+from gridflow.functions.text import has_content, mentions_any, summary_line, tokens
 from gridflow.operators.districts import latest_states
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import most_recent, newest_per_key, top_per_key
@@ -90,7 +90,8 @@ def with_state_when_published(bulletins: DataFrame, districts: DataFrame) -> Dat
         "district", event_time().alias("stated_at"), "cycle_id", "avg_voltage", "voltage_drop_count"
     )
     age = seconds_between(F.col("as_of.stated_at"), F.col("published_at"))
-    return as_of_join(items, states, ["district"], "published_at", ["stated_at", "cycle_id"]).select(
+    joined = as_of_join(items, states, ["district"], "published_at", ["stated_at", "cycle_id"])
+    return joined.select(
         *items.columns,
         F.col("as_of.cycle_id").alias("state_cycle_id"),
         "as_of.avg_voltage",
@@ -108,7 +109,9 @@ def feed(items: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
     """The newest distinct reports, numbered from 1, with their risk and a one-line summary."""
     risk = F.concat(F.lit("Risk="), two_decimals(F.col("risk_score")))
     summary = summary_line(F.col("district"), F.col("category"), risk, F.col("title"))
-    return with_risk_score(most_recent(distinct_reports(items), length)).withColumn("summary", summary)
+    return with_risk_score(most_recent(distinct_reports(items), length)).withColumn(
+        "summary", summary
+    )
 
 
 def term_frequencies(items: DataFrame, terms: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -148,8 +151,9 @@ def low_voltage_with_outage_news(
     sagging = districts.where(F.col("avg_voltage") < below_voltage).select(
         "cycle_id", "district", "avg_voltage", "received_at"
     )
-    mentions = bulletins.where(F.arrays_overlap(tokens(full_text()), F.lit(list(keywords))))
-    events = mentions.withColumns({"negative_items": F.lit(1), "last_news_at": F.col("received_at")})
+    events = bulletins.where(mentions_any(full_text(), keywords)).withColumns(
+        {"negative_items": F.lit(1), "last_news_at": F.col("received_at")}
+    )
     matched = totals_around(
         sagging,
         events,

@@ -1,6 +1,6 @@
 """Per-cycle data quality: failed checks, fleet coverage and the alerts they raise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.exact import percent
@@ -60,7 +60,7 @@ def exact_cycle_counts(flagged: DataFrame) -> DataFrame:
 
 
 def sketched_cycle_counts(flagged: DataFrame) -> DataFrame:
-    """Like ``exact_cycle_counts``, with sketches of fixed size that later readings can be merged into."""
+    """Like ``exact_cycle_counts``, with fixed-size sketches that can take in later readings."""
     sketches = (
         F.hll_sketch_agg(field, _SKETCH_PRECISION).alias(f"{field}_sketch")
         for field in DISTINCT_COUNTS
@@ -119,7 +119,7 @@ def alerts_on_quality(report: DataFrame, below_score: float = ALERT_BELOW_SCORE)
     return judged.where("fires").drop("fires")
 
 
-def _record_counts() -> list:
+def _record_counts() -> list[Column]:
     return [
         F.count("*").alias("total_records"),
         *check_counts(),

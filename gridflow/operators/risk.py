@@ -54,7 +54,7 @@ def risk_alerts(districts: DataFrame, share: float = FAULT_SHARE) -> DataFrame:
 
 
 def capacity(zone_limits: Mapping[str, float] = ZONE_LIMITS) -> Column:
-    """kWh per cycle for ``total_meters`` of a ``zone_type``, times a ``factor`` that defaults to 1."""
+    """kWh per cycle for ``total_meters`` of a ``zone_type``, times ``factor`` if there is one."""
     return exact_product(
         look_up(F.col("zone_type"), zone_limits, OTHER_ZONE_LIMIT),
         F.col("total_meters"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.exact import compare_percent, exact_mean
 from gridflow.functions.labels import look_up
 from gridflow.operators.joins import lookup_join
-from gridflow.operators.ordering import running_totals
+from gridflow.operators.ordering import running_totals, top_per_key
 from gridflow.operators.readings import with_values
 from gridflow.operators.risk import SATURATION_BAND
 
@@ -24,14 +24,16 @@ def shedding_queue(billable: DataFrame) -> DataFrame:
     A meter belongs to the district and zone type it mostly reports. ``share`` is its part of the
     district's usual load, and ``share_ahead`` that of all the meters before it in the queue.
     """
-    meters = (
+    claims = (
         with_values(billable, "district")
-        .groupBy("meter_id")
+        .groupBy("meter_id", "district", "zone_type")
         .agg(
-            F.mode("district", deterministic=True).alias("district"),
-            F.mode("zone_type", deterministic=True).alias("zone_type"),
+            F.count("*").alias("readings"),
             exact_mean(F.col("energy_consumption")).alias("usual_energy"),
         )
+    )
+    meters = (
+        top_per_key(claims, ["meter_id"], [F.desc("readings"), "district", "zone_type"], 1)
         .where(F.col("usual_energy") > 0)
         .withColumn("priority", look_up(F.col("zone_type"), SHED_PRIORITY, OTHER_SHED_PRIORITY))
         .withColumns({"shed_order": F.lit(1).cast("bigint"), "so_far": F.col("usual_energy")})

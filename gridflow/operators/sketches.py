@@ -33,7 +33,7 @@ def meter_summaries(readings: DataFrame) -> DataFrame:
 
 
 def distinct_meter_estimates(summaries: DataFrame) -> DataFrame:
-    """Distinct meters per district and day, per district, per day and overall, from summaries alone."""
+    """Distinct meters by district and day, by either one and overall, from the summaries alone."""
     has_district, has_day = F.col("district").isNotNull(), F.col("day").isNotNull()
     scope = first_match(
         {"district_day": has_district & has_day, "district": has_district, "day": has_day}, "total"
@@ -60,7 +60,7 @@ def voltage_spread(readings: DataFrame) -> DataFrame:
 
 
 def delivery_latency(readings: DataFrame, target: float = LATENCY_TARGET_SECONDS) -> DataFrame:
-    """Each cycle's delays from sending to arrival in seconds. Wrong clocks may make them negative."""
+    """Each cycle's delays from sending to arrival in seconds. Fast clocks make them negative."""
     return (
         with_values(meter_level(readings), "cycle_id")
         .withColumn("delay", seconds_between(sent_at(), F.col("received_at")))

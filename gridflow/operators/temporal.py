@@ -53,7 +53,9 @@ def totals_around(
         return instant - F.pmod(instant, F.lit(length))
 
     def both_ways(tail_period: Column, start: Column, head_period: Column, end: Column) -> Column:
-        tail = F.struct(tail_period.alias("_period"), F.lit(-1).alias("_way"), (-start).alias("_at"))
+        tail = F.struct(
+            tail_period.alias("_period"), F.lit(-1).alias("_way"), (-start).alias("_at")
+        )
         head = F.struct(head_period.alias("_period"), F.lit(1).alias("_way"), end.alias("_at"))
         return F.inline(F.array(tail, head))
 

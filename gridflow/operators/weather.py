@@ -45,9 +45,15 @@ def classified(observations: DataFrame) -> DataFrame:
 
 def with_last_observation(districts: DataFrame, observations: DataFrame) -> DataFrame:
     """Attach the weather last observed in each row's city, going by event time on both sides."""
-    timed = observations.select("city", event_time().alias("observed_at"), *ARRIVAL_ORDER, *MEASURES)
+    timed = observations.select(
+        "city", event_time().alias("observed_at"), *ARRIVAL_ORDER, *MEASURES
+    )
     loads = districts.select(
-        "cycle_id", "district", "city", "total_energy_consumption", event_time().alias("reported_at")
+        "cycle_id",
+        "district",
+        "city",
+        "total_energy_consumption",
+        event_time().alias("reported_at"),
     )
     joined = as_of_join(loads, timed, ["city"], "reported_at", ["observed_at", *ARRIVAL_ORDER])
     observed = (f"as_of.{name}" for name in ("observed_at", *MEASURES))
@@ -73,7 +79,9 @@ def temperature_sensitivity(districts: DataFrame, observations: DataFrame) -> Da
         )
     )
     points = lookup_join(loads, with_values(temperatures, "hour"), ["city", "hour"], "inner")
-    covariance = F.when(_varies("energy") & _varies("temperature"), F.covar_pop("energy", "temperature"))
+    covariance = F.when(
+        _varies("energy") & _varies("temperature"), F.covar_pop("energy", "temperature")
+    )
     spread = F.stddev_pop("energy") * F.stddev_pop("temperature")
     return points.groupBy("district").agg(
         F.count("*").alias("point_count"),

@@ -94,7 +94,9 @@ def concentrator_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.select(*_CONCENTRATOR_COLUMNS, "capacity", "district_status")
 
 
-def hierarchy_rollup_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hierarchy_rollup_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Roll readings up to distributors and on to concentrators, and publish both as JSON."""
     warehouse = Warehouse(spark, output)
     registry = read_input(spark, data_dir, "district_registry")

@@ -38,7 +38,7 @@ def load_profile_clusters(
 
 
 def meter_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each meter for abnormal consumption that may reveal theft, and say which sign it shows."""
+    """Score each meter for abnormal consumption that may reveal theft, and give the reason."""
     return fraud.scored(fraud.tampering_signals(_billable(spark, data_dir)))
 
 

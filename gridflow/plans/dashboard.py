@@ -48,7 +48,9 @@ def dashboard_refresh_job(
         "voltage_history": dashboard.voltage_series(history),
         "heatmap": dashboard.minute_heatmap(history),
     }
-    writes = (partial(warehouse.publish, f"dashboard/{name}", rows) for name, rows in tables.items())
+    writes = (
+        partial(warehouse.publish, f"dashboard/{name}", rows) for name, rows in tables.items()
+    )
     snapshot, *_ = concurrently(spark, *writes)
     return snapshot
 

@@ -74,7 +74,12 @@ def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the winning load model of every logged training run, and mark the current one."""
     return model_log.winners(_runs(spark, data_dir)).select(
-        "run_id", F.col("model_name").alias("best_model_name"), "mae", "rmse", "r2_score", "is_current"
+        "run_id",
+        F.col("model_name").alias("best_model_name"),
+        "mae",
+        "rmse",
+        "r2_score",
+        "is_current",
     )
 
 

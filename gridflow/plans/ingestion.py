@@ -10,12 +10,14 @@ from gridflow.inputs import (
     read_input,
     registered_districts,
     registered_fleet,
-    replay_input,
+    slice_count,
+    stream_in_arrival_order,
     stream_input,
 )
-from gridflow.operators.cycles import PURGE_GRACE
+from gridflow.operators.cycles import AUDIT_COUNTS, PURGE_GRACE
 from gridflow.sources.broker import subscribe_to_log
 from gridflow.sources.messages import decode_readings, rejections
+from gridflow.sources.replay import replay
 from gridflow.sources.schemas import INPUTS, LOAD_FIGURES, METER_TOPIC, empty_frame
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.districts import DISTRICT_LOAD, REPRESENTATION
@@ -96,7 +98,9 @@ def ingestion_service_restart(
 ) -> DataFrame:
     """Rehearse recovery: stop the ingestion service midway, restart it and audit its tables."""
     warehouse, fleet = Warehouse(spark, output), registered_fleet(spark, data_dir)
-    for messages in replay_input(warehouse, data_dir, "broker_messages", "service"):
+    log = read_input(spark, data_dir, "broker_messages")
+    runs = 2 * slice_count(spark, data_dir, "broker_messages")
+    for messages in replay(log, warehouse, "service", runs):
         supervise(*start_service(messages, warehouse, fleet, interval=None))
     messages_per_row = {
         "districts": (warehouse.keyed(DISTRICT_LOAD), F.col("total_meters")),
@@ -149,7 +153,7 @@ def cycle_close_job(
     warehouse, expected = Warehouse(spark, output), registered_districts(spark, data_dir)
     ledger = Ledger(warehouse, opening=read_input(spark, data_dir, "cycle_ledger"))
     grace = timedelta(seconds=grace_seconds)
-    for messages in replay_input(warehouse, data_dir, "broker_messages", "closing"):
+    for messages in stream_in_arrival_order(warehouse, data_dir, "broker_messages", "closing"):
         supervise(start_cycle_closing(messages, warehouse, expected, purge=purge, grace=grace))
     if purge:
         # The input has ended, so nothing is gained by waiting out a grace period.
@@ -159,9 +163,7 @@ def cycle_close_job(
         "cycle_id",
         "status",
         "completed_at",
-        "district_aggregation_count",
-        "distributor_aggregation_count",
-        "meter_count_before_delete",
+        *AUDIT_COUNTS,
         "late_meter_count",
         "raw_meter_deleted",
     )
@@ -181,7 +183,8 @@ def live_topic_subscription(
     messages = subscribe_to_log(warehouse, warehouse.folder(log.spec.name).path)
     log.append(read_input(spark, data_dir, "broker_messages"), "publication")
     supervise(
-        start_landing(messages, warehouse), *start_service(messages, warehouse, fleet, interval=None)
+        start_landing(messages, warehouse),
+        *start_service(messages, warehouse, fleet, interval=None),
     )
     deliveries = (
         warehouse.log(spec).read().agg(

@@ -9,7 +9,7 @@ from gridflow.inputs import district_rows, read_input
 from gridflow.models import text
 from gridflow.models.holdout import stratified_split, training_rows
 from gridflow.operators import news
-from gridflow.session import checkpointed
+from gridflow.session import checkpointed, spread
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.news import NEWS_REPORTS, store_classifier_metrics
 
@@ -29,7 +29,8 @@ def news_tfidf_weights(
 ) -> DataFrame:
     """Weight each news item's words and word pairs by TF-IDF over the commonest terms."""
     items = _items(spark, data_dir).select("seq", "text")
-    return text.TfIdf.fit(items, items.count(), vocabulary_size).weights(items)
+    texts = spread(items)
+    return text.TfIdf.fit(texts, items.count(), vocabulary_size).weights(texts)
 
 
 def news_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def news_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the news classifier on held-out items: accuracy, weighted F1 and counts per class."""
+    """Evaluate the news classifier on held-out items: accuracy, weighted F1 and class counts."""
     split = _split_texts(spark, data_dir)
     return text.class_metrics(split, text.fit_classifier(training_rows(split)))
 
@@ -94,15 +95,13 @@ def recent_news_feed(
 
 def news_word_cloud(spark: SparkSession, data_dir: str, words: int = news.CLOUD_WORDS) -> DataFrame:
     """Find the commonest words of each news category, for the word cloud."""
-    return news.commonest_words(read_input(spark, data_dir, "news_bulletins"), words)
+    return news.commonest_words(spread(read_input(spark, data_dir, "news_bulletins")), words)
 
 
 def inspection_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Call for an inspection where low voltage coincides with news of failures, cuts or overloads."""
-    return news.low_voltage_with_outage_news(
-        district_rows(spark, data_dir),
-        read_input(spark, data_dir, "news_bulletins"),
-    )
+    """Call for an inspection where low voltage follows news of failures, cuts or overloads."""
+    bulletins = read_input(spark, data_dir, "news_bulletins")
+    return news.low_voltage_with_outage_news(district_rows(spark, data_dir), bulletins)
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,4 +111,5 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 def _split_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The split is drawn on ids alone, which keeps the texts out of its sort."""
     sides = news_stratified_split(spark, data_dir).select("seq", "split")
-    return checkpointed(_items(spark, data_dir).select("seq", "category", "text").join(sides, "seq"))
+    texts = _items(spark, data_dir).select("seq", "category", "text")
+    return spread(checkpointed(texts.join(sides, "seq")))

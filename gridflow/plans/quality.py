@@ -66,7 +66,7 @@ def cycle_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List meters that reported twice in a cycle, telling replays, re-sends and corrections apart."""
+    """List meters that reported twice in a cycle: replays, re-sends and corrections."""
     return fleet.repeated_readings(read_input(spark, data_dir, "meter_readings"))
 
 

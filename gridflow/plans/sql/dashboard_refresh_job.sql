@@ -1,5 +1,6 @@
 SELECT r.district, r.cycle_id,
-       row_number() OVER (ORDER BY total_energy_consumption DESC NULLS LAST, r.district) AS position,
+       row_number() OVER (ORDER BY total_energy_consumption DESC NULLS LAST, r.district)
+           AS position,
        r.zone_type, latitude, longitude, total_energy_consumption, r.avg_voltage, r.avg_current,
        r.total_meters, overload_count, voltage_drop_count, district_status,
        coalesce(l.status, 'unknown') AS cycle_status, predicted_consumption

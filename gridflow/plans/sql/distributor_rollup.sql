@@ -1,7 +1,8 @@
 -- A mean is cut off after three decimals, which cannot change how it rounds to two.
-SELECT cycle_id, distributor_id, 'distributor' AS level, max(city) AS city,
-       max(concentrator_id) AS concentrator_id, max(district) AS district,
-       max(zone_type) AS zone_type, max(latitude) AS latitude, max(longitude) AS longitude,
+SELECT cycle_id, distributor_id, 'distributor' AS level, arg_max(city, seq) AS city,
+       arg_max(concentrator_id, seq) AS concentrator_id, arg_max(district, seq) AS district,
+       arg_max(zone_type, seq) AS zone_type, arg_max(latitude, seq) AS latitude,
+       arg_max(longitude, seq) AS longitude,
        round(sum(energy_consumption::VARCHAR::DECIMAL(28, 12)), 4)::DOUBLE
            AS total_energy_consumption,
        round((trunc(1000 * sum(voltage::VARCHAR::DECIMAL(28, 12)))::HUGEINT // count(voltage))

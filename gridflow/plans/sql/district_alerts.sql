@@ -1,5 +1,5 @@
 WITH totals AS (
-    SELECT cycle_id, district, max(zone_type) AS zone_type,
+    SELECT cycle_id, district, last(zone_type ORDER BY received_at, zone_type) AS zone_type,
            sum(energy_consumption) AS total_energy_consumption, avg(voltage) AS avg_voltage,
            count(*) AS total_meters, count(*) FILTER (status = 'overload') AS overload_count,
            count(*) FILTER (status = 'voltage_drop') AS voltage_drop_count

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.inputs import read_input, registered_districts, slice_count
+from gridflow.inputs import read_input, registered_districts
 from gridflow.operators import cycles
 from gridflow.operators.consumption import DISTRICT_KEY, arrived_late, load_totals
 from gridflow.operators.joins import lookup_join, overall
@@ -28,12 +28,12 @@ def reading_archive(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def district_table_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Apply district reports batch by batch to a table that keeps each key's newest report."""
     table = Warehouse(spark, output).keyed(DISTRICT_HISTORY)
     reports = with_values(read_input(spark, data_dir, "district_reports"), *DISTRICT_KEY)
-    for batch in arrival_slices(reports, slice_count(spark, data_dir, "district_reports")):
+    for batch in arrival_slices(reports, batches):
         table.upsert_changed(batch)
     return table.read().select(
         *DISTRICT_KEY, "seq", "city", "concentrator_id", "zone_type", *LOAD_FIGURES, "received_at"
@@ -104,11 +104,4 @@ def newly_completed_cycles(
         readings=read_input(spark, data_dir, "meter_readings"),
         expected=registered_districts(spark, data_dir),
     )
-    return closed.select(
-        "cycle_id",
-        "status",
-        "concentrator_count",
-        "district_aggregation_count",
-        "distributor_aggregation_count",
-        "meter_count_before_delete",
-    )
+    return closed.select("cycle_id", "status", "concentrator_count", *cycles.AUDIT_COUNTS)

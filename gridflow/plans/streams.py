@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.inputs import read_input, replay_input, stream_input
+from gridflow.inputs import read_input, stream_in_arrival_order, stream_input
 from gridflow.models.text import fit_classifier
 from gridflow.operators.forecasts import last_writes
 from gridflow.operators.news import prepared
@@ -28,13 +28,15 @@ def stream_quarter_hour_load(
 ) -> DataFrame:
     """Stream district load in 15-minute event-time windows, setting mistimed readings aside."""
     warehouse = Warehouse(spark, output)
-    for readings in replay_input(warehouse, data_dir, "meter_readings", "quarter_hours"):
+    for readings in stream_in_arrival_order(warehouse, data_dir, "meter_readings", "quarter_hours"):
         supervise(*start_quarter_hours(readings, warehouse))
     return warehouse.keyed(QUARTER_HOUR_LOAD).read()
 
 
-def stream_reading_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream readings into a table that holds one per meter and cycle, however often it was sent."""
+def stream_reading_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Stream readings into a table that holds one per meter and cycle, however often it came."""
     warehouse = Warehouse(spark, output)
     supervise(start_deduplication(stream_input(spark, data_dir, "meter_readings"), warehouse))
     measures = ("energy_consumption", "voltage", "current", "status")
@@ -48,7 +50,8 @@ def stream_fault_sessions(
     """Group each distributor's voltage drops and overloads into bursts as readings stream in."""
     warehouse = Warehouse(spark, output)
     columns = ("received_at", "level", "distributor_id", "status", "voltage")
-    for readings in replay_input(warehouse, data_dir, "meter_readings", "fault_sessions", columns):
+    feed = stream_in_arrival_order(warehouse, data_dir, "meter_readings", "fault_sessions", columns)
+    for readings in feed:
         supervise(start_fault_sessions(readings, warehouse))
     sessions = warehouse.keyed(FAULT_SESSIONS).read()
     return sessions.select(

@@ -122,7 +122,9 @@ def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None)
     return forecasts.withColumn("model_name", F.lit(best.name)).select(*_NEW_FORECASTS)
 
 
-def readings_to_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def readings_to_forecast(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Go from raw readings through district totals to a next-cycle forecast in one run."""
     warehouse = Warehouse(spark, output)
     readings = flagged(read_input(spark, data_dir, "meter_readings"))

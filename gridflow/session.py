@@ -40,16 +40,16 @@ def build_session(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on storage that every executor can reach.
+    """The folder that ``spark.checkpoint.dir`` names, on storage that every executor can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset: it gets a
-    temporary folder that lasts as long as the process.
+    Only a local session may have no checkpoint folder at all: it gets a temporary one that lasts as
+    long as the process.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def _temporary_folder(master: str) -> str:
@@ -71,6 +71,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of ``rows`` before costly work on each of them.
+
+    Text compresses so well that a few splits can hold hours of tokenising. An input that already
+    has enough partitions is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block."""

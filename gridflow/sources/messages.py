@@ -4,6 +4,8 @@ A frame of messages has the columns ``seq``, ``received_at``, ``topic`` and ``pa
 here works on tables and on streams.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,24 +25,27 @@ from gridflow.sources.schemas import (
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no sender can know, and so none can forge the end of a well-formed payload.
+_END_MARK = f"end_{uuid.uuid4().hex[:12]}"
+
 
 def parse_payloads(messages: DataFrame, schema: Schema) -> DataFrame:
     """Add the fields of ``schema``, and ``readable``: whether the payload is one JSON object.
 
     An absent or mistyped field is null and leaves the others intact. Spark's parser stops at the
-    end of the first value and would accept any text after it, so the payload is parsed inside an
-    envelope whose closing field is reached only when the payload is well formed.
+    end of the first value and would accept any text after it. So the payload is parsed as the first
+    element of a list, whose closing element is reached only when the payload is well formed.
     """
-    wrapped = F.concat(F.lit('{"objects":['), F.col("payload"), F.lit('],"closed":true}'))
-    envelope = F.from_json(
-        wrapped, f"objects array<struct<{ddl(schema)}>>, closed boolean", _STRICT_JSON
-    )
-    is_single = F.col("_envelope.closed") & (F.size("_envelope.objects") == 1)
+    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit(f',{{"{_END_MARK}":true}}]'))
+    element = ddl({**schema, _END_MARK: "boolean"})
+    elements = F.from_json(wrapped, f"array<struct<{element}>>", _STRICT_JSON)
+    is_single = (F.size("_elements") == 2) & F.get("_elements", 1)[_END_MARK]
     # Filters cannot move below a generator, where each of them would parse the payload again.
     return (
-        messages.withColumn("_envelope", F.explode(F.array(envelope)))
-        .withColumn("_object", F.when(is_single, F.get("_envelope.objects", 0)))
+        messages.withColumn("_elements", F.explode(F.array(elements)))
+        .withColumn("_object", F.when(is_single, F.get("_elements", 0)))
         .select(*messages.columns, F.col("_object").isNotNull().alias("readable"), "_object.*")
+        .drop(_END_MARK)
     )
 
 
@@ -103,7 +108,7 @@ def rejections(messages: DataFrame) -> DataFrame:
 
 
 def encode(rows: DataFrame, topic: str, *kept: str) -> DataFrame:
-    """Turn rows into messages of ``topic``: one flat JSON object each, next to the ``kept`` columns.
+    """Turn rows into messages of ``topic``: a flat JSON object each, next to the ``kept`` columns.
 
     The object holds those of the topic's fields that ``rows`` have. Nulls are left out.
     """

@@ -15,21 +15,31 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.operators.joins import same_keys, with_keys_in, without_keys_in
+from gridflow.operators.joins import with_keys_in, without_keys_in
 from gridflow.operators.ordering import newest_per_key
-from gridflow.session import cached, fresh_folder
+from gridflow.session import fresh_folder
 from gridflow.sources.files import Folder
 from gridflow.sources.schemas import Schema, conform, ddl, empty_frame
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Values of a table's partitioning column, as cycles or epoch seconds. None stands for all.
+Touched = Sequence[int | None] | None
+
 LOAD = "load"
 BLOCK = "block"
 _LIVE = "live"
+_STORED = "_stored"
 _NULL_BLOCK = "__HIVE_DEFAULT_PARTITION__"
 
-# Rows spread over more blocks than this are matched against the whole table.
-_MAX_LISTED_BLOCKS = 1_000
+# Rows that are spread more widely than this are matched against the whole table.
+_MAX_TOUCHED = 1_000
+
+
+def touched_values(rows: DataFrame, column: Column | str) -> Touched:
+    """The distinct values of an integer column, for reading only the folders that hold them."""
+    found = rows.select(column).distinct().limit(_MAX_TOUCHED + 1).collect()
+    return [value for (value,) in found] if len(found) <= _MAX_TOUCHED else None
 
 
 @dataclass(frozen=True)
@@ -43,6 +53,9 @@ class Blocks:
         value = F.col(self.column).cast("bigint")
         return value - F.pmod(value, F.lit(self.span))
 
+    def folder(self, value: int | None) -> str:
+        return f"{BLOCK}={_NULL_BLOCK if value is None else value - value % self.span}"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -126,6 +139,12 @@ class _Table:
     def has_load(self, name: str | None) -> bool:
         return name is not None and self._folder.exists(f"_loads/{name}")
 
+    def touched_by(self, rows: DataFrame) -> Touched:
+        """The blocks that ``rows`` fall into. They are looked up only if that can narrow a read."""
+        if self.spec.blocks is None or not self.exists():
+            return None
+        return touched_values(rows, self.spec.blocks.start())
+
     def _file_schema(self) -> Schema:
         return self.spec.columns
 
@@ -155,22 +174,19 @@ class _Table:
     def _visible(self) -> Column:
         return ~F.col(LOAD).isin(self._pending())
 
-    def _scan(self, around: DataFrame | None = None) -> DataFrame:
-        paths = self._paths(around) if self.exists() else []
+    def _scan(self, touched: Touched = None) -> DataFrame:
+        paths = self._paths(touched) if self.exists() else []
         if not paths:
             return empty_frame(self._spark, self._scan_schema())
         visible = self._visible()
         reader = self._spark.read.schema(ddl(self._scan_schema()))
         return reader.option("basePath", self._folder.path).parquet(*paths).where(visible)
 
-    def _paths(self, around: DataFrame | None) -> list[str]:
-        """The block folders that the rows of ``around`` fall into, so no others are listed."""
-        if around is None or self.spec.blocks is None:
-            return [self._folder.path]
-        blocks = around.select(self.spec.blocks.start()).distinct().take(_MAX_LISTED_BLOCKS + 1)
-        if len(blocks) > _MAX_LISTED_BLOCKS:
+    def _paths(self, touched: Touched) -> list[str]:
+        """The folders that hold the touched values, so that no others need to be listed."""
+        if touched is None or self.spec.blocks is None:
             return [self._folder.path]
-        names = (f"{BLOCK}={_NULL_BLOCK if block is None else block}" for (block,) in blocks)
+        names = sorted({self.spec.blocks.folder(value) for value in touched})
         return [f"{self._folder.path}/{name}" for name in names if self._folder.exists(name)]
 
     def _partition_values(self, column: str, parent: str = "") -> list[int]:
@@ -207,13 +223,12 @@ class LogTable(_Table):
         """Add one row for each key that the table does not hold yet."""
         if self.has_load(load):
             return
-        keys = self.spec.keys
-        unique = newest_per_key(rows, keys, self.spec.newest or keys)
-        self._write(without_keys_in(unique, self.read(around=rows), keys), load, regroup=True)
+        stored = self.read(self.touched_by(rows)).select(*self.spec.keys)
+        self._write(_winners(rows, stored, self.spec.keys, [_STORED, *self.spec.newest]), load)
 
-    def read(self, around: DataFrame | None = None, with_load: bool = False) -> DataFrame:
-        """All rows, or at least those of the blocks that the rows of ``around`` fall into."""
-        return self._scan(around).select(*self.spec.columns, *([LOAD] if with_load else []))
+    def read(self, touched: Touched = None, with_load: bool = False) -> DataFrame:
+        """All rows, or those of the blocks that hold the ``touched`` values."""
+        return self._scan(touched).select(*self.spec.columns, *([LOAD] if with_load else []))
 
     def stream(self) -> DataFrame:
         """Follow the table as a stream. At least one load must have been appended."""
@@ -262,15 +277,15 @@ class KeyedTable(_Table):
     def _file_schema(self) -> Schema:
         return {**self.spec.columns, _LIVE: "boolean"}
 
-    def read(self, around: DataFrame | None = None) -> DataFrame:
-        """All rows, or at least those of the blocks that the rows of ``around`` fall into."""
+    def read(self, touched: Touched = None) -> DataFrame:
+        """All rows, or those of the blocks that hold the ``touched`` values."""
         order = [*self.spec.newest, LOAD, _LIVE]
-        current = newest_per_key(self._scan(around), self.spec.keys, order)
+        current = newest_per_key(self._scan(touched), self.spec.keys, order)
         return current.where(_LIVE).select(*self.spec.columns)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``keys`` in all of that frame's columns."""
-        return with_keys_in(self.read(around=keys), keys, keys.columns)
+        return with_keys_in(self.read(self.touched_by(keys)), keys, keys.columns)
 
     def upsert(
         self, rows: DataFrame, load: str | None = None, replacing: DataFrame | None = None
@@ -289,23 +304,12 @@ class KeyedTable(_Table):
 
     def upsert_changed(self, rows: DataFrame) -> None:
         """Upsert only the rows that would change the table, so that a rerun stores nothing."""
-        if self.spec.newest:
-            rows = newest_per_key(rows, self.spec.keys, self.spec.newest)
-        if not self.exists():
-            self.upsert(rows)
-            return
-        with cached(conform(rows, self.spec.schema)) as offered:
-            stored = self.read(around=offered)
-            known = same_keys("offered", "stored", self.spec.keys) & self._adds_nothing()
-            self.upsert(offered.alias("offered").join(stored.alias("stored"), known, "left_anti"))
-
-    def _adds_nothing(self) -> Column:
-        def fields(side: str, names: Sequence[str]) -> Column:
-            return F.struct(*(f"{side}.{name}" for name in names))
-
-        if self.spec.newest:
-            return fields("offered", self.spec.newest) <= fields("stored", self.spec.newest)
-        return fields("offered", list(self.spec.schema)) == fields("stored", list(self.spec.schema))
+        keys, newest = self.spec.keys, self.spec.newest
+        stored = self.read(self.touched_by(rows))
+        if newest:
+            self.upsert(_winners(rows, stored.select(*keys, *newest), keys, [*newest, _STORED]))
+        else:
+            self.upsert(without_keys_in(rows, stored, list(self.spec.schema)))
 
     def accumulate(self, totals: DataFrame, load: str, merge: Transform, finish: Transform) -> None:
         """Fold partial totals into the stored ones, exactly once for each load name.
@@ -318,3 +322,16 @@ class KeyedTable(_Table):
             stored = self.matching(totals.select(*self.spec.keys))
             totals = merge(stored.select(*totals.columns).unionByName(totals))
         self.upsert(finish(totals), load)
+
+
+def _winners(
+    offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The offered rows that are greatest in ``order`` for their key, stored rows included.
+
+    One shuffle settles both the repeats within a batch and those against the table.
+    """
+    contest = offered.withColumn(_STORED, F.lit(False)).unionByName(
+        stored.withColumn(_STORED, F.lit(True)), allowMissingColumns=True
+    )
+    return newest_per_key(contest, keys, order).where(~F.col(_STORED)).drop(_STORED)

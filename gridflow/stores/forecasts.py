@@ -62,10 +62,19 @@ def log_training_run(warehouse: Warehouse, trials: Sequence[Trial]) -> None:
     ]
     schema = {"seq": "bigint", "model_name": "string", **MODEL_METRICS}
     run = literal_frame(warehouse.spark, schema, entries).withColumns(
-        {"run_id": F.lit(last_run + 1), "task": F.lit(LOAD_TASK), "created_at": F.current_timestamp()}
+        {
+            "run_id": F.lit(last_run + 1),
+            "task": F.lit(LOAD_TASK),
+            "created_at": F.current_timestamp(),
+        }
     )
     log.append(run)
     winner = run.where(F.col("model_name") == best_trial(trials).name).selectExpr(
-        "run_id", "model_name AS best_model_name", "mae", "rmse", "r2_score", "created_at AS updated_at"
+        "run_id",
+        "model_name AS best_model_name",
+        "mae",
+        "rmse",
+        "r2_score",
+        "created_at AS updated_at",
     )
     warehouse.publish(BEST_MODEL, winner)

@@ -37,6 +37,6 @@ def stored_near(
     around = F.array(*(F.col("_period") + step * period for step in range(-periods, periods + 1)))
     wanted = rows.select(key, own_period.alias("_period")).distinct()
     wanted = wanted.withColumn("_period", F.explode(around))
-    stored = table.read(around=wanted.withColumnRenamed("_period", at))
+    stored = table.read(table.touched_by(wanted.withColumnRenamed("_period", at)))
     nearby = with_keys_in(stored.withColumn("_period", own_period), wanted, [key, "_period"])
     return nearby.drop("_period")

@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.functions.labels import constant_array
 from gridflow.operators import cycles
-from gridflow.operators.joins import lookup_join, with_keys_in
-from gridflow.session import cached, checkpointed
-from gridflow.sources.messages import decode_topic, parse_payloads
+from gridflow.session import cached
+from gridflow.sources.messages import parse_payloads
 from gridflow.sources.schemas import (
     CONCENTRATOR_TOPIC,
     DISTRIBUTOR_TOPIC,
@@ -16,7 +16,7 @@ from gridflow.sources.schemas import (
     METER_TOPIC,
     empty_frame,
 )
-from gridflow.sources.tables import LOAD, LogTable, TableSpec, Warehouse
+from gridflow.sources.tables import LOAD, LogTable, TableSpec, Touched, Warehouse, touched_values
 from gridflow.stores.layout import ONE_DAY
 from gridflow.stores.raw import LANDED
 
@@ -25,9 +25,7 @@ LEDGER = TableSpec(
     {
         **INPUTS["cycle_ledger"],
         "closing_seq": "bigint",
-        "district_aggregation_count": "bigint",
-        "distributor_aggregation_count": "bigint",
-        "meter_count_before_delete": "bigint",
+        **dict.fromkeys(cycles.AUDIT_COUNTS, "bigint"),
         "late_meter_count": "bigint",
         "raw_meter_deleted_at": "timestamp",
         "deleted_meter_documents": "bigint",
@@ -57,7 +55,7 @@ class Ledger:
     ) -> DataFrame:
         """Close now the open cycles that ``expected`` concentrators have reported; return them."""
         ready = cycles.fully_reported(concentrators, self.read(), expected)
-        audit = cycles.audited(ready, concentrators, distributors, readings)
+        audit = cycles.audited(ready, cycles.arrivals(concentrators, distributors, readings))
         closed = self._warehouse.publish("newly_closed_cycles", audit)
         self._record(
             closed.withColumns(
@@ -74,24 +72,17 @@ class Ledger:
         """
         if self._table.has_load(load):
             return
-        concentrators, distributors, readings = (
-            self._warehouse.log(LANDED[topic])
-            for topic in (CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC)
-        )
-        reported = decode_topic(messages, CONCENTRATOR_TOPIC).select("cycle_id").distinct()
-        changes = self._with_late_readings(messages)
-        with cached(reported):
-            reports = with_keys_in(concentrators.read(around=reported), reported, ["cycle_id"])
-            ready = cycles.fully_reported(reports, self._table.read(around=reported), expected)
-            with cached(ready):
-                if not ready.isEmpty():
-                    closings = checkpointed(cycles.closing_messages(reports, ready, expected))
-                    audit = cycles.audited_at_close(
-                        closings, reports, distributors.read(ready), readings.read(ready)
-                    )
-                    closed = audit.withColumn("raw_meter_deleted", F.lit(False))
-                    changes = changes.unionByName(closed, allowMissingColumns=True)
-                self._record(changes, load)
+        is_reading = F.col("topic") == METER_TOPIC
+        batch = parse_payloads(messages, {"cycle_id": "bigint"}).groupBy("cycle_id")
+        with cached(batch.agg(F.count_if(is_reading).alias("readings"))) as arrived:
+            touched = touched_values(arrived, "cycle_id")
+            entries = self._table.read(touched)
+            late = F.coalesce("late_meter_count", F.lit(0)) + F.col("readings")
+            stragglers = cycles.completed(entries).join(arrived.where("readings > 0"), "cycle_id")
+            changes = stragglers.withColumn("late_meter_count", late).unionByName(
+                self._newly_closed(touched, entries, expected), allowMissingColumns=True
+            )
+            self._record(changes, load)
 
     def purge(
         self, readings: LogTable, now: Column | None, grace: timedelta = cycles.PURGE_GRACE
@@ -102,29 +93,36 @@ class Ledger:
         notes the last load that it has counted, so a purge that was interrupted finishes when run
         again without counting a row twice.
         """
-        spark = self._warehouse.spark
-        stored = F.lit(readings.stored_blocks()).cast("array<bigint>")
-        candidates = spark.range(1).select(F.explode(stored).alias("cycle_id"))
-        with cached(cycles.due_for_purge(self._table.matching(candidates), now, grace)) as due:
-            due_cycles = [row.cycle_id for row in due.select("cycle_id").collect()]
-            if not due_cycles:
-                return
-            self._record(_with_deletions(due, readings.read(around=due, with_load=True)))
+        stored = readings.stored_blocks()
+        has_readings = F.array_contains(constant_array(stored, "bigint"), F.col("cycle_id"))
+        # A running stream purges after every batch, and need not read the ledger's whole history.
+        entries = self._table.read(stored if stored and now is not None else None)
+        awaiting = entries.where(has_readings | ~F.col("raw_meter_deleted"))
+        due = cycles.due_for_purge(awaiting, now, grace)
+        # One id for each folder to drop: at most 96 a day, whatever the size of the grid.
+        due_cycles = [row.cycle_id for row in due.select("cycle_id").collect()]
+        if due_cycles:
+            self._record(_with_deletions(due, readings.read(due_cycles, with_load=True)))
         for cycle_id in due_cycles:
             readings.drop_block(cycle_id)
 
-    def _with_late_readings(self, messages: DataFrame) -> DataFrame:
-        """The entries of closed cycles that these messages bring further readings for."""
-        meters = messages.where(F.col("topic") == METER_TOPIC)
-        arrivals = checkpointed(
-            cycles.rows_per_cycle(parse_payloads(meters, {"cycle_id": "bigint"}), "arrivals")
-        )
-        late = F.coalesce("late_meter_count", F.lit(0)) + F.col("arrivals")
-        return (
-            cycles.completed(self._table.read(around=arrivals))
-            .join(arrivals, "cycle_id")
-            .withColumn("late_meter_count", late)
+    def _newly_closed(self, touched: Touched, entries: DataFrame, expected: int) -> DataFrame:
+        """Entries for those of the touched cycles that are open although all reports are in."""
+        reports, distributors, readings = (
+            self._warehouse.log(LANDED[topic])
+            for topic in (CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC)
         )
+        ready = cycles.fully_reported(reports.read(touched), entries, expected)
+        closing = [row.cycle_id for row in ready.select("cycle_id").collect()]
+        if not closing:
+            return entries.limit(0)
+        landed = [
+            table.read(closing).where(F.col("cycle_id").isin(closing))
+            for table in (reports, distributors, readings)
+        ]
+        closings = cycles.closing_messages(landed[0], expected)
+        audit = cycles.audited_at_close(closings, cycles.arrivals(*landed))
+        return audit.withColumn("raw_meter_deleted", F.lit(False))
 
     def _record(self, entries: DataFrame, load: str | None = None) -> None:
         blank = empty_frame(entries.sparkSession, LEDGER.schema)
@@ -132,20 +130,21 @@ class Ledger:
 
 
 def _with_deletions(due: DataFrame, readings: DataFrame) -> DataFrame:
-    """The entries of due cycles after deleting those of their readings not yet accounted for."""
-    loads = readings.groupBy("cycle_id", LOAD).count()
-    deletions = (
-        lookup_join(loads, due.select("cycle_id", "purged_through_load"), ["cycle_id"], "inner")
-        .where(F.col(LOAD) > F.coalesce("purged_through_load", F.lit(0)))
-        .groupBy("cycle_id")
-        .agg(F.sum("count").alias("deleted"), F.max(LOAD).alias("last_load"))
-    )
+    """The entries of due cycles that change when their uncounted readings are deleted."""
+    uncounted = F.col(LOAD) > F.coalesce("purged_through_load", F.lit(0))
+    deleted = F.coalesce(F.sum(F.when(uncounted, F.col("count"))), F.lit(0))
     deleted_before = F.coalesce("deleted_meter_documents", F.lit(0))
-    return due.join(deletions, "cycle_id").withColumns(
-        {
-            "raw_meter_deleted": F.lit(True),
-            "raw_meter_deleted_at": F.current_timestamp(),
-            "deleted_meter_documents": deleted_before + F.col("deleted"),
-            "purged_through_load": F.col("last_load"),
-        }
+    return (
+        due.join(readings.groupBy("cycle_id", LOAD).count(), "cycle_id", "left")
+        .groupBy(*due.columns)
+        .agg(deleted.alias("deleted"), F.max(LOAD).alias("last_load"))
+        .where("deleted > 0 OR NOT raw_meter_deleted")
+        .withColumns(
+            {
+                "raw_meter_deleted": F.lit(True),
+                "raw_meter_deleted_at": F.current_timestamp(),
+                "deleted_meter_documents": deleted_before + F.col("deleted"),
+                "purged_through_load": F.greatest("last_load", "purged_through_load"),
+            }
+        )
     )

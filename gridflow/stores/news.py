@@ -49,7 +49,10 @@ _CLASSIFIER = "news_classifier"
 
 
 def store_classifier_metrics(
-    warehouse: Warehouse, class_metrics: DataFrame, training_seconds: float, inference_seconds: float
+    warehouse: Warehouse,
+    class_metrics: DataFrame,
+    training_seconds: float,
+    inference_seconds: float,
 ) -> None:
     """Replace the single record of how well the current classifier does."""
     record = class_metrics.agg(

@@ -52,7 +52,9 @@ METER_SUMMARIES = TableSpec(
 )
 
 
-def add_to_quality_report(warehouse: Warehouse, flagged: DataFrame, load: str, fleet: Fleet) -> None:
+def add_to_quality_report(
+    warehouse: Warehouse, flagged: DataFrame, load: str, fleet: Fleet
+) -> None:
     """Merge flagged readings into their cycles' reports and bring those cycles' alerts in line."""
     table = warehouse.keyed(QUALITY_REPORT)
     with cached(quality.sketched_cycle_counts(flagged)) as counts:
@@ -65,7 +67,9 @@ def add_to_quality_report(warehouse: Warehouse, flagged: DataFrame, load: str, f
         replace_quality_alerts(warehouse, table.matching(counts.select("cycle_id")), load)
 
 
-def replace_quality_alerts(warehouse: Warehouse, report: DataFrame, load: str | None = None) -> None:
+def replace_quality_alerts(
+    warehouse: Warehouse, report: DataFrame, load: str | None = None
+) -> None:
     """Make the stored alerts of the report's cycles exactly those that the report sets off."""
     table = warehouse.keyed(QUALITY_ALERTS)
     raised_before = table.matching(report.select("cycle_id"))

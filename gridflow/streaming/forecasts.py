@@ -17,7 +17,7 @@ def start_forecast_alerts(
     warehouse: Warehouse,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Log an alert for each report that its forecast missed widely. A replayed report alerts once."""
+    """Log an alert for each report that its forecast missed widely, once even if it is replayed."""
     misses = large_misses(compared(reports, forecasts))
     sink = warehouse.log(FORECAST_ALERTS).append_new
     return start_flow(misses, warehouse, "forecast_alerts", sink, interval)

@@ -69,7 +69,9 @@ def start_news(
     messages: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Append every news message to the news table."""
-    return start_flow(decode_news(messages), warehouse, "news", warehouse.log(NEWS).append, interval)
+    return start_flow(
+        decode_news(messages), warehouse, "news", warehouse.log(NEWS).append, interval
+    )
 
 
 def start_service(

@@ -50,7 +50,9 @@ def start_cycle_closing(
             if purge:
                 ledger.purge(readings, overall(batch, F.max("received_at")), grace)
 
-    return start_flow(_grid_topics(messages), warehouse, "closing+landing", land_and_close, interval)
+    return start_flow(
+        _grid_topics(messages), warehouse, "closing+landing", land_and_close, interval
+    )
 
 
 def _grid_topics(messages: DataFrame) -> DataFrame:

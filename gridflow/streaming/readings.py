@@ -111,7 +111,9 @@ def start_fault_sessions(
             sessions = faults.sessions(recent.unionByName(fragments), gap)
             table.upsert(sessions, load, replacing=recent)
 
-    return start_flow(faults.fault_readings(readings), warehouse, "fault_sessions", extend, interval)
+    return start_flow(
+        faults.fault_readings(readings), warehouse, "fault_sessions", extend, interval
+    )
 
 
 def start_deduplication(

@@ -38,7 +38,9 @@ def at(minutes: float = 0, seconds: float = 0) -> datetime:
 
 def _arrived(fields: dict) -> dict:
     received_at = fields.get("received_at", START)
-    return {"seq": next(_sequence), "received_at": received_at, "timestamp": received_at.isoformat()}
+    return {
+        "seq": next(_sequence), "received_at": received_at, "timestamp": received_at.isoformat()
+    }
 
 
 def reading(**fields) -> dict:
@@ -79,7 +81,9 @@ def district(name: str, **fields) -> dict:
 def message(topic: str, row: dict) -> dict:
     """The broker message that carries a built row."""
     payload = json.dumps({name: value for name, value in row.items() if name not in ARRIVAL})
-    return {"seq": row["seq"], "received_at": row["received_at"], "topic": topic, "payload": payload}
+    return {
+        "seq": row["seq"], "received_at": row["received_at"], "topic": topic, "payload": payload
+    }
 
 
 def raw_message(topic: str, payload: str | None) -> dict:

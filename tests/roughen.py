@@ -33,7 +33,8 @@ def roughen(data_dir: str, target: Path) -> str:
         if name not in _REGISTRIES:
             filled = _ALWAYS_FILLED | ({"district"} if name == "forecast_log" else set())
             for row in rows:
-                _damage(row, filled, hot_district, chance)
+                # Seeded by the message, so that its replayed copies stay copies.
+                _damage(row, filled, hot_district, random.Random(row["seq"]))
         if name in _REPLAYED:
             rows += chance.choices(rows, k=len(rows) // 10)
         chance.shuffle(rows)
@@ -45,7 +46,9 @@ def _damage(row: dict, filled: set[str], hot_district: str, chance: random.Rando
         row["district"] = hot_district
     if "received_at" in row and chance.random() < 0.5:
         arrival = row["received_at"]
-        row["received_at"] = arrival.replace(minute=arrival.minute // 5 * 5, second=0, microsecond=0)
+        row["received_at"] = arrival.replace(
+            minute=arrival.minute // 5 * 5, second=0, microsecond=0
+        )
     for column, value in row.items():
         if column not in filled and chance.random() < 0.03:
             row[column] = None

@@ -23,7 +23,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_takes_settings_and_writes_its_result(spark, tiny_data, tmp_path):
     result = str(tmp_path / "result")
 
-    cli.main(["run", "recent_news_feed", "--data", tiny_data, "--set", "length=2", "--result", result])
+    cli.main(
+        ["run", "recent_news_feed", "--data", tiny_data, "--set", "length=2", "--result", result]
+    )
 
     assert values(spark.read.parquet(result), "position") == [(1,), (2,)]
 

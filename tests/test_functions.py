@@ -36,7 +36,10 @@ def test_only_full_iso_times_are_readable(spark, written, instant):
 
 @pytest.mark.parametrize(
     "instant",
-    [datetime(2025, 5, 18, 23, 59, 59, 999_999, tzinfo=UTC), datetime(1969, 12, 29, 0, 5, tzinfo=UTC)],
+    [
+        datetime(2025, 5, 18, 23, 59, 59, 999_999, tzinfo=UTC),
+        datetime(1969, 12, 29, 0, 5, tzinfo=UTC),
+    ],
 )
 def test_calendar_fields_are_utc_in_any_session(spark, instant):
     column = F.lit(instant)

@@ -30,14 +30,18 @@ def brute_force_origins(alerts):
 def origins(spark, alerts):
     schema = "cycle_id bigint, district string, latitude double, longitude double"
     areas = incident_areas(spark.createDataFrame(alerts, schema))
-    return values(areas, "cycle_id", "district", "origin_cycle_id", "origin_district", "alert_count")
+    return values(
+        areas, "cycle_id", "district", "origin_cycle_id", "origin_district", "alert_count"
+    )
 
 
 def test_a_long_chain_and_a_star_are_one_component_each(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, node) for node in range(1000, 1200)]
 
-    components = connected_components(spark.createDataFrame(chain + star, "node int, neighbour int"))
+    components = connected_components(
+        spark.createDataFrame(chain + star, "node int, neighbour int")
+    )
 
     assert values(components.groupBy("component").count(), "count") == [(200,), (301,)]
 

@@ -64,7 +64,9 @@ def test_later_batches_revise_totals_withdraw_alerts_and_complete_the_cycle(feed
 
 
 @pytest.mark.parametrize("failing", [DISTRICT_LOAD, DISTRICT_ALERTS], ids=lambda spec: spec.name)
-def test_a_crash_between_two_tables_loses_and_doubles_nothing(feed, warehouse, monkeypatch, failing):
+def test_a_crash_between_two_tables_loses_and_doubles_nothing(
+    feed, warehouse, monkeypatch, failing
+):
     rename = Folder.rename
 
     def crash_on_commit(folder, *names):

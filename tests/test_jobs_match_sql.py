@@ -12,7 +12,9 @@ JOBS = jobs()
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("dataset", ["small_data", "rough_data"])
+@pytest.mark.parametrize(
+    "dataset", ["rough_data", pytest.param("small_data", marks=pytest.mark.exhaustive)]
+)
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(spark, request, name, dataset):
     data_dir = request.getfixturevalue(dataset)
@@ -24,6 +26,7 @@ def test_job_matches_its_statement(spark, request, name, dataset):
     assert "NestedLoopJoin" not in plan
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **dict.fromkeys(INPUTS, []))

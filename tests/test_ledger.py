@@ -103,7 +103,9 @@ def test_an_interrupted_purge_finishes_without_counting_twice(spark, warehouse,
 def test_only_cycles_past_their_grace_are_purged_and_only_once(spark, tmp_path, warehouse):
     data_dir = write_tables(
         tmp_path / "data",
-        meter_readings=[reading(cycle_id=c, received_at=at(0, 10)) for c in (None, 1, 1, 2, 3, 4, 5)],
+        meter_readings=[
+            reading(cycle_id=c, received_at=at(0, 10)) for c in (None, 1, 1, 2, 3, 4, 5)
+        ],
         cycle_ledger=[
             entry(1, completed_at=at()),
             entry(2, completed_at=at(0, 0.001)),
@@ -124,7 +126,9 @@ def test_catching_up_closes_each_cycle_once(spark, tmp_path, warehouse):
     data_dir = write_tables(
         tmp_path / "data",
         district_registry=[district("North"), district("South")],
-        district_reports=[report(cycle_id=c, concentrator_id=s) for c in senders for s in senders[c]],
+        district_reports=[
+            report(cycle_id=c, concentrator_id=s) for c in senders for s in senders[c]
+        ],
         cycle_ledger=[entry(1), entry(2, "processing")],
     )
 

@@ -73,7 +73,9 @@ def test_too_few_rows_are_not_split(spark, rows, kept):
 
 def test_the_linear_model_reaches_the_least_squares_optimum(spark, rough_data):
     scored = training.linear_load_model(spark, rough_data).toPandas()
-    rows = scored.merge(training.forecast_features(spark, rough_data).toPandas(), on=KEY, how="outer")
+    rows = scored.merge(
+        training.forecast_features(spark, rough_data).toPandas(), on=KEY, how="outer"
+    )
 
     train = rows[rows.split == "train"]
     assert np.isfinite(rows.predicted).all() and (rows.actual == rows[TARGET]).all()

@@ -33,6 +33,8 @@ NOT_ONE_OBJECT = [
     '{"level": "meter"} and more',
     '{"level": "meter"}}',
     '{"level": "meter"}]',
+    '{"level": "meter"}, {}]',
+    '{"level": "meter", "extra": [1',
     '{"level": "meter"}, {"level": "meter"}',
     "{'level': 'meter'}",
     '{"level": "meter", "voltage": NaN}',
@@ -76,7 +78,9 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, tiny_data):
 
 
 def test_weather_keeps_unreadable_messages_with_defaults(spark):
-    payloads = ['{"temperature": "31", "humidity": 40, "wind_risk": "true", "cooling_risk": true}', ""]
+    payloads = [
+        '{"temperature": "31", "humidity": 40, "wind_risk": "true", "cooling_risk": true}', ""
+    ]
 
     weather = messages.decode_weather(as_messages(spark, WEATHER_TOPIC, payloads))
 
@@ -137,7 +141,10 @@ def test_both_rollup_levels_are_published_and_conserve_their_counts(spark, tiny_
 def test_kafka_records_become_messages_with_distinct_seq(spark):
     payload = message(METER_TOPIC, reading(district="Étang"))["payload"].encode()
     kafka_records = spark.createDataFrame(
-        [(payload, METER_TOPIC, partition, offset, at()) for partition in (0, 1) for offset in (0, 1)],
+        [
+            (payload, METER_TOPIC, partition, offset, at())
+            for partition in (0, 1) for offset in (0, 1)
+        ],
         "value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
 

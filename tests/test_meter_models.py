@@ -57,7 +57,7 @@ def test_fewer_distinct_profiles_give_fewer_clusters(spark, tmp_path, shapes):
 
 
 def test_tampered_meters_are_singled_out_with_the_right_reason(spark, tmp_path):
-    # Each made-up thief scales the energy it records, and the current unless it falsifies only that.
+    # Each made-up thief scales the energy that it records. All but the last scale the current too.
     chance = random.Random(1)
     thieves = {
         "shortfall": lambda cycle: 0.2,
@@ -73,7 +73,9 @@ def test_tampered_meters_are_singled_out_with_the_right_reason(spark, tmp_path):
             recorded = used * (thieves[meter](cycle) if meter in thieves else 1)
             current = 20 * (used if meter == "unrecorded_share" else recorded)
             rows.append(
-                reading(meter_id=meter, cycle_id=cycle, energy_consumption=recorded, current=current)
+                reading(
+                    meter_id=meter, cycle_id=cycle, energy_consumption=recorded, current=current
+                )
             )
 
     scores = meter_fraud_scores(spark, write_tables(tmp_path, meter_readings=rows))
@@ -116,7 +118,9 @@ def test_businesses_are_shed_before_homes_and_large_loads_first(spark, tmp_path)
 
 def test_every_warning_gets_a_plan_that_sheds_just_enough(spark, small_data):
     warnings = predictive_saturation_alerts(spark, small_data).where("predicted_percent > 60")
-    metered = {row["district"] for row in query(small_data, "SELECT DISTINCT district FROM billable")}
+    metered = {
+        row["district"] for row in query(small_data, "SELECT DISTINCT district FROM billable")
+    }
 
     plan = load_shedding_plan(spark, small_data).toPandas().sort_values("shed_order")
 

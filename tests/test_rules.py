@@ -52,7 +52,9 @@ def test_checks_on_readings(spark):
 
     checked = flagged(frame(spark, "meter_readings", [*rows, reading(level=None)]))
 
-    assert in_order(checked.withColumn("failed", failed_checks()), "failed") == [c[3] for c in cases]
+    assert in_order(checked.withColumn("failed", failed_checks()), "failed") == [
+        c[3] for c in cases
+    ]
     assert values(load_totals(checked), "total_meters", "invalid_record_count") == [(10, 6)]
 
 
@@ -79,7 +81,9 @@ def test_an_invalid_correction_does_not_displace_a_valid_reading(spark):
     ],
 )
 def test_the_two_status_rules(spark, drops, overloads, energy, monitored, rolled_up):
-    row = report(voltage_drop_count=drops, overload_count=overloads, total_energy_consumption=energy)
+    row = report(
+        voltage_drop_count=drops, overload_count=overloads, total_energy_consumption=energy
+    )
     reports = frame(spark, "distributor_reports", [row])
     registry = frame(spark, "district_registry", [district("North")])
 
@@ -136,7 +140,8 @@ def test_gaps_are_found_across_any_distance(spark):
 
     gaps = fleet.reporting_gaps(frame(spark, "meter_readings", rows))
 
-    assert values(gaps, "meter_id", "first_missing_cycle", "last_missing_cycle", "still_silent") == [
+    columns = ("meter_id", "first_missing_cycle", "last_missing_cycle", "still_silent")
+    assert values(gaps, *columns) == [
         ("a", 3, 4, False),
         ("a", 6, 1022, False),
         ("a", 1025, 8999, False),
@@ -173,7 +178,8 @@ def test_the_quietest_hours_may_wrap_past_midnight(spark):
 
     quietest = districts.quietest_hours(frame(spark, "district_reports", rows))
 
-    assert values(quietest, "start_hour", "window_mean_energy", "overall_mean_energy") == [(23, 1, 8)]
+    columns = ("start_hour", "window_mean_energy", "overall_mean_energy")
+    assert values(quietest, *columns) == [(23, 1, 8)]
 
 
 def test_weather_conditions_exclude_their_limits_and_risks_include_them(spark):
@@ -219,7 +225,9 @@ def test_news_is_matched_with_the_highest_cycle_even_if_a_lower_one_came_later(s
 def test_forecast_errors_for_zero_negative_and_borderline_loads(spark):
     pairs = [(100.0, 90.0), (0.0, 5.0), (-10.0, None), (1.0, 0.85), (1.0, 0.8499)]
     reports = [report(cycle_id=n, total_energy_consumption=a) for n, (a, _) in enumerate(pairs)]
-    log = [forecast(predicted_cycle_id=n, predicted_consumption=p) for n, (_, p) in enumerate(pairs)]
+    log = [
+        forecast(predicted_cycle_id=n, predicted_consumption=p) for n, (_, p) in enumerate(pairs)
+    ]
 
     errors = forecasts.compared(
         frame(spark, "district_reports", reports), frame(spark, "forecast_log", log)

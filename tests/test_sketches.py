@@ -70,9 +70,12 @@ def test_meter_coverage_at_every_scope(spark, small_data):
 
 
 def test_coverage_outlasts_the_purge_of_raw_readings(spark, tmp_path, warehouse):
-    rows = [reading(meter_id=meter, received_at=at(n)) for n, meter in enumerate(["", "b", "b", "c"])]
+    rows = [
+        reading(meter_id=meter, received_at=at(n)) for n, meter in enumerate(["", "b", "b", "c"])
+    ]
     for name, kept in (("before", rows[:2]), ("after", rows[1:])):
         data_dir = write_tables(tmp_path / name, meter_readings=kept)
         estimates = quality.approx_meter_coverage(spark, data_dir, warehouse.root)
 
-    assert values(estimates.where("scope = 'total'"), "reading_count", "distinct_meters") == [(4, 3)]
+    total = estimates.where("scope = 'total'")
+    assert values(total, "reading_count", "distinct_meters") == [(4, 3)]

@@ -64,7 +64,9 @@ def test_quality_alerts_of_an_audited_cycle_are_replaced(spark, tmp_path, wareho
 
 
 def test_invalid_readings_are_quarantined_with_their_failed_checks(spark, tmp_path, warehouse):
-    rows = [reading(), reading(meter_id=None, voltage=260.0), reading(level="selftest", voltage=0.0)]
+    rows = [
+        reading(), reading(meter_id=None, voltage=260.0), reading(level="selftest", voltage=0.0)
+    ]
     data_dir = write_tables(tmp_path / "data", meter_readings=rows)
 
     clean_district_consumption(spark, data_dir, warehouse.root)

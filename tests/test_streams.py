@@ -1,9 +1,11 @@
 """Flows over readings, reports and news. Every delivery is followed by a stop and a restart."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
-from gridflow.inputs import read_input
+from gridflow.inputs import stream_in_arrival_order
 from gridflow.plans import streams
 from gridflow.plans.sql import statements
 from gridflow.sources.replay import replay
@@ -66,27 +68,34 @@ def test_a_session_stays_open_across_restarts_and_ends_at_exactly_the_gap(feed,
         supervise(flows.start_fault_sessions(feed.deliver(rows), warehouse))
 
     sessions = warehouse.keyed(flows.FAULT_SESSIONS).read()
-    assert values(sessions, "session_start", "overload_count", "voltage_drop_count", "min_voltage") == [
+    columns = ("session_start", "overload_count", "voltage_drop_count", "min_voltage")
+    assert values(sessions, *columns) == [
         (at(-10), 1, 1, 180.0),
         (at(50, -0.000001), 1, 0, None),
     ]
 
 
-def test_sessions_do_not_depend_on_where_the_batches_are_cut(spark, rough_data, warehouse):
-    for stream in replay(read_input(spark, rough_data, "meter_readings"), warehouse, "cut", slices=5):
-        supervise(flows.start_fault_sessions(stream, warehouse))
+def test_a_table_too_large_for_one_batch_is_replayed_in_slices(rough_data, warehouse):
+    quarter = Path(rough_data, "meter_readings.parquet").stat().st_size // 4 + 1
+    slices = stream_in_arrival_order(
+        warehouse, rough_data, "meter_readings", "sessions", bytes_per_batch=quarter
+    )
+    for stream in slices:
+        supervise(flow := flows.start_fault_sessions(stream, warehouse))
 
+    assert flow.lastProgress["batchId"] == 3
     expected = run_sql(rough_data, statements()["stream_fault_sessions"])
     stored = warehouse.keyed(flows.FAULT_SESSIONS).read().select(*expected.column_names)
     assert_same_rows(stored.toArrow(), expected)
 
 
-def test_a_second_replay_delivers_only_what_has_arrived_since(spark, tmp_path, warehouse):
+def test_a_second_replay_delivers_only_what_has_arrived_since(spark, warehouse):
     rows = [reading(status="overload", received_at=at(minute)) for minute in (0, 10, 20)]
     for known in (rows[:2], rows):
-        data_dir = write_tables(tmp_path / f"data-{len(known)}", meter_readings=known)
-        sessions = streams.stream_fault_sessions(spark, data_dir, warehouse.root)
+        for stream in replay(frame(spark, "meter_readings", known), warehouse, "faults", slices=1):
+            supervise(flows.start_fault_sessions(stream, warehouse))
 
+    sessions = warehouse.keyed(flows.FAULT_SESSIONS).read()
     assert values(sessions, "last_fault_at", "overload_count") == [(at(20), 3)]
 
 

@@ -104,7 +104,7 @@ def test_a_lookup_reads_only_the_blocks_it_touches(warehouse, things):
     table = warehouse.keyed(SPEC)
     table.upsert(things((1, "a", 1), (2, "a", 1), (3, "a", 1)))
 
-    files = table.read(around=things((2, "z", 0), (9, "z", 0))).inputFiles()
+    files = table.read(table.touched_by(things((2, "z", 0), (9, "z", 0)))).inputFiles()
 
     assert files and all("/block=2/" in file for file in files)
 

@@ -14,7 +14,9 @@ from tests.compare import assert_same_rows, query
 
 
 def items_of(spark, **sizes):
-    rows = [bulletin(title=name, category=name) for name, size in sizes.items() for _ in range(size)]
+    rows = [
+        bulletin(title=name, category=name) for name, size in sizes.items() for _ in range(size)
+    ]
     return news.prepared(frame(spark, "news_bulletins", rows))
 
 
@@ -24,12 +26,15 @@ def classified(spark, small_data):
 
 
 def test_every_class_gives_up_its_share_whatever_the_layout(spark, many_partitions):
-    items = items_of(spark, large=200, medium=41, tiny=2).select("seq", "category")
+    pairs = {f"pair {number}": 2 for number in range(40)}
+    items = items_of(spark, large=200, medium=41, **pairs).select("seq", "category")
 
     split = stratified_split(items, "category", ["seq"])
 
-    held_out = split.where("split = 'test'").groupBy("category", "class_size").count()
-    assert values(held_out, "class_size", "count") == [(2, 1), (41, 10), (200, 50)]
+    rows = split.toPandas()
+    excess = (rows.split == "test") - 0.25
+    assert abs(excess.sum()) < 1
+    assert (excess.groupby(rows.category).sum().abs() < 1).all()
     again = stratified_split(items.repartition(3), "category", ["seq"])
     assert_same_rows(split.toArrow(), again.toArrow())
 
