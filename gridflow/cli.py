@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from gridflow import plans
 from gridflow.operators.cycles import PURGE_GRACE
 from gridflow.operators.fleet import Fleet
+from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC
 from gridflow.session import build_session
 from gridflow.sources.broker import publish_to_kafka, subscribe_to_kafka, subscribe_to_log
-from gridflow.sources.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.raw import LANDED, RETAINED_READINGS, read_outbox
 from gridflow.streaming.ingestion import DEFAULT_INTERVAL, start_service
@@ -67,7 +67,7 @@ def _serve(options: argparse.Namespace) -> None:
     warehouse, fleet = Warehouse(spark, options.output), Fleet(options.districts, options.meters)
     interval = None if options.once else options.interval
     if options.kafka:
-        messages = subscribe_to_kafka(spark, options.kafka)
+        messages = subscribe_to_kafka(spark, options.kafka, options.topics)
     else:
         messages = subscribe_to_log(warehouse, options.log)
     closing = start_cycle_closing(
@@ -124,6 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     source = serve.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     source.add_argument("--log", metavar="FOLDER", help="folder that receives Parquet messages")
+    serve.add_argument(
+        "--topics", type=json.loads, metavar="JSON", help="Kafka's own names for the topics"
+    )
     serve.add_argument("--output", required=True, help="warehouse folder")
     serve.add_argument("--districts", type=int, required=True, help="expected districts")
     serve.add_argument("--meters", type=int, required=True, help="expected meters")

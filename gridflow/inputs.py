@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.operators.districts import current_rows
 from gridflow.operators.fleet import Fleet
+from gridflow.schemas import INPUTS, ddl
 from gridflow.sources.files import Folder
 from gridflow.sources.replay import replay
-from gridflow.sources.schemas import INPUTS, ddl
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.views import stored_as_input
 

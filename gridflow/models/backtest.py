@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gridflow.functions.clock import fraction_of_day
 from gridflow.models.features import TARGET
 from gridflow.models.least_squares import fit_formula
+from gridflow.operators.filters import with_values
 from gridflow.operators.ordering import ARRIVAL_ORDER
-from gridflow.operators.readings import with_values
 from gridflow.operators.temporal import as_of_join
 from gridflow.session import checkpointed
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import day_of_week, hour_of_day
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join, overall
 from gridflow.operators.ordering import with_position
-from gridflow.operators.readings import with_values
 from gridflow.session import checkpointed
 
 TARGET = "total_energy_consumption"

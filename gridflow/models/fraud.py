@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.clock import CYCLE_HOURS
 from gridflow.operators.consumption import DISTRICT_KEY
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
-from gridflow.operators.readings import with_values
 from gridflow.session import checkpointed
 
 SUSPICIOUS_FROM = 3.5

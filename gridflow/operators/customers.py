@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import CYCLE_HOURS, DAY, HOUR, event_time, floor_time
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
-from gridflow.operators.readings import with_values
 from gridflow.session import checkpointed
 
 HIGH_CONSUMER_RATIO = 1.3

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import seconds_between
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join, without_keys_in
 from gridflow.operators.ordering import ARRIVAL_ORDER, top_per_key, with_position
-from gridflow.operators.readings import with_values
 
 COMPLETED = "completed"
 PROCESSING = "processing"

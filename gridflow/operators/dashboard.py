@@ -10,9 +10,9 @@ from gridflow.functions.exact import exact_sum, percent, two_decimals
 from gridflow.functions.text import summary_line
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.districts import highest_cycle, series
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import most_recent, with_position
-from gridflow.operators.readings import with_values
 from gridflow.operators.risk import NORMAL, district_status, risk_alerts
 
 HEATMAP_ROWS = 100

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gridflow.functions.clock import hour_of_day, sent_at
 from gridflow.functions.exact import exact_ratio, exact_sum
 from gridflow.operators.consumption import DISTRICT_KEY
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import overall
 from gridflow.operators.ordering import ARRIVAL_ORDER, newest_per_key
-from gridflow.operators.readings import with_values
 from gridflow.operators.risk import NORMAL, VOLTAGE_BAND, district_status, risk_alerts
 from gridflow.operators.temporal import with_run
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import CYCLE, floor_time, seconds_between
-from gridflow.operators.readings import FAULT_STATUSES, fault_counts, meter_level, with_values
+from gridflow.operators.filters import with_values
+from gridflow.operators.readings import FAULT_STATUSES, fault_counts, meter_level
 
 SESSION_GAP = 2 * CYCLE
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.exact import percent
 from gridflow.functions.labels import percent_light
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import broadcast_if_few, overall, with_keys_in
-from gridflow.operators.readings import READING_KEY, identified, meter_level, with_values
+from gridflow.operators.readings import READING_KEY, identified, meter_level
 from gridflow.session import checkpointed
 
 # The control room's orange band for the percentage of silent meters.

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.exact import exact_mean, exact_sum, percent
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import newest_per_key, top_per_key
-from gridflow.operators.readings import billable, fault_counts, meter_level, with_values
+from gridflow.operators.readings import billable, fault_counts, meter_level
 from gridflow.operators.risk import capacity, concentrator_status, with_capacity
-from gridflow.sources.schemas import PLACE
+from gridflow.schemas import PLACE
 
 DISTRIBUTOR_KEY = ("cycle_id", "distributor_id")
 CONCENTRATOR_KEY = ("cycle_id", "concentrator_id")

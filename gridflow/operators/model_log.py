@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.exact import compare_percent, percent
 from gridflow.functions.labels import look_up
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import overall
 from gridflow.operators.ordering import descending, top_per_key, with_position
-from gridflow.operators.readings import with_values
 
 LOAD_TASK = "energy_consumption_regression"
 

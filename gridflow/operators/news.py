@@ -11,9 +11,9 @@ from gridflow.functions.exact import two_decimals
 from gridflow.functions.labels import look_up
 from gridflow.functions.text import has_content, mentions_any, summary_line, tokens
 from gridflow.operators.districts import latest_states
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import most_recent, newest_per_key, top_per_key
-from gridflow.operators.readings import with_values
 from gridflow.operators.temporal import as_of_join, totals_around
 
 REPORT_KEY = ("title", "district")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.exact import percent
 from gridflow.functions.labels import first_match
-from gridflow.operators.readings import CHECK_COUNTS, check_counts, with_values
+from gridflow.operators.filters import with_values
+from gridflow.operators.readings import CHECK_COUNTS, check_counts
 
 # The lowest quality score that earns each grade.
 QUALITY_GRADES = {"excellent": 98, "good": 95, "acceptable": 90}

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import CYCLE_HOURS
+from gridflow.operators.filters import with_values
 from gridflow.operators.ordering import newest_per_key
 
 READING_KEY = ("cycle_id", "meter_id")
@@ -98,11 +99,6 @@ def identified(rows: DataFrame) -> DataFrame:
     return with_values(meter_level(rows), *READING_KEY)
 
 
-def with_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """Like ``dropna``, but as plain null tests, which reach the Parquet scan."""
-    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-
-
 def fault_counts() -> list[Column]:
     """Aggregates: ``overload_count`` and ``voltage_drop_count``."""
     return [

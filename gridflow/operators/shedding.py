@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.exact import compare_percent, exact_mean
 from gridflow.functions.labels import look_up
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import running_totals, top_per_key
-from gridflow.operators.readings import with_values
 from gridflow.operators.risk import SATURATION_BAND
 
 # Businesses are shed first, other premises next and homes only as a last resort.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.clock import day_label, seconds_between, sent_at
 from gridflow.functions.labels import first_match
-from gridflow.operators.readings import meter_level, with_values
+from gridflow.operators.filters import with_values
+from gridflow.operators.readings import meter_level
 
 LATENCY_TARGET_SECONDS = 30
 

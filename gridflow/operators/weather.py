@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gridflow.functions.clock import HOUR, event_time, floor_time, sent_at
 from gridflow.functions.exact import exact_mean
 from gridflow.functions.labels import first_match
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import ARRIVAL_ORDER
-from gridflow.operators.readings import with_values
 from gridflow.operators.temporal import as_of_join
 
 MEASURES = ("temperature", "humidity", "cloudiness", "wind_speed")

@@ -7,15 +7,11 @@ from gridflow.functions.clock import iso_text
 from gridflow.inputs import district_rows, read_input
 from gridflow.operators import consumption, districts, hierarchy, incidents, risk
 from gridflow.operators.consumption import DISTRICT_KEY
-from gridflow.operators.readings import failed_checks, flagged, with_values
+from gridflow.operators.filters import with_values
+from gridflow.operators.readings import failed_checks, flagged
+from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, FAULT_COUNTS, LOAD_FIGURES
 from gridflow.session import checkpointed
 from gridflow.sources.messages import encode
-from gridflow.sources.schemas import (
-    CONCENTRATOR_TOPIC,
-    DISTRIBUTOR_TOPIC,
-    FAULT_COUNTS,
-    LOAD_FIGURES,
-)
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.raw import write_outbox
 

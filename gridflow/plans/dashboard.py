@@ -12,8 +12,8 @@ from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.districts import current_rows, highest_cycle, latest_states
 from gridflow.operators.forecasts import last_writes, with_forecast
 from gridflow.operators.risk import district_status
+from gridflow.schemas import LOAD_FIGURES
 from gridflow.session import checkpointed, concurrently
-from gridflow.sources.schemas import LOAD_FIGURES
 from gridflow.sources.tables import Warehouse
 
 
@@ -23,6 +23,7 @@ def dashboard_refresh_job(
     output: str | None = None,
     cycle: int | None = None,
     districts: Sequence[str] | None = None,
+    heatmap_rows: int = dashboard.HEATMAP_ROWS,
 ) -> DataFrame:
     """Refresh the control room's tables and return the cycle's snapshot, ranked by energy.
 
@@ -46,7 +47,7 @@ def dashboard_refresh_job(
         "zones": dashboard.zone_shares(selected),
         "alerts": dashboard.alert_lines(of_cycle),
         "voltage_history": dashboard.voltage_series(history),
-        "heatmap": dashboard.minute_heatmap(history),
+        "heatmap": dashboard.minute_heatmap(history, heatmap_rows),
     }
     writes = (
         partial(warehouse.publish, f"dashboard/{name}", rows) for name, rows in tables.items()

@@ -1,13 +1,15 @@
 """Reports on stored forecasts and on the logged training runs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.inputs import district_rows, read_input
 from gridflow.operators import forecasts, model_log, shedding
-from gridflow.operators.dashboard import ranked
+from gridflow.operators.dashboard import of_districts, ranked
 from gridflow.operators.readings import billable
-from gridflow.sources.schemas import MODEL_METRICS
+from gridflow.schemas import MODEL_METRICS
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import COMPARISONS
 
@@ -35,9 +37,11 @@ def latest_forecast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_history(
+    spark: SparkSession, data_dir: str, districts: Sequence[str] | None = None
+) -> DataFrame:
     """Give each district's actual and predicted load as series, with its latest error and light."""
-    return forecasts.error_series(_comparisons(spark, data_dir))
+    return forecasts.error_series(of_districts(_comparisons(spark, data_dir), districts))
 
 
 def forecast_accuracy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:

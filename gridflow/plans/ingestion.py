@@ -15,10 +15,10 @@ from gridflow.inputs import (
     stream_input,
 )
 from gridflow.operators.cycles import AUDIT_COUNTS, PURGE_GRACE
+from gridflow.schemas import INPUTS, LOAD_FIGURES, METER_TOPIC, empty_frame
 from gridflow.sources.broker import subscribe_to_log
 from gridflow.sources.messages import decode_readings, rejections
 from gridflow.sources.replay import replay
-from gridflow.sources.schemas import INPUTS, LOAD_FIGURES, METER_TOPIC, empty_frame
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.districts import DISTRICT_LOAD, REPRESENTATION
 from gridflow.stores.ledger import Ledger

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridflow.inputs import district_rows, read_input
 from gridflow.models import text
-from gridflow.models.holdout import stratified_split, training_rows
+from gridflow.models.holdout import MIN_TEXTS, stratified_split, training_rows
 from gridflow.operators import news
 from gridflow.session import checkpointed, spread
 from gridflow.sources.tables import Warehouse
@@ -19,9 +19,12 @@ def news_text_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _items(spark, data_dir).select("seq", "text", "category", "severity", "district")
 
 
-def news_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_stratified_split(
+    spark: SparkSession, data_dir: str, min_items: int = MIN_TEXTS
+) -> DataFrame:
     """Split the news into training and held-out items that keep the shares of the categories."""
-    return stratified_split(_items(spark, data_dir).select("seq", "category"), "category", ["seq"])
+    items = _items(spark, data_dir).select("seq", "category")
+    return stratified_split(items, "category", ["seq"], min_items)
 
 
 def news_tfidf_weights(
@@ -47,13 +50,15 @@ def news_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.class_metrics(split, text.fit_classifier(training_rows(split)))
 
 
-def news_risk_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def news_risk_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_items: int = MIN_TEXTS
+) -> DataFrame:
     """Train the classifier, score each report's risk and relate it to its district's latest state.
 
-    Stores the classifier's metrics and the reports. Too few items store nothing.
+    Stores the classifier's metrics and the reports. Below ``min_items`` it stores nothing.
     """
     warehouse = Warehouse(spark, output)
-    split = _split_texts(spark, data_dir)
+    split = _split_texts(spark, data_dir, min_items)
     started = time.monotonic()
     classifier = text.fit_classifier(training_rows(split))
     fitted = time.monotonic()
@@ -108,8 +113,8 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.prepared(read_input(spark, data_dir, "news_bulletins"))
 
 
-def _split_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _split_texts(spark: SparkSession, data_dir: str, min_items: int = MIN_TEXTS) -> DataFrame:
     """The split is drawn on ids alone, which keeps the texts out of its sort."""
-    sides = news_stratified_split(spark, data_dir).select("seq", "split")
+    sides = news_stratified_split(spark, data_dir, min_items).select("seq", "split")
     texts = _items(spark, data_dir).select("seq", "category", "text")
     return spread(checkpointed(texts.join(sides, "seq")))

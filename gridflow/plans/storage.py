@@ -5,19 +5,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.inputs import read_input, registered_districts
+from gridflow.inputs import read_input, registered_districts, stream_input
 from gridflow.operators import cycles
-from gridflow.operators.consumption import DISTRICT_KEY, arrived_late, load_totals
+from gridflow.operators.consumption import DISTRICT_KEY
+from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join, overall
-from gridflow.operators.readings import flagged, with_values
-from gridflow.operators.risk import district_status
-from gridflow.session import checkpointed
+from gridflow.schemas import LOAD_FIGURES
 from gridflow.sources.replay import arrival_slices
-from gridflow.sources.schemas import LOAD_FIGURES
 from gridflow.sources.tables import Warehouse
-from gridflow.stores.districts import DISTRICT_HISTORY, DISTRICT_LOAD, add_load_totals
+from gridflow.stores.districts import DISTRICT_HISTORY, DISTRICT_LOAD, LATE_REVISIONS
 from gridflow.stores.ledger import Ledger
 from gridflow.stores.raw import RETAINED_READINGS, archive_manifest, archive_readings
+from gridflow.streaming.readings import start_late_merge, start_retention_copy
+from gridflow.streaming.runner import supervise
 
 
 def reading_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -43,18 +43,8 @@ def district_table_upsert(
 def late_reading_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge late readings into stored district totals, and show the totals and statuses revised."""
     warehouse = Warehouse(spark, output)
-    readings = flagged(read_input(spark, data_dir, "meter_readings"))
-    totals = checkpointed(
-        load_totals(readings.withColumn("late", arrived_late()), (*DISTRICT_KEY, "late"))
-    )
-    punctual, late = totals.where("NOT late").drop("late"), totals.where("late").drop("late")
-    add_load_totals(warehouse, punctual, "punctual-readings")
-    add_load_totals(warehouse, late, "late-readings")
-    revisions = late.select(*DISTRICT_KEY, F.col("total_meters").alias("late_readings")).join(
-        punctual.select(*DISTRICT_KEY, district_status().alias("status_before")),
-        list(DISTRICT_KEY),
-        "left",
-    )
+    supervise(start_late_merge(stream_input(spark, data_dir, "meter_readings"), warehouse))
+    revisions = warehouse.keyed(LATE_REVISIONS).read()
     return revisions.join(warehouse.keyed(DISTRICT_LOAD).read(), list(DISTRICT_KEY)).select(
         *DISTRICT_KEY,
         "late_readings",
@@ -78,7 +68,7 @@ def raw_reading_purge(
     readings = read_input(spark, data_dir, "meter_readings")
     ledger = Ledger(warehouse, opening=read_input(spark, data_dir, "cycle_ledger"))
     retained = warehouse.log(RETAINED_READINGS)
-    retained.append(readings.hint("rebalance", "cycle_id"), "copy")
+    supervise(start_retention_copy(stream_input(spark, data_dir, "meter_readings"), warehouse))
     now, grace = overall(readings, F.max("received_at")), timedelta(seconds=grace_seconds)
     if purge:
         ledger.purge(retained, now, grace)

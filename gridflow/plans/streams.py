@@ -7,6 +7,7 @@ from gridflow.models.text import fit_classifier
 from gridflow.operators.forecasts import last_writes
 from gridflow.operators.news import prepared
 from gridflow.operators.readings import READING_KEY
+from gridflow.session import cached
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import FORECAST_ALERTS
 from gridflow.stores.news import SCORED_NEWS, save_classifier, saved_classifier
@@ -70,8 +71,8 @@ def stream_forecast_errors(
     """Check streaming district reports against stored forecasts, and alert on misses above 15%."""
     warehouse = Warehouse(spark, output)
     reports = stream_input(spark, data_dir, "district_reports")
-    forecasts = last_writes(read_input(spark, data_dir, "forecast_log"))
-    supervise(start_forecast_alerts(reports, forecasts, warehouse))
+    with cached(last_writes(read_input(spark, data_dir, "forecast_log"))) as forecasts:
+        supervise(start_forecast_alerts(reports, forecasts, warehouse))
     return warehouse.log(FORECAST_ALERTS).read().drop("absolute_error", FORECAST_ALERTS.stamp)
 
 

@@ -14,8 +14,8 @@ from gridflow.operators.consumption import DISTRICT_KEY, assessed, load_totals
 from gridflow.operators.forecasts import compared, last_writes
 from gridflow.operators.joins import overall
 from gridflow.operators.readings import flagged
+from gridflow.schemas import Schema, empty_frame, literal_frame
 from gridflow.session import checkpointed
-from gridflow.sources.schemas import Schema, empty_frame, literal_frame
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import (
     COMPARISONS,
@@ -98,13 +98,15 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_frame(spark, _COMPARISON, rows)
 
 
-def forecast_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def forecast_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, min_rows: int = MIN_LOAD_ROWS
+) -> DataFrame:
     """Train three load models and forecast every district's next cycle with the best.
 
     Stores the run's metrics, the current best model, the forecasts, and the errors of all stored
-    forecasts whose load has since been measured. Too short a history stores nothing.
+    forecasts whose load has since been measured. Below ``min_rows`` it stores nothing.
     """
-    split = _split_features(spark, data_dir)
+    split = _split_features(spark, data_dir, min_rows)
     trials = run_trials(split)
     if not trials:
         return empty_frame(spark, _NEW_FORECASTS)
@@ -149,5 +151,5 @@ def weather_informed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_with_weather(examples)
 
 
-def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpointed(random_split(forecast_features(spark, data_dir), DISTRICT_KEY))
+def _split_features(spark: SparkSession, data_dir: str, min_rows: int = MIN_LOAD_ROWS) -> DataFrame:
+    return checkpointed(random_split(forecast_features(spark, data_dir), DISTRICT_KEY, min_rows))

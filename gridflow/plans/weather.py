@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.inputs import district_rows, read_input
 from gridflow.operators import weather
-from gridflow.sources.schemas import WEATHER_LABELS
+from gridflow.schemas import WEATHER_LABELS
 
 
 def weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

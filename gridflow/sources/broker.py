@@ -4,12 +4,12 @@ Kafka needs the ``spark-sql-kafka-0-10`` package on the class path. A message lo
 folder of Parquet files needs nothing. Both give the same frame of messages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.sources.schemas import INPUTS, TOPICS, ddl
+from gridflow.schemas import INPUTS, TOPICS, ddl
 from gridflow.sources.tables import TableSpec, Warehouse
 
 # A message's seq packs its offset and partition, which leaves room for this many partitions.
@@ -18,34 +18,34 @@ _MAX_PARTITIONS = 2**16
 _SUBSCRIPTION = TableSpec("subscription_start", {"after_micros": "bigint"})
 
 
-def kafka_options(servers: str, topics: Sequence[str] = TOPICS) -> dict[str, str]:
-    """Start at the latest offset and carry on when the broker has discarded unread messages."""
-    return {
+def subscribe_to_kafka(
+    spark: SparkSession, servers: str, names: Mapping[str, str] | None = None, **options: str
+) -> DataFrame:
+    """The stream of messages that reach the five topics from now on.
+
+    ``names`` gives the broker's own name for any topic that it calls differently. The stream goes
+    on when the broker has discarded unread messages. ``options`` go to Spark's Kafka source.
+    """
+    defaults = {
         "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(topics),
+        "subscribe": ",".join((names or {}).get(topic, topic) for topic in TOPICS),
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }
+    return from_kafka_records(spark.readStream.load(format="kafka", **defaults | options), names)
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
     """Kafka's records as messages. ``seq`` is unique within a topic."""
+    renamed = (F.when(F.col("topic") == name, topic) for topic, name in (names or {}).items())
     return records.select(
         (F.col("offset") * _MAX_PARTITIONS + F.col("partition")).alias("seq"),
         F.col("timestamp").alias("received_at"),
-        "topic",
+        F.coalesce(*renamed, "topic").alias("topic"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
-def subscribe_to_kafka(
-    spark: SparkSession, servers: str, topics: Sequence[str] = TOPICS, **options: str
-) -> DataFrame:
-    """The stream of messages that reach ``topics`` from now on."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topics) | options)
-    return from_kafka_records(reader.load())
-
-
 def publish_to_kafka(messages: DataFrame, servers: str) -> None:
     """Send each payload to its topic, straight from the executors."""
     records = messages.select("topic", F.col("payload").alias("value"))
@@ -62,9 +62,9 @@ def subscribe_to_log(warehouse: Warehouse, log: str, topics: Sequence[str] = TOP
     options = {"ignoreMissingFiles": "true", "recursiveFileLookup": "true"}
     arrival = F.unix_micros("received_at")
     start = warehouse.log(_SUBSCRIPTION)
-    if not start.exists():
+    if not start.has_load("first"):
         backlog = spark.read.schema(schema).options(**options).parquet(log)
-        start.append(backlog.agg(F.max(arrival).alias("after_micros")))
+        start.append(backlog.agg(F.max(arrival).alias("after_micros")), "first")
     (after_micros,) = start.read().first()
     messages = spark.readStream.schema(schema).options(**options).parquet(log)
     if after_micros is not None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.clock import sent_at
 from gridflow.functions.labels import first_match
 from gridflow.operators.readings import meter_level
-from gridflow.sources.schemas import (
+from gridflow.schemas import (
     GRID_TOPICS,
     METER_TOPIC,
     NEWS_TOPIC,

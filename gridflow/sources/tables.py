@@ -10,6 +10,7 @@ Each table takes one writer at a time.
 
 import time
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from gridflow.operators.joins import with_keys_in, without_keys_in
 from gridflow.operators.ordering import newest_per_key
-from gridflow.session import fresh_folder
+from gridflow.schemas import Schema, conform, ddl, empty_frame
+from gridflow.session import cached, fresh_folder
 from gridflow.sources.files import Folder
-from gridflow.sources.schemas import Schema, conform, ddl, empty_frame
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -105,14 +106,14 @@ class Warehouse:
         return report.read()
 
     def is_published(self, name: str) -> bool:
-        return Report(self, TableSpec(name, {})).exists()
+        return Report(self, TableSpec(name, {})).last_edition() is not None
 
     def published(self, name: str, file_format: str = "parquet") -> DataFrame:
         """The current edition of a report."""
         return Report(self, TableSpec(name, {}, file_format=file_format)).read()
 
     def new_load(self, table: str) -> int:
-        """An id for a load that this run is about to write. Later loads get higher ids."""
+        """An id for a load that this run is about to write: the time, which orders the loads."""
         load = time.time_ns()
         self._own_loads.add((table, load))
         return load
@@ -133,11 +134,11 @@ class _Table:
         self._partitions = [BLOCK, LOAD] if spec.blocks else [LOAD]
 
     def exists(self) -> bool:
-        """Whether any load has been committed."""
+        """Whether the table may hold a committed load."""
         return self._folder.exists("_loads")
 
     def has_load(self, name: str | None) -> bool:
-        return name is not None and self._folder.exists(f"_loads/{name}")
+        return name is not None and bool(self._folder.children(f"_loads/{name}"))
 
     def touched_by(self, rows: DataFrame) -> Touched:
         """The blocks that ``rows`` fall into. They are looked up only if that can narrow a read."""
@@ -164,12 +165,18 @@ class _Table:
         else:
             rows = rows.hint("rebalance") if regroup else rows
             writer, path = rows.write, f"{self._folder.path}/{LOAD}={load}"
-        self._folder.touch(f"_pending/{load}")
+        name = name or str(load)
+        self._folder.touch(f"_pending/{name}@{load}")
         writer.save(path, self.spec.file_format, mode="append")
-        self._folder.rename(f"_pending/{load}", f"_loads/{name or load}")
+        self._folder.rename(f"_pending/{name}@{load}", f"_loads/{name}/{load}")
 
     def _pending(self) -> list[int]:
-        return [int(load) for load in self._folder.children("_pending")]
+        """The loads that were begun but not committed."""
+        markers = (marker.rsplit("@", 1) for marker in self._folder.children("_pending"))
+        # An object store renames by copying, and may be interrupted with both markers in place.
+        return [
+            int(load) for name, load in markers if not self._folder.exists(f"_loads/{name}/{load}")
+        ]
 
     def _visible(self) -> Column:
         return ~F.col(LOAD).isin(self._pending())
@@ -200,12 +207,15 @@ class Report(_Table):
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, None)
 
+    def last_edition(self) -> int | None:
+        return max(set(self._partition_values(LOAD)) - set(self._pending()), default=None)
+
     def read(self) -> DataFrame:
-        editions = set(self._partition_values(LOAD)) - set(self._pending())
-        if not editions:
+        edition = self.last_edition()
+        if edition is None:
             raise FileNotFoundError(f"Nothing has been published at {self._folder.path}")
         return self._spark.read.load(
-            f"{self._folder.path}/{LOAD}={max(editions)}",
+            f"{self._folder.path}/{LOAD}={edition}",
             self.spec.file_format,
             schema=ddl(self.spec.schema) or None,
         )
@@ -311,17 +321,31 @@ class KeyedTable(_Table):
         else:
             self.upsert(without_keys_in(rows, stored, list(self.spec.schema)))
 
-    def accumulate(self, totals: DataFrame, load: str, merge: Transform, finish: Transform) -> None:
+    def accumulate(
+        self,
+        totals: DataFrame,
+        load: str,
+        merge: Transform,
+        finish: Transform,
+        update_dependants: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Fold partial totals into the stored ones, exactly once for each load name.
 
         ``merge`` reduces several rows of a key to one, and ``finish`` adds the derived columns.
+        ``update_dependants`` gets the revised rows before they are committed, so a retry finds
+        either everything done or the very same rows.
         """
         if self.has_load(load):
             return
-        if self.exists():
-            stored = self.matching(totals.select(*self.spec.keys))
-            totals = merge(stored.select(*totals.columns).unionByName(totals))
-        self.upsert(finish(totals), load)
+        with ExitStack() as caches:
+            if self.exists():
+                caches.enter_context(cached(totals))
+                stored = self.matching(totals.select(*self.spec.keys))
+                totals = merge(stored.select(*totals.columns).unionByName(totals))
+            revised = finish(totals)
+            if update_dependants:
+                update_dependants(caches.enter_context(cached(revised)))
+            self.upsert(revised, load)
 
 
 def _winners(

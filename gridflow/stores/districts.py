@@ -1,14 +1,26 @@
 """District load with its alerts and cycle progress, and the representation report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from gridflow.operators import consumption, cycles
-from gridflow.operators.consumption import DISTRICT_KEY, ZONE_KEY
+from gridflow.operators.consumption import (
+    DISTRICT_KEY,
+    ZONE_KEY,
+    arrived_late,
+    assessed,
+    load_totals,
+    merge_load_totals,
+    merge_representation_counts,
+    representation_counts,
+    representation_rates,
+)
+from gridflow.operators.cycles import progress
 from gridflow.operators.ordering import ARRIVAL_ORDER
 from gridflow.operators.readings import CHECK_COUNTS
 from gridflow.operators.risk import risk_alerts
-from gridflow.session import cached, concurrently
-from gridflow.sources.schemas import FAULT_COUNTS, INPUTS, LOAD_FIGURES, PLACE
+from gridflow.schemas import FAULT_COUNTS, INPUTS, LOAD_FIGURES, PLACE
+from gridflow.session import cached
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import ONE_DAY, TWO_HOURS
 
@@ -76,6 +88,19 @@ REPRESENTATION = TableSpec(
     stamp="processed_at",
 )
 
+LATE_REVISIONS = TableSpec(
+    "late_revisions",
+    {
+        "cycle_id": "bigint",
+        "district": "string",
+        "late_readings": "bigint",
+        "status_before": "string",
+    },
+    keys=DISTRICT_KEY,
+    blocks=ONE_DAY,
+    stamp="merged_at",
+)
+
 DISTRICT_HISTORY = TableSpec(
     "district_history",
     INPUTS["district_reports"],
@@ -88,37 +113,45 @@ DISTRICT_HISTORY = TableSpec(
 def add_load_totals(
     warehouse: Warehouse, totals: DataFrame, load: str, expected_districts: int | None = None
 ) -> None:
-    """Merge totals into the district table, then raise and withdraw the alerts of their keys.
+    """Merge totals into the district table, raising and withdrawing the alerts of their keys.
 
     With ``expected_districts`` the progress of their cycles is updated too. Each table commits the
     load separately, so repeating a call that was interrupted completes it and changes nothing else.
     """
-    table = warehouse.keyed(DISTRICT_LOAD)
-    with cached(totals):
-        table.accumulate(totals, load, consumption.merge_load_totals, consumption.assessed)
-        revised = totals.select(*DISTRICT_KEY)
+    table, alerts = warehouse.keyed(DISTRICT_LOAD), warehouse.keyed(DISTRICT_ALERTS)
 
-        def update_alerts() -> None:
-            alerts = warehouse.keyed(DISTRICT_ALERTS)
-            alerts.upsert(risk_alerts(table.matching(revised)), load, alerts.matching(revised))
+    def update_dependants(revised: DataFrame) -> None:
+        keys = revised.select(*DISTRICT_KEY)
+        alerts.upsert(risk_alerts(revised), load, replacing=alerts.matching(keys))
+        if expected_districts is not None:
+            heard_before = table.matching(keys.select("cycle_id").distinct())
+            heard = heard_before.select(*DISTRICT_KEY).union(keys)
+            warehouse.keyed(CYCLE_PROGRESS).upsert(progress(heard, expected_districts), load)
 
-        def update_progress() -> None:
-            if expected_districts is not None:
-                heard = table.matching(revised.select("cycle_id").distinct())
-                progress = cycles.progress(heard, expected_districts)
-                warehouse.keyed(CYCLE_PROGRESS).upsert(progress, load)
+    table.accumulate(totals, load, merge_load_totals, assessed, update_dependants)
 
-        concurrently(warehouse.spark, update_alerts, update_progress)
+
+def add_punctual_then_late(warehouse: Warehouse, readings: DataFrame, load: str) -> None:
+    """Merge flagged readings into the district table, noting what the late ones revise."""
+    by_lateness = load_totals(readings.withColumn("late", arrived_late()), (*DISTRICT_KEY, "late"))
+    with cached(by_lateness):
+        punctual, late = (by_lateness.where(test).drop("late") for test in ("NOT late", "late"))
+        add_load_totals(warehouse, punctual, f"{load}-punctual")
+        before = warehouse.keyed(DISTRICT_LOAD).matching(late.select(*DISTRICT_KEY))
+        revisions = late.selectExpr(*DISTRICT_KEY, "total_meters AS late_readings").join(
+            before.selectExpr(*DISTRICT_KEY, "district_status AS status_before"),
+            list(DISTRICT_KEY),
+            "left",
+        )
+        warehouse.keyed(LATE_REVISIONS).upsert(revisions, load)
+        add_load_totals(warehouse, late, f"{load}-late")
 
 
 def add_representation(
     warehouse: Warehouse, readings: DataFrame, load: str, expected_meters: int
 ) -> None:
     """Merge readings into the representation report."""
-    with cached(consumption.representation_counts(readings)) as counts:
-        warehouse.keyed(REPRESENTATION).accumulate(
-            counts,
-            load,
-            consumption.merge_representation_counts,
-            lambda merged: consumption.representation_rates(merged, expected_meters),
-        )
+    rates = partial(representation_rates, expected_meters=expected_meters)
+    warehouse.keyed(REPRESENTATION).accumulate(
+        representation_counts(readings), load, merge_representation_counts, rates
+    )

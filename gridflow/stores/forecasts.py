@@ -10,7 +10,7 @@ from gridflow.models.selection import Trial, best_trial
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.forecasts import FORECAST_KEY
 from gridflow.operators.model_log import LOAD_TASK
-from gridflow.sources.schemas import FORECAST, INPUTS, MODEL_METRICS, Schema, literal_frame
+from gridflow.schemas import FORECAST, INPUTS, MODEL_METRICS, Schema, literal_frame
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import ONE_DAY
 

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.labels import constant_array
 from gridflow.operators import cycles
+from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, INPUTS, METER_TOPIC, empty_frame
 from gridflow.session import cached
 from gridflow.sources.messages import parse_payloads
-from gridflow.sources.schemas import (
-    CONCENTRATOR_TOPIC,
-    DISTRIBUTOR_TOPIC,
-    INPUTS,
-    METER_TOPIC,
-    empty_frame,
-)
 from gridflow.sources.tables import LOAD, LogTable, TableSpec, Touched, Warehouse, touched_values
 from gridflow.stores.layout import ONE_DAY
 from gridflow.stores.raw import LANDED

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridflow.models.text import NewsClassifier, TfIdf
 from gridflow.operators.news import REPORT_KEY
-from gridflow.sources.schemas import Schema
+from gridflow.schemas import Schema
 from gridflow.sources.tables import TableSpec, Warehouse
 
 _SCORE: Schema = {

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from gridflow.operators import quality
 from gridflow.operators.fleet import Fleet
 from gridflow.operators.readings import CHECK_COUNTS
-from gridflow.session import cached
-from gridflow.sources.schemas import Schema
+from gridflow.schemas import Schema
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import TWO_HOURS
 
@@ -56,15 +55,13 @@ def add_to_quality_report(
     warehouse: Warehouse, flagged: DataFrame, load: str, fleet: Fleet
 ) -> None:
     """Merge flagged readings into their cycles' reports and bring those cycles' alerts in line."""
-    table = warehouse.keyed(QUALITY_REPORT)
-    with cached(quality.sketched_cycle_counts(flagged)) as counts:
-        table.accumulate(
-            counts,
-            load,
-            quality.merge_sketched_counts,
-            lambda merged: quality.quality_report(merged, fleet.districts, fleet.meters),
-        )
-        replace_quality_alerts(warehouse, table.matching(counts.select("cycle_id")), load)
+    warehouse.keyed(QUALITY_REPORT).accumulate(
+        quality.sketched_cycle_counts(flagged),
+        load,
+        merge=quality.merge_sketched_counts,
+        finish=lambda counts: quality.quality_report(counts, fleet.districts, fleet.meters),
+        update_dependants=lambda report: replace_quality_alerts(warehouse, report, load),
+    )
 
 
 def replace_quality_alerts(

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from gridflow.operators.ordering import ARRIVAL_ORDER
 from gridflow.operators.readings import READING_KEY
-from gridflow.session import concurrently
-from gridflow.sources.messages import decode_grid_topic
-from gridflow.sources.schemas import (
+from gridflow.schemas import (
     ARRIVAL,
     GRID_TOPICS,
     INPUTS,
@@ -18,6 +16,8 @@ from gridflow.sources.schemas import (
     PAYLOADS,
     WEATHER_TOPIC,
 )
+from gridflow.session import concurrently
+from gridflow.sources.messages import decode_grid_topic
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import EACH_CYCLE, TWO_HOURS, six_hours_of
 

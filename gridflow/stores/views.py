@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.sources.schemas import DISTRIBUTOR_TOPIC, INPUTS, METER_TOPIC, conform, empty_frame
+from gridflow.schemas import DISTRIBUTOR_TOPIC, INPUTS, METER_TOPIC, conform, empty_frame
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.districts import DISTRICT_LOAD
 from gridflow.stores.forecasts import FORECASTS, MODEL_RUNS

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.operators.consumption import load_totals
 from gridflow.operators.fleet import Fleet
 from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits, flagged
+from gridflow.schemas import METER_TOPIC
 from gridflow.session import cached, concurrently
 from gridflow.sources.messages import decode_news, decode_topic, decode_weather
-from gridflow.sources.schemas import METER_TOPIC
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.districts import add_load_totals, add_representation
 from gridflow.stores.quality import add_to_quality_report

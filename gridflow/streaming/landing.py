@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.operators.cycles import PURGE_GRACE
 from gridflow.operators.joins import overall
+from gridflow.schemas import GRID_TOPICS, METER_TOPIC
 from gridflow.session import cached
-from gridflow.sources.schemas import GRID_TOPICS, METER_TOPIC
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.ledger import Ledger
 from gridflow.stores.raw import LANDED, land_grid_messages

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.models.text import NewsClassifier, classified
 from gridflow.operators import news
-from gridflow.operators.readings import meter_level, with_values
+from gridflow.operators.filters import with_values
+from gridflow.operators.readings import meter_level
+from gridflow.schemas import ARRIVAL
 from gridflow.session import cached
 from gridflow.sources.messages import decode_news
-from gridflow.sources.schemas import ARRIVAL
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import six_hours_of, stored_near
 from gridflow.stores.news import SCORED_NEWS

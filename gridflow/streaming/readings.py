@@ -1,6 +1,7 @@
-"""Flows over a stream of meter readings: event-time windows, fault bursts and deduplication."""
+"""Flows over a stream of meter readings: windows, fault bursts, deduplication and merging."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.functions.clock import CYCLE, interval_text, seconds_between, sent_at
 from gridflow.functions.labels import first_match
 from gridflow.operators import faults
-from gridflow.operators.readings import complete, fault_counts, identified, with_values
+from gridflow.operators.filters import with_values
+from gridflow.operators.readings import complete, fault_counts, flagged, identified
+from gridflow.schemas import FAULT_COUNTS, INPUTS
 from gridflow.session import cached
-from gridflow.sources.schemas import FAULT_COUNTS, INPUTS
 from gridflow.sources.tables import TableSpec, Warehouse
+from gridflow.stores.districts import add_punctual_then_late
 from gridflow.stores.layout import six_hours_of, stored_near
-from gridflow.stores.raw import UNIQUE_READINGS
+from gridflow.stores.raw import RETAINED_READINGS, UNIQUE_READINGS
 from gridflow.streaming.runner import start_flow, stateful
 
 CLOCK_TOLERANCE = timedelta(minutes=30)
@@ -126,3 +129,23 @@ def start_deduplication(
     """
     sink = warehouse.log(UNIQUE_READINGS).append_new
     return start_flow(identified(readings), warehouse, "unique_readings", sink, interval)
+
+
+def start_late_merge(
+    readings: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
+) -> StreamingQuery:
+    """Keep the district table and its alerts, with a record of what late readings revised."""
+    sink = partial(add_punctual_then_late, warehouse)
+    return start_flow(flagged(readings), warehouse, "districts+late_merge", sink, interval)
+
+
+def start_retention_copy(
+    readings: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
+) -> StreamingQuery:
+    """Copy readings into a table with a folder for each cycle, so that a purge rewrites nothing."""
+    table = warehouse.log(RETAINED_READINGS)
+
+    def copy(batch: DataFrame, load: str) -> None:
+        table.append(batch.hint("rebalance", "cycle_id"), load)
+
+    return start_flow(readings, warehouse, "retention", copy, interval)

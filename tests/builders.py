@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.sources.schemas import ARRIVAL, INPUTS, ddl
+from gridflow.schemas import ARRIVAL, INPUTS, ddl
 
 START = datetime(2025, 5, 19, 12, tzinfo=UTC)
 

@@ -7,7 +7,7 @@ import duckdb
 import pyarrow as pa
 
 from gridflow.plans.sql import with_shared
-from gridflow.sources.schemas import INPUTS
+from gridflow.schemas import INPUTS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from gridflow.sources.schemas import INPUTS
+from gridflow.schemas import INPUTS
 from tests.builders import write_tables
 
 _REGISTRIES = ("district_registry", "meter_registry", "cycle_ledger")

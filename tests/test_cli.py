@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from gridflow import cli, session
-from gridflow.sources.schemas import METER_TOPIC, NEWS_TOPIC
+from gridflow.schemas import METER_TOPIC, NEWS_TOPIC
 from tests.builders import Feed, bulletin, message, reading, values
 
 

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from gridflow.operators.fleet import Fleet
 from gridflow.plans.ingestion import quality_stream_job
+from gridflow.schemas import METER_TOPIC, NEWS_TOPIC, WEATHER_TOPIC
 from gridflow.sources.files import Folder
-from gridflow.sources.schemas import METER_TOPIC, NEWS_TOPIC, WEATHER_TOPIC
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.districts import CYCLE_PROGRESS, DISTRICT_ALERTS, DISTRICT_LOAD, REPRESENTATION
 from gridflow.stores.quality import QUALITY_ALERTS, QUALITY_REPORT

@@ -4,7 +4,7 @@ import pytest
 
 from gridflow.cli import jobs
 from gridflow.plans.sql import statements
-from gridflow.sources.schemas import INPUTS
+from gridflow.schemas import INPUTS
 from tests.builders import write_tables
 from tests.compare import assert_same_rows, run_sql
 

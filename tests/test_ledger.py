@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from gridflow.plans.storage import newly_completed_cycles, raw_reading_purge
+from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC
 from gridflow.sources.files import Folder
-from gridflow.sources.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC
 from gridflow.stores.ledger import Ledger
 from gridflow.stores.raw import LANDED, RETAINED_READINGS
 from gridflow.streaming.landing import start_cycle_closing

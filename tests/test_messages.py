@@ -6,14 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from gridflow.plans.consumption import hierarchy_rollup_job, rollup_message_publish
-from gridflow.sources import broker, messages
-from gridflow.sources.schemas import (
+from gridflow.schemas import (
     CONCENTRATOR_TOPIC,
     DISTRIBUTOR_TOPIC,
     METER_TOPIC,
     NEWS_TOPIC,
     WEATHER_TOPIC,
 )
+from gridflow.sources import broker, messages
 from gridflow.stores.raw import NEWS, read_outbox
 from gridflow.streaming.ingestion import start_news
 from gridflow.streaming.runner import supervise
@@ -142,13 +142,14 @@ def test_kafka_records_become_messages_with_distinct_seq(spark):
     payload = message(METER_TOPIC, reading(district="Étang"))["payload"].encode()
     kafka_records = spark.createDataFrame(
         [
-            (payload, METER_TOPIC, partition, offset, at())
+            (payload, "grid.meters", partition, offset, at())
             for partition in (0, 1) for offset in (0, 1)
         ],
         "value binary, topic string, partition int, offset bigint, timestamp timestamp",
     )
 
-    readings = records(messages.decode_readings(broker.from_kafka_records(kafka_records)))
+    received = broker.from_kafka_records(kafka_records, {METER_TOPIC: "grid.meters"})
+    readings = records(messages.decode_readings(received))
 
     assert len({row["seq"] for row in readings}) == 4
     assert {(row["district"], row["received_at"]) for row in readings} == {("Étang", at())}

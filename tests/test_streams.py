@@ -8,8 +8,8 @@ import pytest
 from gridflow.inputs import stream_in_arrival_order
 from gridflow.plans import streams
 from gridflow.plans.sql import statements
+from gridflow.schemas import NEWS_TOPIC
 from gridflow.sources.replay import replay
-from gridflow.sources.schemas import NEWS_TOPIC
 from gridflow.stores.forecasts import FORECAST_ALERTS
 from gridflow.stores.raw import UNIQUE_READINGS
 from gridflow.streaming import readings as flows

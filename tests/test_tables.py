@@ -62,6 +62,15 @@ def test_a_load_that_was_written_but_not_committed_stays_invisible(warehouse, th
     assert contents(table) == [(1, "kept", 0), (1, "retried", 0)]
 
 
+def test_a_commit_holds_once_its_marker_is_copied(warehouse, things, monkeypatch):
+    monkeypatch.setattr(Folder, "rename", lambda folder, _, new_name: folder.touch(new_name))
+    table = warehouse.log(SPEC)
+    for _ in range(2):
+        table.append(things((1, "once", 0)), "load")
+
+    assert contents(table) == [(1, "once", 0)]
+
+
 def test_only_new_keys_are_appended_and_null_is_a_key(warehouse, things):
     table = warehouse.log(SPEC)
     table.append_new(things((1, "a", 1), (1, "a", 1), (None, None, 1)))
