@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.functions.clock import fraction_of_day
+from gridflow.functions.clock import CYCLE, DAY, fraction_of_day
 from gridflow.models.features import TARGET
 from gridflow.models.least_squares import fit_formula
 from gridflow.operators.filters import with_values
@@ -20,7 +20,10 @@ MIN_PAIRS = 36
 TEST_PERIOD_SHARE = 0.25
 
 _DAILY_HARMONICS = 4
+_RECENT_CYCLES = 4
 _RIDGE = 1e-3
+# Less than a day of training says nothing about the other hours, so such a model stays cautious.
+_SHORT_HISTORY_RIDGE = 10.0
 
 
 def with_predecessor(districts: DataFrame, *columns: str) -> DataFrame:
@@ -76,11 +79,14 @@ def backtest_districts(districts: DataFrame, min_pairs: int = MIN_PAIRS) -> Data
 
 
 def weather_examples(districts: DataFrame, observations: DataFrame) -> DataFrame:
-    """Each load with what was known one cycle earlier: that load, its time and the temperature."""
-    examples = with_predecessor(districts, "city", "received_at").select(
+    """Each load with what was known one cycle earlier: recent loads, the time and the weather."""
+    lately = Window.partitionBy("district").orderBy("cycle_id").rangeBetween(1 - _RECENT_CYCLES, 0)
+    smoothed = with_values(districts, TARGET).withColumn("recent_mean", F.avg(TARGET).over(lately))
+    examples = with_predecessor(smoothed, "city", "received_at", "recent_mean").select(
         "cycle_id",
         "district",
         "before.city",
+        "before.recent_mean",
         F.col("before.received_at").alias("known_at"),
         F.col(f"before.{TARGET}").alias("previous"),
         F.col(TARGET).alias("actual"),
@@ -95,18 +101,18 @@ def weather_examples(districts: DataFrame, observations: DataFrame) -> DataFrame
 def backtest_with_weather(examples: DataFrame) -> DataFrame:
     """Train one model on all but the last quarter of the cycles, and predict that quarter.
 
-    The model gives the relative change of load as a function of the time of day and the
-    temperature, so districts of any size share it and it starts from "no change".
+    The model starts from "no change". It adds a pull back to the recent mean, and a relative change
+    that depends on the time of day and the temperature, so districts of any size can share it.
     """
     examples = checkpointed(examples)
-    is_test = F.col("cycle_id") >= F.lit(_first_test_cycle(examples))
-    previous = F.col("previous")
+    train_cycles, first_test_cycle = _test_period(examples)
+    is_test, previous = F.col("cycle_id") >= F.lit(first_test_cycle), F.col("previous")
     change = fit_formula(
         examples.where(~is_test),
-        [previous * shape for shape in _daily_and_weather_shapes()],
+        [F.col("recent_mean") - previous, *(previous * shape for shape in _shapes())],
         F.col("actual") - previous,
-        weight=1 / (1 + F.abs(previous)),
-        ridge=_RIDGE,
+        weight=1 / (1 + F.abs("recent_mean")),
+        ridge=_RIDGE if train_cycles * CYCLE >= DAY else _SHORT_HISTORY_RIDGE,
     )
     predicted = F.greatest(previous + change, F.lit(0.0))
     return examples.where(is_test).select(
@@ -114,13 +120,17 @@ def backtest_with_weather(examples: DataFrame) -> DataFrame:
     )
 
 
-def _first_test_cycle(examples: DataFrame) -> int | None:
+def _test_period(examples: DataFrame) -> tuple[int, int | None]:
+    """How many cycles precede the test period, and its first cycle."""
     cycles = examples.select("cycle_id").distinct()
-    test_cycles = math.ceil(cycles.count() * TEST_PERIOD_SHARE)
-    return cycles.orderBy(F.desc("cycle_id")).limit(test_cycles).agg(F.min("cycle_id")).first()[0]
+    count = cycles.count()
+    tested = math.ceil(count * TEST_PERIOD_SHARE)
+    (first,) = cycles.orderBy(F.desc("cycle_id")).limit(tested).agg(F.min("cycle_id")).first()
+    return count - tested, first
 
 
-def _daily_and_weather_shapes() -> list[Column]:
+def _shapes() -> list[Column]:
+    """Daily waves and the temperature, whose weighted sum is the relative change of load."""
     angle = 2 * math.pi * fraction_of_day(F.col("known_at"))
     waves = (wave(angle * k) for k in range(1, _DAILY_HARMONICS + 1) for wave in (F.sin, F.cos))
     weather = (F.coalesce("temperature", F.lit(0.0)), F.isnull("temperature").cast("double"))

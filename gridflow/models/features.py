@@ -45,6 +45,11 @@ def feature_table(districts: DataFrame, time_column: str = "received_at") -> Dat
     )
 
 
+def delivered_power() -> Column:
+    """A district's watts. Energy follows this product, which no weighted sum of features can."""
+    return F.col("avg_voltage") * F.col("avg_current") * F.col("total_meters")
+
+
 def one_hot_encoded(features: DataFrame, known: DataFrame) -> DataFrame:
     """Add each row's sparse vector as ``width``, ``slots`` and ``slot_values``.
 

@@ -35,8 +35,10 @@ class LinearLoadModel:
         return rows.drop("_effect")
 
 
-def fit_linear(train: DataFrame, max_zone_columns: int = MAX_ZONE_COLUMNS) -> LinearLoadModel:
-    """Fit the target by least squares, with an intercept and no penalty.
+def fit_linear(
+    train: DataFrame, extra_terms: Sequence[Column] = (), max_zone_columns: int = MAX_ZONE_COLUMNS
+) -> LinearLoadModel:
+    """Fit the target to the features and any ``extra_terms``, with an intercept and no penalty.
 
     Zone types are few and get a column each. Should there be more than ``max_zone_columns``, the
     commonest get one and the effects of all are then refined in turn with those of the districts.
@@ -44,7 +46,7 @@ def fit_linear(train: DataFrame, max_zone_columns: int = MAX_ZONE_COLUMNS) -> Li
     by_size = train.groupBy("zone_type").count().orderBy(F.desc("count"), "zone_type")
     zones = [row.zone_type for row in by_size.take(max_zone_columns + 1)]
     indicators = (F.col("zone_type").eqNullSafe(zone) for zone in zones[:max_zone_columns])
-    terms = [term.cast("double") for term in (*map(F.col, NUMERIC), *indicators)]
+    terms = [term.cast("double") for term in (*map(F.col, NUMERIC), *indicators, *extra_terms)]
     model = _fit_within_districts(train, terms, F.col(TARGET))
     return model if len(zones) <= max_zone_columns else _backfit_zones(train, terms, model)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridflow.inputs import district_rows, read_input
 from gridflow.models import backtest
-from gridflow.models.features import TARGET, feature_table, one_hot_encoded
+from gridflow.models.features import TARGET, delivered_power, feature_table, one_hot_encoded
 from gridflow.models.holdout import MIN_LOAD_ROWS, random_split
 from gridflow.models.linear import fit_linear
 from gridflow.models.selection import best_trial, next_cycle_forecasts, run_trials, scored_split
@@ -134,7 +134,8 @@ def readings_to_forecast(
     if totals.count() < MIN_LOAD_ROWS:
         return empty_frame(spark, _NEW_FORECASTS).drop("zone_type", "model_name")
     features = feature_table(totals, time_column="last_received_at")
-    forecasts = checkpointed(next_cycle_forecasts(features, fit_linear(features)))
+    model = fit_linear(features, extra_terms=[delivered_power()])
+    forecasts = checkpointed(next_cycle_forecasts(features, model))
     store_forecasts(warehouse, forecasts)
     return forecasts.drop("zone_type")
 
