@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from gridflow import plans
 from gridflow.operators.cycles import PURGE_GRACE
 from gridflow.operators.fleet import Fleet
-from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC
+from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC
 from gridflow.session import build_session
 from gridflow.sources.broker import publish_to_kafka, subscribe_to_kafka, subscribe_to_log
 from gridflow.sources.tables import Warehouse
-from gridflow.stores.raw import LANDED, RETAINED_READINGS, read_outbox
+from gridflow.stores.raw import read_outbox
+from gridflow.stores.upkeep import compact_cycles, expired_folders
 from gridflow.streaming.ingestion import DEFAULT_INTERVAL, start_service
 from gridflow.streaming.landing import start_cycle_closing
 from gridflow.streaming.runner import supervise
@@ -63,11 +64,10 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _serve(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    warehouse, fleet = Warehouse(spark, options.output), Fleet(options.districts, options.meters)
+    warehouse, fleet = _warehouse(options), Fleet(options.districts, options.meters)
     interval = None if options.once else options.interval
     if options.kafka:
-        messages = subscribe_to_kafka(spark, options.kafka, options.topics)
+        messages = subscribe_to_kafka(warehouse.spark, options.kafka, options.topics)
     else:
         messages = subscribe_to_log(warehouse, options.log)
     closing = start_cycle_closing(
@@ -77,16 +77,23 @@ def _serve(options: argparse.Namespace) -> None:
 
 
 def _send(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(options.master), options.output)
+    warehouse = _warehouse(options)
     for topic in (DISTRIBUTOR_TOPIC, CONCENTRATOR_TOPIC):
         publish_to_kafka(read_outbox(warehouse, topic), options.kafka)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    first, last = options.cycles
+    compact_cycles(_warehouse(options), range(first, last + 1))
+
+
 def _expired(options: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(options.master), options.output)
-    for spec in (LANDED[METER_TOPIC], RETAINED_READINGS):
-        for folder in warehouse.log(spec).expired_folders():
-            print(folder)
+    for folder in expired_folders(_warehouse(options)):
+        print(folder)
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(options.master), options.output)
 
 
 def _setting(text: str) -> tuple[str, object]:
@@ -139,6 +146,10 @@ def _parser() -> argparse.ArgumentParser:
     send.add_argument("--output", required=True, help="warehouse folder")
     send.add_argument("--kafka", required=True, metavar="SERVERS")
 
-    expired = command("expired", _expired, "list purged folders that are still on the storage")
+    compact = command("compact", _compact, "drop replaced rows, while the service is stopped")
+    compact.add_argument("--output", required=True, help="warehouse folder")
+    compact.add_argument("--cycles", required=True, type=int, nargs=2, metavar=("FIRST", "LAST"))
+
+    expired = command("expired", _expired, "list obsolete folders that are still on the storage")
     expired.add_argument("--output", required=True, help="warehouse folder")
     return parser

@@ -1,7 +1,7 @@
 """Lookups and graded labels."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def look_up(key: Column, values: Mapping[str, float], default: float) -> Column:
     )
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal. Unlike ``F.lit`` it takes one call into the JVM, not one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

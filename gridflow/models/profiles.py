@@ -15,6 +15,7 @@ CLUSTERS = 4
 
 _HOURS = range(24)
 _MAX_ITERATIONS = 300
+_SETTLED_BELOW = 1e-6
 _MAX_SEEDS = 20
 # Later digits depend on the order of summation, and must not tell equal profiles apart.
 _PROFILE_DIGITS = 13
@@ -76,7 +77,7 @@ def _fit_without_empty_cluster(
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
     for seed in range(SEED, SEED + _MAX_SEEDS):
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6)
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_BELOW)
         assigned = kmeans.fit(vectors).transform(vectors)
         centres = dict(assigned.groupBy("prediction").agg(mean).collect())
         if len(centres) == clusters:

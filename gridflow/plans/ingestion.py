@@ -180,7 +180,7 @@ def live_topic_subscription(
     warehouse, fleet = Warehouse(spark, output), registered_fleet(spark, data_dir)
     log = warehouse.log(TableSpec("inbox/live", INPUTS["broker_messages"]))
     log.append(empty_frame(spark, log.spec.schema), "creation")
-    messages = subscribe_to_log(warehouse, warehouse.folder(log.spec.name).path)
+    messages = subscribe_to_log(warehouse, log.loads.folder.path)
     log.append(read_input(spark, data_dir, "broker_messages"), "publication")
     supervise(
         start_landing(messages, warehouse),

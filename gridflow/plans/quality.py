@@ -103,7 +103,7 @@ def approx_meter_coverage(
     """
     summaries = Warehouse(spark, output).log(METER_SUMMARIES)
     readings = read_input(spark, data_dir, "meter_readings")
-    if summaries.exists():
+    if summaries.loads.exist():
         covered = overall(summaries.read(), F.max("last_received_at"))
         readings = readings.where(covered.isNull() | (F.col("received_at") > covered))
     summaries.append(sketches.meter_summaries(readings))

@@ -1 +1 @@
-"""Where data comes from and goes to: input tables, broker messages and stored tables."""
+"""Where data comes from and goes to: broker messages, replays and stored tables."""

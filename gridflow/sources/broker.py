@@ -62,7 +62,7 @@ def subscribe_to_log(warehouse: Warehouse, log: str, topics: Sequence[str] = TOP
     options = {"ignoreMissingFiles": "true", "recursiveFileLookup": "true"}
     arrival = F.unix_micros("received_at")
     start = warehouse.log(_SUBSCRIPTION)
-    if not start.has_load("first"):
+    if not start.loads.has("first"):
         backlog = spark.read.schema(schema).options(**options).parquet(log)
         start.append(backlog.agg(F.max(arrival).alias("after_micros")), "first")
     (after_micros,) = start.read().first()

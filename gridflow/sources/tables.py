@@ -1,15 +1,6 @@
-"""Parquet sinks that are safe to retry.
+"""Stored tables: append-only logs, tables with one row per key, and reports replaced as a whole."""
 
-Every write is a *load*: one ordinary partitioned append under ``<table>/[block=N/]load=<id>``.
-A marker in ``_pending`` hides the load while it is written, and renaming that marker commits it.
-A load may have a name, such as a micro-batch's; a name that was committed once is never written
-again. Nothing is overwritten, so a job that dies at any point leaves its tables as they were.
-
-Each table takes one writer at a time.
-"""
-
-import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -21,17 +12,15 @@ from gridflow.operators.ordering import newest_per_key
 from gridflow.schemas import Schema, conform, ddl, empty_frame
 from gridflow.session import cached, fresh_folder
 from gridflow.sources.files import Folder
+from gridflow.sources.loads import BLOCK, LOAD, Loads, block_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # Values of a table's partitioning column, as cycles or epoch seconds. None stands for all.
 Touched = Sequence[int | None] | None
 
-LOAD = "load"
-BLOCK = "block"
 _LIVE = "live"
 _STORED = "_stored"
-_NULL_BLOCK = "__HIVE_DEFAULT_PARTITION__"
 
 # Rows that are spread more widely than this are matched against the whole table.
 _MAX_TOUCHED = 1_000
@@ -54,8 +43,8 @@ class Blocks:
         value = F.col(self.column).cast("bigint")
         return value - F.pmod(value, F.lit(self.span))
 
-    def folder(self, value: int | None) -> str:
-        return f"{BLOCK}={_NULL_BLOCK if value is None else value - value % self.span}"
+    def start_of(self, value: int | None) -> int | None:
+        return None if value is None else value - value % self.span
 
 
 @dataclass(frozen=True)
@@ -72,7 +61,6 @@ class TableSpec:
     blocks: Blocks | None = None
     newest: Sequence[str] = ()
     stamp: str | None = None
-    file_format: str = "parquet"
 
     @property
     def columns(self) -> Schema:
@@ -88,11 +76,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or fresh_folder(spark)
-        self._own_loads: set[tuple[str, int]] = set()
+        self._loads: dict[str, Loads] = {}
 
     def folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{name}")
 
+    def loads(self, table: str) -> Loads:
+        return self._loads.setdefault(table, Loads(self.folder(table)))
+
     def log(self, spec: TableSpec) -> "LogTable":
         return LogTable(self, spec)
 
@@ -101,48 +92,35 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Store ``rows`` as the new edition of a report and return them as stored."""
-        report = Report(self, TableSpec(name, dict(rows.dtypes), file_format=file_format))
-        report.replace(rows)
-        return report.read()
+        loads = self.loads(name)
+        with loads.committing(None) as load:
+            edition = f"{loads.folder.path}/{LOAD}={load}"
+            rows.write.save(edition, file_format)
+        return self.spark.read.load(edition, file_format, rows.schema)
 
     def is_published(self, name: str) -> bool:
-        return Report(self, TableSpec(name, {})).last_edition() is not None
+        return self.loads(name).last() is not None
 
     def published(self, name: str, file_format: str = "parquet") -> DataFrame:
         """The current edition of a report."""
-        return Report(self, TableSpec(name, {}, file_format=file_format)).read()
-
-    def new_load(self, table: str) -> int:
-        """An id for a load that this run is about to write: the time, which orders the loads."""
-        load = time.time_ns()
-        self._own_loads.add((table, load))
-        return load
-
-    def wrote(self, table: str, load: int) -> bool:
-        """Whether this very run wrote the load."""
-        return (table, load) in self._own_loads
+        loads = self.loads(name)
+        if (load := loads.last()) is None:
+            raise FileNotFoundError(f"Nothing has been published at {loads.folder.path}")
+        return self.spark.read.load(f"{loads.folder.path}/{LOAD}={load}", file_format)
 
 
 class _Table:
-    """The commit and scan logic that all kinds of table share."""
+    """Writing and scanning loads, which both kinds of table do alike."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.spec = spec
-        self._warehouse = warehouse
+        self.loads = warehouse.loads(spec.name)
         self._spark = warehouse.spark
-        self._folder = warehouse.folder(spec.name)
-        self._partitions = [BLOCK, LOAD] if spec.blocks else [LOAD]
-
-    def exists(self) -> bool:
-        """Whether the table may hold a committed load."""
-        return self._folder.exists("_loads")
-
-    def has_load(self, name: str | None) -> bool:
-        return name is not None and bool(self._folder.children(f"_loads/{name}"))
+        self._folder = self.loads.folder
 
     def touched_by(self, rows: DataFrame) -> Touched:
         """The blocks that ``rows`` fall into. They are looked up only if that can narrow a read."""
-        if self.spec.blocks is None or not self.exists():
+        if self.spec.blocks is None or not self.loads.exist():
             return None
         return touched_values(rows, self.spec.blocks.start())
 
@@ -150,42 +128,29 @@ class _Table:
         return self.spec.columns
 
     def _scan_schema(self) -> Schema:
-        return {**self._file_schema(), **dict.fromkeys(self._partitions, "bigint")}
+        partitions = [BLOCK, LOAD] if self.spec.blocks else [LOAD]
+        return {**self._file_schema(), **dict.fromkeys(partitions, "bigint")}
 
-    def _write(self, rows: DataFrame, name: str | None, regroup: bool = False) -> None:
-        """Commit one load. ``regroup`` first gathers scattered rows into well-sized files."""
-        load = self._warehouse.new_load(self.spec.name)
-        if self.spec.stamp:
+    def _write(self, rows: DataFrame, name: str | None, regroup: bool = False) -> int:
+        """Commit a load and return its id. ``regroup`` gathers the rows into well-sized files."""
+        if self.spec.stamp and self.spec.stamp not in rows.columns:
             rows = rows.withColumn(self.spec.stamp, F.current_timestamp())
         rows = conform(rows, self._file_schema())
-        if self.spec.blocks:
-            rows = rows.withColumns({BLOCK: self.spec.blocks.start(), LOAD: F.lit(load)})
-            rows = rows.hint("rebalance", BLOCK) if regroup else rows
-            writer, path = rows.write.partitionBy(BLOCK, LOAD), self._folder.path
-        else:
-            rows = rows.hint("rebalance") if regroup else rows
-            writer, path = rows.write, f"{self._folder.path}/{LOAD}={load}"
-        name = name or str(load)
-        self._folder.touch(f"_pending/{name}@{load}")
-        writer.save(path, self.spec.file_format, mode="append")
-        self._folder.rename(f"_pending/{name}@{load}", f"_loads/{name}/{load}")
-
-    def _pending(self) -> list[int]:
-        """The loads that were begun but not committed."""
-        markers = (marker.rsplit("@", 1) for marker in self._folder.children("_pending"))
-        # An object store renames by copying, and may be interrupted with both markers in place.
-        return [
-            int(load) for name, load in markers if not self._folder.exists(f"_loads/{name}/{load}")
-        ]
-
-    def _visible(self) -> Column:
-        return ~F.col(LOAD).isin(self._pending())
+        with self.loads.committing(name) as load:
+            if self.spec.blocks:
+                rows = rows.withColumns({BLOCK: self.spec.blocks.start(), LOAD: F.lit(load)})
+                rows = rows.hint("rebalance", BLOCK) if regroup else rows
+                rows.write.partitionBy(BLOCK, LOAD).parquet(self._folder.path, mode="append")
+            else:
+                rows = rows.hint("rebalance") if regroup else rows
+                rows.write.parquet(f"{self._folder.path}/{LOAD}={load}")
+        return load
 
     def _scan(self, touched: Touched = None) -> DataFrame:
-        paths = self._paths(touched) if self.exists() else []
+        paths = self._paths(touched) if self.loads.exist() else []
         if not paths:
             return empty_frame(self._spark, self._scan_schema())
-        visible = self._visible()
+        visible = self.loads.visible()
         reader = self._spark.read.schema(ddl(self._scan_schema()))
         return reader.option("basePath", self._folder.path).parquet(*paths).where(visible)
 
@@ -193,45 +158,21 @@ class _Table:
         """The folders that hold the touched values, so that no others need to be listed."""
         if touched is None or self.spec.blocks is None:
             return [self._folder.path]
-        names = sorted({self.spec.blocks.folder(value) for value in touched})
+        names = sorted({block_folder(self.spec.blocks.start_of(value)) for value in touched})
         return [f"{self._folder.path}/{name}" for name in names if self._folder.exists(name)]
 
-    def _partition_values(self, column: str, parent: str = "") -> list[int]:
-        pairs = (name.partition("=") for name in self._folder.children(parent))
-        return [int(value) for name, _, value in pairs if name == column and value != _NULL_BLOCK]
-
-
-class Report(_Table):
-    """A table that is replaced as a whole: readers see only its last committed load."""
-
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, None)
-
-    def last_edition(self) -> int | None:
-        return max(set(self._partition_values(LOAD)) - set(self._pending()), default=None)
-
-    def read(self) -> DataFrame:
-        edition = self.last_edition()
-        if edition is None:
-            raise FileNotFoundError(f"Nothing has been published at {self._folder.path}")
-        return self._spark.read.load(
-            f"{self._folder.path}/{LOAD}={edition}",
-            self.spec.file_format,
-            schema=ddl(self.spec.schema) or None,
-        )
-
 
 class LogTable(_Table):
     """An append-only table. A missing table reads as empty."""
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add ``rows`` without a shuffle, unless the load of that name is already stored."""
-        if not self.has_load(load):
+        if not self.loads.has(load):
             self._write(rows, load)
 
     def append_new(self, rows: DataFrame, load: str | None = None) -> None:
         """Add one row for each key that the table does not hold yet."""
-        if self.has_load(load):
+        if self.loads.has(load):
             return
         stored = self.read(self.touched_by(rows)).select(*self.spec.keys)
         self._write(_winners(rows, stored, self.spec.keys, [_STORED, *self.spec.newest]), load)
@@ -242,39 +183,8 @@ class LogTable(_Table):
 
     def stream(self) -> DataFrame:
         """Follow the table as a stream. At least one load must have been appended."""
-        loads = self._spark.readStream.schema(ddl(self._scan_schema())).parquet(self._folder.path)
-        return loads.where(self._visible()).select(*self.spec.columns)
-
-    def stored_blocks(self) -> list[int]:
-        """The blocks that have a folder."""
-        return self._partition_values(BLOCK)
-
-    def drop_block(self, block: int) -> None:
-        """Delete the rows now stored in a block, without reading or rewriting any other.
-
-        Files that this run wrote are removed. Files of earlier runs are not this run's to remove:
-        they are marked as expired, which hides them from readers, and ``expired_folders`` lists
-        them for whoever administers the storage.
-        """
-        for load in self._partition_values(LOAD, f"{BLOCK}={block}"):
-            if self._warehouse.wrote(self.spec.name, load):
-                self._folder.remove(f"{BLOCK}={block}/{LOAD}={load}")
-            else:
-                self._folder.touch(f"_expired/{block}_{load}")
-
-    def expired_folders(self) -> list[str]:
-        """Folders whose rows were dropped but whose files are still on the storage."""
-        names = (f"{BLOCK}={block}/{LOAD}={load}" for block, load in self._expired())
-        return [f"{self._folder.path}/{name}" for name in names if self._folder.exists(name)]
-
-    def _expired(self) -> Iterator[list[str]]:
-        return (marker.split("_") for marker in self._folder.children("_expired"))
-
-    def _visible(self) -> Column:
-        expired = self._folder.children("_expired")
-        if not expired:
-            return super()._visible()
-        return super()._visible() & ~F.concat_ws("_", BLOCK, LOAD).isin(expired)
+        files = self._spark.readStream.schema(ddl(self._scan_schema())).parquet(self._folder.path)
+        return files.where(self.loads.visible()).select(*self.spec.columns)
 
 
 class KeyedTable(_Table):
@@ -305,7 +215,7 @@ class KeyedTable(_Table):
         Stored rows given as ``replacing`` are withdrawn in the same commit, unless ``rows`` has
         their key. That is how an alert disappears when its cause does.
         """
-        if self.has_load(load):
+        if self.loads.has(load):
             return
         changes = rows.select(*self.spec.schema, F.lit(True).alias(_LIVE))
         if replacing is not None:
@@ -335,10 +245,10 @@ class KeyedTable(_Table):
         ``update_dependants`` gets the revised rows before they are committed, so a retry finds
         either everything done or the very same rows.
         """
-        if self.has_load(load):
+        if self.loads.has(load):
             return
         with ExitStack() as caches:
-            if self.exists():
+            if self.loads.exist():
                 caches.enter_context(cached(totals))
                 stored = self.matching(totals.select(*self.spec.keys))
                 totals = merge(stored.select(*totals.columns).unionByName(totals))
@@ -347,6 +257,13 @@ class KeyedTable(_Table):
                 update_dependants(caches.enter_context(cached(revised)))
             self.upsert(revised, load)
 
+    def compact(self, values: Sequence[int]) -> None:
+        """Rewrite the blocks that hold ``values`` as one load, without their replaced rows."""
+        current = self.read(values).withColumn(_LIVE, F.lit(True))
+        load = self._write(current, None, regroup=True)
+        for block in {self.spec.blocks.start_of(value) for value in values}:
+            self.loads.drop(block, keeping=load)
+
 
 def _winners(
     offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]

@@ -38,7 +38,7 @@ class Ledger:
         """Open the ledger. A new one starts from the ``opening`` entries."""
         self._warehouse = warehouse
         self._table = warehouse.keyed(LEDGER)
-        if opening is not None and not self._table.exists():
+        if opening is not None and not self._table.loads.exist():
             self._record(opening)
 
     def read(self) -> DataFrame:
@@ -64,7 +64,7 @@ class Ledger:
         A cycle closes at the very message that completes it, so the audit is the same wherever the
         batches were cut.
         """
-        if self._table.has_load(load):
+        if self._table.loads.has(load):
             return
         is_reading = F.col("topic") == METER_TOPIC
         batch = parse_payloads(messages, {"cycle_id": "bigint"}).groupBy("cycle_id")
@@ -87,7 +87,7 @@ class Ledger:
         notes the last load that it has counted, so a purge that was interrupted finishes when run
         again without counting a row twice.
         """
-        stored = readings.stored_blocks()
+        stored = readings.loads.blocks()
         has_readings = F.array_contains(constant_array(stored, "bigint"), F.col("cycle_id"))
         # A running stream purges after every batch, and need not read the ledger's whole history.
         entries = self._table.read(stored if stored and now is not None else None)
@@ -98,7 +98,7 @@ class Ledger:
         if due_cycles:
             self._record(_with_deletions(due, readings.read(due_cycles, with_load=True)))
         for cycle_id in due_cycles:
-            readings.drop_block(cycle_id)
+            readings.loads.drop(cycle_id)
 
     def _newly_closed(self, touched: Touched, entries: DataFrame, expected: int) -> DataFrame:
         """Entries for those of the touched cycles that are open although all reports are in."""

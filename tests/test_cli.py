@@ -35,7 +35,7 @@ def test_an_unknown_setting_is_refused(tiny_data):
         cli.main(["run", "recent_news_feed", "--data", tiny_data, "--set", "size=2"])
 
 
-def test_reports_run_on_what_the_service_has_stored(spark, tmp_path, warehouse):
+def test_reports_run_on_what_the_service_has_stored(spark, tmp_path, warehouse, capsys):
     log, result = Feed(spark, tmp_path, "broker_messages"), str(tmp_path / "result")
     serve = ["serve", "--log", str(log.folder), "--output", warehouse.root, "--once"]
     serve += ["--districts", "1", "--meters", "1"]
@@ -43,6 +43,9 @@ def test_reports_run_on_what_the_service_has_stored(spark, tmp_path, warehouse):
     cli.main(serve)
     log.deliver([message(METER_TOPIC, reading(status="overload")), message(NEWS_TOPIC, bulletin())])
     cli.main(serve)
+    cli.main(["compact", "--output", warehouse.root, "--cycles", "1", "1"])
+    cli.main(["expired", "--output", warehouse.root])
+    assert f"{warehouse.root}/district_load/block=0/load=" in capsys.readouterr().out
     cli.main(["run", "news_risk_correlation", "--data", warehouse.root, "--result", result])
 
     columns = ("district", "latest_avg_voltage", "latest_district_status")

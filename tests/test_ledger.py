@@ -62,7 +62,7 @@ def test_a_cycle_closes_once_and_is_purged_after_the_grace_period(spark, tmp_pat
     deliver(meter(9000), concentrator(9000, "C4"))
     assert values(ledger.read(), *AUDIT, *DELETION) == [(at(0, 5), 4, 1, 2, 2, True, 4)]
     assert values(readings.read(), "cycle_id") == [(2,), (2,)]
-    assert not list(Path(warehouse.root, METER_TOPIC, "block=1").rglob("*.parquet"))
+    assert not Path(warehouse.root, METER_TOPIC, "block=1").exists()
     assert warehouse.log(LANDED[CONCENTRATOR_TOPIC]).read().count() == 6
 
 

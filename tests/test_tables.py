@@ -124,13 +124,28 @@ def test_dropping_a_block_removes_only_files_of_the_same_run(spark, warehouse, t
     table = Warehouse(spark, warehouse.root).log(SPEC)
     table.append(things((1, "this run", 0)))
 
-    table.drop_block(1)
+    table.loads.drop(1)
 
     assert contents(table) == [(2, "other cycle", 0)]
     assert data_files(warehouse) == earlier_files
-    assert table.expired_folders() == [str(earlier_files[0].parent)]
+    assert table.loads.expired_folders() == [str(earlier_files[0].parent)]
+    assert table.loads.blocks() == [2]
     table.append(things((1, "straggler", 0)))
-    assert (1, "straggler", 0) in contents(table)
+    assert contents(table) == [(1, "straggler", 0), (2, "other cycle", 0)]
+    assert table.loads.blocks() == [1, 2]
+
+
+def test_compaction_keeps_exactly_the_current_rows(spark, warehouse, things):
+    table = warehouse.keyed(SPEC)
+    table.upsert(things((1, "a", 1), (1, "b", 1), (2, "a", 1)))
+    table.upsert(things((1, "a", 2), (2, "a", 2)), replacing=things((1, "b", 1)))
+    before = values(table.read(), *SPEC.columns)
+
+    table.compact([1])
+
+    assert values(table.read(), *SPEC.columns) == before
+    files = spark.read.parquet(table.loads.folder.path)
+    assert values(files, "cycle_id", "amount") == [(1, 2), (2, 1), (2, 2)]
 
 
 def test_a_report_shows_only_its_last_edition_even_if_that_is_empty(warehouse, things):

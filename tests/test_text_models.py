@@ -151,3 +151,14 @@ def test_too_few_bulletins_store_nothing(spark, tmp_path, warehouse):
 
     assert jobs.news_risk_job(spark, data_dir, warehouse.root).count() == 0
     assert not Path(warehouse.root).exists()
+
+
+def test_a_very_long_text_is_processed_to_its_end(spark, tmp_path):
+    rows = [bulletin(title=None, description="ligne haute " * 200_000 + "dernier")]
+    data_dir = write_tables(tmp_path, news_bulletins=rows)
+
+    words = values(jobs.news_word_cloud(spark, data_dir), "word", "occurrences")
+    terms = values(jobs.news_tfidf_weights(spark, data_dir), "term", "term_count")
+
+    assert words == [("dernier", 1), ("haute", 200_000), ("ligne", 200_000)]
+    assert {("haute dernier", 1), ("haute ligne", 199_999)} <= set(terms)
