@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.operators.joins import lookup_join, overall
+from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import with_position
 
 SEED = 42
@@ -26,14 +26,14 @@ MIN_CLASSES = 2
 
 _HASH_STEPS = 2**40
 
-# Training tasks take about this many rows. A small set still gets up to eight lighter ones.
+# Training tasks take about this many rows. A small set is still shared among a few lighter ones.
 _ROWS_PER_TASK = 500_000
-_ROWS_PER_LIGHT_TASK = 5_000
-_LIGHT_TASKS = 8
+_MIN_TASKS = 2
+_MAX_LIGHT_TASKS = 8
 
 
-def held_out_share(row_count: Column) -> Column:
-    return F.when(row_count < SMALL_SET_ROWS, SMALL_SET_TEST_SHARE).otherwise(TEST_SHARE)
+def held_out_share(row_count: int) -> float:
+    return SMALL_SET_TEST_SHARE if row_count < SMALL_SET_ROWS else TEST_SHARE
 
 
 def random_split(
@@ -41,10 +41,9 @@ def random_split(
 ) -> DataFrame:
     """Add ``split``, 'train' or 'test'. Fewer than ``min_rows`` rows give none."""
     draw = F.pmod(_shuffled(keys, seed), F.lit(_HASH_STEPS)) / _HASH_STEPS
-    row_count = overall(rows, F.count("*"))
-    return rows.where(row_count >= min_rows).withColumn(
-        "split", _side(draw < held_out_share(row_count))
-    )
+    row_count = rows.limit(max(min_rows, SMALL_SET_ROWS)).count()
+    split = rows.withColumn("split", _side(draw < held_out_share(row_count)))
+    return split if row_count >= min_rows else split.limit(0)
 
 
 def class_sizes(items: DataFrame, label: str) -> DataFrame:
@@ -68,7 +67,7 @@ def stratified_split(
         items = items.limit(0)
     stratified = class_count > 0 and smallest > 1
     drawn = with_position(items, [*([label] if stratified else []), _shuffled(keys, seed), *keys])
-    position, share = F.col("position"), held_out_share(F.lit(total or 0))
+    position, share = F.col("position"), held_out_share(total or 0)
     is_picked = F.floor(position * share) > F.floor((position - 1) * share)
     return lookup_join(drawn, sizes, [label]).select(
         *items.columns,
@@ -91,13 +90,15 @@ def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(is_held_out())
 
 
-def in_training_layout(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+def in_training_layout(
+    rows: DataFrame, keys: Sequence[str], row_count: int, rows_worth_a_task: int = 5_000
+) -> DataFrame:
     """Partition and order rows by their keys alone.
 
     MLlib seeds its sampling by partition, so this is what makes a fit repeatable on any cluster.
     """
-    light_tasks = min(_LIGHT_TASKS, math.ceil(row_count / _ROWS_PER_LIGHT_TASK))
-    tasks = max(1, light_tasks, math.ceil(row_count / _ROWS_PER_TASK))
+    light_tasks = min(_MAX_LIGHT_TASKS, math.ceil(row_count / rows_worth_a_task))
+    tasks = max(_MIN_TASKS, light_tasks, math.ceil(row_count / _ROWS_PER_TASK))
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 

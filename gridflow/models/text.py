@@ -27,6 +27,8 @@ L2_PENALTY = 1.0
 # A classifier holds a weight for every category and term, so categories must be a modest list.
 MAX_CATEGORIES = 1_000
 
+_TEXTS_WORTH_A_TASK = 1_000
+
 
 def with_terms(items: DataFrame) -> DataFrame:
     """Add ``terms``: the words of the whole ``text``, and its pairs of consecutive words."""
@@ -114,7 +116,9 @@ def fit_classifier(items: DataFrame) -> NewsClassifier | None:
     if len(sizes) > MAX_CATEGORIES:
         raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories")
     categories, item_count = sorted(sizes), sum(sizes.values())
-    items = in_training_layout(items.select("seq", "text", "category"), ["seq"], item_count)
+    items = in_training_layout(
+        items.select("seq", "text", "category"), ["seq"], item_count, _TEXTS_WORTH_A_TASK
+    )
     tfidf = TfIdf.fit(items, item_count)
     label = F.array_position(constant_array(categories, "string"), F.col("category")) - 1
     examples = tfidf.transform(items).select("slots", "values", label.alias("label"))

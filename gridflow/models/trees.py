@@ -27,6 +27,10 @@ LEARNING_RATE = 0.1
 
 _QUANTILE_BINS = 128
 
+# A forest makes a few heavy passes over its rows, and boosting hundreds of very light ones.
+_FOREST_ROWS_WORTH_A_TASK = 5_000
+_BOOSTING_ROWS_WORTH_A_TASK = 50_000
+
 # MLlib bins features by quantile, which lumps the few giant districts that make most of the
 # variance together with ordinary ones. So sizes are also offered in bands of equal width.
 _SIZE_FEATURES = ("district_level", "total_meters")
@@ -39,17 +43,20 @@ class TreeEncoder:
 
     levels: Sequence[CategoryLevels]
     size_ranges: Mapping[str, Sequence[float]]
+    band_count: int
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "TreeEncoder":
+    def fit(cls, train: DataFrame, row_count: int) -> "TreeEncoder":
         mean = exact_mean(F.col(TARGET))
         levels = [CategoryLevels.fit(train, category, mean) for category in CATEGORIES]
         ranges = (F.array(F.min(name), F.max(name)).alias(name) for name in _SIZE_FEATURES)
-        return cls(levels, _with_levels(train, levels).agg(*ranges).first().asDict())
+        size_ranges = _with_levels(train, levels).agg(*ranges).first().asDict()
+        # MLlib refuses a feature that has more categories than there are rows.
+        return cls(levels, size_ranges, min(_SIZE_BANDS, row_count))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        bands = {f"{name}_band": _band(name, *ends) for name, ends in self.size_ranges.items()}
-        nominal = {"ml_attr": {"type": "nominal", "num_vals": _SIZE_BANDS}}
+        bands = {f"{name}_band": self._band(name) for name in self.size_ranges}
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": self.band_count}}
         extended = _with_levels(rows, self.levels).select(
             "*", *(band.alias(name, metadata=nominal) for name, band in bands.items())
         )
@@ -57,6 +64,12 @@ class TreeEncoder:
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         return assembler.transform(extended).select(*rows.columns, "features")
 
+    def _band(self, name: str) -> Column:
+        low, high = self.size_ranges[name]
+        place = (F.col(name) - low) / ((high - low) or 1) * self.band_count
+        clamped = F.least(F.greatest(place, F.lit(0)), F.lit(self.band_count - 1))
+        return F.floor(clamped).cast("double")
+
 
 @dataclass(frozen=True)
 class TreeLoadModel:
@@ -73,19 +86,19 @@ def fit_forest(
 ) -> TreeLoadModel:
     """Fit a random forest in which every split may use every feature."""
     forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all")
-    return _fit(forest, train)
+    return _fit(forest, train, _FOREST_ROWS_WORTH_A_TASK)
 
 
 def fit_boosted(train: DataFrame, stages: int = BOOSTING_STAGES) -> TreeLoadModel:
     """Fit gradient-boosted trees on squared error."""
-    return _fit(
-        GBTRegressor(maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=LEARNING_RATE), train
-    )
+    boosting = GBTRegressor(maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=LEARNING_RATE)
+    return _fit(boosting, train, _BOOSTING_ROWS_WORTH_A_TASK)
 
 
-def _fit(estimator: Estimator, train: DataFrame) -> TreeLoadModel:
-    encoder = TreeEncoder.fit(train)
-    vectors = in_training_layout(encoder.encode(train), DISTRICT_KEY, train.count())
+def _fit(estimator: Estimator, train: DataFrame, rows_worth_a_task: int) -> TreeLoadModel:
+    row_count = train.count()
+    encoder = TreeEncoder.fit(train, row_count)
+    vectors = in_training_layout(encoder.encode(train), DISTRICT_KEY, row_count, rows_worth_a_task)
     estimator.setParams(labelCol=TARGET, maxBins=_QUANTILE_BINS, seed=SEED)
     return TreeLoadModel(encoder, estimator.fit(checkpointed(vectors.select("features", TARGET))))
 
@@ -94,8 +107,3 @@ def _with_levels(rows: DataFrame, levels: Sequence[CategoryLevels]) -> DataFrame
     for level in levels:
         rows = level.attach(rows, f"{level.category}_level")
     return rows
-
-
-def _band(name: str, low: float, high: float) -> Column:
-    place = (F.col(name) - low) / ((high - low) or 1) * _SIZE_BANDS
-    return F.floor(F.least(F.greatest(place, F.lit(0.0)), F.lit(_SIZE_BANDS - 1.0))).cast("double")

@@ -99,7 +99,10 @@ def running_totals(
 def _carried_totals(
     ranges: DataFrame, keys: Sequence[str], totals: Mapping[str, Aggregate]
 ) -> DataFrame:
-    """For every range that continues a key, that key's totals over the ranges before it."""
+    """For every range that continues a key, that key's totals over the ranges before it.
+
+    The window here sees a key once for each range, so it stays small even without any keys.
+    """
     in_order = Window.partitionBy(*keys).orderBy("_range")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(total(name).over(earlier).alias(name) for name, total in totals.items()))

@@ -157,6 +157,7 @@ load_model_runs AS (SELECT * FROM model_runs WHERE task = 'energy_consumption_re
 bulletins AS (
     SELECT seq, received_at, title,
            coalesce(title, '') || ' ' || coalesce(description, '') AS text,
+           -- Unlike Spark's, this lower() has no special cases for final sigma and dotted I.
            regexp_extract_all(lower(text), '[\pL\pN_]+') AS tokens,
            coalesce(category, 'unknown') AS category, coalesce(severity, 'low') AS severity,
            coalesce(district, 'unknown') AS district,

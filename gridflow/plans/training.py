@@ -69,8 +69,8 @@ def forecast_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the district history at random, repeatably, into training and held-out rows."""
-    split = random_split(forecast_features(spark, data_dir), DISTRICT_KEY)
-    return split.select(*DISTRICT_KEY, "split")
+    keys = checkpointed(forecast_features(spark, data_dir).select(*DISTRICT_KEY))
+    return random_split(keys, DISTRICT_KEY)
 
 
 def linear_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,4 +153,4 @@ def weather_informed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_features(spark: SparkSession, data_dir: str, min_rows: int = MIN_LOAD_ROWS) -> DataFrame:
-    return checkpointed(random_split(forecast_features(spark, data_dir), DISTRICT_KEY, min_rows))
+    return random_split(checkpointed(forecast_features(spark, data_dir)), DISTRICT_KEY, min_rows)

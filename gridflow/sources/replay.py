@@ -30,7 +30,7 @@ def replay(rows: DataFrame, warehouse: Warehouse, name: str, slices: int) -> Ite
     rows that arrived after those already in the inbox.
     """
     inbox = warehouse.log(TableSpec(f"inbox/{name}", dict(rows.dtypes)))
-    if inbox.exists():
+    if inbox.loads.exist():
         (delivered,) = inbox.read().agg(F.max(F.unix_micros("received_at"))).first()
         if delivered is not None:
             rows = rows.where(F.col("received_at") > F.timestamp_micros(F.lit(delivered)))

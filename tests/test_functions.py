@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -132,6 +133,12 @@ def test_tokens_keep_accents_and_end_at_combining_marks(spark):
     assert evaluate(spark, text.with_bigrams(text.tokens(F.lit("…")))) == []
 
 
+def test_tokens_follow_full_unicode_case_mapping(spark):
+    written = "İstanbul ΟΔΟΣ x²y straße ǅabc 😀 ٣٤"
+
+    assert evaluate(spark, text.tokens(F.lit(written))) == re.findall(r"\w+", written.lower())
+
+
 def test_unicode_white_space_is_no_content(spark):
     assert evaluate(spark, text.has_content(F.lit(" \t\n  "))) is False
     assert evaluate(spark, text.has_content(F.lit(" … "))) is True

@@ -22,6 +22,12 @@ from tests.compare import assert_same_rows, query
 
 KEY = list(DISTRICT_KEY)
 
+each_model = pytest.mark.parametrize(
+    "trainer",
+    [fit_linear, partial(fit_forest, trees=5), partial(fit_boosted, stages=3)],
+    ids=MODEL_NAMES,
+)
+
 
 def rmse(errors):
     return math.sqrt(np.mean(np.square(errors)))
@@ -95,11 +101,15 @@ def test_more_zone_types_than_columns_still_reach_the_optimum(spark):
     assert error == pytest.approx(least_possible_rmse(fitted), rel=1e-3)
 
 
-@pytest.mark.parametrize(
-    "trainer",
-    [fit_linear, partial(fit_forest, trees=5), partial(fit_boosted, stages=3)],
-    ids=MODEL_NAMES,
-)
+@each_model
+def test_a_handful_of_identical_rows_can_be_fitted(spark, trainer):
+    rows = [report(cycle_id=cycle, zone_type=None) for cycle in range(20)]
+    train = feature_table(frame(spark, "district_reports", rows))
+
+    assert list(trainer(train).predict(train).toPandas().predicted) == pytest.approx([20.0] * 20)
+
+
+@each_model
 def test_fits_ignore_layout_and_cope_with_unseen_categories(spark, features, trainer):
     stranger = report(district="new", zone_type="new", total_meters=10**9)
     rows = features.unionByName(feature_table(frame(spark, "district_reports", [stranger])))
