@@ -45,8 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+    lines = (f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+    print("\n".join(lines))
 
 
 def _run(options: argparse.Namespace) -> None:

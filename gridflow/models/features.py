@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.clock import day_of_week, hour_of_day
 from gridflow.operators.filters import with_values
-from gridflow.operators.joins import lookup_join, overall
+from gridflow.operators.joins import broadcast_if_small, lookup_join, overall
 from gridflow.operators.ordering import with_position
-from gridflow.session import checkpointed
 
 TARGET = "total_energy_consumption"
 CATEGORIES = ("district", "zone_type")
@@ -91,7 +90,7 @@ class CategoryLevels:
     @classmethod
     def fit(cls, rows: DataFrame, category: str, mean: Column) -> "CategoryLevels":
         """Take the aggregate ``mean`` for each value, and over all rows for the default."""
-        levels = checkpointed(rows.groupBy(category).agg(mean.alias("_level")))
+        levels = broadcast_if_small(rows.groupBy(category).agg(mean.alias("_level")))
         return cls(category, levels, rows.agg(mean).first()[0])
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ L2_PENALTY = 1.0
 # A classifier holds a weight for every category and term, so categories must be a modest list.
 MAX_CATEGORIES = 1_000
 
-_TEXTS_WORTH_A_TASK = 1_000
+_TEXTS_WORTH_A_TASK = 2_500
 
 
 def with_terms(items: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.exact import percent
 from gridflow.functions.labels import percent_light
 from gridflow.operators.filters import with_values
-from gridflow.operators.joins import broadcast_if_few, overall, with_keys_in
+from gridflow.operators.joins import broadcast_if_small, overall, with_keys_in
 from gridflow.operators.readings import READING_KEY, identified, meter_level
 from gridflow.session import checkpointed
 
@@ -48,7 +48,7 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     are found by counting hashes of the key, and only their rows are examined further.
     """
     rows = identified(readings).withColumn("key_hash", F.xxhash64(*READING_KEY))
-    suspects = broadcast_if_few(rows.groupBy("key_hash").count().where("count > 1").drop("count"))
+    suspects = broadcast_if_small(rows.groupBy("key_hash").count().where("count > 1").drop("count"))
     newest = F.max(F.struct("received_at", "seq", "energy_consumption"))
     return (
         with_keys_in(rows, suspects, ["key_hash"])
@@ -115,7 +115,7 @@ def silent_meter_shares(readings: DataFrame, meter_registry: DataFrame) -> DataF
     heard = (
         reported_cycles(readings)
         .join(meter_registry.select("meter_id", "district"), "meter_id")
-        .select(F.explode("cycles").alias("cycle_id"), "district")
+        .select(F.explode_outer("cycles").alias("cycle_id"), "district")
         .groupBy("cycle_id", "district")
         .agg(F.count("*").alias("reporting_meters"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridflow.session import checkpointed
 
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def lookup_join(
@@ -42,13 +42,16 @@ def without_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return lookup_join(rows, others.select(*keys), keys, "left_anti")
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Checkpoint a frame of fixed-width keys, and mark it for broadcast if it counts few enough.
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Checkpoint a frame of numbers and strings, and mark it for broadcast if it measures small.
 
     Adaptive execution would find that out too, but only after shuffling the other side.
     """
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    lookup = checkpointed(lookup)
+    texts = F.concat_ws("", *(name for name, kind in lookup.dtypes if kind == "string"))
+    row_bytes = F.octet_length(texts) + 8 * (1 + len(lookup.columns))
+    (size,) = lookup.agg(F.sum(row_bytes)).first()
+    return F.broadcast(lookup) if (size or 0) <= max_bytes else lookup
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

@@ -127,7 +127,8 @@ def grid_landing_job(spark: SparkSession, data_dir: str, output: str | None = No
 
     def landed(topic: str) -> DataFrame:
         energy = "energy_consumption" if topic == METER_TOPIC else "total_energy_consumption"
-        return warehouse.log(LANDED[topic]).read().select(
+        stored = warehouse.log(LANDED[topic]).read()
+        return stored.select(
             "seq",
             F.lit(topic).alias("table_name"),
             "level",
@@ -186,14 +187,15 @@ def live_topic_subscription(
         start_landing(messages, warehouse),
         *start_service(messages, warehouse, fleet, interval=None),
     )
+    by_topic = {spec.name: warehouse.log(spec).read() for spec in (*LANDED.values(), WEATHER, NEWS)}
     deliveries = (
-        warehouse.log(spec).read().agg(
-            F.lit(spec.name).alias("topic"),
+        stored.agg(
+            F.lit(topic).alias("topic"),
             F.count("*").alias("stored_messages"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
-        for spec in (*LANDED.values(), WEATHER, NEWS)
+        for topic, stored in by_topic.items()
     )
     return reduce(DataFrame.unionByName, deliveries)
 

@@ -1,13 +1,15 @@
 """Replay of stored rows in the order they arrived, for backfills through the streaming flows."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.session import fresh_folder
 from gridflow.sources.tables import TableSpec, Warehouse
 
+_MAX_SCANS = 3
+
 
 def arrival_slices(rows: DataFrame, slices: int) -> list[DataFrame]:
     """Cut ``rows`` into equal spans of ``received_at``, oldest first. No row is left out."""
@@ -15,11 +17,15 @@ def arrival_slices(rows: DataFrame, slices: int) -> list[DataFrame]:
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return [rows]
-    cuts = (first + (last + 1 - first) * index // slices for index in range(slices + 1))
-    return [
-        rows.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
-    ]
+    place = F.floor((arrival - first) / (last + 1 - first) * slices)
+    numbered = rows.withColumn("slice", F.least(place, F.lit(slices - 1)))
+    if slices > _MAX_SCANS:
+        # One pass sorts the rows into folders, so that a slice does not scan all the others.
+        spark = rows.sparkSession
+        folder = fresh_folder(spark)
+        numbered.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+        numbered = spark.read.schema(numbered.schema).parquet(folder)
+    return [numbered.where(F.col("slice") == index).drop("slice") for index in range(slices)]
 
 
 def replay(rows: DataFrame, warehouse: Warehouse, name: str, slices: int) -> Iterator[DataFrame]:

@@ -69,9 +69,8 @@ def start_news(
     messages: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Append every news message to the news table."""
-    return start_flow(
-        decode_news(messages), warehouse, "news", warehouse.log(NEWS).append, interval
-    )
+    sink = warehouse.log(NEWS).append
+    return start_flow(decode_news(messages), warehouse, "news", sink, interval)
 
 
 def start_service(

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from gridflow.plans.sql import with_shared
 from gridflow.schemas import INPUTS
@@ -23,6 +24,11 @@ def query(data_dir: str, select: str) -> list[dict]:
     return run_sql(data_dir, with_shared(select)).to_pylist()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. Once the frame has been collected, it shows what was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
     """Both have the same columns and rows, in any row order. Doubles may differ slightly."""
     assert actual.column_names == expected.column_names, actual.column_names

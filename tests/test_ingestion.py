@@ -6,16 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridflow.operators.consumption import assessed, load_totals
 from gridflow.operators.fleet import Fleet
+from gridflow.operators.readings import flagged
 from gridflow.plans.ingestion import quality_stream_job
 from gridflow.schemas import METER_TOPIC, NEWS_TOPIC, WEATHER_TOPIC
 from gridflow.sources.files import Folder
+from gridflow.sources.messages import decode_readings
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.districts import CYCLE_PROGRESS, DISTRICT_ALERTS, DISTRICT_LOAD, REPRESENTATION
 from gridflow.stores.quality import QUALITY_ALERTS, QUALITY_REPORT
 from gridflow.stores.raw import NEWS, WEATHER
 from gridflow.streaming.ingestion import start_meter_reports, start_service
-from gridflow.streaming.runner import start_flow, supervise
+from gridflow.streaming.runner import start_flow, stateful, supervise
 from tests.builders import Feed, at, bulletin, message, observation, reading, records, values
 from tests.compare import query
 
@@ -103,6 +106,19 @@ def test_a_replayed_batch_writes_nothing(feed, warehouse):
     assert [warehouse.log(spec).read().count() for spec in (WEATHER, NEWS)] == [1, 1]
 
 
+def test_load_totals_also_run_as_a_stateful_aggregate_that_survives_a_replay(feed, warehouse):
+    totals = assessed(load_totals(flagged(decode_readings(feed.stream))))
+    table = warehouse.keyed(DISTRICT_LOAD)
+    for _ in range(3):
+        for commit in sorted(Path(warehouse.root).glob("progress/totals/commits/[0-9]*"))[-1:]:
+            commit.unlink()
+            commit.with_name(f".{commit.name}.crc").unlink()
+        feed.deliver([message(METER_TOPIC, reading())])
+        supervise(start_flow(totals, warehouse, "totals", stateful(table.upsert), None, "update"))
+
+    assert values(table.read(), "total_meters") == [(3,)]
+
+
 def test_one_failing_flow_stops_the_others(feed, warehouse):
     def fail(batch, load):
         raise ValueError("bad batch")

@@ -6,7 +6,7 @@ from gridflow.cli import jobs
 from gridflow.plans.sql import statements
 from gridflow.schemas import INPUTS
 from tests.builders import write_tables
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 JOBS = jobs()
 STATEMENTS = statements()
@@ -21,7 +21,7 @@ def test_job_matches_its_statement(spark, request, name, dataset):
     result = JOBS[name](spark, data_dir)
 
     assert_same_rows(result.toArrow(), run_sql(data_dir, STATEMENTS[name]))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
 

@@ -18,6 +18,7 @@ from gridflow.stores.raw import NEWS, read_outbox
 from gridflow.streaming.ingestion import start_news
 from gridflow.streaming.runner import supervise
 from tests.builders import Feed, at, bulletin, frame, message, raw_message, reading, records, values
+from tests.compare import physical_plan
 
 NOT_ONE_OBJECT = [
     None,
@@ -74,7 +75,7 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, tiny_data):
     stored = spark.read.parquet(f"{tiny_data}/broker_messages.parquet")
     readings = messages.decode_readings(stored).where("voltage > 0 AND district IS NOT NULL")
 
-    assert readings._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert physical_plan(readings).count("from_json") == 1
 
 
 def test_weather_keeps_unreadable_messages_with_defaults(spark):

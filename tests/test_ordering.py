@@ -7,10 +7,11 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gridflow.operators.joins import lookup_join
+from gridflow.operators.joins import broadcast_if_small, lookup_join
 from gridflow.operators.ordering import most_recent, newest_per_key, running_totals, with_position
 from gridflow.operators.temporal import as_of_join, totals_around
 from tests.builders import at, records, values
+from tests.compare import physical_plan
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -119,4 +120,17 @@ def test_a_hot_key_is_split_even_against_a_lookup_aggregated_by_that_key(spark,
     sizes = joined.groupBy("key").agg(F.max("count").alias("size"), F.sum("id"))
 
     assert max(row["size"] for row in records(sizes)) == 45_000
-    assert "skew=true" in sizes._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(sizes)
+
+
+@pytest.mark.parametrize(("name_length", "is_broadcast"), [(1, True), (1000, False)])
+def test_a_lookup_is_broadcast_only_below_the_size_limit(
+    spark, configure, name_length, is_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lookup = spark.range(10).withColumn("name", F.lit("x" * name_length))
+
+    joined = lookup_join(spark.range(20), broadcast_if_small(lookup, max_bytes=1000), ["id"])
+
+    assert len(joined.collect()) == 20
+    assert ("Broadcast" in physical_plan(joined)) == is_broadcast
