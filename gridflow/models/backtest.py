@@ -12,6 +12,7 @@ from gridflow.functions.clock import CYCLE, DAY, fraction_of_day
 from gridflow.models.features import TARGET
 from gridflow.models.least_squares import fit_formula
 from gridflow.operators.filters import with_values
+from gridflow.operators.joins import overall
 from gridflow.operators.ordering import ARRIVAL_ORDER
 from gridflow.operators.temporal import as_of_join
 from gridflow.session import checkpointed
@@ -114,7 +115,10 @@ def backtest_with_weather(examples: DataFrame) -> DataFrame:
         weight=1 / (1 + F.abs("recent_mean")),
         ridge=_RIDGE if train_cycles * CYCLE >= DAY else _SHORT_HISTORY_RIDGE,
     )
-    predicted = F.greatest(previous + change, F.lit(0.0))
+    gain = F.abs(F.col("actual") - previous) - F.abs(F.col("actual") - previous - change)
+    # Squared error lets a few wild reports spoil the fit, in which case "no change" is kept.
+    helps = overall(examples.where(~is_test), F.avg(gain)) > 0
+    predicted = F.greatest(previous + F.when(helps, change).otherwise(0.0), F.lit(0.0))
     return examples.where(is_test).select(
         "cycle_id", "district", "previous", "temperature", "actual", predicted.alias("predicted")
     )

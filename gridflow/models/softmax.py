@@ -117,7 +117,8 @@ def class_probabilities(weights: np.ndarray, slots: Column, values: Column) -> C
         offsets = np.arange(0, matrix.size + 1, len(weights), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
-    return probabilities(slots, values)
+    # Otherwise a filter on the result would be pushed below it, and score every row twice.
+    return probabilities.asNondeterministic()(slots, values)
 
 
 def _pack(batches: Batches) -> Batches:

@@ -19,8 +19,11 @@ DISTINCT_COUNTS = {
     "zone_type": "zone_type_count",
 }
 
-# Sketches of 2**16 registers take at most 64 kB each and have a standard error near 0.4%.
+# Sketches of 2**16 registers take at most 64 kB each. They list their first 6,000 or so values one
+# by one, and after that have a standard error near 0.4%.
 _SKETCH_PRECISION = 16
+_SKETCH_LISTS_UP_TO = 6_000
+_SKETCH_MARGIN = 0.01
 
 _ADDITIVE = ("total_records", *CHECK_COUNTS.values(), "invalid_records_count")
 
@@ -101,6 +104,17 @@ def quality_report(counts: DataFrame, expected_districts: int, expected_meters:
     return graded(counts, expected_districts).withColumn("meter_coverage_rate", coverage)
 
 
+def beyond_doubt(report: DataFrame) -> DataFrame:
+    """Reduce a sketched report's duplicates and missing districts by their margin of error."""
+
+    def less_margin(count: str, estimate: str) -> Column:
+        is_estimated = F.col(estimate) > _SKETCH_LISTS_UP_TO
+        return F.col(count) - F.when(is_estimated, F.col(estimate) * _SKETCH_MARGIN).otherwise(0)
+
+    basis = {"duplicate_count": "distinct_meters", "missing_districts_count": "district_count"}
+    return report.withColumns({count: less_margin(count, basis[count]) for count in basis})
+
+
 def alerts_on_quality(report: DataFrame, below_score: float = ALERT_BELOW_SCORE) -> DataFrame:
     """One row for each kind of alert that a graded cycle sets off."""
     rules = {

@@ -55,12 +55,16 @@ def add_to_quality_report(
     warehouse: Warehouse, flagged: DataFrame, load: str, fleet: Fleet
 ) -> None:
     """Merge flagged readings into their cycles' reports and bring those cycles' alerts in line."""
+
+    def update_alerts(report: DataFrame) -> None:
+        replace_quality_alerts(warehouse, quality.beyond_doubt(report), load)
+
     warehouse.keyed(QUALITY_REPORT).accumulate(
         quality.sketched_cycle_counts(flagged),
         load,
         merge=quality.merge_sketched_counts,
         finish=lambda counts: quality.quality_report(counts, fleet.districts, fleet.meters),
-        update_dependants=lambda report: replace_quality_alerts(warehouse, report, load),
+        update_dependants=update_alerts,
     )
 
 

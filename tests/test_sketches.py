@@ -1,7 +1,16 @@
 import math
 
+from pyspark.sql import functions as F
+
+from gridflow.operators.quality import (
+    alerts_on_quality,
+    beyond_doubt,
+    graded,
+    sketched_cycle_counts,
+)
+from gridflow.operators.readings import flagged
 from gridflow.plans import quality
-from tests.builders import at, reading, records, values, write_tables
+from tests.builders import at, frame, reading, records, values, write_tables
 from tests.compare import query
 
 
@@ -79,3 +88,16 @@ def test_coverage_outlasts_the_purge_of_raw_readings(spark, tmp_path, warehouse)
 
     total = estimates.where("scope = 'total'")
     assert values(total, "reading_count", "distinct_meters") == [(4, 3)]
+
+
+def test_estimation_error_alone_raises_no_alert(spark):
+    copies = F.explode(F.sequence(F.lit(0), F.lit(8 * 20_000 - 1))).alias("number")
+    cycle, number = F.col("number") % 8, F.col("number")
+    readings = frame(spark, "meter_readings", [reading()]).select("*", copies)
+    # In cycle 0 alone, one meter sends 3% of the readings.
+    meter = F.when((cycle == 0) & (number < 4_800), 0).otherwise(number).cast("string")
+    readings = readings.withColumns({"cycle_id": cycle, "meter_id": meter})
+
+    report = beyond_doubt(graded(sketched_cycle_counts(flagged(readings)), expected_districts=1))
+
+    assert values(alerts_on_quality(report), "cycle_id", "alert_type") == [(0, "duplicates")]
