@@ -1,0 +1,58 @@
+"""Preconditioned L-BFGS for a convex objective whose every evaluation is a Spark job."""
+
+from collections import deque
+from collections.abc import Callable
+
+import numpy as np
+
+MAX_ITERATIONS = 1_000
+
+_HISTORY = 20
+_SUFFICIENT_DECREASE = 1e-4
+_SHRINK_STEP = 0.25
+
+# Gives the loss and its gradient at a point.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+# Multiplies a gradient by a rough inverse of the Hessian.
+Preconditioner = Callable[[np.ndarray], np.ndarray]
+
+
+def minimise(
+    objective: Objective, point: np.ndarray, precondition: Preconditioner, tolerance: float
+) -> np.ndarray:
+    """Descend from ``point`` until no entry of the gradient exceeds ``tolerance``."""
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
+    loss, gradient = objective(point)
+    stride = 1.0
+    for _ in range(MAX_ITERATIONS):
+        if np.abs(gradient).max() <= tolerance:
+            break
+        step = -stride * _inverse_hessian_times(gradient, history, precondition)
+        new_loss, new_gradient = objective(point + step)
+        if new_loss <= loss + _SUFFICIENT_DECREASE * _dot(gradient, step):
+            history.append((step, new_gradient - gradient))
+            point, loss, gradient, stride = point + step, new_loss, new_gradient, 1.0
+        else:
+            stride *= _SHRINK_STEP
+    return point
+
+
+def _inverse_hessian_times(
+    vector: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]], precondition: Preconditioner
+) -> np.ndarray:
+    """The two-loop recursion of Nocedal (1980) over past steps and their changes of gradient."""
+    amounts = []
+    for step, change in reversed(history):
+        amounts.append(_dot(step, vector) / _dot(step, change))
+        vector = vector - amounts[-1] * change
+    vector = precondition(vector)
+    if history:
+        step, change = history[-1]
+        vector *= _dot(step, change) / _dot(change, precondition(change))
+    for step, change in history:
+        vector += (amounts.pop() - _dot(change, vector) / _dot(step, change)) * step
+    return vector
+
+
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    return float((one * other).sum())

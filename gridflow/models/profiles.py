@@ -30,9 +30,8 @@ def daily_profiles(billable: DataFrame) -> DataFrame:
     known = F.array_compact("means")
 
     def share(mean: Column) -> Column:
-        return F.round(
-            F.coalesce(mean, "typical") / (F.col("typical") * len(_HOURS)), _PROFILE_DIGITS
-        )
+        day_total = F.col("typical") * len(_HOURS)
+        return F.round(F.coalesce(mean, "typical") / day_total, _PROFILE_DIGITS)
 
     return (
         billable.select(

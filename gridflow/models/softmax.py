@@ -12,9 +12,9 @@ Weights have one row per class, with the intercept in the last column.
 import math
 import pickle
 import sys
-from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,24 +22,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.models.lbfgs import Preconditioner, minimise
 from gridflow.session import cached
 
 # Tasks get this module's code with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_ITERATIONS = 1_000
 GRADIENT_TOLERANCE = 1e-4
 
 _ROWS_PER_BLOCK = 1_000
-_HISTORY = 20
-_SUFFICIENT_DECREASE = 1e-4
-_SHRINK_STEP = 0.25
 # With more tasks than this, their partial sums are combined on the executors first.
 _MAX_COLLECTED_SUMS = 64
 
 Batches = Iterator[pa.RecordBatch]
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
-Preconditioner = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -79,33 +74,21 @@ def fit_softmax(
 
     Intercepts are not penalised.
     """
-
-    def moments(rows: _SparseRows, labels: np.ndarray) -> np.ndarray:
-        squared = replace(rows, values=rows.values**2)
-        sums = (matrix.column_sums(np.ones(len(labels)), width) for matrix in (rows, squared))
-        return np.concatenate([*sums, np.bincount(labels, minlength=classes)])
-
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        def loss_and_gradient(rows: _SparseRows, labels: np.ndarray) -> np.ndarray:
-            log_probabilities = rows.log_probabilities(weights)
-            is_label = labels[:, None] == np.arange(classes)
-            errors = np.exp(log_probabilities) - is_label
-            gradient = [rows.column_sums(error, width) for error in errors.T]
-            return np.append(gradient, -log_probabilities[is_label].sum())
-
-        means = _sum_over(blocks, tasks, loss_and_gradient) / count
-        loss = means[-1] + (ridge * weights**2).sum() / 2
-        return loss, means[:-1].reshape(weights.shape) + ridge * weights
-
     with cached(examples.mapInArrow(_pack, "block binary")) as blocks:
-        tasks = blocks.rdd.getNumPartitions()
-        totals = _sum_over(blocks, tasks, moments)
+        sum_over_examples = partial(_sum_over, blocks, blocks.rdd.getNumPartitions())
+        totals = sum_over_examples(partial(_moments, width, classes))
         count = totals[width]
         mean, mean_square, shares = np.split(totals / count, [width + 1, 2 * (width + 1)])
         ridge = np.append(np.full(width, penalty / count), 0.0)
+
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            means = sum_over_examples(partial(_gradient_and_loss, weights)) / count
+            loss = means[-1] + (ridge * weights**2).sum() / 2
+            return loss, means[:-1].reshape(weights.shape) + ridge * weights
+
         start = np.column_stack([np.zeros((classes, width)), np.log(shares)])
         precondition = _preconditioner(mean, mean_square, shares, ridge)
-        return _minimise(objective, start, precondition, tolerance)
+        return minimise(objective, start, precondition, tolerance)
 
 
 def class_probabilities(weights: np.ndarray, slots: Column, values: Column) -> Column:
@@ -121,6 +104,21 @@ def class_probabilities(weights: np.ndarray, slots: Column, values: Column) -> C
     return probabilities.asNondeterministic()(slots, values)
 
 
+def _moments(width: int, classes: int, rows: _SparseRows, labels: np.ndarray) -> np.ndarray:
+    """The sums of the columns, then those of their squares, then the size of each class."""
+    squared = replace(rows, values=rows.values**2)
+    sums = (matrix.column_sums(np.ones(len(labels)), width) for matrix in (rows, squared))
+    return np.concatenate([*sums, np.bincount(labels, minlength=classes)])
+
+
+def _gradient_and_loss(weights: np.ndarray, rows: _SparseRows, labels: np.ndarray) -> np.ndarray:
+    log_probabilities = rows.log_probabilities(weights)
+    is_label = labels[:, None] == np.arange(len(weights))
+    errors = np.exp(log_probabilities) - is_label
+    gradient = [rows.column_sums(error, weights.shape[1] - 1) for error in errors.T]
+    return np.append(gradient, -log_probabilities[is_label].sum())
+
+
 def _pack(batches: Batches) -> Batches:
     """Turn rows into blocks of ready-made arrays, which cost nothing to hand over in every pass."""
     for batch in batches:
@@ -172,44 +170,3 @@ def _preconditioner(
         return step
 
     return precondition
-
-
-def _minimise(
-    objective: Objective, point: np.ndarray, precondition: Preconditioner, tolerance: float
-) -> np.ndarray:
-    """L-BFGS with backtracking, for a convex objective."""
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_HISTORY)
-    loss, gradient = objective(point)
-    stride = 1.0
-    for _ in range(MAX_ITERATIONS):
-        if np.abs(gradient).max() <= tolerance:
-            break
-        step = -stride * _inverse_hessian_times(gradient, history, precondition)
-        new_loss, new_gradient = objective(point + step)
-        if new_loss <= loss + _SUFFICIENT_DECREASE * _dot(gradient, step):
-            history.append((step, new_gradient - gradient))
-            point, loss, gradient, stride = point + step, new_loss, new_gradient, 1.0
-        else:
-            stride *= _SHRINK_STEP
-    return point
-
-
-def _inverse_hessian_times(
-    vector: np.ndarray, history: deque[tuple[np.ndarray, np.ndarray]], precondition: Preconditioner
-) -> np.ndarray:
-    """The two-loop recursion of Nocedal (1980) over past steps and their changes of gradient."""
-    amounts = []
-    for step, change in reversed(history):
-        amounts.append(_dot(step, vector) / _dot(step, change))
-        vector = vector - amounts[-1] * change
-    vector = precondition(vector)
-    if history:
-        step, change = history[-1]
-        vector *= _dot(step, change) / _dot(change, precondition(change))
-    for step, change in history:
-        vector += (amounts.pop() - _dot(change, vector) / _dot(step, change)) * step
-    return vector
-
-
-def _dot(one: np.ndarray, other: np.ndarray) -> float:
-    return float((one * other).sum())

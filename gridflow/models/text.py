@@ -1,6 +1,5 @@
 """TF-IDF weights and the classifier of news categories."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -8,7 +7,6 @@ from functools import cached_property
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +50,16 @@ class TfIdf:
         if not commonest:
             # A vector needs at least one slot. No text holds the empty term.
             return cls([""], [0], item_count)
-        return cls(
-            [row.term for row in commonest], [row.item_count for row in commonest], item_count
-        )
+        terms, _, document_counts = map(list, zip(*commonest, strict=True))
+        return cls(terms, document_counts, item_count)
 
     @cached_property
     def _pipeline(self) -> PipelineModel:
         # The added 1 keeps a term that every text holds from being ignored.
-        rarity = [
-            math.log((1 + self.item_count) / (1 + count)) + 1 for count in self.document_counts
-        ]
+        rarity = np.log((1 + self.item_count) / (1 + np.array(self.document_counts))) + 1
         stages = [
             CountVectorizerModel.from_vocabulary(list(self.terms), "terms", "counts"),
-            ElementwiseProduct(
-                scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="raw"
-            ),
+            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="raw"),
             Normalizer(inputCol="raw", outputCol="unit"),
         ]
         return PipelineModel(stages)
@@ -82,13 +75,10 @@ class TfIdf:
 
     def weights(self, items: DataFrame) -> DataFrame:
         """One row for each item and vocabulary term in it, computed without a shuffle."""
-        entries = F.inline(F.arrays_zip("slots", "counts", "values")).alias(
-            "slot", "count", "weight"
-        )
-        slot = F.col("slot")
+        entries, slot = F.inline(F.arrays_zip("slots", "counts", "values")), F.col("slot")
         return (
             self.transform(items)
-            .select("seq", entries)
+            .select("seq", entries.alias("slot", "count", "weight"))
             .select(
                 "seq",
                 constant_array(self.terms, "string")[slot].alias("term"),
@@ -116,12 +106,10 @@ def fit_classifier(items: DataFrame) -> NewsClassifier | None:
     if len(sizes) > MAX_CATEGORIES:
         raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories")
     categories, item_count = sorted(sizes), sum(sizes.values())
-    items = in_training_layout(
-        items.select("seq", "text", "category"), ["seq"], item_count, _TEXTS_WORTH_A_TASK
-    )
     tfidf = TfIdf.fit(items, item_count)
+    laid_out = in_training_layout(items, ["seq"], item_count, _TEXTS_WORTH_A_TASK)
     label = F.array_position(constant_array(categories, "string"), F.col("category")) - 1
-    examples = tfidf.transform(items).select("slots", "values", label.alias("label"))
+    examples = tfidf.transform(laid_out).select("slots", "values", label.alias("label"))
     # Two classes share one decision boundary, each holding half of its weights.
     penalty = 2 * L2_PENALTY if len(categories) == 2 else L2_PENALTY
     weights = fit_softmax(examples, len(tfidf.terms), len(categories), penalty)

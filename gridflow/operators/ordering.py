@@ -49,15 +49,12 @@ def newest_per_key(
     return top_per_key(rows, keys, descending(order), 1).drop("position")
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows, numbered from 1 in ``position``. Only those meet in one task."""
-    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(limit).withColumn("position", position)
-
-
 def most_recent(rows: DataFrame, limit: int, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The ``limit`` rows that are greatest in ``order``, numbered from 1 in ``position``."""
-    return top_rows(rows, descending(order), limit)
+    newest_first = descending(order)
+    # The window has no partition, but sees only the rows that the limit has left.
+    position = F.row_number().over(Window.orderBy(*newest_first)).cast("bigint")
+    return rows.orderBy(*newest_first).limit(limit).withColumn("position", position)
 
 
 def with_position(
@@ -86,7 +83,9 @@ def running_totals(
     )
     piece = ["_range", *keys]
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranges.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    apart = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+    local = apart.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
     # Only the first key of a range can continue, so there is at most one row for each partition.
     carried = F.broadcast(_carried_totals(ranges, keys, totals))
     combined = {

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.clock import micros
+from gridflow.operators.filters import with_values
 from gridflow.operators.ordering import Aggregate, aggregated, running_totals
 
 
@@ -20,7 +21,7 @@ def as_of_join(
     on one timeline, along which the latest entry is carried forward.
     """
     others = [name for name in history.columns if name not in (*keys, *order)]
-    entries = history.dropna(subset=list(keys)).select(
+    entries = with_values(history, *keys).select(
         *keys, F.col(order[0]).alias("_at"), F.struct(*order, *others).alias("as_of")
     )
     return _sweep(rows.withColumn("_at", F.col(at)), entries, keys, {"as_of": F.max})
@@ -52,18 +53,15 @@ def totals_around(
     def period(instant: Column) -> Column:
         return instant - F.pmod(instant, F.lit(length))
 
-    def both_ways(tail_period: Column, start: Column, head_period: Column, end: Column) -> Column:
-        tail = F.struct(
-            tail_period.alias("_period"), F.lit(-1).alias("_way"), (-start).alias("_at")
-        )
-        head = F.struct(head_period.alias("_period"), F.lit(1).alias("_way"), end.alias("_at"))
-        return F.inline(F.array(tail, head))
+    def place(period_start: Column, way: int, instant: Column) -> Column:
+        fields = {"_period": period_start, "_way": F.lit(way), "_at": way * instant}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    ends = F.array(place(period(first), -1, first), place(period(first) + length, 1, last))
+    both_ways = F.array(place(period(now), -1, now), place(period(now), 1, now))
     halves = _sweep(
-        rows.select("*", both_ways(period(first), first, period(first) + length, last)),
-        events.dropna(subset=list(keys)).select(
-            *keys, *totals, both_ways(period(now), now, period(now), now)
-        ),
+        rows.select("*", F.inline(ends)),
+        with_values(events, *keys).select(*keys, *totals, F.inline(both_ways)),
         [*keys, "_period", "_way"],
         totals,
     )

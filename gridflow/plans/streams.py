@@ -7,7 +7,7 @@ from gridflow.models.text import fit_classifier
 from gridflow.operators.forecasts import last_writes
 from gridflow.operators.news import prepared
 from gridflow.operators.readings import READING_KEY
-from gridflow.session import cached
+from gridflow.session import cached, spread
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import FORECAST_ALERTS
 from gridflow.stores.news import SCORED_NEWS, save_classifier, saved_classifier
@@ -91,7 +91,7 @@ def stream_news_scoring(spark: SparkSession, data_dir: str, output: str | None =
     """Classify and risk-score live news with a classifier trained once on the stored bulletins."""
     warehouse = Warehouse(spark, output)
     if saved_classifier(warehouse) is None:
-        trained = fit_classifier(prepared(read_input(spark, data_dir, "news_bulletins")))
+        trained = fit_classifier(spread(prepared(read_input(spark, data_dir, "news_bulletins"))))
         if trained is not None:
             save_classifier(warehouse, trained)
     if (classifier := saved_classifier(warehouse)) is not None:

@@ -40,7 +40,8 @@ def test_positions_run_through_a_key_that_spans_many_tasks(spark):
     )
 
     assert values(ranked, "id", "position") == sorted(expected)
-    assert ranked.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+    rows_per_task = ranked.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows"))
+    assert max(values(rows_per_task, "rows")) < (len(rows) / 4,)
 
 
 @pytest.mark.parametrize(("aggregate", "combine"), [(F.sum, sum), (F.min, min), (F.max, max)])
