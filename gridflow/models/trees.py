@@ -26,6 +26,8 @@ BOOSTING_DEPTH = 3
 LEARNING_RATE = 0.1
 
 _QUANTILE_BINS = 128
+# Every running task holds this much of split statistics. MLlib's default exhausts a small heap.
+_STATISTICS_MB = 32
 
 # A forest makes a few heavy passes over its rows, and boosting hundreds of very light ones.
 _FOREST_ROWS_WORTH_A_TASK = 5_000
@@ -99,7 +101,9 @@ def _fit(estimator: Estimator, train: DataFrame, rows_worth_a_task: int) -> Tree
     row_count = train.count()
     encoder = TreeEncoder.fit(train, row_count)
     vectors = in_training_layout(encoder.encode(train), DISTRICT_KEY, row_count, rows_worth_a_task)
-    estimator.setParams(labelCol=TARGET, maxBins=_QUANTILE_BINS, seed=SEED)
+    estimator.setParams(
+        labelCol=TARGET, maxBins=_QUANTILE_BINS, maxMemoryInMB=_STATISTICS_MB, seed=SEED
+    )
     return TreeLoadModel(encoder, estimator.fit(checkpointed(vectors.select("features", TARGET))))
 
 

@@ -57,13 +57,13 @@ def current_feeder_reports(distributor_reports: DataFrame) -> DataFrame:
 
 def to_concentrators(distributors: DataFrame, district_registry: DataFrame) -> DataFrame:
     """Roll distributors up to concentrators, each described as its first distributor is."""
-    return _judged(with_capacity(_concentrator_totals(distributors), district_registry))
+    return _with_status(with_capacity(_concentrator_totals(distributors), district_registry))
 
 
 def to_registered_concentrators(distributors: DataFrame, district_registry: DataFrame) -> DataFrame:
     """Roll distributors up to concentrators, each described by the district registry."""
     totals = described_by_registry(_concentrator_totals(distributors), district_registry)
-    return _judged(totals.withColumn("capacity", capacity()))
+    return _with_status(totals.withColumn("capacity", capacity()))
 
 
 def described_by_registry(rows: DataFrame, district_registry: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _concentrator_totals(distributors: DataFrame) -> DataFrame:
     )
 
 
-def _judged(concentrators: DataFrame) -> DataFrame:
+def _with_status(concentrators: DataFrame) -> DataFrame:
     """Add the status, which goes by the energy before it is rounded."""
     return concentrators.withColumns(
         {"district_status": concentrator_status(), _ENERGY: F.round(_ENERGY, ENERGY_PLACES)}

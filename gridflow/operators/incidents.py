@@ -82,14 +82,14 @@ def _touching_nodes(sites: DataFrame, side: float, chord: float) -> DataFrame:
     A pair of cubes is settled by a few witness points from each. Where those are all too far apart
     but are not all the points there are, both cubes are split and their parts compared in turn.
     """
-    pairs = _judged(_nearby_cubes(_cubes(sites, side)), side, chord)
+    pairs = _compared(_nearby_cubes(_cubes(sites, side)), side, chord)
     edges = pairs.where("touch").select(*_EDGE)
     while not pairs.where("NOT touch").isEmpty():
         undecided = without_keys_in(pairs.where("NOT touch"), edges, _EDGE)
         involved = undecided.select(F.explode(F.array(*_EDGE)).alias("node"))
         side /= _SPLIT
         parts = _cubes(with_keys_in(sites, involved, ["node"]), side)
-        pairs = _judged(_part_pairs(undecided, parts), side, chord)
+        pairs = _compared(_part_pairs(undecided, parts), side, chord)
         edges = edges.unionByName(pairs.where("touch").select(*_EDGE))
     return edges
 
@@ -135,7 +135,7 @@ def _part_pairs(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return pairs
 
 
-def _judged(pairs: DataFrame, side: float, chord: float) -> DataFrame:
+def _compared(pairs: DataFrame, side: float, chord: float) -> DataFrame:
     """Keep the pairs of cubes that ``touch``, and those that still might."""
     offsets = (F.abs(F.col(f"near.cube.{axis}") - F.col(f"far.cube.{axis}")) for axis in _AXES)
     gaps = (F.greatest(offset - 1, F.lit(0)) * side for offset in offsets)

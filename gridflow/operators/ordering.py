@@ -83,8 +83,9 @@ def running_totals(
     )
     piece = ["_range", *keys]
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # Hashing the range numbers would give some tasks several ranges and others none.
-    apart = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+    # Hashing the range numbers would give some tasks several ranges and others none. A single
+    # partition is avoided too, since Spark would keep later joins and aggregates in it.
+    apart = ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 2), "_range")
     local = apart.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
     # Only the first key of a range can continue, so there is at most one row for each partition.
     carried = F.broadcast(_carried_totals(ranges, keys, totals))
