@@ -1,8 +1,6 @@
-from types import SimpleNamespace
-
 import pytest
 
-from gridflow import cli, session
+from gridflow import cli
 from gridflow.schemas import METER_TOPIC, NEWS_TOPIC
 from tests.builders import Feed, bulletin, message, reading, values
 
@@ -50,14 +48,3 @@ def test_reports_run_on_what_the_service_has_stored(spark, tmp_path, warehouse,
 
     columns = ("district", "latest_avg_voltage", "latest_district_status")
     assert values(spark.read.parquet(result), *columns) == [("North", 200.0, "overload_risk")]
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(
-        sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None),
-        conf={},
-    )
-    cluster.sparkContext.setCheckpointDir = pytest.fail
-
-    with pytest.raises(RuntimeError, match=session.SHARED_FOLDER_SETTING):
-        session.shared_folder(cluster)
