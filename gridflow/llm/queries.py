@@ -1,18 +1,52 @@
 """The corpus jobs: each applies one operator to a whole table in a folder of Parquet tables."""
 
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.llm.jaccard import similarity_classes
 from gridflow.llm.licenses import scan_licenses
 from gridflow.llm.lines import drop_boilerplate
+from gridflow.llm.mixing import mix_sources
+from gridflow.llm.packing import pack_sequences
 from gridflow.llm.quality import judge_quality, standard_rules, text_measures
+from gridflow.llm.quotas import Source
 from gridflow.llm.sharding import shuffle_into_shards
+from gridflow.llm.substrings import remove_repeated_passages
+from gridflow.llm.text import word_count, words
+from gridflow.llm.tokens import tokenizer_file, with_token_ids
+
+MIX_WEIGHTS = (3, 1, 2)
+MIX_BUDGET = 1.5
+MIX_PASSES = 2
+
+TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+SEQUENCE_TOKENS = 4_096
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def training_mix(docs: DataFrame) -> DataFrame:
+    """The standard mix, in which the sources take the ``MIX_WEIGHTS`` in turn."""
+
+    def in_turn(sources: Sequence[Source]) -> dict[Source, float]:
+        return dict(zip(sources, cycle(MIX_WEIGHTS)))
+
+    return mix_sources(docs, in_turn, MIX_BUDGET, MIX_PASSES)
+
+
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in the standard tokenizer's ids, packed into sequences."""
+    path = tokenizer_file(TOKENIZER, tokenizer_dir)
+    encoded = with_token_ids(docs, path, END_OF_DOCUMENT, word_by_word=True)
+    return pack_sequences(encoded, SEQUENCE_TOKENS)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -43,12 +77,48 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to passages of earlier ones, and a digest of the rest."""
+    rest = F.col("text")
+    return remove_repeated_passages(_texts(spark, data_dir), window=50).select(
+        "doc_id",
+        (word_count(rest) + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", words(rest)), 256).alias("kept_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the standard mix takes of each document, and the target of its source."""
+    mixed = training_mix(read_table(spark, data_dir, "documents"))
+    taken = F.col("copies") * F.col("size")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the boilerplate of its source, and how many lines that took."""
     cleaned = drop_boilerplate(read_table(spark, data_dir, "documents"), host="source")
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links."""
+    return similarity_classes(_texts(spark, data_dir))
+
+
+def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The manifest of the packed corpus: where each piece lies, with a checksum of its ids."""
+    return training_pieces(_texts(spark, data_dir), tokenizer_dir).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def sharding(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """The manifest of a shuffle into shards of equal row counts: each record's size and place."""
     content = F.coalesce("text", F.lit("")).cast("binary")
