@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the ASCII controls from tab to carriage return.
+WORD = r"\S+"
 
 
 def matches(text: Column, pattern: str) -> Column:
