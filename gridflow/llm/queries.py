@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.llm.jaccard import similarity_classes
 from gridflow.llm.licenses import scan_licenses
 from gridflow.llm.lines import drop_boilerplate
 from gridflow.llm.mixing import mix_sources
+from gridflow.llm.neighbours import build_index, search_index
 from gridflow.llm.packing import pack_sequences
 from gridflow.llm.quality import judge_quality, standard_rules, text_measures
 from gridflow.llm.quotas import Source
@@ -17,6 +18,9 @@ from gridflow.llm.sharding import shuffle_into_shards
 from gridflow.llm.substrings import remove_repeated_passages
 from gridflow.llm.text import word_count, words
 from gridflow.llm.tokens import tokenizer_file, with_token_ids
+from gridflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+
+TOXIC_FROM = 0.5
 
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
@@ -31,6 +35,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """The fifth of the documents whose labels are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labels of the documents teach, without those held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return fit_toxicity(_texts(spark, data_dir), labels)
+
+
 def training_mix(docs: DataFrame) -> DataFrame:
     """The standard mix, in which the sources take the ``MIX_WEIGHTS`` in turn."""
 
@@ -106,6 +121,22 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(_texts(spark, data_dir))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product with every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and verdict, and whether its label was held out."""
+    return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The manifest of the packed corpus: where each piece lies, with a checksum of its ids."""
     return training_pieces(_texts(spark, data_dir), tokenizer_dir).select(
