@@ -7,20 +7,23 @@ import json
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gridflow import plans
 from gridflow.operators.cycles import PURGE_GRACE
 from gridflow.operators.fleet import Fleet
-from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC
+from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits
+from gridflow.operators.risk import FAULT_SHARE
+from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, GRID_TOPICS
 from gridflow.session import build_session
 from gridflow.sources.broker import publish_to_kafka, subscribe_to_kafka, subscribe_to_log
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.raw import read_outbox
 from gridflow.stores.upkeep import compact_cycles, expired_folders
-from gridflow.streaming.ingestion import DEFAULT_INTERVAL, start_service
-from gridflow.streaming.landing import start_cycle_closing
+from gridflow.streaming.ingestion import DEFAULT_INTERVAL, MeterReports, start_weather_and_news
+from gridflow.streaming.landing import CycleClosing
 from gridflow.streaming.runner import supervise
 
 
@@ -64,16 +67,18 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _serve(options: argparse.Namespace) -> None:
-    warehouse, fleet = _warehouse(options), Fleet(options.districts, options.meters)
-    interval = None if options.once else options.interval
+    warehouse, interval = _warehouse(options), None if options.once else options.interval
     if options.kafka:
-        messages = subscribe_to_kafka(warehouse.spark, options.kafka, options.topics)
+        subscribe = partial(subscribe_to_kafka, warehouse.spark, options.kafka, names=options.topics)
     else:
-        messages = subscribe_to_log(warehouse, options.log)
-    closing = start_cycle_closing(
-        messages, warehouse, fleet.districts, interval, options.purge, options.grace
+        subscribe = partial(subscribe_to_log, warehouse, options.log)
+    fleet = Fleet(options.districts, options.meters, options.concentrators)
+    reports = MeterReports(fleet, limits=options.limits, fault_share=options.fault_share)
+    closing = CycleClosing(warehouse, reports, options.purge, options.grace)
+    supervise(
+        closing.start(subscribe(GRID_TOPICS), interval),
+        *start_weather_and_news(subscribe, warehouse, interval),
     )
-    supervise(closing, *start_service(messages, warehouse, fleet, interval))
 
 
 def _send(options: argparse.Namespace) -> None:
@@ -98,7 +103,11 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
-    return name, json.loads(value)
+    return name, _limits(value) if name == "limits" else json.loads(value)
+
+
+def _limits(text: str) -> ReadingLimits:
+    return ReadingLimits(**json.loads(text))
 
 
 def _seconds(text: str) -> timedelta:
@@ -137,6 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     serve.add_argument("--output", required=True, help="warehouse folder")
     serve.add_argument("--districts", type=int, required=True, help="expected districts")
     serve.add_argument("--meters", type=int, required=True, help="expected meters")
+    serve.add_argument("--concentrators", type=int, help="expected; by default one per district")
+    serve.add_argument(
+        "--limits", type=_limits, default=DEFAULT_LIMITS, metavar="JSON", help="plausible readings"
+    )
+    serve.add_argument(
+        "--fault-share", type=float, default=FAULT_SHARE, help="share of faults that is a risk"
+    )
     serve.add_argument("--interval", type=_seconds, default=DEFAULT_INTERVAL, metavar="SECONDS")
     serve.add_argument("--once", action="store_true", help="stop when no message is left to read")
     serve.add_argument("--purge", action=argparse.BooleanOptionalAction, default=True)

@@ -1,20 +1,14 @@
 """The input tables: one Parquet file or folder named ``<table>.parquet`` for each."""
 
-import math
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.operators.districts import current_rows
 from gridflow.operators.fleet import Fleet
 from gridflow.schemas import INPUTS, ddl
-from gridflow.sources.files import Folder
-from gridflow.sources.replay import replay
+from gridflow.sources.files import BATCH_BYTES, Folder
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.views import stored_as_input
 
-BYTES_PER_BATCH = 256 * 2**30
-
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema. An absent column reads as null.
@@ -36,55 +30,39 @@ def district_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int | None = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Follow an input table in place as a stream of its files, for flows that take any order."""
-    reader = spark.readStream.schema(ddl(INPUTS[table]))
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    # A file stream wants a folder or a pattern; the braces make a pattern of a single file too.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
-
+    """Follow an input table in place as a stream of its files, which come in no particular order.
 
-def stream_in_arrival_order(
-    warehouse: Warehouse,
-    data_dir: str,
-    table: str,
-    flow: str,
-    columns: Sequence[str] = ("*",),
-    bytes_per_batch: int = BYTES_PER_BATCH,
-) -> Iterator[DataFrame]:
-    """Streams to drain one after another, whose batches follow the table's order of arrival.
-
-    A table that fits one batch is read in place, since there is no order within a batch. A larger
-    one is replayed in slices through an inbox. A flow keeps the kind of source that it began with,
-    because its saved progress refers to that source's files.
+    A batch takes files up to ``batch_bytes``, and at least one.
     """
-    spark, markers = warehouse.spark, warehouse.folder(f"sources/{flow}")
-    slices = slice_count(spark, data_dir, table, bytes_per_batch)
-    if not markers.exists():
-        markers.touch("in_place" if slices == 1 else "replayed")
-    if markers.exists("in_place"):
-        yield stream_input(spark, data_dir, table, bytes_per_batch=None).select(*columns)
-    else:
-        rows = read_input(spark, data_dir, table).select(*columns)
-        yield from replay(rows, warehouse, flow, slices)
-
-
-def slice_count(
-    spark: SparkSession, data_dir: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> int:
-    """How many slices keep each batch of an input table to a workable size."""
-    return max(1, math.ceil(Folder(spark, data_dir).size(f"{table}.parquet") / bytes_per_batch))
+    reader = spark.readStream.schema(ddl(INPUTS[table])).option("maxBytesPerTrigger", batch_bytes)
+    # A file stream wants a folder or a pattern; the braces make a pattern of a single file too.
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def registered_districts(spark: SparkSession, data_dir: str) -> int:
-    return read_input(spark, data_dir, "district_registry").count()
+def expected_districts(spark: SparkSession, data_dir: str, districts: int | None = None) -> int:
+    """The number given, or else the rows of the district registry, which must then exist."""
+    return _registered(spark, data_dir, "district") if districts is None else districts
 
 
-def registered_meters(spark: SparkSession, data_dir: str) -> int:
-    return read_input(spark, data_dir, "meter_registry").count()
+def expected_meters(spark: SparkSession, data_dir: str, meters: int | None = None) -> int:
+    """The number given, or else the rows of the meter registry, which must then exist."""
+    return _registered(spark, data_dir, "meter") if meters is None else meters
 
 
-def registered_fleet(spark: SparkSession, data_dir: str) -> Fleet:
-    return Fleet(registered_districts(spark, data_dir), registered_meters(spark, data_dir))
+def expected_fleet(
+    spark: SparkSession,
+    data_dir: str,
+    districts: int | None = None,
+    meters: int | None = None,
+    concentrators: int | None = None,
+) -> Fleet:
+    districts = expected_districts(spark, data_dir, districts)
+    return Fleet(districts, expected_meters(spark, data_dir, meters), concentrators)
+
+
+def _registered(spark: SparkSession, data_dir: str, kind: str) -> int:
+    if not Folder(spark, data_dir).exists(f"{kind}_registry.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {kind} registry; give the setting '{kind}s'")
+    return read_input(spark, data_dir, f"{kind}_registry").count()

@@ -10,6 +10,7 @@ from gridflow.functions.clock import seconds_between
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join, without_keys_in
 from gridflow.operators.ordering import ARRIVAL_ORDER, top_per_key, with_position
+from gridflow.operators.readings import is_meter_level, meter_level
 
 COMPLETED = "completed"
 PROCESSING = "processing"
@@ -23,6 +24,9 @@ AUDIT_COUNTS = (
     "meter_count_before_delete",
 )
 
+# What a closing audit finds among the readings of level 'meter', exactly.
+READING_COUNTS = ("total_records", "late_records", "distinct_meters", "district_count")
+
 
 def progress(rows: DataFrame, expected_districts: int) -> DataFrame:
     """How many districts each cycle has heard from; it is completed once all are in."""
@@ -65,7 +69,7 @@ def closing_messages(concentrator_reports: DataFrame, expected_concentrators: in
     )
     return (
         with_position(first_reports.select("cycle_id", *ARRIVAL_ORDER), ARRIVAL_ORDER, ["cycle_id"])
-        .where(F.col("position") == max(expected_concentrators, 1))
+        .where(F.col("position") == expected_concentrators)
         .selectExpr("cycle_id", "received_at AS completed_at", "seq AS closing_seq")
     )
 
@@ -87,8 +91,7 @@ def audited(cycles: DataFrame, messages: DataFrame) -> DataFrame:
 
 def audited_at_close(closings: DataFrame, messages: DataFrame) -> DataFrame:
     """Audit cycles as of their closing message. Later readings go into ``late_meter_count``."""
-    arrived, closed = F.col("received_at"), F.col("completed_at")
-    is_late = (arrived > closed) | ((arrived == closed) & (F.col("seq") > F.col("closing_seq")))
+    is_late = _after_closing()
     is_reading = F.col("tier") == AUDIT_COUNTS.index("meter_count_before_delete")
     return (
         lookup_join(messages, closings, ["cycle_id"], "inner")
@@ -98,6 +101,35 @@ def audited_at_close(closings: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def readings_at_close(closings: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each closing cycle's ``READING_COUNTS``. Meters and districts count up to its closing."""
+    in_time = ~_after_closing()
+    heard = (
+        lookup_join(meter_level(readings), closings, ["cycle_id"], "inner")
+        .groupBy("cycle_id", "meter_id", "district")
+        .agg(F.count_if(in_time).alias("punctual"), F.count_if(~in_time).alias("late"))
+    )
+
+    def distinct(field: str) -> Column:
+        return F.count_distinct(F.when(F.col("punctual") > 0, F.col(field)))
+
+    counts = (F.sum("punctual"), F.sum("late"), distinct("meter_id"), distinct("district"))
+    return heard.groupBy("cycle_id").agg(*counts).toDF("cycle_id", *READING_COUNTS)
+
+
+def late_counts() -> list[Column]:
+    """Aggregates over readings that came after the close: all, and those of level 'meter'."""
+    return [F.count("*").alias("late_meter_count"), F.count_if(is_meter_level()).alias("late_records")]
+
+
+def with_stragglers(closed: DataFrame, stragglers: DataFrame) -> DataFrame:
+    """Those of the ``closed`` cycles that have further ``late_counts``, with these added."""
+    names = ("late_meter_count", "late_records")
+    more = stragglers.groupBy("cycle_id").agg(*(F.sum(name).alias(f"more_{name}") for name in names))
+    totals = {name: F.col(name) + F.col(f"more_{name}") for name in names}
+    return closed.join(more, "cycle_id").withColumns(totals).select(*closed.columns)
+
+
 def due_for_purge(
     ledger: DataFrame, now: Column | None, grace: timedelta = PURGE_GRACE
 ) -> DataFrame:
@@ -112,6 +144,11 @@ def rows_per_cycle(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("cycle_id").agg(F.count("*").alias(name))
 
 
+def _after_closing() -> Column:
+    arrived, closed = F.col("received_at"), F.col("completed_at")
+    return (arrived > closed) | ((arrived == closed) & (F.col("seq") > F.col("closing_seq")))
+
+
 def _tier_counts(counted: Column) -> list[Column]:
     return [
         F.count_if(counted & (F.col("tier") == tier)).alias(name)

@@ -15,7 +15,8 @@ SESSION_GAP = 2 * CYCLE
 def fault_readings(readings: DataFrame) -> DataFrame:
     """The readings that report a fault on a known distributor."""
     faulty = meter_level(readings).where(F.col("status").isin(*FAULT_STATUSES))
-    return with_values(faulty, "distributor_id")
+    known = with_values(faulty, "distributor_id")
+    return known.select("received_at", "distributor_id", "status", "voltage")
 
 
 def fragments(faults: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

@@ -34,10 +34,19 @@ _CYCLES_PER_STRETCH = 64
 
 @dataclass(frozen=True)
 class Fleet:
-    """How many districts and meters are expected to report in every cycle."""
+    """How many devices are expected to report in every cycle.
 
-    districts: int
-    meters: int
+    A job leaves out the numbers that it has no use for. By default a district has one concentrator.
+    """
+
+    districts: int | None = None
+    meters: int | None = None
+    concentrators: int | None = None
+
+    @property
+    def reports_to_close(self) -> int:
+        """How many concentrators must have reported for a cycle to close."""
+        return self.districts if self.concentrators is None else self.concentrators
 
 
 def repeated_readings(readings: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ DISTINCT_COUNTS = {
     "zone_type": "zone_type_count",
 }
 
-# Sketches of 2**16 registers take at most 64 kB each. They list their first 6,000 or so values one
-# by one, and after that have a standard error near 0.4%.
+# Sketches of 2**16 registers take at most 64 kB each and have a standard error near 0.4%.
+SKETCHED_FIELDS = ("meter_id", "zone_type")
 _SKETCH_PRECISION = 16
-_SKETCH_LISTS_UP_TO = 6_000
-_SKETCH_MARGIN = 0.01
+
+# The alerts that rest on distinct counts.
+COVERAGE_ALERTS = ("duplicates", "district_coverage")
 
 _ADDITIVE = ("total_records", *CHECK_COUNTS.values(), "invalid_records_count")
 
@@ -64,10 +65,10 @@ def exact_cycle_counts(flagged: DataFrame) -> DataFrame:
 
 
 def sketched_cycle_counts(flagged: DataFrame) -> DataFrame:
-    """Like ``exact_cycle_counts``, with fixed-size sketches that can take in later readings."""
+    """Like ``exact_cycle_counts`` without districts, in sketches that can take later readings."""
     sketches = (
         F.hll_sketch_agg(field, _SKETCH_PRECISION).alias(f"{field}_sketch")
-        for field in DISTINCT_COUNTS
+        for field in SKETCHED_FIELDS
     )
     counts = with_values(flagged, "cycle_id").groupBy("cycle_id").agg(*_record_counts(), *sketches)
     return _with_estimates(counts)
@@ -77,7 +78,7 @@ def merge_sketched_counts(counts: DataFrame) -> DataFrame:
     """Combine partial sketched counts into one row per cycle."""
     merged = counts.groupBy("cycle_id").agg(
         *(F.sum(name).alias(name) for name in _ADDITIVE),
-        *(F.hll_union_agg(f"{field}_sketch").alias(f"{field}_sketch") for field in DISTINCT_COUNTS),
+        *(F.hll_union_agg(f"{field}_sketch").alias(f"{field}_sketch") for field in SKETCHED_FIELDS),
     )
     return _with_estimates(merged)
 
@@ -87,32 +88,44 @@ def graded(counts: DataFrame, expected_districts: int) -> DataFrame:
     invalid_rate = percent(F.col("invalid_records_count"), F.col("total_records"))
     score = 100 - invalid_rate
     grades = {grade: score >= lowest for grade, lowest in QUALITY_GRADES.items()}
-    return counts.withColumns(
+    return with_shortfalls(counts, expected_districts).withColumns(
         {
             "invalid_rate": invalid_rate,
             "quality_score": score,
             "quality_status": first_match(grades, "poor"),
+        }
+    )
+
+
+def with_shortfalls(counts: DataFrame, expected_districts: int) -> DataFrame:
+    """Add ``duplicate_count`` and ``missing_districts_count``, unclamped."""
+    return counts.withColumns(
+        {
             "duplicate_count": F.col("total_records") - F.col("distinct_meters"),
             "missing_districts_count": expected_districts - F.col("district_count"),
         }
     )
 
 
-def quality_report(counts: DataFrame, expected_districts: int, expected_meters: int) -> DataFrame:
-    """Grade each cycle and add the percentage of the expected meters that reported."""
-    coverage = percent(F.col("distinct_meters"), F.lit(expected_meters))
-    return graded(counts, expected_districts).withColumn("meter_coverage_rate", coverage)
+def with_meter_coverage(counts: DataFrame, expected_meters: int | None) -> DataFrame:
+    """Add the percentage of the expected meters that reported."""
+    coverage = percent(F.col("distinct_meters"), F.lit(expected_meters).cast("bigint"))
+    return counts.withColumn("meter_coverage_rate", coverage)
 
 
-def beyond_doubt(report: DataFrame) -> DataFrame:
-    """Reduce a sketched report's duplicates and missing districts by their margin of error."""
+def quality_report(
+    counts: DataFrame, expected_districts: int, expected_meters: int | None
+) -> DataFrame:
+    """Grade each cycle and add its coverage of the expected meters."""
+    return with_meter_coverage(graded(counts, expected_districts), expected_meters)
 
-    def less_margin(count: str, estimate: str) -> Column:
-        is_estimated = F.col(estimate) > _SKETCH_LISTS_UP_TO
-        return F.col(count) - F.when(is_estimated, F.col(estimate) * _SKETCH_MARGIN).otherwise(0)
 
-    basis = {"duplicate_count": "distinct_meters", "missing_districts_count": "district_count"}
-    return report.withColumns({count: less_margin(count, basis[count]) for count in basis})
+def with_audited_shortfalls(report: DataFrame, audits: DataFrame) -> DataFrame:
+    """Take the duplicates and missing districts of a cycle from its exact audit, if it has one."""
+    counts = ("duplicate_count", "missing_districts_count")
+    exact = audits.select("cycle_id", F.struct(*counts).alias("exact"))
+    settled = {name: F.coalesce(f"exact.{name}", name) for name in counts}
+    return report.join(exact, "cycle_id", "left").withColumns(settled).drop("exact")
 
 
 def alerts_on_quality(report: DataFrame, below_score: float = ALERT_BELOW_SCORE) -> DataFrame:
@@ -144,5 +157,5 @@ def _record_counts() -> list[Column]:
 
 def _with_estimates(counts: DataFrame) -> DataFrame:
     return counts.withColumns(
-        {name: F.hll_sketch_estimate(f"{field}_sketch") for field, name in DISTINCT_COUNTS.items()}
+        {DISTINCT_COUNTS[name]: F.hll_sketch_estimate(f"{name}_sketch") for name in SKETCHED_FIELDS}
     )

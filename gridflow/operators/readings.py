@@ -52,9 +52,13 @@ class ReadingLimits:
 DEFAULT_LIMITS = ReadingLimits()
 
 
+def is_meter_level() -> Column:
+    return F.col("level") == "meter"
+
+
 def meter_level(rows: DataFrame) -> DataFrame:
     """The rows that are meter readings, as opposed to rollups and self-tests."""
-    return rows.where(F.col("level") == "meter")
+    return rows.where(is_meter_level())
 
 
 def complete(rows: DataFrame) -> DataFrame:

@@ -28,7 +28,6 @@ def meter_summaries(readings: DataFrame) -> DataFrame:
             F.count("*").alias("reading_count"),
             # Hashed first, because the sketch would pass over an empty id.
             F.hll_sketch_agg(F.xxhash64("meter_id")).alias("meter_sketch"),
-            F.max("received_at").alias("last_received_at"),
         )
     )
 

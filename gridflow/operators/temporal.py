@@ -1,7 +1,8 @@
-"""Joins on time that never pair every row of a key with every other."""
+"""Spans of time, and joins on time that never pair every row of a key with every other."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,18 @@ from gridflow.operators.filters import with_values
 from gridflow.operators.ordering import Aggregate, aggregated, running_totals
 
 
+def arrival_slices(rows: DataFrame, slices: int) -> list[DataFrame]:
+    """Cut ``rows`` into equal spans of ``received_at``, oldest first. No row is left out."""
+    arrival = F.unix_micros("received_at")
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first is None:
+        return [rows]
+    span = last + 1 - first
+    cuts = (F.timestamp_micros(F.lit(first + span * n // slices)) for n in range(slices + 1))
+    at = F.col("received_at")
+    return [rows.where((at >= start) & (at < end)) for start, end in pairwise(cuts)]
+
+
 def as_of_join(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, order: Sequence[str]
 ) -> DataFrame:

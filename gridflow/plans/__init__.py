@@ -3,4 +3,11 @@
 A job that stores tables also takes ``output``, the folder of its warehouse. Without one it works in
 a new folder on the session's shared storage. Running a job again on the same output continues from
 what is stored there.
+
+These settings mean the same in every job that has them:
+
+* ``districts``, ``meters`` and ``concentrators`` are the expected fleet. The default is the rows of
+  the registries, and a job that has neither the number nor the registry fails.
+* ``limits`` says which readings are plausible, and ``fault_share`` how many faults are a risk.
+* ``batch_bytes`` is how much input one streaming batch takes. It does not change the result.
 """

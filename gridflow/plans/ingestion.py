@@ -1,37 +1,41 @@
 """Jobs that take in the broker's raw messages."""
 
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.inputs import (
+    expected_districts,
+    expected_fleet,
+    expected_meters,
     read_input,
-    registered_districts,
-    registered_fleet,
-    slice_count,
-    stream_in_arrival_order,
     stream_input,
 )
-from gridflow.operators.cycles import AUDIT_COUNTS, PURGE_GRACE
-from gridflow.schemas import INPUTS, LOAD_FIGURES, METER_TOPIC, empty_frame
-from gridflow.sources.broker import subscribe_to_log
+from gridflow.operators.cycles import AUDIT_COUNTS, PURGE_GRACE, READING_COUNTS
+from gridflow.operators.fleet import Fleet
+from gridflow.operators.quality import with_meter_coverage, with_shortfalls
+from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits
+from gridflow.operators.risk import FAULT_SHARE
+from gridflow.schemas import GRID_TOPICS, INPUTS, LOAD_FIGURES, METER_TOPIC, empty_frame
+from gridflow.sources.broker import subscribe_to_log, topics_of
+from gridflow.sources.files import BATCH_BYTES
 from gridflow.sources.messages import decode_readings, rejections
-from gridflow.sources.replay import replay
-from gridflow.sources.tables import TableSpec, Warehouse
+from gridflow.sources.tables import LogTable, TableSpec, Warehouse
 from gridflow.stores.districts import DISTRICT_LOAD, REPRESENTATION
 from gridflow.stores.ledger import Ledger
 from gridflow.stores.quality import QUALITY_REPORT, REPORT_COLUMNS
 from gridflow.stores.raw import LANDED, NEWS, WEATHER
 from gridflow.streaming.ingestion import (
+    MeterReports,
     start_meter_reports,
     start_news,
     start_service,
     start_weather,
 )
-from gridflow.streaming.landing import start_cycle_closing, start_landing
-from gridflow.streaming.runner import supervise
+from gridflow.streaming.landing import CycleClosing, start_landing
+from gridflow.streaming.runner import start_flow, supervise
 
 
 def meter_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +50,21 @@ def rejected_messages(spark: SparkSession, data_dir: str, output: str | None = N
     return quarantine.select("seq", "topic", "reason", "payload")
 
 
-def district_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def district_stream_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    districts: int | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    fault_share: float = FAULT_SHARE,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Stream meter messages into the district load table, its risk alerts and cycle progress."""
-    stored = _run_meter_report(spark, data_dir, output, "districts").keyed(DISTRICT_LOAD).read()
+    warehouse = Warehouse(spark, output)
+    fleet = Fleet(expected_districts(spark, data_dir, districts))
+    reports = MeterReports(fleet, ["districts"], limits, fault_share)
+    supervise(start_meter_reports(_messages(spark, data_dir, batch_bytes), warehouse, reports))
+    stored = warehouse.keyed(DISTRICT_LOAD).read()
     return stored.select(
         "cycle_id",
         "district",
@@ -65,43 +81,77 @@ def district_stream_job(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def quality_stream_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quality_stream_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    districts: int | None = None,
+    meters: int | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Stream meter messages into a quality report per cycle, with estimated coverage and alerts."""
-    warehouse = _run_meter_report(spark, data_dir, output, "quality")
+    warehouse = Warehouse(spark, output)
+    reports = MeterReports(expected_fleet(spark, data_dir, districts, meters), ["quality"], limits)
+    supervise(start_meter_reports(_messages(spark, data_dir, batch_bytes), warehouse, reports))
     return warehouse.keyed(QUALITY_REPORT).read().select(*REPORT_COLUMNS)
 
 
 def representation_stream_job(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    meters: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Stream meter messages into a report of how strongly each district is represented."""
-    warehouse = _run_meter_report(spark, data_dir, output, "representation")
+    warehouse = Warehouse(spark, output)
+    fleet = Fleet(meters=expected_meters(spark, data_dir, meters))
+    reports = MeterReports(fleet, ["representation"])
+    supervise(start_meter_reports(_messages(spark, data_dir, batch_bytes), warehouse, reports))
     return warehouse.keyed(REPRESENTATION).read().select(*REPRESENTATION.schema)
 
 
-def weather_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def weather_ingest_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream weather messages into a typed, append-only table."""
     warehouse = Warehouse(spark, output)
-    supervise(start_weather(stream_input(spark, data_dir, "broker_messages"), warehouse))
+    supervise(start_weather(_messages(spark, data_dir, batch_bytes), warehouse))
     return warehouse.log(WEATHER).read().drop("received_at", WEATHER.stamp)
 
 
-def news_ingest_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def news_ingest_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream news messages into a typed, append-only table."""
     warehouse = Warehouse(spark, output)
-    supervise(start_news(stream_input(spark, data_dir, "broker_messages"), warehouse))
+    supervise(start_news(_messages(spark, data_dir, batch_bytes), warehouse))
     return warehouse.log(NEWS).read().drop("received_at", NEWS.stamp)
 
 
 def ingestion_service_restart(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    districts: int | None = None,
+    meters: int | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    fault_share: float = FAULT_SHARE,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Rehearse recovery: stop the ingestion service midway, restart it and audit its tables."""
-    warehouse, fleet = Warehouse(spark, output), registered_fleet(spark, data_dir)
-    log = read_input(spark, data_dir, "broker_messages")
-    runs = 2 * slice_count(spark, data_dir, "broker_messages")
-    for messages in replay(log, warehouse, "service", runs):
-        supervise(*start_service(messages, warehouse, fleet, interval=None))
+    """Rehearse recovery: stop the ingestion service midway, restart it and audit its tables.
+
+    The stored messages reach the service's inbox in two random halves, and it is stopped between.
+    """
+    warehouse, fleet = Warehouse(spark, output), expected_fleet(spark, data_dir, districts, meters)
+    reports = MeterReports(fleet, limits=limits, fault_share=fault_share)
+    inbox, is_early = _inbox(warehouse, "service"), F.xxhash64("seq") < 0
+    for flow, half in {"early_delivery": is_early, "late_delivery": ~is_early}.items():
+        delivered = _messages(spark, data_dir, batch_bytes).where(half)
+        supervise(start_flow(delivered, warehouse, flow, inbox.append))
+        subscribe = topics_of(inbox.stream(batch_bytes))
+        supervise(*start_service(subscribe, warehouse, reports, interval=None))
     messages_per_row = {
         "districts": (warehouse.keyed(DISTRICT_LOAD), F.col("total_meters")),
         "quality": (warehouse.keyed(QUALITY_REPORT), F.col("total_records")),
@@ -120,10 +170,12 @@ def ingestion_service_restart(
     return reduce(DataFrame.unionByName, audits)
 
 
-def grid_landing_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def grid_landing_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Route the meter, distributor and concentrator topics into raw tables of their own."""
     warehouse = Warehouse(spark, output)
-    supervise(start_landing(stream_input(spark, data_dir, "broker_messages"), warehouse))
+    supervise(start_landing(_messages(spark, data_dir, batch_bytes), warehouse))
 
     def landed(topic: str) -> DataFrame:
         energy = "energy_consumption" if topic == METER_TOPIC else "total_energy_consumption"
@@ -149,18 +201,23 @@ def cycle_close_job(
     output: str | None = None,
     purge: bool = True,
     grace_seconds: float = PURGE_GRACE.total_seconds(),
+    districts: int | None = None,
+    concentrators: int | None = None,
+    in_arrival_order: bool = False,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Close each cycle once all concentrators have reported, audit it and purge its readings."""
-    warehouse, expected = Warehouse(spark, output), registered_districts(spark, data_dir)
+    """Close each cycle once all concentrators have reported, audit it and purge its readings.
+
+    If the input's files were written ``in_arrival_order``, that is done batch by batch, so that few
+    raw readings are ever stored. Otherwise it is done when all have landed.
+    """
+    warehouse = Warehouse(spark, output)
+    fleet = Fleet(expected_districts(spark, data_dir, districts), concentrators=concentrators)
     ledger = Ledger(warehouse, opening=read_input(spark, data_dir, "cycle_ledger"))
     grace = timedelta(seconds=grace_seconds)
-    for messages in stream_in_arrival_order(warehouse, data_dir, "broker_messages", "closing"):
-        supervise(start_cycle_closing(messages, warehouse, expected, purge=purge, grace=grace))
-    if purge:
-        # The input has ended, so nothing is gained by waiting out a grace period.
-        ledger.purge(warehouse.log(LANDED[METER_TOPIC]), now=None)
-    closed_here = ledger.read().where(F.col("closing_seq").isNotNull())
-    return closed_here.select(
+    closing = CycleClosing(warehouse, MeterReports(fleet, names=()), purge, grace)
+    closing.backfill(_messages(spark, data_dir, batch_bytes), in_arrival_order)
+    return ledger.audits().select(
         "cycle_id",
         "status",
         "completed_at",
@@ -170,22 +227,63 @@ def cycle_close_job(
     )
 
 
+def cycle_close_quality_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    purge: bool = True,
+    grace_seconds: float = PURGE_GRACE.total_seconds(),
+    districts: int | None = None,
+    meters: int | None = None,
+    concentrators: int | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    in_arrival_order: bool = False,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Audit each cycle's duplicates and coverage exactly as it closes, and settle its live alerts.
+
+    This is ``cycle_close_job`` with the live quality report. The audit is stored before the purge.
+    """
+    warehouse = Warehouse(spark, output)
+    fleet = expected_fleet(spark, data_dir, districts, meters, concentrators)
+    ledger = Ledger(warehouse, opening=read_input(spark, data_dir, "cycle_ledger"))
+    grace = timedelta(seconds=grace_seconds)
+    closing = CycleClosing(warehouse, MeterReports(fleet, ["quality"], limits), purge, grace)
+    closing.backfill(_messages(spark, data_dir, batch_bytes), in_arrival_order)
+    audits = ledger.audits().select("cycle_id", "completed_at", *READING_COUNTS)
+    return with_meter_coverage(with_shortfalls(audits, fleet.districts), fleet.meters).withColumns(
+        {
+            "duplicates_alert": F.col("duplicate_count") > 0,
+            "district_coverage_alert": F.col("missing_districts_count") > 0,
+        }
+    )
+
+
 def live_topic_subscription(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    districts: int | None = None,
+    meters: int | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    fault_share: float = FAULT_SHARE,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Subscribe to a live message log from its end, feed all flows and count what each topic gave.
 
     The stored messages are published to the log once the subscription stands. To follow a Kafka
     broker instead, run ``gridflow serve``.
     """
-    warehouse, fleet = Warehouse(spark, output), registered_fleet(spark, data_dir)
-    log = warehouse.log(TableSpec("inbox/live", INPUTS["broker_messages"]))
-    log.append(empty_frame(spark, log.spec.schema), "creation")
-    messages = subscribe_to_log(warehouse, log.loads.folder.path)
-    log.append(read_input(spark, data_dir, "broker_messages"), "publication")
+    warehouse, fleet = Warehouse(spark, output), expected_fleet(spark, data_dir, districts, meters)
+    reports = MeterReports(fleet, limits=limits, fault_share=fault_share)
+    log = _inbox(warehouse, "live")
+    subscribe = partial(subscribe_to_log, warehouse, log.loads.folder.path, batch_bytes=batch_bytes)
+    grid_messages = subscribe(GRID_TOPICS)
+    published = _messages(spark, data_dir, batch_bytes)
+    supervise(start_flow(published, warehouse, "publication", log.append))
     supervise(
-        start_landing(messages, warehouse),
-        *start_service(messages, warehouse, fleet, interval=None),
+        start_landing(grid_messages, warehouse),
+        *start_service(subscribe, warehouse, reports, interval=None),
     )
     by_topic = {spec.name: warehouse.log(spec).read() for spec in (*LANDED.values(), WEATHER, NEWS)}
     deliveries = (
@@ -200,10 +298,12 @@ def live_topic_subscription(
     return reduce(DataFrame.unionByName, deliveries)
 
 
-def _run_meter_report(
-    spark: SparkSession, data_dir: str, output: str | None, report: str
-) -> Warehouse:
-    warehouse, fleet = Warehouse(spark, output), registered_fleet(spark, data_dir)
-    messages = stream_input(spark, data_dir, "broker_messages")
-    supervise(start_meter_reports(messages, warehouse, fleet, [report]))
-    return warehouse
+def _messages(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
+    return stream_input(spark, data_dir, "broker_messages", batch_bytes)
+
+
+def _inbox(warehouse: Warehouse, name: str) -> LogTable:
+    """A log of messages that can be followed even while it is empty."""
+    inbox = warehouse.log(TableSpec(f"inbox/{name}", INPUTS["broker_messages"]))
+    inbox.append(empty_frame(warehouse.spark, inbox.spec.schema), "creation")
+    return inbox

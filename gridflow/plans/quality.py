@@ -1,14 +1,13 @@
 """Audits of the stored meter readings: their validity, completeness and timeliness."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridflow.inputs import read_input, registered_districts, registered_meters
+from gridflow.inputs import expected_districts, expected_meters, read_input, stream_input
 from gridflow.operators import cycles, fleet, quality, sketches
 from gridflow.operators.consumption import representation_counts, representation_rates
-from gridflow.operators.joins import overall
-from gridflow.operators.readings import complete, flagged
+from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits, complete, flagged
 from gridflow.session import checkpointed
+from gridflow.sources.files import BATCH_BYTES
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.quality import (
     METER_SUMMARIES,
@@ -16,11 +15,15 @@ from gridflow.stores.quality import (
     REPORT_COLUMNS,
     replace_quality_alerts,
 )
+from gridflow.streaming.readings import start_meter_summaries
+from gridflow.streaming.runner import supervise
 
 
-def reading_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_quality_flags(
+    spark: SparkSession, data_dir: str, limits: ReadingLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Flag every reading for missing fields, implausible measures and inconsistent energy."""
-    return flagged(read_input(spark, data_dir, "meter_readings")).select(
+    return _flagged(spark, data_dir, limits).select(
         "seq",
         "cycle_id",
         "meter_id",
@@ -35,34 +38,50 @@ def reading_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cycle_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_quality_report(
+    spark: SparkSession,
+    data_dir: str,
+    districts: int | None = None,
+    meters: int | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+) -> DataFrame:
     """Audit each cycle's data quality and fleet coverage with exact counts."""
-    counts = quality.exact_cycle_counts(flagged(read_input(spark, data_dir, "meter_readings")))
+    counts = quality.exact_cycle_counts(_flagged(spark, data_dir, limits))
     report = quality.quality_report(
-        counts, registered_districts(spark, data_dir), registered_meters(spark, data_dir)
+        counts,
+        expected_districts(spark, data_dir, districts),
+        expected_meters(spark, data_dir, meters),
     )
     return report.select(*REPORT_COLUMNS)
 
 
-def quality_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quality_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    districts: int | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+) -> DataFrame:
     """Raise each cycle's data-quality alerts from exact counts, replacing any estimated ones."""
     warehouse = Warehouse(spark, output)
-    counts = quality.exact_cycle_counts(flagged(read_input(spark, data_dir, "meter_readings")))
-    report = checkpointed(quality.graded(counts, registered_districts(spark, data_dir)))
+    counts = quality.exact_cycle_counts(_flagged(spark, data_dir, limits))
+    report = checkpointed(quality.graded(counts, expected_districts(spark, data_dir, districts)))
     replace_quality_alerts(warehouse, report)
     return warehouse.keyed(QUALITY_ALERTS).read().select(*QUALITY_ALERTS.schema)
 
 
-def representation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def representation_report(
+    spark: SparkSession, data_dir: str, meters: int | None = None
+) -> DataFrame:
     """Show for all stored cycles how strongly each district is represented, and its fault rates."""
     counts = representation_counts(read_input(spark, data_dir, "meter_readings"))
-    return representation_rates(counts, registered_meters(spark, data_dir))
+    return representation_rates(counts, expected_meters(spark, data_dir, meters))
 
 
-def cycle_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_progress(spark: SparkSession, data_dir: str, districts: int | None = None) -> DataFrame:
     """Show how many districts each cycle has heard from, and whether that completes it."""
     readings = complete(read_input(spark, data_dir, "meter_readings"))
-    return cycles.progress(readings, registered_districts(spark, data_dir))
+    return cycles.progress(readings, expected_districts(spark, data_dir, districts))
 
 
 def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,19 +114,17 @@ def topology_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_meter_coverage(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Estimate distinct meters by district and day from stored summaries that outlast a purge.
 
-    Each run summarises only the readings that arrived after those already summarised.
+    Each run summarises only the files that no earlier run on this output has.
     """
-    summaries = Warehouse(spark, output).log(METER_SUMMARIES)
-    readings = read_input(spark, data_dir, "meter_readings")
-    if summaries.loads.exist():
-        covered = overall(summaries.read(), F.max("last_received_at"))
-        readings = readings.where(covered.isNull() | (F.col("received_at") > covered))
-    summaries.append(sketches.meter_summaries(readings))
-    return sketches.distinct_meter_estimates(summaries.read())
+    warehouse = Warehouse(spark, output)
+    readings = stream_input(spark, data_dir, "meter_readings", batch_bytes)
+    needed = readings.select("level", "meter_id", "district", "received_at")
+    supervise(start_meter_summaries(needed, warehouse))
+    return sketches.distinct_meter_estimates(warehouse.log(METER_SUMMARIES).read())
 
 
 def approx_voltage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +135,7 @@ def approx_voltage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per cycle how long readings take to arrive, against the 30-second target."""
     return sketches.delivery_latency(read_input(spark, data_dir, "meter_readings"))
+
+
+def _flagged(spark: SparkSession, data_dir: str, limits: ReadingLimits) -> DataFrame:
+    return flagged(read_input(spark, data_dir, "meter_readings"), limits)

@@ -5,15 +5,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.inputs import read_input, registered_districts, stream_input
+from gridflow.inputs import expected_districts, read_input, stream_input
 from gridflow.operators import cycles
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join, overall
+from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits, flagged
+from gridflow.operators.risk import FAULT_SHARE
+from gridflow.operators.temporal import arrival_slices
 from gridflow.schemas import LOAD_FIGURES
-from gridflow.sources.replay import arrival_slices
+from gridflow.sources.files import BATCH_BYTES
 from gridflow.sources.tables import Warehouse
-from gridflow.stores.districts import DISTRICT_HISTORY, DISTRICT_LOAD, LATE_REVISIONS
+from gridflow.stores.districts import DISTRICT_HISTORY, late_revisions
 from gridflow.stores.ledger import Ledger
 from gridflow.stores.raw import RETAINED_READINGS, archive_manifest, archive_readings
 from gridflow.streaming.readings import start_late_merge, start_retention_copy
@@ -40,12 +43,19 @@ def district_table_upsert(
     )
 
 
-def late_reading_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def late_reading_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    fault_share: float = FAULT_SHARE,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
     """Merge late readings into stored district totals, and show the totals and statuses revised."""
     warehouse = Warehouse(spark, output)
-    supervise(start_late_merge(stream_input(spark, data_dir, "meter_readings"), warehouse))
-    revisions = warehouse.keyed(LATE_REVISIONS).read()
-    return revisions.join(warehouse.keyed(DISTRICT_LOAD).read(), list(DISTRICT_KEY)).select(
+    readings = flagged(stream_input(spark, data_dir, "meter_readings", batch_bytes), limits)
+    supervise(start_late_merge(readings, warehouse, fault_share=fault_share))
+    return late_revisions(warehouse, fault_share).select(
         *DISTRICT_KEY,
         "late_readings",
         "total_meters",
@@ -62,13 +72,18 @@ def raw_reading_purge(
     output: str | None = None,
     purge: bool = True,
     grace_seconds: float = cycles.PURGE_GRACE.total_seconds(),
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Delete the readings of completed cycles from a stored copy, and audit the deletion."""
+    """Delete the readings of completed cycles from a stored copy, and audit the deletion.
+
+    Rows that an earlier run copied are only hidden, and count in ``rows_after`` while they exist.
+    """
     warehouse = Warehouse(spark, output)
     readings = read_input(spark, data_dir, "meter_readings")
     ledger = Ledger(warehouse, opening=read_input(spark, data_dir, "cycle_ledger"))
     retained = warehouse.log(RETAINED_READINGS)
-    supervise(start_retention_copy(stream_input(spark, data_dir, "meter_readings"), warehouse))
+    files = stream_input(spark, data_dir, "meter_readings", batch_bytes)
+    supervise(start_retention_copy(files, warehouse))
     now, grace = overall(readings, F.max("received_at")), timedelta(seconds=grace_seconds)
     if purge:
         ledger.purge(retained, now, grace)
@@ -76,22 +91,24 @@ def raw_reading_purge(
         "cycle_id", F.lit(True).alias("due"), "deleted_meter_documents"
     )
     audit = lookup_join(cycles.rows_per_cycle(readings, "rows_before"), due, ["cycle_id"])
+    left = cycles.rows_per_cycle(retained.on_storage(), "rows_after")
     return (
-        lookup_join(audit, cycles.rows_per_cycle(retained.read(), "rows_after"), ["cycle_id"])
+        lookup_join(audit, left, ["cycle_id"])
         .fillna({"due": False, "deleted_meter_documents": 0, "rows_after": 0})
         .select("cycle_id", "due", "rows_before", "deleted_meter_documents", "rows_after")
     )
 
 
 def newly_completed_cycles(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, districts: int | None = None
 ) -> DataFrame:
     """Close the cycles that all concentrators have reported but the ledger still has open."""
+    expected = expected_districts(spark, data_dir, districts)
     ledger = Ledger(Warehouse(spark, output), opening=read_input(spark, data_dir, "cycle_ledger"))
     closed = ledger.catch_up(
         concentrators=read_input(spark, data_dir, "district_reports"),
         distributors=read_input(spark, data_dir, "distributor_reports"),
         readings=read_input(spark, data_dir, "meter_readings"),
-        expected=registered_districts(spark, data_dir),
+        expected=expected,
     )
     return closed.select("cycle_id", "status", "concentrator_count", *cycles.AUDIT_COUNTS)

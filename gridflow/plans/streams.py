@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.inputs import read_input, stream_in_arrival_order, stream_input
+from gridflow.inputs import read_input, stream_input
 from gridflow.models.text import fit_classifier
 from gridflow.operators.forecasts import last_writes
 from gridflow.operators.news import prepared
 from gridflow.operators.readings import READING_KEY
 from gridflow.session import cached, spread
+from gridflow.sources.files import BATCH_BYTES
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import FORECAST_ALERTS
 from gridflow.stores.news import SCORED_NEWS, save_classifier, saved_classifier
@@ -25,35 +26,34 @@ from gridflow.streaming.runner import supervise
 
 
 def stream_quarter_hour_load(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream district load in 15-minute event-time windows, setting mistimed readings aside."""
     warehouse = Warehouse(spark, output)
-    for readings in stream_in_arrival_order(warehouse, data_dir, "meter_readings", "quarter_hours"):
-        supervise(*start_quarter_hours(readings, warehouse))
+    readings = stream_input(spark, data_dir, "meter_readings", batch_bytes)
+    supervise(start_quarter_hours(readings, warehouse))
     return warehouse.keyed(QUARTER_HOUR_LOAD).read()
 
 
 def stream_reading_dedup(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream readings into a table that holds one per meter and cycle, however often it came."""
     warehouse = Warehouse(spark, output)
-    supervise(start_deduplication(stream_input(spark, data_dir, "meter_readings"), warehouse))
+    readings = stream_input(spark, data_dir, "meter_readings", batch_bytes)
+    supervise(start_deduplication(readings, warehouse))
     measures = ("energy_consumption", "voltage", "current", "status")
     stored = warehouse.log(UNIQUE_READINGS).read()
     return stored.select(*READING_KEY, "seq", "district", *measures, "received_at")
 
 
 def stream_fault_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Group each distributor's voltage drops and overloads into bursts as readings stream in."""
     warehouse = Warehouse(spark, output)
-    columns = ("received_at", "level", "distributor_id", "status", "voltage")
-    feed = stream_in_arrival_order(warehouse, data_dir, "meter_readings", "fault_sessions", columns)
-    for readings in feed:
-        supervise(start_fault_sessions(readings, warehouse))
+    readings = stream_input(spark, data_dir, "meter_readings", batch_bytes)
+    supervise(start_fault_sessions(readings, warehouse))
     sessions = warehouse.keyed(FAULT_SESSIONS).read()
     return sessions.select(
         "distributor_id",
@@ -66,28 +66,30 @@ def stream_fault_sessions(
 
 
 def stream_forecast_errors(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Check streaming district reports against stored forecasts, and alert on misses above 15%."""
     warehouse = Warehouse(spark, output)
-    reports = stream_input(spark, data_dir, "district_reports")
+    reports = stream_input(spark, data_dir, "district_reports", batch_bytes)
     with cached(last_writes(read_input(spark, data_dir, "forecast_log"))) as forecasts:
         supervise(start_forecast_alerts(reports, forecasts, warehouse))
     return warehouse.log(FORECAST_ALERTS).read().drop("absolute_error", FORECAST_ALERTS.stamp)
 
 
 def stream_news_fault_join(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Confirm streaming incident news with the voltage drops its district reports at that time."""
     warehouse = Warehouse(spark, output)
-    bulletins = stream_input(spark, data_dir, "news_bulletins")
-    readings = stream_input(spark, data_dir, "meter_readings")
+    bulletins = stream_input(spark, data_dir, "news_bulletins", batch_bytes)
+    readings = stream_input(spark, data_dir, "meter_readings", batch_bytes)
     supervise(start_incident_checks(bulletins, readings, warehouse))
     return warehouse.keyed(CHECKED_INCIDENTS).read()
 
 
-def stream_news_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_news_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Classify and risk-score live news with a classifier trained once on the stored bulletins."""
     warehouse = Warehouse(spark, output)
     if saved_classifier(warehouse) is None:
@@ -95,7 +97,7 @@ def stream_news_scoring(spark: SparkSession, data_dir: str, output: str | None =
         if trained is not None:
             save_classifier(warehouse, trained)
     if (classifier := saved_classifier(warehouse)) is not None:
-        messages = stream_input(spark, data_dir, "broker_messages")
+        messages = stream_input(spark, data_dir, "broker_messages", batch_bytes)
         supervise(start_news_scoring(messages, classifier, warehouse))
     scored = warehouse.log(SCORED_NEWS).read()
     return scored.select(

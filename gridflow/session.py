@@ -87,7 +87,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a ``with`` block."""
+    """Cache ``rows`` for the length of a ``with`` block, unless an outer block does."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

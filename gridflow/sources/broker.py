@@ -4,35 +4,54 @@ Kafka needs the ``spark-sql-kafka-0-10`` package on the class path. A message lo
 folder of Parquet files needs nothing. Both give the same frame of messages.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.schemas import INPUTS, TOPICS, ddl
+from gridflow.sources.files import BATCH_BYTES
 from gridflow.sources.tables import TableSpec, Warehouse
 
 # A message's seq packs its offset and partition, which leaves room for this many partitions.
 _MAX_PARTITIONS = 2**16
 
-_SUBSCRIPTION = TableSpec("subscription_start", {"after_micros": "bigint"})
+_BACKLOG = TableSpec("subscription_backlog", {"file": "string"})
+
+# Gives the stream of messages of just these topics.
+Subscribe = Callable[[Sequence[str]], DataFrame]
 
 
 def subscribe_to_kafka(
-    spark: SparkSession, servers: str, names: Mapping[str, str] | None = None, **options: str
+    spark: SparkSession,
+    servers: str,
+    topics: Sequence[str] = TOPICS,
+    names: Mapping[str, str] | None = None,
+    **options: str,
 ) -> DataFrame:
-    """The stream of messages that reach the five topics from now on.
+    """The stream of messages that reach ``topics`` from now on.
 
     ``names`` gives the broker's own name for any topic that it calls differently. The stream goes
     on when the broker has discarded unread messages. ``options`` go to Spark's Kafka source.
     """
-    defaults = {
+    options = kafka_options(servers, topics, names) | options
+    return from_kafka_records(spark.readStream.load(format="kafka", **options), names)
+
+
+def kafka_options(
+    servers: str, topics: Sequence[str], names: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    return {
         "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join((names or {}).get(topic, topic) for topic in TOPICS),
+        "subscribe": ",".join((names or {}).get(topic, topic) for topic in topics),
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
     }
-    return from_kafka_records(spark.readStream.load(format="kafka", **defaults | options), names)
+
+
+def topics_of(messages: DataFrame) -> Subscribe:
+    """Subscriptions to a stream that has all topics."""
+    return lambda topics: messages.where(F.col("topic").isin(*topics))
 
 
 def from_kafka_records(records: DataFrame, names: Mapping[str, str] | None = None) -> DataFrame:
@@ -52,21 +71,21 @@ def publish_to_kafka(messages: DataFrame, servers: str) -> None:
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def subscribe_to_log(warehouse: Warehouse, log: str, topics: Sequence[str] = TOPICS) -> DataFrame:
+def subscribe_to_log(
+    warehouse: Warehouse, log: str, topics: Sequence[str] = TOPICS, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The stream of messages that reach ``topics`` in the folder ``log`` from now on.
 
-    The first subscription notes in the warehouse where the log ends, and later ones resume from
-    that same point. Files that are discarded before they were read are passed over.
+    The first subscription notes in the warehouse which files the log has already, and those are
+    left out. Files that are discarded before they were read are passed over.
     """
     spark, schema = warehouse.spark, ddl(INPUTS["broker_messages"])
     options = {"ignoreMissingFiles": "true", "recursiveFileLookup": "true"}
-    arrival = F.unix_micros("received_at")
-    start = warehouse.log(_SUBSCRIPTION)
-    if not start.loads.has("first"):
-        backlog = spark.read.schema(schema).options(**options).parquet(log)
-        start.append(backlog.agg(F.max(arrival).alias("after_micros")), "first")
-    (after_micros,) = start.read().first()
-    messages = spark.readStream.schema(schema).options(**options).parquet(log)
-    if after_micros is not None:
-        messages = messages.where(F.col("received_at") > F.timestamp_micros(F.lit(after_micros)))
-    return messages.where(F.col("topic").isin(*topics))
+    file = F.col("_metadata.file_path").alias("file")
+    backlog = warehouse.log(_BACKLOG)
+    if not backlog.loads.has("first"):
+        earlier = spark.read.schema(schema).options(**options).parquet(log)
+        backlog.append(earlier.select(file).distinct(), "first")
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options)
+    messages = reader.parquet(log).select("*", file)
+    return topics_of(messages.join(backlog.read(), "file", "left_anti").drop("file"))(topics)

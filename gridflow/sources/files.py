@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# How much of a stream of files one batch takes, unless a job is told otherwise.
+BATCH_BYTES = 256 * 2**30
+
 
 class Folder:
     """A folder on local, HDFS or object storage. Names are relative to it."""
@@ -24,12 +27,6 @@ class Folder:
         entries = self._system.listStatus(self._locate(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size(self, name: str = "") -> int:
-        """The bytes stored in a file or beneath a folder; 0 if it is missing."""
-        if not self.exists(name):
-            return 0
-        return self._system.getContentSummary(self._locate(name)).getLength()
-
     def touch(self, name: str) -> None:
         """Create an empty marker file, along with its parent folders."""
         self._system.createNewFile(self._locate(name))

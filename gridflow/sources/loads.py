@@ -3,10 +3,11 @@
 Every write is a *load*: one ordinary append under ``<table>/[block=N/]load=<id>``. A marker in
 ``_pending`` hides the load while it is written, and moving that marker to ``_loads`` commits it. A
 load may have a name, such as a micro-batch's, by which a retry sees that its work is done. Nothing
-is overwritten, so a job that dies at any point leaves its tables as they were.
+is overwritten, so a job that dies at any point leaves its tables as they were. Ids count up from 1,
+and ``_begun`` has a marker for each one that has been given out.
 """
 
-import time
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -26,6 +27,10 @@ def block_folder(block: int | None) -> str:
     return f"{BLOCK}={_NULL_PARTITION if block is None else block}"
 
 
+def _path(block: int, load: int | None) -> str:
+    return f"{block_folder(block)}/{LOAD}={load}"
+
+
 class Loads:
     """The loads in one table's folder. The table takes one writer at a time."""
 
@@ -43,29 +48,48 @@ class Loads:
 
     @contextmanager
     def committing(self, name: str | None) -> Iterator[int]:
-        """Give a ``with`` block the id to write under, and commit the load if the block succeeds.
-
-        The id is the time, so later loads have higher ones.
-        """
-        load = time.time_ns()
+        """Give a ``with`` block the next id to write under, and commit the load if it succeeds."""
+        highest = self._highest()
+        load = max([highest, *self._pending()]) + 1
         name = name or str(load)
         self._written_in_this_run.add(load)
         self.folder.touch(f"_pending/{name}@{load}")
+        for number in range(highest + 1, load + 1):
+            self.folder.touch(f"_begun/{number}")
         yield load
         self.folder.rename(f"_pending/{name}@{load}", f"_loads/{name}/{load}")
 
+    def committed(self) -> Column:
+        """A filter on the partition columns that admits only the loads committed by now.
+
+        A load is pending before it counts as begun, so in this order of asking none slips through.
+        """
+        return (F.col(LOAD) <= self._highest()) & ~F.col(LOAD).isin(self._pending())
+
     def visible(self) -> Column:
-        """A filter on the partition columns that hides uncommitted and expired loads."""
-        committed = ~F.col(LOAD).isin(self._pending())
-        if not (expired := self._expired_through()):
-            return committed
+        """Like ``committed``, without the loads that have expired."""
+        if not (expired := self._expired_on_storage()):
+            return self.committed()
         blocks, loads = (constant_array(part, "bigint") for part in (expired, expired.values()))
         through = F.try_element_at(F.map_from_arrays(blocks, loads), F.col(BLOCK))
-        return committed & (F.col(LOAD) > F.coalesce(through, F.lit(0)))
+        return self.committed() & (F.col(LOAD) > F.coalesce(through, F.lit(0)))
 
     def last(self) -> int | None:
-        """The newest committed load of a table without blocks."""
-        return max(set(self._numbered(LOAD)) - set(self._pending()), default=None)
+        """The newest committed load."""
+        begun, pending = range(self._highest(), 0, -1), self._pending()
+        return next((load for load in begun if load not in pending), None)
+
+    def blocks_on_storage(self) -> list[int]:
+        """The blocks that have files, be they visible or not."""
+        return [block for block in self._numbered(BLOCK) if self._in_block(block)]
+
+    def blocks_of(self, load: int | None) -> list[int]:
+        """The blocks that a load wrote to."""
+        return [block for block in self._numbered(BLOCK) if self.folder.exists(_path(block, load))]
+
+    def expired_blocks(self) -> list[int]:
+        """The blocks in which loads were ever hidden instead of removed."""
+        return list(self._expired_through())
 
     def blocks(self) -> list[int]:
         """The blocks that have not been dropped."""
@@ -87,19 +111,30 @@ class Loads:
         if of_earlier_runs := dropped - self._written_in_this_run:
             self.folder.touch(f"_expired/{block}_{max(of_earlier_runs)}")
         for load in sorted(dropped & self._written_in_this_run):
-            self.folder.remove(f"{block_folder(block)}/{LOAD}={load}")
+            self.folder.remove(_path(block, load))
         if dropped and not self.folder.children(block_folder(block)):
             self.folder.remove(block_folder(block))
 
     def expired_folders(self) -> list[str]:
         """The folders whose rows were dropped but whose files are still on the storage."""
         return [
-            f"{self.folder.path}/{block_folder(block)}/{LOAD}={load}"
+            f"{self.folder.path}/{_path(block, load)}"
             for block, through in self._expired_through().items()
             for load in self._in_block(block)
             if load <= through
         ]
 
+    def _highest(self) -> int:
+        """The last id given out. It is found by bisection, since listing all would grow slow."""
+
+        def is_free(load: int) -> bool:
+            return not self.folder.exists(f"_begun/{load}")
+
+        free = 1
+        while not is_free(free):
+            free *= 4
+        return bisect_left(range(1, free), True, key=is_free)
+
     def _pending(self) -> list[int]:
         markers = (marker.rsplit("@", 1) for marker in self.folder.children("_pending"))
         # An object store renames by copying, and may be interrupted with both markers in place.
@@ -111,6 +146,14 @@ class Loads:
         markers = (marker.split("_") for marker in self.folder.children("_expired"))
         return dict(sorted((int(block), int(load)) for block, load in markers))
 
+    def _expired_on_storage(self) -> dict[int, int]:
+        expired = self._expired_through().items()
+        return {
+            block: through
+            for block, through in expired
+            if min(self._in_block(block), default=through + 1) <= through
+        }
+
     def _in_block(self, block: int) -> list[int]:
         return self._numbered(LOAD, block_folder(block))
 

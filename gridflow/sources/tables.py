@@ -11,7 +11,7 @@ from gridflow.operators.joins import with_keys_in, without_keys_in
 from gridflow.operators.ordering import newest_per_key
 from gridflow.schemas import Schema, conform, ddl, empty_frame
 from gridflow.session import cached, fresh_folder
-from gridflow.sources.files import Folder
+from gridflow.sources.files import BATCH_BYTES, Folder
 from gridflow.sources.loads import BLOCK, LOAD, Loads, block_folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -101,6 +101,12 @@ class Warehouse:
     def is_published(self, name: str) -> bool:
         return self.loads(name).last() is not None
 
+    def published_or_empty(self, name: str, schema: Schema) -> DataFrame:
+        """These columns of a report's current edition, without rows if it has none yet."""
+        if not self.is_published(name):
+            return empty_frame(self.spark, schema)
+        return conform(self.published(name), schema)
+
     def published(self, name: str, file_format: str = "parquet") -> DataFrame:
         """The current edition of a report."""
         loads = self.loads(name)
@@ -146,11 +152,11 @@ class _Table:
                 rows.write.parquet(f"{self._folder.path}/{LOAD}={load}")
         return load
 
-    def _scan(self, touched: Touched = None) -> DataFrame:
+    def _scan(self, touched: Touched = None, with_expired: bool = False) -> DataFrame:
         paths = self._paths(touched) if self.loads.exist() else []
         if not paths:
             return empty_frame(self._spark, self._scan_schema())
-        visible = self.loads.visible()
+        visible = self.loads.committed() if with_expired else self.loads.visible()
         reader = self._spark.read.schema(ddl(self._scan_schema()))
         return reader.option("basePath", self._folder.path).parquet(*paths).where(visible)
 
@@ -181,17 +187,22 @@ class LogTable(_Table):
         """All rows, or those of the blocks that hold the ``touched`` values."""
         return self._scan(touched).select(*self.spec.columns, *([LOAD] if with_load else []))
 
-    def stream(self) -> DataFrame:
-        """Follow the table as a stream. At least one load must have been appended."""
-        files = self._spark.readStream.schema(ddl(self._scan_schema())).parquet(self._folder.path)
+    def on_storage(self, touched: Touched = None) -> DataFrame:
+        """Like ``read``, with the rows that were dropped but whose files are still there."""
+        return self._scan(touched, with_expired=True).select(*self.spec.columns)
+
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A stream of the loads so far, at least one, to be drained before the next is appended."""
+        reader = self._spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        files = reader.schema(ddl(self._scan_schema())).parquet(self._folder.path)
         return files.where(self.loads.visible()).select(*self.spec.columns)
 
 
 class KeyedTable(_Table):
     """A table with one row per key. A missing table reads as empty.
 
-    An upsert writes only the rows it changes and a read picks each key's current row, so the cost
-    of a write follows the size of the batch and not that of the table.
+    An upsert writes only the rows it changes and a read picks each key's current row. A lookup scans
+    the loads of the blocks concerned, but sorts only the rows of the keys that it asks for.
     """
 
     def _file_schema(self) -> Schema:
@@ -199,13 +210,15 @@ class KeyedTable(_Table):
 
     def read(self, touched: Touched = None) -> DataFrame:
         """All rows, or those of the blocks that hold the ``touched`` values."""
-        order = [*self.spec.newest, LOAD, _LIVE]
-        current = newest_per_key(self._scan(touched), self.spec.keys, order)
-        return current.where(_LIVE).select(*self.spec.columns)
+        return self._current(self._scan(touched))
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys`` in all of that frame's columns."""
-        return with_keys_in(self.read(self.touched_by(keys)), keys, keys.columns)
+        """The stored rows that agree with a row of ``keys``, which has some of the key columns."""
+        return self._current(with_keys_in(self._scan(self.touched_by(keys)), keys, keys.columns))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        current = newest_per_key(versions, self.spec.keys, [*self.spec.newest, LOAD, _LIVE])
+        return current.where(_LIVE).select(*self.spec.columns)
 
     def upsert(
         self, rows: DataFrame, load: str | None = None, replacing: DataFrame | None = None
@@ -236,23 +249,29 @@ class KeyedTable(_Table):
         totals: DataFrame,
         load: str,
         merge: Transform,
-        finish: Transform,
+        finish: Transform | None = None,
         update_dependants: Callable[[DataFrame], None] | None = None,
+        stored: DataFrame | None = None,
     ) -> None:
         """Fold partial totals into the stored ones, exactly once for each load name.
 
         ``merge`` reduces several rows of a key to one, and ``finish`` adds the derived columns.
         ``update_dependants`` gets the revised rows before they are committed, so a retry finds
-        either everything done or the very same rows.
+        either everything done or the very same rows. A caller that has read the ``stored`` rows of
+        these keys already, perhaps among others, passes them.
         """
         if self.loads.has(load):
             return
         with ExitStack() as caches:
             if self.loads.exist():
                 caches.enter_context(cached(totals))
-                stored = self.matching(totals.select(*self.spec.keys))
+                keys = totals.select(*self.spec.keys)
+                if stored is None:
+                    stored = self.matching(keys)
+                else:
+                    stored = with_keys_in(stored, keys, keys.columns)
                 totals = merge(stored.select(*totals.columns).unionByName(totals))
-            revised = finish(totals)
+            revised = finish(totals) if finish else totals
             if update_dependants:
                 update_dependants(caches.enter_context(cached(revised)))
             self.upsert(revised, load)

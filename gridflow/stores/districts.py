@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridflow.operators.consumption import (
     DISTRICT_KEY,
@@ -18,7 +19,7 @@ from gridflow.operators.consumption import (
 from gridflow.operators.cycles import progress
 from gridflow.operators.ordering import ARRIVAL_ORDER
 from gridflow.operators.readings import CHECK_COUNTS
-from gridflow.operators.risk import risk_alerts
+from gridflow.operators.risk import FAULT_SHARE, district_status, risk_alerts
 from gridflow.schemas import FAULT_COUNTS, INPUTS, LOAD_FIGURES, PLACE
 from gridflow.session import cached
 from gridflow.sources.tables import TableSpec, Warehouse
@@ -88,14 +89,16 @@ REPRESENTATION = TableSpec(
     stamp="processed_at",
 )
 
-LATE_REVISIONS = TableSpec(
-    "late_revisions",
-    {
-        "cycle_id": "bigint",
-        "district": "string",
-        "late_readings": "bigint",
-        "status_before": "string",
-    },
+# The figures that a status rests on, with their names as counts of the late readings alone.
+_LATE_COUNTS = {
+    "total_meters": "late_readings",
+    "overload_count": "late_overloads",
+    "voltage_drop_count": "late_voltage_drops",
+}
+
+LATE_READINGS = TableSpec(
+    "late_readings",
+    {"cycle_id": "bigint", "district": "string", **dict.fromkeys(_LATE_COUNTS.values(), "bigint")},
     keys=DISTRICT_KEY,
     blocks=ONE_DAY,
     stamp="merged_at",
@@ -111,7 +114,11 @@ DISTRICT_HISTORY = TableSpec(
 
 
 def add_load_totals(
-    warehouse: Warehouse, totals: DataFrame, load: str, expected_districts: int | None = None
+    warehouse: Warehouse,
+    totals: DataFrame,
+    load: str,
+    expected_districts: int | None = None,
+    fault_share: float = FAULT_SHARE,
 ) -> None:
     """Merge totals into the district table, raising and withdrawing the alerts of their keys.
 
@@ -119,32 +126,51 @@ def add_load_totals(
     load separately, so repeating a call that was interrupted completes it and changes nothing else.
     """
     table, alerts = warehouse.keyed(DISTRICT_LOAD), warehouse.keyed(DISTRICT_ALERTS)
+    if table.loads.has(load):
+        return
+    with cached(totals), cached(table.matching(totals.select("cycle_id").distinct())) as stored:
+
+        def update_dependants(revised: DataFrame) -> None:
+            keys = revised.select(*DISTRICT_KEY)
+            alerts.upsert(risk_alerts(revised, fault_share), load, replacing=alerts.matching(keys))
+            if expected_districts is not None:
+                heard = stored.select(*DISTRICT_KEY).union(keys)
+                warehouse.keyed(CYCLE_PROGRESS).upsert(progress(heard, expected_districts), load)
 
-    def update_dependants(revised: DataFrame) -> None:
-        keys = revised.select(*DISTRICT_KEY)
-        alerts.upsert(risk_alerts(revised), load, replacing=alerts.matching(keys))
-        if expected_districts is not None:
-            heard_before = table.matching(keys.select("cycle_id").distinct())
-            heard = heard_before.select(*DISTRICT_KEY).union(keys)
-            warehouse.keyed(CYCLE_PROGRESS).upsert(progress(heard, expected_districts), load)
+        finish = partial(assessed, share=fault_share)
+        table.accumulate(totals, load, merge_load_totals, finish, update_dependants, stored)
 
-    table.accumulate(totals, load, merge_load_totals, assessed, update_dependants)
 
+def add_punctual_then_late(
+    warehouse: Warehouse, readings: DataFrame, load: str, fault_share: float = FAULT_SHARE
+) -> None:
+    """Merge flagged readings into the district table, and keep count of the late ones."""
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*DISTRICT_KEY).sum(*_LATE_COUNTS.values()).toDF(*counts.columns)
 
-def add_punctual_then_late(warehouse: Warehouse, readings: DataFrame, load: str) -> None:
-    """Merge flagged readings into the district table, noting what the late ones revise."""
     by_lateness = load_totals(readings.withColumn("late", arrived_late()), (*DISTRICT_KEY, "late"))
     with cached(by_lateness):
         punctual, late = (by_lateness.where(test).drop("late") for test in ("NOT late", "late"))
-        add_load_totals(warehouse, punctual, f"{load}-punctual")
-        before = warehouse.keyed(DISTRICT_LOAD).matching(late.select(*DISTRICT_KEY))
-        revisions = late.selectExpr(*DISTRICT_KEY, "total_meters AS late_readings").join(
-            before.selectExpr(*DISTRICT_KEY, "district_status AS status_before"),
-            list(DISTRICT_KEY),
-            "left",
-        )
-        warehouse.keyed(LATE_REVISIONS).upsert(revisions, load)
-        add_load_totals(warehouse, late, f"{load}-late")
+        add_load_totals(warehouse, punctual, f"{load}-punctual", fault_share=fault_share)
+        add_load_totals(warehouse, late, f"{load}-late", fault_share=fault_share)
+        counts = late.withColumnsRenamed(_LATE_COUNTS).select(*LATE_READINGS.schema)
+        warehouse.keyed(LATE_READINGS).accumulate(counts, load, summed)
+
+
+def late_revisions(warehouse: Warehouse, fault_share: float = FAULT_SHARE) -> DataFrame:
+    """The district rows that have ``late_readings``, with the status they would have without them.
+
+    That is ``status_before``. It is null where every reading was late.
+    """
+    late = warehouse.keyed(LATE_READINGS).read()
+    revised = late.join(warehouse.keyed(DISTRICT_LOAD).read(), list(DISTRICT_KEY))
+    without_late = revised.select(
+        F.struct("*").alias("revised"),
+        *((F.col(total) - F.col(late)).alias(total) for total, late in _LATE_COUNTS.items()),
+    )
+    before = F.when(F.col("total_meters") > 0, district_status(fault_share))
+    return without_late.select("revised.*", before.alias("status_before"))
 
 
 def add_representation(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.clock import floor_time
 from gridflow.operators.joins import with_keys_in
-from gridflow.sources.tables import Blocks, KeyedTable, LogTable
+from gridflow.sources.tables import Blocks, LogTable
 
 # Raw readings are purged a cycle at a time.
 EACH_CYCLE = Blocks("cycle_id", 1)
@@ -25,7 +25,7 @@ def six_hours_of(time_column: str) -> Blocks:
 
 
 def stored_near(
-    table: LogTable | KeyedTable, rows: DataFrame, key: str, period: timedelta, periods: int = 1
+    table: LogTable, rows: DataFrame, key: str, period: timedelta, periods: int = 1
 ) -> DataFrame:
     """The rows of a time-partitioned table that lie near one of ``rows`` with the same ``key``.
 

@@ -1,5 +1,6 @@
 """The cycle ledger: closing cycles, and purging their raw readings afterwards."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.labels import constant_array
 from gridflow.operators import cycles
+from gridflow.operators.joins import broadcast_if_small
 from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, INPUTS, METER_TOPIC, empty_frame
-from gridflow.session import cached
-from gridflow.sources.messages import parse_payloads
+from gridflow.session import checkpointed
 from gridflow.sources.tables import LOAD, LogTable, TableSpec, Touched, Warehouse, touched_values
 from gridflow.stores.layout import ONE_DAY
 from gridflow.stores.raw import LANDED
@@ -21,8 +22,11 @@ LEDGER = TableSpec(
         "closing_seq": "bigint",
         **dict.fromkeys(cycles.AUDIT_COUNTS, "bigint"),
         "late_meter_count": "bigint",
+        **dict.fromkeys(cycles.READING_COUNTS, "bigint"),
+        "counted_through_load": "bigint",
         "raw_meter_deleted_at": "timestamp",
         "deleted_meter_documents": "bigint",
+        "hidden_meter_documents": "bigint",
         "purged_through_load": "bigint",
     },
     keys=("cycle_id",),
@@ -41,8 +45,12 @@ class Ledger:
         if opening is not None and not self._table.loads.exist():
             self._record(opening)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, touched: Touched = None) -> DataFrame:
+        return self._table.read(touched)
+
+    def audits(self, touched: Touched = None) -> DataFrame:
+        """The entries of the cycles that were closed by a landed message, and audited then."""
+        return self.read(touched).where(F.col("closing_seq").isNotNull())
 
     def catch_up(
         self, concentrators: DataFrame, distributors: DataFrame, readings: DataFrame, expected: int
@@ -58,87 +66,133 @@ class Ledger:
         )
         return closed
 
-    def close_on_arrival(self, messages: DataFrame, load: str, expected: int) -> None:
-        """Account for a batch of messages that has landed, and that arrived after all earlier ones.
+    def last_landed_cycles(self) -> Touched:
+        """The cycles that have readings or concentrator reports in the load that landed last."""
+        reports, _, readings = self._landed()
+        newest = reports.read(reports.loads.blocks_of(reports.loads.last()), with_load=True)
+        reported = touched_values(newest.where(F.col(LOAD) == reports.loads.last()), "cycle_id")
+        if reported is None:
+            return None
+        return list({*reported, *readings.loads.blocks_of(readings.loads.last())} - {None})
+
+    def close(
+        self,
+        expected: int,
+        touched: Touched = None,
+        on_closing: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Close the landed cycles that ``expected`` concentrators have reported; 0 closes none.
 
-        A cycle closes at the very message that completes it, so the audit is the same wherever the
-        batches were cut.
+        A cycle is audited as of the very message that completed it, and readings that land later
+        are added as late. Entries note the last load that they have counted, so the result does not
+        depend on how often this is called. ``on_closing`` sees new entries before they are stored.
         """
-        if self._table.loads.has(load):
+        if expected < 1:
             return
-        is_reading = F.col("topic") == METER_TOPIC
-        batch = parse_payloads(messages, {"cycle_id": "bigint"}).groupBy("cycle_id")
-        with cached(batch.agg(F.count_if(is_reading).alias("readings"))) as arrived:
-            touched = touched_values(arrived, "cycle_id")
-            entries = self._table.read(touched)
-            late = F.coalesce("late_meter_count", F.lit(0)) + F.col("readings")
-            stragglers = cycles.completed(entries).join(arrived.where("readings > 0"), "cycle_id")
-            changes = stragglers.withColumn("late_meter_count", late).unionByName(
-                self._newly_closed(touched, entries, expected), allowMissingColumns=True
-            )
-            self._record(changes, load)
+        readings, entries = self._landed()[-1], self.read(touched)
+        audited = self.audits(touched)
+        landed = readings.read(touched, with_load=True).groupBy("cycle_id", LOAD)
+        uncounted = (
+            landed.agg(*cycles.late_counts())
+            .join(audited.select("cycle_id", "counted_through_load"), "cycle_id")
+            .where(F.col(LOAD) > F.col("counted_through_load"))
+        )
+        changes = cycles.with_stragglers(audited, uncounted)
+        if (closed := self._newly_closed(touched, entries, expected)) is not None:
+            if on_closing:
+                on_closing(closed := checkpointed(closed))
+            changes = changes.unionByName(closed, allowMissingColumns=True)
+        self._record(changes.withColumn("counted_through_load", F.lit(readings.loads.last() or 0)))
 
     def purge(
         self, readings: LogTable, now: Column | None, grace: timedelta = cycles.PURGE_GRACE
     ) -> None:
         """Delete the raw readings of the cycles that are due, stragglers included, and record it.
 
-        ``readings`` must keep each cycle in a block of its own. The ledger is written first and
-        notes the last load that it has counted, so a purge that was interrupted finishes when run
-        again without counting a row twice.
+        ``readings`` must keep each cycle in a block of its own. Rows are first entered as hidden,
+        and count as deleted only once their files are gone. Files of an earlier run are not this
+        run's to remove, so their cycle's ``raw_meter_deleted`` stays false until a later purge
+        finds that they have been. An interrupted purge finishes without counting a row twice.
         """
-        stored = readings.loads.blocks()
-        has_readings = F.array_contains(constant_array(stored, "bigint"), F.col("cycle_id"))
+        loads = readings.loads
+        visible, on_storage = loads.blocks(), loads.blocks_on_storage()
         # A running stream purges after every batch, and need not read the ledger's whole history.
-        entries = self._table.read(stored if stored and now is not None else None)
-        awaiting = entries.where(has_readings | ~F.col("raw_meter_deleted"))
+        recent = [*visible, *loads.expired_blocks()] if visible and now is not None else None
+        unconfirmed = ~F.col("raw_meter_deleted") & ~_is_among(on_storage)
+        awaiting = self.read(recent).where(_is_among(visible) | unconfirmed)
         due = cycles.due_for_purge(awaiting, now, grace)
         # One id for each folder to drop: at most 96 a day, whatever the size of the grid.
         due_cycles = [row.cycle_id for row in due.select("cycle_id").collect()]
-        if due_cycles:
-            self._record(_with_deletions(due, readings.read(due_cycles, with_load=True)))
-        for cycle_id in due_cycles:
-            readings.loads.drop(cycle_id)
-
-    def _newly_closed(self, touched: Touched, entries: DataFrame, expected: int) -> DataFrame:
+        if not due_cycles:
+            return
+        self._record(_with_hidden(due, readings.read(due_cycles, with_load=True)))
+        for cycle_id in set(due_cycles).intersection(visible):
+            loads.drop(cycle_id)
+        left = set(due_cycles).intersection(loads.blocks_on_storage())
+        entries = self.read(due_cycles).where(_is_among(due_cycles))
+        self._record(_with_deletions(entries, readings.on_storage(list(left)), list(left)))
+
+    def _landed(self) -> list[LogTable]:
+        topics = (CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC)
+        return [self._warehouse.log(LANDED[topic]) for topic in topics]
+
+    def _newly_closed(
+        self, touched: Touched, entries: DataFrame, expected: int
+    ) -> DataFrame | None:
         """Entries for those of the touched cycles that are open although all reports are in."""
-        reports, distributors, readings = (
-            self._warehouse.log(LANDED[topic])
-            for topic in (CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC)
-        )
-        ready = cycles.fully_reported(reports.read(touched), entries, expected)
+        tables = self._landed()
+        ready = cycles.fully_reported(tables[0].read(touched), entries, expected)
         closing = [row.cycle_id for row in ready.select("cycle_id").collect()]
         if not closing:
-            return entries.limit(0)
-        landed = [
-            table.read(closing).where(F.col("cycle_id").isin(closing))
-            for table in (reports, distributors, readings)
-        ]
-        closings = cycles.closing_messages(landed[0], expected)
-        audit = cycles.audited_at_close(closings, cycles.arrivals(*landed))
-        return audit.withColumn("raw_meter_deleted", F.lit(False))
-
-    def _record(self, entries: DataFrame, load: str | None = None) -> None:
+            return None
+        landed = [table.read(closing).where(_is_among(closing)) for table in tables]
+        closings = broadcast_if_small(cycles.closing_messages(landed[0], expected))
+        return (
+            cycles.audited_at_close(closings, cycles.arrivals(*landed))
+            .join(cycles.readings_at_close(closings, landed[-1]), "cycle_id", "left")
+            .fillna(0, list(cycles.READING_COUNTS))
+            .withColumn("raw_meter_deleted", F.lit(False))
+        )
+
+    def _record(self, entries: DataFrame) -> None:
         blank = empty_frame(entries.sparkSession, LEDGER.schema)
-        self._table.upsert(blank.unionByName(entries, allowMissingColumns=True), load)
+        self._table.upsert(blank.unionByName(entries, allowMissingColumns=True))
+
+
+def _is_among(cycle_ids: Sequence[int]) -> Column:
+    return F.array_contains(constant_array(cycle_ids, "bigint"), F.col("cycle_id"))
+
 
+def _count(name: str) -> Column:
+    return F.coalesce(name, F.lit(0))
 
-def _with_deletions(due: DataFrame, readings: DataFrame) -> DataFrame:
-    """The entries of due cycles that change when their uncounted readings are deleted."""
-    uncounted = F.col(LOAD) > F.coalesce("purged_through_load", F.lit(0))
-    deleted = F.coalesce(F.sum(F.when(uncounted, F.col("count"))), F.lit(0))
-    deleted_before = F.coalesce("deleted_meter_documents", F.lit(0))
+
+def _with_hidden(due: DataFrame, readings: DataFrame) -> DataFrame:
+    """The entries of due cycles, with the readings that they have not yet counted as hidden."""
+    uncounted = F.sum(F.when(F.col(LOAD) > _count("purged_through_load"), F.col("count")))
     return (
-        due.join(readings.groupBy("cycle_id", LOAD).count(), "cycle_id", "left")
+        due.join(readings.groupBy("cycle_id", LOAD).count(), "cycle_id")
         .groupBy(*due.columns)
-        .agg(deleted.alias("deleted"), F.max(LOAD).alias("last_load"))
-        .where("deleted > 0 OR NOT raw_meter_deleted")
+        .agg(uncounted.alias("uncounted"), F.max(LOAD).alias("last_load"))
         .withColumns(
             {
-                "raw_meter_deleted": F.lit(True),
-                "raw_meter_deleted_at": F.current_timestamp(),
-                "deleted_meter_documents": deleted_before + F.col("deleted"),
+                "raw_meter_deleted": F.lit(False),
+                "hidden_meter_documents": _count("hidden_meter_documents") + _count("uncounted"),
                 "purged_through_load": F.greatest("last_load", "purged_through_load"),
             }
         )
     )
+
+
+def _with_deletions(entries: DataFrame, left: DataFrame, with_files: Sequence[int]) -> DataFrame:
+    """Count as deleted those of the hidden readings that are not ``left`` on the storage."""
+    gone = _count("hidden_meter_documents") - _count("left")
+    emptied = ~_is_among(with_files)
+    return entries.join(cycles.rows_per_cycle(left, "left"), "cycle_id", "left").withColumns(
+        {
+            "raw_meter_deleted": emptied,
+            "raw_meter_deleted_at": F.when(emptied, F.current_timestamp()),
+            "deleted_meter_documents": _count("deleted_meter_documents") + gone,
+            "hidden_meter_documents": _count("left"),
+        }
+    )

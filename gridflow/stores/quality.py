@@ -1,13 +1,18 @@
 """The live data-quality report, its alerts, and the summaries of which meters reported."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridflow.operators import quality
+from gridflow.operators.cycles import rows_per_cycle
+from gridflow.operators.filters import with_values
 from gridflow.operators.fleet import Fleet
 from gridflow.operators.readings import CHECK_COUNTS
 from gridflow.schemas import Schema
-from gridflow.sources.tables import TableSpec, Warehouse
+from gridflow.session import cached
+from gridflow.sources.tables import TableSpec, Warehouse, touched_values
 from gridflow.stores.layout import TWO_HOURS
+from gridflow.stores.ledger import Ledger
 
 REPORT_COLUMNS: Schema = {
     "cycle_id": "bigint",
@@ -25,7 +30,7 @@ REPORT_COLUMNS: Schema = {
 
 QUALITY_REPORT = TableSpec(
     "quality_report",
-    {**REPORT_COLUMNS, **{f"{field}_sketch": "binary" for field in quality.DISTINCT_COUNTS}},
+    {**REPORT_COLUMNS, **{f"{field}_sketch": "binary" for field in quality.SKETCHED_FIELDS}},
     keys=("cycle_id",),
     blocks=TWO_HOURS,
     stamp="processed_at",
@@ -39,33 +44,56 @@ QUALITY_ALERTS = TableSpec(
     stamp="created_at",
 )
 
+HEARD_DISTRICTS = TableSpec(
+    "heard_districts",
+    {"cycle_id": "bigint", "district": "string"},
+    keys=("cycle_id", "district"),
+    blocks=TWO_HOURS,
+)
+
 METER_SUMMARIES = TableSpec(
     "meter_summaries",
-    {
-        "district": "string",
-        "day": "string",
-        "reading_count": "bigint",
-        "meter_sketch": "binary",
-        "last_received_at": "timestamp",
-    },
+    {"district": "string", "day": "string", "reading_count": "bigint", "meter_sketch": "binary"},
 )
 
 
 def add_to_quality_report(
     warehouse: Warehouse, flagged: DataFrame, load: str, fleet: Fleet
 ) -> None:
-    """Merge flagged readings into their cycles' reports and bring those cycles' alerts in line."""
-
-    def update_alerts(report: DataFrame) -> None:
-        replace_quality_alerts(warehouse, quality.beyond_doubt(report), load)
-
-    warehouse.keyed(QUALITY_REPORT).accumulate(
-        quality.sketched_cycle_counts(flagged),
-        load,
-        merge=quality.merge_sketched_counts,
-        finish=lambda counts: quality.quality_report(counts, fleet.districts, fleet.meters),
-        update_dependants=update_alerts,
-    )
+    """Merge flagged readings into their cycles' reports and bring those cycles' alerts in line.
+
+    Districts are counted exactly and meters by a sketch. An open cycle's alerts are those of its
+    report, so ``duplicates`` may be in error until the cycle closes and its exact audit decides.
+    """
+    table, heard = warehouse.keyed(QUALITY_REPORT), warehouse.log(HEARD_DISTRICTS)
+    if table.loads.has(load):
+        return
+    needed = ("cycle_id", *quality.DISTINCT_COUNTS, *CHECK_COUNTS, "invalid_record")
+    with cached(with_values(flagged, "cycle_id").select(*needed)) as readings:
+        touched = touched_values(readings, "cycle_id")
+        heard.append_new(with_values(readings, "district").select(*heard.spec.keys).distinct(), load)
+        districts = rows_per_cycle(heard.read(touched), "district_count")
+        audits = quality.with_shortfalls(Ledger(warehouse).audits(touched), fleet.districts)
+
+        def finish(counts: DataFrame) -> DataFrame:
+            counts = counts.join(districts, "cycle_id", "left").fillna({"district_count": 0})
+            return quality.quality_report(counts, fleet.districts, fleet.meters)
+
+        def update_alerts(report: DataFrame) -> None:
+            replace_quality_alerts(warehouse, quality.with_audited_shortfalls(report, audits), load)
+
+        counts = quality.sketched_cycle_counts(readings)
+        table.accumulate(counts, load, quality.merge_sketched_counts, finish, update_alerts)
+
+
+def settle_quality_alerts(warehouse: Warehouse, audits: DataFrame, fleet: Fleet) -> None:
+    """Replace the live duplicates and coverage alerts of closing cycles by the exact ones."""
+    table, closing = warehouse.keyed(QUALITY_ALERTS), audits.select("cycle_id")
+    report = closing.join(warehouse.keyed(QUALITY_REPORT).matching(closing), "cycle_id", "left")
+    exact = quality.with_audited_shortfalls(report, quality.with_shortfalls(audits, fleet.districts))
+    concerned = F.col("alert_type").isin(*quality.COVERAGE_ALERTS)
+    alerts = quality.alerts_on_quality(exact).where(concerned)
+    table.upsert(alerts, replacing=table.matching(closing).where(concerned))
 
 
 def replace_quality_alerts(

@@ -6,6 +6,7 @@ merged into the rows that it touches.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
@@ -15,8 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.operators.consumption import load_totals
 from gridflow.operators.fleet import Fleet
 from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits, flagged
-from gridflow.schemas import METER_TOPIC
+from gridflow.operators.risk import FAULT_SHARE
+from gridflow.schemas import METER_TOPIC, NEWS_TOPIC, WEATHER_TOPIC
 from gridflow.session import cached, concurrently
+from gridflow.sources.broker import Subscribe, topics_of
 from gridflow.sources.messages import decode_news, decode_topic, decode_weather
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.districts import add_load_totals, add_representation
@@ -29,32 +32,43 @@ DEFAULT_INTERVAL = timedelta(seconds=30)
 METER_REPORTS = ("districts", "quality", "representation")
 
 
+@dataclass(frozen=True)
+class MeterReports:
+    """The ``names`` of the reports to keep on meter messages, and the rules that they go by."""
+
+    fleet: Fleet
+    names: Sequence[str] = METER_REPORTS
+    limits: ReadingLimits = DEFAULT_LIMITS
+    fault_share: float = FAULT_SHARE
+
+    def update(self, warehouse: Warehouse, messages: DataFrame, load: str) -> None:
+        """Merge a batch into the reports, which share one pass of decoding and validation."""
+        readings, fleet = flagged(decode_topic(messages, METER_TOPIC), self.limits), self.fleet
+        available = {
+            "districts": lambda: add_load_totals(
+                warehouse, load_totals(readings), load, fleet.districts, self.fault_share
+            ),
+            "quality": partial(add_to_quality_report, warehouse, readings, load, fleet),
+            "representation": partial(add_representation, warehouse, readings, load, fleet.meters),
+        }
+        first, *others = (available[name] for name in self.names)
+        if others:
+            with cached(readings):
+                readings.count()
+                concurrently(warehouse.spark, first, *others)
+        else:
+            first()
+
+
 def start_meter_reports(
     messages: DataFrame,
     warehouse: Warehouse,
-    fleet: Fleet,
-    reports: Sequence[str] = METER_REPORTS,
+    reports: MeterReports,
     interval: timedelta | None = None,
-    limits: ReadingLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
-    """Keep the chosen ``reports`` up to date. They share one pass of decoding and validation."""
-    flow = "+".join(sorted(reports))
-    available = {
-        "districts": lambda rows, load: add_load_totals(
-            warehouse, load_totals(rows), load, fleet.districts
-        ),
-        "quality": partial(add_to_quality_report, warehouse, fleet=fleet),
-        "representation": partial(add_representation, warehouse, expected_meters=fleet.meters),
-    }
-    sinks = [available[report] for report in reports]
-
-    def update_all(readings: DataFrame, load: str) -> None:
-        with cached(readings):
-            readings.count()
-            concurrently(warehouse.spark, *(partial(sink, readings, load) for sink in sinks))
-
-    stream = flagged(decode_topic(messages, METER_TOPIC), limits)
-    return start_flow(stream, warehouse, flow, update_all if len(sinks) > 1 else sinks[0], interval)
+    """Keep the chosen reports up to date."""
+    readings, flow = topics_of(messages)([METER_TOPIC]), "+".join(sorted(reports.names))
+    return start_flow(readings, warehouse, flow, partial(reports.update, warehouse), interval)
 
 
 def start_weather(
@@ -73,15 +87,24 @@ def start_news(
     return start_flow(decode_news(messages), warehouse, "news", sink, interval)
 
 
+def start_weather_and_news(
+    subscribe: Subscribe, warehouse: Warehouse, interval: timedelta | None = DEFAULT_INTERVAL
+) -> list[StreamingQuery]:
+    """Start both flows, each on a subscription to its own topic."""
+    return [
+        start_weather(subscribe([WEATHER_TOPIC]), warehouse, interval),
+        start_news(subscribe([NEWS_TOPIC]), warehouse, interval),
+    ]
+
+
 def start_service(
-    messages: DataFrame,
+    subscribe: Subscribe,
     warehouse: Warehouse,
-    fleet: Fleet,
+    reports: MeterReports,
     interval: timedelta | None = DEFAULT_INTERVAL,
 ) -> list[StreamingQuery]:
-    """Start the district, quality, representation, weather and news flows, for ``supervise``."""
+    """Start the meter reports and the weather and news flows, for ``supervise``."""
     return [
-        start_meter_reports(messages, warehouse, fleet, interval=interval),
-        start_weather(messages, warehouse, interval),
-        start_news(messages, warehouse, interval),
+        start_meter_reports(subscribe([METER_TOPIC]), warehouse, reports, interval),
+        *start_weather_and_news(subscribe, warehouse, interval),
     ]

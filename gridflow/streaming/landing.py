@@ -1,19 +1,23 @@
 """Landing the three grid topics, and closing and purging cycles as their reports come in."""
 
+from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.operators.cycles import PURGE_GRACE
 from gridflow.operators.joins import overall
 from gridflow.schemas import GRID_TOPICS, METER_TOPIC
-from gridflow.session import cached
-from gridflow.sources.tables import Warehouse
+from gridflow.session import cached, concurrently
+from gridflow.sources.tables import Touched, Warehouse
 from gridflow.stores.ledger import Ledger
+from gridflow.stores.quality import settle_quality_alerts
 from gridflow.stores.raw import LANDED, land_grid_messages
-from gridflow.streaming.runner import start_flow
+from gridflow.streaming.ingestion import MeterReports
+from gridflow.streaming.runner import BatchSink, start_flow, supervise
 
 
 def start_landing(
@@ -28,31 +32,62 @@ def start_landing(
     return start_flow(_grid_topics(messages), warehouse, "landing", land, interval)
 
 
-def start_cycle_closing(
-    messages: DataFrame,
-    warehouse: Warehouse,
-    expected_concentrators: int,
-    interval: timedelta | None = None,
-    purge: bool = True,
-    grace: timedelta = PURGE_GRACE,
-) -> StreamingQuery:
-    """Land messages that come in arrival order, close each cycle once, and purge its readings.
+@dataclass(frozen=True)
+class CycleClosing:
+    """Lands the grid topics, closes each cycle once, audits it exactly and purges its readings.
 
-    The grace period runs on the clock of arrivals, so waiting it out never holds up the stream: a
-    later batch does the purge.
+    The same flow keeps the ``reports``, which may be none. It is then the one writer of the quality
+    alerts, and can replace a closing cycle's live alerts by the exact ones.
     """
-    ledger, readings = Ledger(warehouse), warehouse.log(LANDED[METER_TOPIC])
 
-    def land_and_close(batch: DataFrame, load: str) -> None:
+    warehouse: Warehouse
+    reports: MeterReports
+    purge: bool = True
+    grace: timedelta = PURGE_GRACE
+
+    def start(self, messages: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
+        """Follow messages whose batches come in arrival order, closing cycles after each.
+
+        The grace period runs on the clock of arrivals, so waiting it out never holds up the stream:
+        a later batch does the purge.
+        """
+
+        def land_and_close(batch: DataFrame, load: str) -> None:
+            with cached(batch):
+                self._land(batch, load)
+                now = overall(batch, F.max("received_at"))
+                self._close(Ledger(self.warehouse).last_landed_cycles(), now)
+
+        return self._start(messages, land_and_close, interval)
+
+    def backfill(self, messages: DataFrame, in_arrival_order: bool = False) -> None:
+        """Work off the messages that there are. At their end every grace period counts as over.
+
+        Unless the batches are known to come ``in_arrival_order``, any of them may hold a cycle's
+        earliest messages, so all are landed before a cycle is closed.
+        """
+        supervise(self.start(messages) if in_arrival_order else self._start(messages, self._land))
+        self._close(touched=None, now=None)
+
+    def _start(
+        self, messages: DataFrame, sink: BatchSink, interval: timedelta | None = None
+    ) -> StreamingQuery:
+        flow = "+".join(sorted(["closing", "landing", *self.reports.names]))
+        return start_flow(_grid_topics(messages), self.warehouse, flow, sink, interval)
+
+    def _land(self, batch: DataFrame, load: str) -> None:
+        steps = [land_grid_messages, *([self.reports.update] if self.reports.names else [])]
         with cached(batch):
-            land_grid_messages(warehouse, batch, load)
-            ledger.close_on_arrival(batch, load, expected_concentrators)
-            if purge:
-                ledger.purge(readings, overall(batch, F.max("received_at")), grace)
+            actions = (partial(step, self.warehouse, batch, load) for step in steps)
+            concurrently(self.warehouse.spark, *actions)
 
-    return start_flow(
-        _grid_topics(messages), warehouse, "closing+landing", land_and_close, interval
-    )
+    def _close(self, touched: Touched, now: Column | None) -> None:
+        ledger, fleet = Ledger(self.warehouse), self.reports.fleet
+        settle = partial(settle_quality_alerts, self.warehouse, fleet=fleet)
+        keeps_alerts = "quality" in self.reports.names
+        ledger.close(fleet.reports_to_close, touched, settle if keeps_alerts else None)
+        if self.purge:
+            ledger.purge(self.warehouse.log(LANDED[METER_TOPIC]), now, self.grace)
 
 
 def _grid_topics(messages: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Flows over a stream of meter readings: windows, fault bursts, deduplication and merging."""
+"""Flows over a stream of meter readings: windows, fault bursts, deduplication and merging.
+
+Each merges its batches into stored tables, and gives the same result in whatever order they come.
+"""
 
 from datetime import timedelta
 from functools import partial
@@ -7,24 +10,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridflow.functions.clock import CYCLE, interval_text, seconds_between, sent_at
+from gridflow.functions.clock import CYCLE, floor_time, seconds_between, sent_at
 from gridflow.functions.labels import first_match
-from gridflow.operators import faults
+from gridflow.operators import faults, sketches
 from gridflow.operators.filters import with_values
-from gridflow.operators.readings import complete, fault_counts, flagged, identified
+from gridflow.operators.joins import with_keys_in
+from gridflow.operators.ordering import aggregated
+from gridflow.operators.readings import complete, fault_counts, identified
+from gridflow.operators.risk import FAULT_SHARE
 from gridflow.schemas import FAULT_COUNTS, INPUTS
 from gridflow.session import cached
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.districts import add_punctual_then_late
-from gridflow.stores.layout import six_hours_of, stored_near
+from gridflow.stores.layout import six_hours_of
+from gridflow.stores.quality import METER_SUMMARIES
 from gridflow.stores.raw import RETAINED_READINGS, UNIQUE_READINGS
-from gridflow.streaming.runner import start_flow, stateful
+from gridflow.streaming.runner import start_flow
 
 CLOCK_TOLERANCE = timedelta(minutes=30)
 
-# How far the partitions of a live topic may lag behind one another.
-ARRIVAL_SLACK = timedelta(minutes=5)
-
 QUARTER_HOUR_LOAD = TableSpec(
     "quarter_hour_load",
     {
@@ -60,12 +64,12 @@ def start_quarter_hours(
     warehouse: Warehouse,
     interval: timedelta | None = None,
     tolerance: timedelta = CLOCK_TOLERANCE,
-) -> list[StreamingQuery]:
-    """Total readings that come in arrival order by district and quarter hour of event time.
+) -> StreamingQuery:
+    """Total readings by district and quarter hour of event time.
 
-    Readings further than ``tolerance`` from their arrival go to a side table before they can move
-    the watermark. Two accepted readings are then out of order by at most twice the tolerance, so a
-    watermark that trails by that much releases a window's state without ever dropping a reading.
+    Readings further than ``tolerance`` from their arrival go to a side table. Windows are kept in
+    the table instead of in streaming state, where a watermark would drop the readings of a batch
+    that comes out of order. A batch reads back only its own windows, so the others cost nothing.
     """
     delay = seconds_between(F.col("event_time"), F.col("received_at"))
     limit = tolerance.total_seconds()
@@ -75,24 +79,28 @@ def start_quarter_hours(
         .withColumn("event_time", F.explode(F.array(sent_at())))
         .withColumn("reason", first_match(reasons))
     )
-    windows = (
-        timed.where(F.col("reason").isNull())
-        .withWatermark("event_time", interval_text(2 * tolerance + ARRIVAL_SLACK))
-        .groupBy(F.window("event_time", interval_text(CYCLE)), "district")
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.sum("energy_consumption").alias("total_energy_consumption"),
-            F.avg("voltage").alias("avg_voltage"),
-            *fault_counts(),
+    additive = dict.fromkeys(["reading_count", "total_energy_consumption", *FAULT_COUNTS], F.sum)
+    mean_voltage = F.sum(F.col("avg_voltage") * F.col("reading_count")) / F.sum("reading_count")
+
+    def merged(windows: DataFrame) -> DataFrame:
+        by_key = windows.groupBy(*QUARTER_HOUR_LOAD.keys)
+        return by_key.agg(*aggregated(additive), mean_voltage.alias("avg_voltage"))
+
+    def store(batch: DataFrame, load: str) -> None:
+        windows = (
+            batch.where(F.col("reason").isNull())
+            .groupBy(floor_time(F.col("event_time"), CYCLE).alias("window_start"), "district")
+            .agg(
+                F.count("*").alias("reading_count"),
+                F.sum("energy_consumption").alias("total_energy_consumption"),
+                F.avg("voltage").alias("avg_voltage"),
+                *fault_counts(),
+            )
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    store_windows = stateful(warehouse.keyed(QUARTER_HOUR_LOAD).upsert)
-    set_aside = warehouse.log(MISTIMED_READINGS).append
-    return [
-        start_flow(windows, warehouse, "quarter_hours", store_windows, interval, "update"),
-        start_flow(with_values(timed, "reason"), warehouse, "mistimed", set_aside, interval),
-    ]
+        warehouse.log(MISTIMED_READINGS).append(with_values(batch, "reason"), load)
+        warehouse.keyed(QUARTER_HOUR_LOAD).accumulate(windows, load, merged)
+
+    return start_flow(timed, warehouse, "quarter_hours", store, interval)
 
 
 def start_fault_sessions(
@@ -101,16 +109,22 @@ def start_fault_sessions(
     interval: timedelta | None = None,
     gap: timedelta = faults.SESSION_GAP,
 ) -> StreamingQuery:
-    """Group each distributor's faults, in arrival order, into bursts that ``gap`` of quiet ends.
+    """Group each distributor's faults into bursts that ``gap`` of quiet ends.
 
     A streaming session window would show a burst only after it is over. Here the table always holds
-    those under way too: each batch extends the stored bursts that ended shortly before its own.
+    those under way too: each batch is joined up with the stored bursts that had not ended before.
     """
     table = warehouse.keyed(FAULT_SESSIONS)
 
     def extend(batch: DataFrame, load: str) -> None:
         with cached(faults.fragments(batch, gap)) as fragments:
-            recent = stored_near(table, fragments, "distributor_id", gap)
+            (since,) = fragments.agg(F.min(F.col("session_start") - gap).cast("bigint")).first()
+            if since is None:
+                return
+            first_block = FAULT_SESSIONS.blocks.start_of(since)
+            stored = table.read([block for block in table.loads.blocks() if block >= first_block])
+            stored = stored.where(F.col("last_fault_at") >= F.timestamp_seconds(F.lit(since)))
+            recent = with_keys_in(stored, fragments, ["distributor_id"])
             sessions = faults.sessions(recent.unionByName(fragments), gap)
             table.upsert(sessions, load, replacing=recent)
 
@@ -132,11 +146,25 @@ def start_deduplication(
 
 
 def start_late_merge(
-    readings: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
+    flagged: DataFrame,
+    warehouse: Warehouse,
+    interval: timedelta | None = None,
+    fault_share: float = FAULT_SHARE,
 ) -> StreamingQuery:
     """Keep the district table and its alerts, with a record of what late readings revised."""
-    sink = partial(add_punctual_then_late, warehouse)
-    return start_flow(flagged(readings), warehouse, "districts+late_merge", sink, interval)
+    sink = partial(add_punctual_then_late, warehouse, fault_share=fault_share)
+    return start_flow(flagged, warehouse, "districts+late_merge", sink, interval)
+
+
+def start_meter_summaries(
+    readings: DataFrame, warehouse: Warehouse, interval: timedelta | None = None
+) -> StreamingQuery:
+    """Append summaries of which meters reported, which outlast the purge of the readings."""
+
+    def summarise(batch: DataFrame, load: str) -> None:
+        warehouse.log(METER_SUMMARIES).append(sketches.meter_summaries(batch), load)
+
+    return start_flow(readings, warehouse, "meter_summaries", summarise, interval)
 
 
 def start_retention_copy(

@@ -108,6 +108,14 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def add_file(data_dir: Path, table: str, rows: Iterable[dict]) -> Path:
+    """Add a file to an input table that is a folder."""
+    file = data_dir / f"{table}.parquet" / f"{next(_sequence)}.parquet"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(table, rows), file)
+    return file
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     """A frame's rows as dictionaries, with times that know their zone."""
     return (rows.orderBy(*order) if order else rows).toArrow().to_pylist()

@@ -11,13 +11,14 @@ from gridflow.operators.fleet import Fleet
 from gridflow.operators.readings import flagged
 from gridflow.plans.ingestion import quality_stream_job
 from gridflow.schemas import METER_TOPIC, NEWS_TOPIC, WEATHER_TOPIC
+from gridflow.sources.broker import topics_of
 from gridflow.sources.files import Folder
 from gridflow.sources.messages import decode_readings
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.districts import CYCLE_PROGRESS, DISTRICT_ALERTS, DISTRICT_LOAD, REPRESENTATION
 from gridflow.stores.quality import QUALITY_ALERTS, QUALITY_REPORT
 from gridflow.stores.raw import NEWS, WEATHER
-from gridflow.streaming.ingestion import start_meter_reports, start_service
+from gridflow.streaming.ingestion import MeterReports, start_meter_reports, start_service
 from gridflow.streaming.runner import start_flow, stateful, supervise
 from tests.builders import Feed, at, bulletin, message, observation, reading, records, values
 from tests.compare import query
@@ -32,7 +33,7 @@ def feed(spark, tmp_path):
 
 def serve(messages, warehouse):
     restarted = Warehouse(warehouse.spark, warehouse.root)
-    supervise(*start_service(messages, restarted, FLEET, interval=None))
+    supervise(*start_service(topics_of(messages), restarted, MeterReports(FLEET), interval=None))
 
 
 def test_later_batches_revise_totals_withdraw_alerts_and_complete_the_cycle(feed, warehouse):
@@ -132,11 +133,11 @@ def test_one_failing_flow_stops_the_others(feed, warehouse):
 
 
 def test_two_flows_may_not_feed_the_same_report(feed, warehouse):
-    supervise(start_meter_reports(feed.stream, warehouse, FLEET, ["quality"]))
-    supervise(start_meter_reports(feed.stream, warehouse, FLEET, ["districts"]))
+    supervise(start_meter_reports(feed.stream, warehouse, MeterReports(FLEET, ["quality"])))
+    supervise(start_meter_reports(feed.stream, warehouse, MeterReports(FLEET, ["districts"])))
 
     with pytest.raises(ValueError, match="already feeds"):
-        start_meter_reports(feed.stream, warehouse, FLEET)
+        start_meter_reports(feed.stream, warehouse, MeterReports(FLEET))
 
 
 def test_the_live_quality_report_is_exact_but_for_its_distinct_counts(spark, small_data):

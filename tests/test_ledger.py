@@ -1,16 +1,20 @@
 """Closing cycles and purging their readings."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from gridflow.operators.fleet import Fleet
 from gridflow.plans.storage import newly_completed_cycles, raw_reading_purge
 from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, METER_TOPIC
 from gridflow.sources.files import Folder
 from gridflow.stores.ledger import Ledger
 from gridflow.stores.raw import LANDED, RETAINED_READINGS
-from gridflow.streaming.landing import start_cycle_closing
+from gridflow.streaming.ingestion import MeterReports
+from gridflow.streaming.landing import CycleClosing
 from gridflow.streaming.runner import supervise
 from tests.builders import Feed, at, district, frame, message, reading, report, values, write_tables
 
@@ -41,12 +45,16 @@ def concentrator(second, name):
     return message(CONCENTRATOR_TOPIC, report(received_at=at(0, second), concentrator_id=name))
 
 
+def closing(warehouse, concentrators, **settings):
+    return CycleClosing(warehouse, MeterReports(Fleet(concentrators), names=()), **settings)
+
+
 def test_a_cycle_closes_once_and_is_purged_after_the_grace_period(spark, tmp_path, warehouse):
     feed, ledger = Feed(spark, tmp_path, "broker_messages"), Ledger(warehouse)
     readings = warehouse.log(LANDED[METER_TOPIC])
 
     def deliver(*messages):
-        supervise(start_cycle_closing(feed.deliver(messages), warehouse, expected_concentrators=2))
+        supervise(closing(warehouse, 2).start(feed.deliver(messages)))
 
     distributor = message(DISTRIBUTOR_TOPIC, report())
     deliver(meter(0), distributor, *(concentrator(1, name) for name in ("C1", "C1", None)))
@@ -69,7 +77,7 @@ def test_a_cycle_closes_once_and_is_purged_after_the_grace_period(spark, tmp_pat
 def test_the_purge_can_be_turned_off(spark, tmp_path, warehouse):
     messages = Feed(spark, tmp_path, "broker_messages").deliver([meter(0), concentrator(1, "C1")])
 
-    supervise(start_cycle_closing(messages, warehouse, 1, purge=False, grace=timedelta(0)))
+    supervise(closing(warehouse, 1, purge=False, grace=timedelta(0)).start(messages))
 
     assert values(Ledger(warehouse).read(), "status", *DELETION) == [("completed", False, None)]
     assert warehouse.log(LANDED[METER_TOPIC]).read().count() == 1
@@ -78,7 +86,7 @@ def test_the_purge_can_be_turned_off(spark, tmp_path, warehouse):
 def test_a_cycle_without_readings_counts_as_purged_too(spark, tmp_path, warehouse):
     messages = Feed(spark, tmp_path, "broker_messages").deliver([concentrator(1, "C1")])
 
-    supervise(start_cycle_closing(messages, warehouse, 1, grace=timedelta(0)))
+    supervise(closing(warehouse, 1, grace=timedelta(0)).start(messages))
 
     assert values(Ledger(warehouse).read(), *AUDIT, *DELETION) == [(at(0, 1), 1, 0, 0, 0, True, 0)]
 
@@ -139,3 +147,34 @@ def test_catching_up_closes_each_cycle_once(spark, tmp_path, warehouse):
     assert second.count() == 0
     stored = values(Ledger(warehouse).read(), "cycle_id", "status", "raw_meter_deleted")
     assert stored == [(1, "completed", False), (2, "completed", False)]
+
+
+def test_the_ledger_agrees_with_the_files_that_an_earlier_run_left(spark, tmp_path, warehouse):
+    data_dir = write_tables(
+        tmp_path / "data",
+        meter_readings=[reading(cycle_id=cycle, received_at=at(1)) for cycle in (1, 1, 2)],
+        cycle_ledger=[entry(1, completed_at=at())],
+    )
+
+    def purge():
+        audit = raw_reading_purge(spark, data_dir, warehouse.root).where("cycle_id = 1")
+        files = Path(warehouse.root, RETAINED_READINGS.name, "block=1").rglob("*.parquet")
+        assert audit.first().rows_after == sum(pq.read_metadata(file).num_rows for file in files)
+        return values(Ledger(warehouse).read(), *DELETION, "hidden_meter_documents")
+
+    raw_reading_purge(spark, data_dir, warehouse.root, purge=False)
+    assert purge() == [(False, 0, 2)]
+    assert values(warehouse.log(RETAINED_READINGS).read(), "cycle_id") == [(2,)]
+
+    for folder in warehouse.loads(RETAINED_READINGS.name).expired_folders():
+        shutil.rmtree(folder)
+    assert purge() == [(True, 2, 0)]
+
+
+def test_without_a_registry_the_fleet_size_must_be_given(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "data", district_reports=[report()])
+
+    with pytest.raises(FileNotFoundError, match="give the setting 'districts'"):
+        newly_completed_cycles(spark, data_dir, warehouse.root)
+
+    assert newly_completed_cycles(spark, data_dir, warehouse.root, districts=2).count() == 0

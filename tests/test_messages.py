@@ -159,7 +159,7 @@ def test_kafka_records_become_messages_with_distinct_seq(spark):
 def test_a_subscription_starts_at_the_end_of_the_log_and_resumes_there(spark, tmp_path, warehouse):
     log = Feed(spark, tmp_path, "broker_messages")
     for minute, title in enumerate(["backlog", "first", "second"]):
-        log.deliver([message(NEWS_TOPIC, bulletin(title=title, received_at=at(minute)))])
+        log.deliver([message(NEWS_TOPIC, bulletin(title=title, received_at=at(-minute)))])
         supervise(start_news(broker.subscribe_to_log(warehouse, str(log.folder)), warehouse))
 
     assert values(warehouse.log(NEWS).read(), "title") == [("first",), ("second",)]

@@ -1,16 +1,7 @@
 import math
 
-from pyspark.sql import functions as F
-
-from gridflow.operators.quality import (
-    alerts_on_quality,
-    beyond_doubt,
-    graded,
-    sketched_cycle_counts,
-)
-from gridflow.operators.readings import flagged
 from gridflow.plans import quality
-from tests.builders import at, frame, reading, records, values, write_tables
+from tests.builders import add_file, at, reading, records, values
 from tests.compare import query
 
 
@@ -78,26 +69,13 @@ def test_meter_coverage_at_every_scope(spark, small_data):
         assert abs(row["distinct_meters"] - group["meters"]) <= max(2, 0.05 * group["meters"])
 
 
-def test_coverage_outlasts_the_purge_of_raw_readings(spark, tmp_path, warehouse):
-    rows = [
-        reading(meter_id=meter, received_at=at(n)) for n, meter in enumerate(["", "b", "b", "c"])
-    ]
-    for name, kept in (("before", rows[:2]), ("after", rows[1:])):
-        data_dir = write_tables(tmp_path / name, meter_readings=kept)
-        estimates = quality.approx_meter_coverage(spark, data_dir, warehouse.root)
+def test_coverage_outlasts_a_purge_and_counts_older_and_tied_arrivals(spark, tmp_path, warehouse):
+    def run(*arrivals):
+        rows = [reading(meter_id=meter, received_at=at(minute)) for meter, minute in arrivals]
+        file = add_file(tmp_path / "data", "meter_readings", rows)
+        estimates = quality.approx_meter_coverage(spark, str(tmp_path / "data"), warehouse.root)
+        file.unlink()
+        return values(estimates.where("scope = 'total'"), "reading_count", "distinct_meters")
 
-    total = estimates.where("scope = 'total'")
-    assert values(total, "reading_count", "distinct_meters") == [(4, 3)]
-
-
-def test_estimation_error_alone_raises_no_alert(spark):
-    copies = F.explode(F.sequence(F.lit(0), F.lit(8 * 20_000 - 1))).alias("number")
-    cycle, number = F.col("number") % 8, F.col("number")
-    readings = frame(spark, "meter_readings", [reading()]).select("*", copies)
-    # In cycle 0 alone, one meter sends 3% of the readings.
-    meter = F.when((cycle == 0) & (number < 4_800), 0).otherwise(number).cast("string")
-    readings = readings.withColumns({"cycle_id": cycle, "meter_id": meter})
-
-    report = beyond_doubt(graded(sketched_cycle_counts(flagged(readings)), expected_districts=1))
-
-    assert values(alerts_on_quality(report), "cycle_id", "alert_type") == [(0, "duplicates")]
+    assert run(("", 0), ("b", 9)) == [(2, 2)]
+    assert run(("b", 9), ("c", 1)) == [(4, 3)]

@@ -58,7 +58,7 @@ def test_quality_alerts_of_an_audited_cycle_are_replaced(spark, tmp_path, wareho
     audits = [[reading(voltage=260.0), reading(cycle_id=2), reading(cycle_id=2)], [reading()]]
     for number, rows in enumerate(audits):
         data_dir = write_tables(tmp_path / str(number), meter_readings=rows)
-        alerts = quality_alerts(spark, data_dir, warehouse.root)
+        alerts = quality_alerts(spark, data_dir, warehouse.root, districts=1)
 
     assert values(alerts, "cycle_id", "alert_type") == [(2, "duplicates")]
 

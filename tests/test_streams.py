@@ -1,15 +1,10 @@
 """Flows over readings, reports and news. Every delivery is followed by a stop and a restart."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
-from gridflow.inputs import stream_in_arrival_order
 from gridflow.plans import streams
-from gridflow.plans.sql import statements
 from gridflow.schemas import NEWS_TOPIC
-from gridflow.sources.replay import replay
 from gridflow.stores.forecasts import FORECAST_ALERTS
 from gridflow.stores.raw import UNIQUE_READINGS
 from gridflow.streaming import readings as flows
@@ -29,7 +24,7 @@ from tests.builders import (
     values,
     write_tables,
 )
-from tests.compare import assert_same_rows, query, run_sql
+from tests.compare import query
 
 
 @pytest.fixture
@@ -37,25 +32,24 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path, "meter_readings")
 
 
-def test_windows_lose_no_accepted_reading_and_release_old_state(feed, warehouse):
+def test_windows_lose_no_accepted_reading_in_any_order_and_hold_no_state(feed, warehouse):
     def sent(minute, arrived):
         return reading(timestamp=at(minute).isoformat(), received_at=at(arrived))
 
     deliveries = [
         [sent(0, 0), sent(74, 44), sent(9000, 44), reading(timestamp="n/a")],
-        [sent(14, 44), sent(13, 44), sent(15, 44)],
         [sent(600, 600)],
+        [sent(14, 44), sent(13, 44), sent(15, 44)],
     ]
     for rows in deliveries:
-        windows, side = flows.start_quarter_hours(feed.deliver(rows), warehouse)
-        supervise(windows, side)
+        supervise(windows := flows.start_quarter_hours(feed.deliver(rows), warehouse))
 
     stored = warehouse.keyed(flows.QUARTER_HOUR_LOAD).read()
     expected = [(at(0), 2), (at(15), 1), (at(60), 1), (at(600), 1)]
     assert values(stored, "window_start", "reading_count") == expected
     set_aside = warehouse.log(flows.MISTIMED_READINGS).read()
     assert values(set_aside, "reason") == [("early",), ("late",), ("unreadable_time",)]
-    assert windows.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    assert windows.lastProgress["stateOperators"] == []
 
 
 def test_a_session_stays_open_across_restarts_and_ends_at_exactly_the_gap(feed, warehouse):
@@ -75,28 +69,13 @@ def test_a_session_stays_open_across_restarts_and_ends_at_exactly_the_gap(feed,
     ]
 
 
-def test_a_table_too_large_for_one_batch_is_replayed_in_slices(rough_data, warehouse):
-    quarter = Path(rough_data, "meter_readings.parquet").stat().st_size // 4 + 1
-    slices = stream_in_arrival_order(
-        warehouse, rough_data, "meter_readings", "sessions", bytes_per_batch=quarter
-    )
-    for stream in slices:
-        supervise(flow := flows.start_fault_sessions(stream, warehouse))
-
-    assert flow.lastProgress["batchId"] == 3
-    expected = run_sql(rough_data, statements()["stream_fault_sessions"])
-    stored = warehouse.keyed(flows.FAULT_SESSIONS).read().select(*expected.column_names)
-    assert_same_rows(stored.toArrow(), expected)
-
-
-def test_a_second_replay_delivers_only_what_has_arrived_since(spark, warehouse):
-    rows = [reading(status="overload", received_at=at(minute)) for minute in (0, 10, 20)]
-    for known in (rows[:2], rows):
-        for stream in replay(frame(spark, "meter_readings", known), warehouse, "faults", slices=1):
-            supervise(flows.start_fault_sessions(stream, warehouse))
+def test_an_old_fault_joins_up_sessions_that_ended_long_after_it(feed, warehouse):
+    for minutes in ([0, *range(40, 2_000, 20)], [20]):
+        rows = [reading(status="overload", received_at=at(minute)) for minute in minutes]
+        supervise(flows.start_fault_sessions(feed.deliver(rows), warehouse))
 
     sessions = warehouse.keyed(flows.FAULT_SESSIONS).read()
-    assert values(sessions, "last_fault_at", "overload_count") == [(at(20), 3)]
+    assert values(sessions, "session_start", "last_fault_at") == [(at(0), at(1_980))]
 
 
 def test_a_reading_is_stored_once_however_far_apart_its_copies_come(feed, warehouse):

@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,6 +8,7 @@ from gridflow.inputs import read_input
 from gridflow.sources.files import Folder
 from gridflow.sources.tables import Blocks, TableSpec, Warehouse
 from tests.builders import values
+from tests.compare import physical_plan
 
 SPEC = TableSpec(
     "things",
@@ -156,3 +158,41 @@ def test_a_report_shows_only_its_last_edition_even_if_that_is_empty(warehouse, t
 
     warehouse.publish("report", things())
     assert values(warehouse.published("report"), "name") == []
+
+
+def test_the_later_write_wins_although_the_clock_was_set_back(warehouse, things, monkeypatch):
+    warehouse.keyed(SPEC).upsert(things((1, "a", 1)))
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+
+    Warehouse(warehouse.spark, warehouse.root).keyed(SPEC).upsert(things((1, "a", 2)))
+
+    assert contents(warehouse.keyed(SPEC)) == [(1, "a", 2)]
+
+
+def test_a_reader_never_sees_a_load_that_began_after_it_looked(spark, warehouse, things):
+    table = warehouse.log(SPEC)
+    table.append(things((1, "before", 0)))
+    visible = table.loads.visible()
+
+    table.append(things((1, "after", 0)))
+
+    files = spark.read.parquet(table.loads.folder.path)
+    assert values(files.where(visible), "name") == [("before",)]
+
+
+def test_load_ids_count_on_past_those_that_were_abandoned(warehouse):
+    loads = warehouse.loads("things")
+    loads.folder.touch("_pending/crashed@1")
+
+    for expected in range(2, 20):
+        with loads.committing(None) as load:
+            assert (load, loads.last()) == (expected, expected - 1 if expected > 2 else None)
+
+
+def test_a_lookup_picks_its_keys_before_it_sorts_their_versions(warehouse, things):
+    table = warehouse.keyed(SPEC)
+    table.upsert(things((1, "a", 1)))
+
+    plan = physical_plan(table.matching(things((1, "a", 0)).select(*SPEC.keys)))
+
+    assert plan.rindex("Window") < plan.index("LeftSemi")
