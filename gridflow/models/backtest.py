@@ -4,13 +4,14 @@ They take one row per cycle and district, so a window over a district holds at m
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.functions.clock import CYCLE, DAY, fraction_of_day
+from gridflow.functions.clock import fraction_of_day
 from gridflow.models.features import TARGET
-from gridflow.models.least_squares import fit_formula
+from gridflow.models.least_squares import fit_ridge_formulas
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import overall
 from gridflow.operators.ordering import ARRIVAL_ORDER
@@ -22,9 +23,8 @@ TEST_PERIOD_SHARE = 0.25
 
 _DAILY_HARMONICS = 4
 _RECENT_CYCLES = 4
-_RIDGE = 1e-3
-# Less than a day of training says nothing about the other hours, so such a model stays cautious.
-_SHORT_HISTORY_RIDGE = 10.0
+# From a model that hardly departs from "no change" to one that is hardly held back.
+_RIDGES = (1e4, 100.0, 10.0, 1.0, 0.1, 1e-3)
 
 
 def with_predecessor(districts: DataFrame, *columns: str) -> DataFrame:
@@ -104,33 +104,34 @@ def backtest_with_weather(examples: DataFrame) -> DataFrame:
 
     The model starts from "no change". It adds a pull back to the recent mean, and a relative change
     that depends on the time of day and the temperature, so districts of any size can share it.
+    Its ridge is the one that best predicts the last quarter of the training cycles from the rest.
     """
     examples = checkpointed(examples)
-    train_cycles, first_test_cycle = _test_period(examples)
-    is_test, previous = F.col("cycle_id") >= F.lit(first_test_cycle), F.col("previous")
-    change = fit_formula(
-        examples.where(~is_test),
-        [F.col("recent_mean") - previous, *(previous * shape for shape in _shapes())],
-        F.col("actual") - previous,
-        weight=1 / (1 + F.abs("recent_mean")),
-        ridge=_RIDGE if train_cycles * CYCLE >= DAY else _SHORT_HISTORY_RIDGE,
-    )
-    gain = F.abs(F.col("actual") - previous) - F.abs(F.col("actual") - previous - change)
-    # Squared error lets a few wild reports spoil the fit, in which case "no change" is kept.
-    helps = overall(examples.where(~is_test), F.avg(gain)) > 0
-    predicted = F.greatest(previous + F.when(helps, change).otherwise(0.0), F.lit(0.0))
+    is_test, previous = _in_last_quarter(examples), F.col("previous")
+    train = examples.where(~is_test)
+
+    def fitted(rows: DataFrame, ridges: Sequence[float]) -> list[Column]:
+        terms = [F.col("recent_mean") - previous, *(previous * shape for shape in _shapes())]
+        weight = 1 / (1 + F.abs("recent_mean"))
+        changes = fit_ridge_formulas(rows, terms, F.col("actual") - previous, weight, ridges)
+        return [F.greatest(previous + change, F.lit(0.0)) for change in changes]
+
+    is_trial = _in_last_quarter(train)
+    errors = (F.avg(F.abs(F.col("actual") - it)) for it in fitted(train.where(~is_trial), _RIDGES))
+    trial = train.where(is_trial).agg(F.array(*errors)).first()[0]
+    (predicted,) = fitted(train, [_RIDGES[0 if None in trial else trial.index(min(trial))]])
     return examples.where(is_test).select(
         "cycle_id", "district", "previous", "temperature", "actual", predicted.alias("predicted")
     )
 
 
-def _test_period(examples: DataFrame) -> tuple[int, int | None]:
-    """How many cycles precede the test period, and its first cycle."""
+def _in_last_quarter(examples: DataFrame) -> Column:
+    """Whether a row is of the highest quarter of these examples' cycles."""
     cycles = examples.select("cycle_id").distinct()
     count = cycles.count()
     tested = math.ceil(count * TEST_PERIOD_SHARE)
     (first,) = cycles.orderBy(F.desc("cycle_id")).limit(tested).agg(F.min("cycle_id")).first()
-    return count - tested, first
+    return F.col("cycle_id") >= F.lit(first)
 
 
 def _shapes() -> list[Column]:

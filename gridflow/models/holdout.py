@@ -21,6 +21,8 @@ SMALL_SET_ROWS = 40
 SMALL_SET_TEST_SHARE = 0.3
 
 MIN_LOAD_ROWS = 36
+# No setting lets a model be tried on fewer rows than this.
+LEAST_ROWS = 5
 MIN_TEXTS = 10
 MIN_CLASSES = 2
 
@@ -40,6 +42,7 @@ def random_split(
     rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_LOAD_ROWS, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``, 'train' or 'test'. Fewer than ``min_rows`` rows give none."""
+    min_rows = max(min_rows, LEAST_ROWS)
     draw = F.pmod(_shuffled(keys, seed), F.lit(_HASH_STEPS)) / _HASH_STEPS
     row_count = rows.limit(max(min_rows, SMALL_SET_ROWS)).count()
     split = rows.withColumn("split", _side(draw < held_out_share(row_count)))

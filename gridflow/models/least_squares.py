@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A column whose variation is below this share of its sum of squares varies by rounding alone.
@@ -11,35 +11,95 @@ _CONSTANT_BELOW = 1e-20
 _COLLINEAR_BELOW = 1e-10
 
 
-def fit_formula(
+def fit_ridge_formulas(
     rows: DataFrame,
     terms: Sequence[Column],
     target: Column,
-    within: str | None = None,
-    weight: Column | None = None,
-    ridge: float = 0.0,
-) -> Column:
-    """The weighted sum of ``terms`` that comes closest to ``target``. Without rows it is 0.
-
-    With ``within``, every value of that column has an intercept of its own, which the formula
-    leaves out; otherwise there is none. Constant terms get no weight and collinear ones share
-    theirs. ``ridge`` penalises the weights of the terms as scaled to unit length.
+    weight: Column,
+    ridges: Sequence[float],
+) -> list[Column]:
+    """For each ridge, the weighted sum of ``terms`` that comes closest to ``target``.
+
+    A ridge penalises the weights of the terms as scaled to unit length. Without rows the sum is 0.
     """
-    columns = [*terms, target]
-    if weight is not None:
-        columns = [column * F.sqrt(weight) for column in columns]
-    sums = sorted(_summed_products(rows, columns, within).collect())
+    columns = [column * F.sqrt(weight) for column in (*terms, target)]
+    sums = sorted(_summed_products(rows, columns, None).collect())[:-1]
     if not sums:
-        return F.lit(0.0)
-    products = np.array([row.products for row in sums[:-1]])
+        return [F.lit(0.0)] * len(ridges)
+    products, squares = np.array([row.products for row in sums]), [row.squares for row in sums]
+    return [_formula(terms, _solve(products, squares, ridge)) for ridge in ridges]
+
+
+def fit_with_categories(
+    rows: DataFrame, terms: Sequence[Column], target: Column, within: str, category: str
+) -> tuple[Column, dict[str | None, float]]:
+    """Fit ``target`` by ``terms``, one-hot ``category`` and an intercept for each ``within``.
+
+    Gives the weighted sum of the terms and the effect of each category; the intercepts are left
+    out. Constant columns get no weight and collinear ones share theirs. The one-hot columns are
+    never built: their products follow from how often a category occurs in a group.
+    """
+    columns = [*terms, target]
+    sums = sorted(_summed_products(rows, columns, within).collect())[:-1]
+    pairs = _category_products(rows, columns, within, category).collect()
+    own = sorted((row for row in pairs if row.name == row.other), key=lambda row: repr(row.name))
+    places = {row.name: place for place, row in enumerate(own)}
+    overlaps = np.zeros((len(own), len(own)))
+    for row in pairs:
+        overlaps[places[row.name], places[row.other]] = row.overlap
+    crossed = np.array([row.crossed for row in own])
+    products = np.block(
+        [[overlaps, crossed], [crossed[:, :-1].T, np.array([row.products for row in sums])]]
+    )
+    weights = _solve(products, [row.squares for row in (*own, *sums)]).tolist()
+    return _formula(terms, weights[len(own) :]), dict(zip(places, weights))
+
+
+def _solve(products: np.ndarray, squares: Sequence[float], ridge: float = 0.0) -> np.ndarray:
+    """Solve the normal equations, whose last column has the products with the target."""
     variation = products.diagonal()
-    varies = variation > _CONSTANT_BELOW * np.array([row.squares for row in sums[:-1]])
+    varies = variation > _CONSTANT_BELOW * np.array(squares)
     scale = varies / np.sqrt(np.where(varies, variation, 1.0))
-    system = products[:, :-1] * np.outer(scale, scale) + ridge * np.eye(len(terms))
-    weights = scale * np.linalg.lstsq(system, products[:, -1] * scale, rcond=_COLLINEAR_BELOW)[0]
+    system = products[:, :-1] * np.outer(scale, scale) + ridge * np.eye(len(scale))
+    return scale * np.linalg.lstsq(system, products[:, -1] * scale, rcond=_COLLINEAR_BELOW)[0]
+
+
+def _formula(terms: Sequence[Column], weights: Sequence[float]) -> Column:
     return sum((term * float(w) for term, w in zip(terms, weights, strict=True)), F.lit(0.0))
 
 
+def _category_products(
+    rows: DataFrame, columns: Sequence[Column], within: str, category: str
+) -> DataFrame:
+    """Products of one-hot columns, as deviations from the means of each group.
+
+    A row has the ``overlap`` of two categories that share a group. That of a category with itself
+    also has its products with ``columns``, in ``crossed``, and its sum of ``squares``.
+    """
+    group, count = Window.partitionBy(within), F.col("count")
+    cells = rows.groupBy(within, F.col(category).alias("name")).agg(
+        F.count("*").cast("double").alias("count"), F.array(*map(F.sum, columns)).alias("sums")
+    )
+    share = count / F.sum(count).over(group)
+    sums = [F.col("sums")[index] for index in range(len(columns))]
+    described = cells.select(
+        "name",
+        share.alias("share"),
+        F.array(*(total - share * F.sum(total).over(group) for total in sums)).alias("sums"),
+        F.collect_list(F.struct(F.col("name").alias("other"), count)).over(group).alias("cells"),
+    )
+    is_own = F.col("name").eqNullSafe(F.col("other")).cast("double")
+    return (
+        described.select("name", "share", "sums", F.inline("cells"))
+        .groupBy("name", "other")
+        .agg(
+            F.sum((is_own - F.col("share")) * count).alias("overlap"),
+            F.array(*(F.sum(is_own * total) for total in sums)).alias("crossed"),
+            F.sum(is_own * count).alias("squares"),
+        )
+    )
+
+
 def _summed_products(rows: DataFrame, columns: Sequence[Column], within: str | None) -> DataFrame:
     """For each column by ``index``, its ``products`` with all columns and its sum of ``squares``.
 

@@ -2,22 +2,19 @@
 
 A design matrix with a column for each district outgrows every solver. By the Frisch-Waugh-Lovell
 theorem the other coefficients are those of a regression on deviations from each district's mean,
-which is a system of a dozen equations. Each district's own coefficient is then its mean residual.
+which has one equation for each figure and zone type. A district's own coefficient is then its mean
+residual.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.models.features import NUMERIC, TARGET, CategoryLevels
-from gridflow.models.least_squares import fit_formula
-
-MAX_ZONE_COLUMNS = 32
-
-_CONVERGED_BELOW = 1e-5
+from gridflow.models.least_squares import fit_with_categories
 
 
 @dataclass(frozen=True)
@@ -35,41 +32,13 @@ class LinearLoadModel:
         return rows.drop("_effect")
 
 
-def fit_linear(
-    train: DataFrame, extra_terms: Sequence[Column] = (), max_zone_columns: int = MAX_ZONE_COLUMNS
-) -> LinearLoadModel:
-    """Fit the target to the features and any ``extra_terms``, with an intercept and no penalty.
-
-    Zone types are few and get a column each. Should there be more than ``max_zone_columns``, the
-    commonest get one and the effects of all are then refined in turn with those of the districts.
-    """
-    by_size = train.groupBy("zone_type").count().orderBy(F.desc("count"), "zone_type")
-    zones = [row.zone_type for row in by_size.take(max_zone_columns + 1)]
-    indicators = (F.col("zone_type").eqNullSafe(zone) for zone in zones[:max_zone_columns])
-    terms = [term.cast("double") for term in (*map(F.col, NUMERIC), *indicators, *extra_terms)]
-    model = _fit_within_districts(train, terms, F.col(TARGET))
-    return model if len(zones) <= max_zone_columns else _backfit_zones(train, terms, model)
-
-
-def _fit_within_districts(
-    train: DataFrame, terms: Sequence[Column], target: Column
-) -> LinearLoadModel:
-    formula = fit_formula(train, terms, target, within="district")
-    effects = CategoryLevels.fit(train, "district", F.avg(target - formula))
-    return LinearLoadModel(formula, [effects])
-
-
-def _backfit_zones(
-    train: DataFrame, terms: Sequence[Column], model: LinearLoadModel
-) -> LinearLoadModel:
-    residual = F.col(TARGET) - F.col("predicted")
-    last_error = math.inf
-    while True:
-        zones = CategoryLevels.fit(model.predict(train), "zone_type", F.avg(residual))
-        rest = F.col(TARGET) - F.col("zone_effect")
-        model = _fit_within_districts(zones.attach(train, "zone_effect"), terms, rest)
-        complete = LinearLoadModel(model.formula, [*model.effects, zones])
-        error, variance = complete.predict(train).agg(F.avg(residual**2), F.var_pop(TARGET)).first()
-        if last_error - error <= _CONVERGED_BELOW * max(error, _CONVERGED_BELOW * variance):
-            return complete
-        last_error = error
+def fit_linear(train: DataFrame, extra_terms: Sequence[Column] = ()) -> LinearLoadModel:
+    """Fit the target to the features and any ``extra_terms``, with an intercept and no penalty."""
+    terms = [term.cast("double") for term in (*map(F.col, NUMERIC), *extra_terms)]
+    formula, effects = fit_with_categories(train, terms, F.col(TARGET), "district", "zone_type")
+    levels = {"zone_type": pa.array(list(effects), pa.string()), "_level": list(effects.values())}
+    zones = CategoryLevels("zone_type", train.sparkSession.createDataFrame(pa.table(levels)), 0.0)
+    without_districts = LinearLoadModel(formula, [zones]).predict(train)
+    residual = F.avg(F.col(TARGET) - F.col("predicted"))
+    districts = CategoryLevels.fit(without_districts, "district", residual)
+    return LinearLoadModel(formula, [zones, districts])

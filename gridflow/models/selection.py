@@ -4,6 +4,7 @@ The models explain a cycle's energy from that same cycle's other figures, on a r
 metrics say how well they fit, not how well they foresee: ``backtest`` measures that.
 """
 
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from gridflow.models.features import TARGET
 from gridflow.models.holdout import held_out_rows, training_rows
 from gridflow.models.linear import fit_linear
-from gridflow.models.trees import fit_boosted, fit_forest
+from gridflow.models.trees import BOOSTING_STAGES, FOREST_DEPTH, TreeExamples
 from gridflow.operators.forecasts import error_metrics
 from gridflow.operators.joins import overall
 from gridflow.operators.model_log import MODEL_NAMES
@@ -31,10 +32,6 @@ class LoadModel(Protocol):
 
 Trainer = Callable[[DataFrame], LoadModel]
 
-TRAINERS: Mapping[str, Trainer] = dict(
-    zip(MODEL_NAMES, (fit_linear, fit_forest, fit_boosted), strict=True)
-)
-
 
 @dataclass(frozen=True)
 class Trial:
@@ -56,18 +53,40 @@ def scored_split(split: DataFrame, trainer: Trainer) -> DataFrame:
     )
 
 
-def run_trials(split: DataFrame, trainers: Mapping[str, Trainer] = TRAINERS) -> list[Trial]:
-    """Fit and evaluate every model on one split, all at once. An empty split gives no trials."""
-    train_rows = training_rows(split).count()
-    if train_rows == 0:
+def run_trials(
+    split: DataFrame,
+    forest_depth: int = FOREST_DEPTH,
+    boosting_stages: int = BOOSTING_STAGES,
+    at_once: bool = True,
+) -> list[Trial]:
+    """Fit and evaluate every model on one split. An empty split gives no trials.
+
+    Fitting them ``at_once`` is quicker, but then each one's timings include the load of the others.
+    The encoding that the tree models share is in nobody's timings.
+    """
+    train = training_rows(split)
+    if train.isEmpty():
         return []
-    trials = (partial(_trial, split, train_rows, *named) for named in trainers.items())
-    return concurrently(split.sparkSession, *trials)
+    examples = TreeExamples.of(train)
+    fits = (
+        partial(fit_linear, train),
+        partial(examples.fit_forest, depth=forest_depth),
+        partial(examples.fit_boosted, boosting_stages),
+    )
+    trials = [
+        partial(_trial, split, examples.row_count, name, fit)
+        for name, fit in zip(MODEL_NAMES, fits, strict=True)
+    ]
+    return concurrently(split.sparkSession, *trials) if at_once else [trial() for trial in trials]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
-    """The trial with the lowest held-out RMSE; the first of them on a tie."""
-    return min(trials, key=lambda trial: trial.metrics["rmse"] or 0.0)
+    """The trial with the lowest held-out RMSE; the first of them on a tie. Null is the highest."""
+
+    def error(trial: Trial) -> float:
+        return math.inf if trial.metrics["rmse"] is None else trial.metrics["rmse"]
+
+    return min(trials, key=error)
 
 
 def next_cycle_forecasts(features: DataFrame, model: LoadModel) -> DataFrame:
@@ -89,9 +108,9 @@ def next_cycle_forecasts(features: DataFrame, model: LoadModel) -> DataFrame:
     )
 
 
-def _trial(split: DataFrame, train_rows: int, name: str, trainer: Trainer) -> Trial:
+def _trial(split: DataFrame, train_rows: int, name: str, fit: Callable[[], LoadModel]) -> Trial:
     started = time.monotonic()
-    model = trainer(training_rows(split))
+    model = fit()
     fitted = time.monotonic()
     errors = model.predict(held_out_rows(split)).agg(
         *error_metrics(F.col(TARGET), F.col("predicted")),

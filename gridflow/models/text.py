@@ -6,14 +6,21 @@ from functools import cached_property
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    IndexToString,
+    Normalizer,
+    StringIndexerModel,
+)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.labels import constant_array
 from gridflow.functions.text import tokens, with_bigrams
 from gridflow.models.holdout import class_sizes, held_out_rows, in_training_layout, is_held_out
-from gridflow.models.softmax import class_probabilities, fit_softmax
 from gridflow.operators.joins import overall
 from gridflow.operators.news import term_frequencies
 from gridflow.session import checkpointed
@@ -21,10 +28,9 @@ from gridflow.session import checkpointed
 VOCABULARY_SIZE = 3_000
 MIN_TOKEN_LENGTH = 2
 L2_PENALTY = 1.0
+MAX_ITERATIONS = 1_000
 
-# A classifier holds a weight for every category and term, so categories must be a modest list.
-MAX_CATEGORIES = 1_000
-
+_TOLERANCE = 1e-4
 _TEXTS_WORTH_A_TASK = 2_500
 
 
@@ -54,7 +60,8 @@ class TfIdf:
         return cls(terms, document_counts, item_count)
 
     @cached_property
-    def _pipeline(self) -> PipelineModel:
+    def pipeline(self) -> PipelineModel:
+        """From ``terms`` to their ``counts`` and the ``unit`` vector of weights."""
         # The added 1 keeps a term that every text holds from being ignored.
         rarity = np.log((1 + self.item_count) / (1 + np.array(self.document_counts))) + 1
         stages = [
@@ -66,7 +73,7 @@ class TfIdf:
 
     def transform(self, items: DataFrame) -> DataFrame:
         """Add each item's vocabulary ``slots``, their ``counts`` and unit-length ``values``."""
-        return self._pipeline.transform(with_terms(items)).select(
+        return self.pipeline.transform(with_terms(items)).select(
             *items.columns,
             F.unwrap_udt("counts")["indices"].alias("slots"),
             F.unwrap_udt("counts")["values"].alias("counts"),
@@ -89,31 +96,29 @@ class TfIdf:
         )
 
 
-@dataclass(frozen=True)
-class NewsClassifier:
-    """A logistic regression of the category on TF-IDF weights."""
-
-    tfidf: TfIdf
-    categories: Sequence[str]
-    weights: np.ndarray
+# From ``terms`` to ``probability`` and ``predicted_category``.
+NewsClassifier = PipelineModel
 
 
 def fit_classifier(items: DataFrame) -> NewsClassifier | None:
-    """Learn ``category`` from ``text``. Without items there is no classifier."""
-    sizes = dict(class_sizes(items, "category").take(MAX_CATEGORIES + 1))
+    """Learn ``category`` from ``text`` by logistic regression. Without items there is no model."""
+    sizes = dict(class_sizes(items, "category").collect())
     if not sizes:
         return None
-    if len(sizes) > MAX_CATEGORIES:
-        raise ValueError(f"Cannot learn more than {MAX_CATEGORIES} categories")
     categories, item_count = sorted(sizes), sum(sizes.values())
-    tfidf = TfIdf.fit(items, item_count)
+    tfidf = TfIdf.fit(items, item_count).pipeline
     laid_out = in_training_layout(items, ["seq"], item_count, _TEXTS_WORTH_A_TASK)
-    label = F.array_position(constant_array(categories, "string"), F.col("category")) - 1
-    examples = tfidf.transform(laid_out).select("slots", "values", label.alias("label"))
-    # Two classes share one decision boundary, each holding half of its weights.
-    penalty = 2 * L2_PENALTY if len(categories) == 2 else L2_PENALTY
-    weights = fit_softmax(examples, len(tfidf.terms), len(categories), penalty)
-    return NewsClassifier(tfidf, categories, weights)
+    labels = StringIndexerModel.from_labels(categories, "category", "label")
+    examples = labels.transform(tfidf.transform(with_terms(laid_out))).select("unit", "label")
+    regression = LogisticRegression(
+        featuresCol="unit",
+        regParam=L2_PENALTY / item_count,
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=_TOLERANCE,
+    ).fit(checkpointed(examples))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
+    return PipelineModel([*tfidf.stages, regression, names])
 
 
 def classified(items: DataFrame, classifier: NewsClassifier | None) -> DataFrame:
@@ -123,18 +128,9 @@ def classified(items: DataFrame, classifier: NewsClassifier | None) -> DataFrame
     """
     if classifier is None:
         return items.limit(0).selectExpr("*", "'' AS predicted_category", "0D AS confidence")
-    probabilities = class_probabilities(classifier.weights, F.col("slots"), F.col("values"))
-    confidence = F.array_max("probabilities")
-    likeliest = F.array_position("probabilities", confidence) - 1
-    return (
-        classifier.tfidf.transform(items)
-        .withColumn("probabilities", probabilities)
-        .select(
-            *items.columns,
-            constant_array(classifier.categories, "string")[likeliest].alias("predicted_category"),
-            confidence.alias("confidence"),
-        )
-    )
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    scored = classifier.transform(with_terms(items))
+    return scored.select(*items.columns, "predicted_category", confidence)
 
 
 def class_metrics(split: DataFrame, classifier: NewsClassifier | None) -> DataFrame:

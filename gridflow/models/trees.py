@@ -83,28 +83,37 @@ class TreeLoadModel:
         return scored.select(*rows.columns, F.col("prediction").alias("predicted"))
 
 
-def fit_forest(
-    train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH
-) -> TreeLoadModel:
-    """Fit a random forest in which every split may use every feature."""
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all")
-    return _fit(forest, train, _FOREST_ROWS_WORTH_A_TASK)
-
-
-def fit_boosted(train: DataFrame, stages: int = BOOSTING_STAGES) -> TreeLoadModel:
-    """Fit gradient-boosted trees on squared error."""
-    boosting = GBTRegressor(maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=LEARNING_RATE)
-    return _fit(boosting, train, _BOOSTING_ROWS_WORTH_A_TASK)
-
-
-def _fit(estimator: Estimator, train: DataFrame, rows_worth_a_task: int) -> TreeLoadModel:
-    row_count = train.count()
-    encoder = TreeEncoder.fit(train, row_count)
-    vectors = in_training_layout(encoder.encode(train), DISTRICT_KEY, row_count, rows_worth_a_task)
-    estimator.setParams(
-        labelCol=TARGET, maxBins=_QUANTILE_BINS, maxMemoryInMB=_STATISTICS_MB, seed=SEED
-    )
-    return TreeLoadModel(encoder, estimator.fit(checkpointed(vectors.select("features", TARGET))))
+@dataclass(frozen=True)
+class TreeExamples:
+    """Training rows that have been encoded once, for any number of tree models."""
+
+    encoder: TreeEncoder
+    vectors: DataFrame
+    row_count: int
+
+    @classmethod
+    def of(cls, train: DataFrame) -> "TreeExamples":
+        row_count = train.count()
+        encoder = TreeEncoder.fit(train, row_count)
+        vectors = encoder.encode(train).select(*DISTRICT_KEY, "features", TARGET)
+        return cls(encoder, checkpointed(vectors), row_count)
+
+    def fit_forest(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> TreeLoadModel:
+        """Fit a random forest in which every split may use every feature."""
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all")
+        return self._fit(forest, _FOREST_ROWS_WORTH_A_TASK)
+
+    def fit_boosted(self, stages: int = BOOSTING_STAGES) -> TreeLoadModel:
+        """Fit gradient-boosted trees on squared error."""
+        boosting = GBTRegressor(maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=LEARNING_RATE)
+        return self._fit(boosting, _BOOSTING_ROWS_WORTH_A_TASK)
+
+    def _fit(self, estimator: Estimator, rows_worth_a_task: int) -> TreeLoadModel:
+        vectors = in_training_layout(self.vectors, DISTRICT_KEY, self.row_count, rows_worth_a_task)
+        estimator.setParams(
+            labelCol=TARGET, maxBins=_QUANTILE_BINS, maxMemoryInMB=_STATISTICS_MB, seed=SEED
+        )
+        return TreeLoadModel(self.encoder, estimator.fit(vectors))
 
 
 def _with_levels(rows: DataFrame, levels: Sequence[CategoryLevels]) -> DataFrame:

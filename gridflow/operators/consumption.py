@@ -72,6 +72,27 @@ def merge_load_totals(totals: DataFrame) -> DataFrame:
     )
 
 
+def alert_totals(readings: DataFrame) -> DataFrame:
+    """Just the totals that an alert shows, by cycle and district.
+
+    Picking a text in an aggregate makes Spark sort its input. So readings are totalled with their
+    zone type as a key, and only those totals are sorted to find the type that arrived last.
+    """
+    by_zone = complete(readings).groupBy(*ZONE_KEY).agg(
+        F.sum("energy_consumption").alias("total_energy_consumption"),
+        F.avg("voltage").alias("avg_voltage"),
+        F.count("*").alias("total_meters"),
+        *fault_counts(),
+        F.max("received_at").alias("last_received_at"),
+    )
+    sums = ("total_energy_consumption", "total_meters", *_FAULT_COUNTS)
+    return by_zone.groupBy(*DISTRICT_KEY).agg(
+        *_last_described(["zone_type"], "last_received_at"),
+        _merged_mean("avg_voltage", "total_meters"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+
+
 def described_totals(flagged: DataFrame) -> DataFrame:
     """Load totals for each description that a district's readings give of it in a cycle."""
     return load_totals(flagged, (*DISTRICT_KEY, *DESCRIPTION))

@@ -13,7 +13,7 @@ from gridflow.operators.districts import highest_cycle, series
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import most_recent, with_position
-from gridflow.operators.risk import NORMAL, district_status, risk_alerts
+from gridflow.operators.risk import FAULT_SHARE, NORMAL, district_status, risk_alerts
 
 HEATMAP_ROWS = 100
 ALERT_FEED_LENGTH = 300
@@ -37,10 +37,12 @@ def ranked(districts: DataFrame, measure: str = _ENERGY, per: str = "cycle_id")
     return with_position(districts, [F.desc_nulls_last(measure), "district"], [per])
 
 
-def headline_figures(districts: DataFrame, ledger: DataFrame) -> DataFrame:
+def headline_figures(
+    districts: DataFrame, ledger: DataFrame, fault_share: float = FAULT_SHARE
+) -> DataFrame:
     """Each cycle's energy, meters, unweighted mean voltage, districts at risk and status."""
     figures = districts.groupBy("cycle_id").agg(
-        *_load_figures(), F.count_if(district_status() != NORMAL).alias("risk_count")
+        *_load_figures(), F.count_if(district_status(fault_share) != NORMAL).alias("risk_count")
     )
     return with_cycle_status(figures.withColumnRenamed(_ENERGY, "total_energy"), ledger)
 
@@ -93,7 +95,7 @@ def voltage_series(districts: DataFrame) -> DataFrame:
     )
 
 
-def alert_lines(districts: DataFrame) -> DataFrame:
+def alert_lines(districts: DataFrame, fault_share: float = FAULT_SHARE) -> DataFrame:
     """The rows at risk, each with a one-line ``summary``. Null figures show as 0."""
 
     def figure(label: str, name: str, unit: str) -> Column:
@@ -106,7 +108,7 @@ def alert_lines(districts: DataFrame) -> DataFrame:
         figure("Consumption", _ENERGY, "kWh"),
         figure("Voltage", "avg_voltage", "V"),
     )
-    return risk_alerts(districts).withColumn("summary", summary)
+    return risk_alerts(districts, fault_share).withColumn("summary", summary)
 
 
 def alert_feed(districts: DataFrame, length: int = ALERT_FEED_LENGTH) -> DataFrame:

@@ -13,7 +13,7 @@ from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import overall
 from gridflow.operators.ordering import ARRIVAL_ORDER, newest_per_key
-from gridflow.operators.risk import NORMAL, VOLTAGE_BAND, district_status, risk_alerts
+from gridflow.operators.risk import FAULT_SHARE, NORMAL, VOLTAGE_BAND, district_status, risk_alerts
 from gridflow.operators.temporal import with_run
 
 _STATE_FIGURES = [
@@ -35,7 +35,9 @@ def highest_cycle(reports: DataFrame) -> Column:
     return overall(with_values(reports, *DISTRICT_KEY), F.max("cycle_id"))
 
 
-def latest_states(reports: DataFrame, low_voltage: float = VOLTAGE_BAND[0]) -> DataFrame:
+def latest_states(
+    reports: DataFrame, low_voltage: float = VOLTAGE_BAND[0], fault_share: float = FAULT_SHARE
+) -> DataFrame:
     """Each district's newest report of its highest cycle, with null figures as 0.
 
     A state is ``anomalous`` if its voltage is low, any meter saw a drop or it is at risk.
@@ -51,7 +53,7 @@ def latest_states(reports: DataFrame, low_voltage: float = VOLTAGE_BAND[0]) -> D
     return (
         latest.select("district", "cycle_id", *_STATE_FIGURES)
         .fillna(0, _STATE_FIGURES)
-        .withColumn("district_status", district_status())
+        .withColumn("district_status", district_status(fault_share))
         .withColumn("anomalous", anomalous)
     )
 

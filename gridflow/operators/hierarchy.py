@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.functions.exact import exact_mean, exact_sum, percent
+from gridflow.functions.exact import exact_mean, exact_ratio, exact_sum, percent
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import newest_per_key, top_per_key
 from gridflow.operators.readings import billable, fault_counts, meter_level
 from gridflow.operators.risk import capacity, concentrator_status, with_capacity
-from gridflow.schemas import PLACE
+from gridflow.schemas import FAULT_COUNTS, PLACE
 
 DISTRIBUTOR_KEY = ("cycle_id", "distributor_id")
 CONCENTRATOR_KEY = ("cycle_id", "concentrator_id")
@@ -24,29 +24,39 @@ FEEDER_KEY = (*CONCENTRATOR_KEY, "distributor_id")
 ENERGY_PLACES = 4
 MEAN_PLACES = 2
 
-_DISTRICT_FIELDS = ("city", "district", "zone_type", "latitude", "longitude")
+DISTRICT_FIELDS = ("city", "district", "zone_type", "latitude", "longitude")
 _ENERGY = "total_energy_consumption"
+_MEANS = ("voltage", "current")
 
 
 def to_distributors(readings: DataFrame, keys: Sequence[str] = DISTRIBUTOR_KEY) -> DataFrame:
-    """Roll readings up by ``keys``. Every reading counts; null measures are skipped."""
+    """Roll readings up by ``keys``. Every reading counts; null measures are skipped.
+
+    Picking a text in an aggregate makes Spark sort its input. So readings are totalled with their
+    description as part of the key, and only those totals are sorted to find the last one known.
+    """
 
     def last_known(name: str) -> Column:
         return F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name)
 
-    described = [name for name in ("city", *PLACE) if name not in keys]
-    return (
-        with_values(meter_level(readings), *keys)
-        .groupBy(*keys)
-        .agg(
-            F.lit("distributor").alias("level"),
-            *map(last_known, described),
-            F.round(exact_sum(F.col("energy_consumption")), ENERGY_PLACES).alias(_ENERGY),
-            exact_mean(F.col("voltage"), places=MEAN_PLACES).alias("avg_voltage"),
-            exact_mean(F.col("current"), places=MEAN_PLACES).alias("avg_current"),
-            F.count("*").alias("total_meters"),
-            *fault_counts(),
-        )
+    def mean(name: str) -> Column:
+        total, count = exact_sum(F.col(name)), F.sum(f"{name}_count")
+        return exact_ratio(total, count, MEAN_PLACES).alias(f"avg_{name}")
+
+    described = [name for name in ("city", *PLACE) if name in readings.drop(*keys).columns]
+    parts = with_values(meter_level(readings), *keys).groupBy(*keys, *described).agg(
+        F.max("seq").alias("seq"),
+        *(exact_sum(F.col(name)).alias(name) for name in ("energy_consumption", *_MEANS)),
+        *(F.count(name).alias(f"{name}_count") for name in _MEANS),
+        F.count("*").alias("total_meters"),
+        *fault_counts(),
+    )
+    return parts.groupBy(*keys).agg(
+        F.lit("distributor").alias("level"),
+        *map(last_known, described),
+        F.round(exact_sum(F.col("energy_consumption")), ENERGY_PLACES).alias(_ENERGY),
+        *map(mean, _MEANS),
+        *(F.sum(name).alias(name) for name in ("total_meters", *FAULT_COUNTS)),
     )
 
 
@@ -69,8 +79,8 @@ def to_registered_concentrators(distributors: DataFrame, district_registry: Data
 def described_by_registry(rows: DataFrame, district_registry: DataFrame) -> DataFrame:
     """Take the district's fields and its ``factor`` from the concentrator's registry entry."""
     entries = top_per_key(district_registry, ["concentrator_id"], ["district"], 1)
-    described = entries.select("concentrator_id", *_DISTRICT_FIELDS, "factor")
-    return lookup_join(rows.drop(*_DISTRICT_FIELDS), described, ["concentrator_id"])
+    described = entries.select("concentrator_id", *DISTRICT_FIELDS, "factor")
+    return lookup_join(rows.drop(*DISTRICT_FIELDS), described, ["concentrator_id"])
 
 
 def reconcile(distributor_reports: DataFrame, readings: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def _concentrator_totals(distributors: DataFrame) -> DataFrame:
     def meter_weighted(name: str) -> Column:
         return exact_mean(F.col(name), F.col("total_meters"), MEAN_PLACES).alias(name)
 
-    described = [name for name in _DISTRICT_FIELDS if name in distributors.columns]
+    described = [name for name in DISTRICT_FIELDS if name in distributors.columns]
     return distributors.groupBy(*CONCENTRATOR_KEY).agg(
         F.lit("concentrator").alias("level"),
         *(F.min_by(name, "distributor_id").alias(name) for name in described),

@@ -14,6 +14,7 @@ from gridflow.operators.districts import latest_states
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
 from gridflow.operators.ordering import most_recent, newest_per_key, top_per_key
+from gridflow.operators.risk import FAULT_SHARE
 from gridflow.operators.temporal import as_of_join, totals_around
 
 REPORT_KEY = ("title", "district")
@@ -66,9 +67,11 @@ def with_risk_score(items: DataFrame, category: str = "category") -> DataFrame:
     return items.withColumn("risk_score", F.round(base * weight, 4))
 
 
-def with_latest_state(items: DataFrame, district_reports: DataFrame) -> DataFrame:
+def with_latest_state(
+    items: DataFrame, district_reports: DataFrame, fault_share: float = FAULT_SHARE
+) -> DataFrame:
     """Attach each district's latest state and whether it shows a physical anomaly."""
-    states = latest_states(district_reports).selectExpr(
+    states = latest_states(district_reports, fault_share=fault_share).selectExpr(
         "district",
         "avg_voltage AS latest_avg_voltage",
         "voltage_drop_count AS latest_voltage_drop_count",
@@ -107,11 +110,14 @@ def distinct_reports(items: DataFrame) -> DataFrame:
 
 def feed(items: DataFrame, length: int = FEED_LENGTH) -> DataFrame:
     """The newest distinct reports, numbered from 1, with their risk and a one-line summary."""
+    newest = with_risk_score(most_recent(distinct_reports(items), length))
+    return newest.withColumn("summary", report_line("category"))
+
+
+def report_line(category: str) -> Column:
+    """A scored report in one line, going by the named category column."""
     risk = F.concat(F.lit("Risk="), two_decimals(F.col("risk_score")))
-    summary = summary_line(F.col("district"), F.col("category"), risk, F.col("title"))
-    return with_risk_score(most_recent(distinct_reports(items), length)).withColumn(
-        "summary", summary
-    )
+    return summary_line(F.col("district"), F.col(category), risk, F.col("title"))
 
 
 def term_frequencies(items: DataFrame, terms: Column, by: Sequence[str] = ()) -> DataFrame:

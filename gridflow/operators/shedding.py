@@ -7,35 +7,35 @@ from gridflow.functions.exact import compare_percent, exact_mean
 from gridflow.functions.labels import look_up
 from gridflow.operators.filters import with_values
 from gridflow.operators.joins import lookup_join
-from gridflow.operators.ordering import running_totals, top_per_key
+from gridflow.operators.ordering import newest_per_key, running_totals, top_per_key
 from gridflow.operators.risk import SATURATION_BAND
+from gridflow.session import checkpointed
 
-# Businesses are shed first, other premises next and homes only as a last resort.
-SHED_PRIORITY = {"Commercial": 1, "Residential": 3}
-OTHER_SHED_PRIORITY = 2
+# Industry that has agreed to it is shed first, and homes only as a last resort. Customers of any
+# other class, such as essential ones, or of no known class are never shed.
+SHED_PRIORITY = {"voluntary_industrial": 1, "commercial": 2, "tertiary": 3, "residential": 4}
 
-# A district's queue is matched in bands of load, so a warning meets few meters it does not need.
-_BANDS = 50
 
-
-def shedding_queue(billable: DataFrame) -> DataFrame:
+def shedding_queue(billable: DataFrame, accounts: DataFrame) -> DataFrame:
     """Line up each district's meters by priority, then by load, so few customers are affected.
 
-    A meter belongs to the district and zone type it mostly reports. ``share`` is its part of the
-    district's usual load, and ``share_ahead`` that of all the meters before it in the queue.
+    A meter belongs to the district it mostly reports and the class of its newest account. ``share``
+    is its part of the district's usual load, and ``share_ahead`` that of the meters before it.
     """
     claims = (
         with_values(billable, "district")
-        .groupBy("meter_id", "district", "zone_type")
+        .groupBy("meter_id", "district")
         .agg(
             F.count("*").alias("readings"),
             exact_mean(F.col("energy_consumption")).alias("usual_energy"),
         )
     )
+    placed = top_per_key(claims, ["meter_id"], [F.desc("readings"), "district"], 1)
+    classes = newest_per_key(accounts, ["meter_id"]).select("meter_id", "customer_class")
+    customers = checkpointed(placed.join(classes, "meter_id", "left"))
     meters = (
-        top_per_key(claims, ["meter_id"], [F.desc("readings"), "district", "zone_type"], 1)
-        .where(F.col("usual_energy") > 0)
-        .withColumn("priority", look_up(F.col("zone_type"), SHED_PRIORITY, OTHER_SHED_PRIORITY))
+        customers.withColumn("priority", look_up(F.col("customer_class"), SHED_PRIORITY, 0))
+        .where((F.col("priority") > 0) & (F.col("usual_energy") > 0))
         .withColumns({"shed_order": F.lit(1).cast("bigint"), "so_far": F.col("usual_energy")})
     )
     queue = running_totals(
@@ -44,12 +44,12 @@ def shedding_queue(billable: DataFrame) -> DataFrame:
         ["priority", F.desc("usual_energy"), "meter_id"],
         {"shed_order": F.sum, "so_far": F.sum},
     )
-    totals = queue.groupBy("district").agg(F.sum("usual_energy").alias("district_energy"))
+    totals = customers.groupBy("district").agg(F.sum("usual_energy").alias("district_energy"))
     return lookup_join(queue, totals, ["district"]).selectExpr(
         "district",
         "shed_order",
         "meter_id",
-        "zone_type",
+        "customer_class",
         "usual_energy / district_energy AS share",
         "greatest(so_far - usual_energy, 0) / district_energy AS share_ahead",
     )
@@ -58,26 +58,27 @@ def shedding_queue(billable: DataFrame) -> DataFrame:
 def shedding_plan(
     warnings: DataFrame, queue: DataFrame, target_percent: float = SATURATION_BAND[0]
 ) -> DataFrame:
-    """For each warning, the shortest head of the queue that brings the load down to the target."""
+    """For each warning, the shortest head of the queue that brings the load down to the target.
+
+    The warnings are those of one cycle. Where the whole queue is not enough, ``percent_after`` of
+    its last meter stays above the target.
+    """
     predicted, capacity = F.col("predicted_consumption"), F.col("capacity")
     needs = (
         warnings.where(compare_percent(predicted, capacity, target_percent) > 0)
         .select("predicted_cycle_id", "district", "predicted_consumption", "predicted_percent")
         .withColumn("share_needed", 1 - target_percent / F.col("predicted_percent"))
-        .withColumn("last_band", F.floor(F.col("share_needed") * _BANDS))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), "last_band")))
     )
     share_left = F.greatest(1 - F.col("share_ahead") - F.col("share"), F.lit(0.0))
     return (
-        queue.withColumn("band", F.floor(F.col("share_ahead") * _BANDS))
-        .join(needs, ["district", "band"])
+        queue.join(needs, "district")
         .where(F.col("share_ahead") < F.col("share_needed"))
         .select(
             "predicted_cycle_id",
             "district",
             "shed_order",
             "meter_id",
-            "zone_type",
+            "customer_class",
             (F.col("share") * predicted).alias("shed_energy"),
             "predicted_percent",
             (share_left * F.col("predicted_percent")).alias("percent_after"),

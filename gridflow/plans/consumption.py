@@ -8,7 +8,9 @@ from gridflow.inputs import district_rows, read_input
 from gridflow.operators import consumption, districts, hierarchy, incidents, risk
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.filters import with_values
-from gridflow.operators.readings import failed_checks, flagged
+from gridflow.operators.hierarchy import DISTRICT_FIELDS
+from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits, failed_checks, flagged
+from gridflow.operators.risk import FAULT_SHARE
 from gridflow.schemas import CONCENTRATOR_TOPIC, DISTRIBUTOR_TOPIC, FAULT_COUNTS, LOAD_FIGURES
 from gridflow.session import checkpointed
 from gridflow.sources.messages import encode
@@ -28,10 +30,15 @@ _CONCENTRATOR_COLUMNS = (
 )
 
 
-def district_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_consumption(
+    spark: SparkSession,
+    data_dir: str,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    fault_share: float = FAULT_SHARE,
+) -> DataFrame:
     """Backfill each district's load, faults, quality score and risk status for every cycle."""
-    totals = consumption.described_totals(flagged(read_input(spark, data_dir, "meter_readings")))
-    return consumption.assessed(totals).select(
+    readings = flagged(read_input(spark, data_dir, "meter_readings"), limits)
+    return consumption.assessed(consumption.described_totals(readings), fault_share).select(
         "cycle_id",
         "city",
         "district",
@@ -52,11 +59,14 @@ def district_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_district_consumption(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Total district load from one valid reading per meter and cycle; quarantine invalid ones."""
     readings = read_input(spark, data_dir, "meter_readings")
-    checked = flagged(readings)
+    checked = flagged(readings, limits)
     invalid = checked.where(F.col("invalid_record") == 1).select(
         *readings.columns, failed_checks().alias("failed_checks")
     )
@@ -64,10 +74,12 @@ def clean_district_consumption(
     return consumption.clean_totals(checked)
 
 
-def district_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_alerts(
+    spark: SparkSession, data_dir: str, fault_share: float = FAULT_SHARE
+) -> DataFrame:
     """Raise a voltage or overload alert for every cycle and district at risk."""
-    totals = consumption.load_totals(flagged(read_input(spark, data_dir, "meter_readings")))
-    return risk.risk_alerts(totals).select(
+    totals = consumption.alert_totals(read_input(spark, data_dir, "meter_readings"))
+    return risk.risk_alerts(totals, fault_share).select(
         *DISTRICT_KEY,
         "alert_type",
         "zone_type",
@@ -99,7 +111,7 @@ def hierarchy_rollup_job(
     measured = with_values(
         read_input(spark, data_dir, "meter_readings"), "energy_consumption", "voltage", "current"
     )
-    rollup = hierarchy.to_distributors(measured, hierarchy.FEEDER_KEY)
+    rollup = hierarchy.to_distributors(measured.drop(*DISTRICT_FIELDS), hierarchy.FEEDER_KEY)
     distributors = checkpointed(rollup.select("level", *hierarchy.FEEDER_KEY, *LOAD_FIGURES))
     concentrators = checkpointed(hierarchy.to_registered_concentrators(distributors, registry))
     levels = {

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.inputs import read_input
 from gridflow.models import fraud, profiles
-from gridflow.operators import customers
+from gridflow.operators import customers, tariffs
+from gridflow.operators.forecasts import last_writes
 from gridflow.operators.readings import billable
 from gridflow.sources.tables import Warehouse
 
@@ -30,6 +31,14 @@ def anonymous_load_export(
     return Warehouse(spark, output).publish("anonymous_load", export)
 
 
+def dynamic_tariff_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a tariff band per district and cycle, and break each meter's use down by band."""
+    forecasts = last_writes(read_input(spark, data_dir, "forecast_log"))
+    bands = tariffs.band_schedule(forecasts, read_input(spark, data_dir, "district_registry"))
+    schedule = Warehouse(spark, output).publish("tariff_schedule", bands)
+    return tariffs.consumption_by_band(_billable(spark, data_dir), schedule)
+
+
 def load_profile_clusters(
     spark: SparkSession, data_dir: str, clusters: int = profiles.CLUSTERS
 ) -> DataFrame:

@@ -11,8 +11,8 @@ from gridflow.operators import dashboard
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.districts import current_rows, highest_cycle, latest_states
 from gridflow.operators.forecasts import last_writes, with_forecast
-from gridflow.operators.risk import district_status
-from gridflow.schemas import LOAD_FIGURES
+from gridflow.operators.risk import FAULT_SHARE, district_status
+from gridflow.schemas import ARRIVAL, LOAD_FIGURES
 from gridflow.session import checkpointed, concurrently
 from gridflow.sources.tables import Warehouse
 
@@ -24,6 +24,7 @@ def dashboard_refresh_job(
     cycle: int | None = None,
     districts: Sequence[str] | None = None,
     heatmap_rows: int = dashboard.HEATMAP_ROWS,
+    fault_share: float = FAULT_SHARE,
 ) -> DataFrame:
     """Refresh the control room's tables and return the cycle's snapshot, ranked by energy.
 
@@ -36,16 +37,16 @@ def dashboard_refresh_job(
         (cycle,) = spark.range(1).select(highest_cycle(reports)).first()
     of_cycle = checkpointed(current_rows(reports).where(F.col("cycle_id") == cycle))
     selected = dashboard.of_districts(of_cycle, districts)
-    history = current_rows(dashboard.of_districts(reports, districts)).join(
-        selected, "district", "left_semi"
-    )
+    charted = (*DISTRICT_KEY, *ARRIVAL, "avg_voltage", "total_energy_consumption")
+    history = current_rows(dashboard.of_districts(reports, districts)).select(*charted)
+    history = checkpointed(history.join(selected, "district", "left_semi"))
     forecast_log = read_input(spark, data_dir, "forecast_log")
     forecasts = last_writes(forecast_log.where(F.col("predicted_cycle_id") == cycle))
     tables = {
-        "snapshot": _snapshot(selected, ledger, forecasts),
-        "kpis": dashboard.headline_figures(selected, ledger),
+        "snapshot": _snapshot(selected, ledger, forecasts, fault_share),
+        "kpis": dashboard.headline_figures(selected, ledger, fault_share),
         "zones": dashboard.zone_shares(selected),
-        "alerts": dashboard.alert_lines(of_cycle),
+        "alerts": dashboard.alert_lines(of_cycle, fault_share),
         "voltage_history": dashboard.voltage_series(history),
         "heatmap": dashboard.minute_heatmap(history, heatmap_rows),
     }
@@ -117,7 +118,9 @@ def selector_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selector_choices(read_input(spark, data_dir, "district_reports"))
 
 
-def _snapshot(selected: DataFrame, ledger: DataFrame, forecasts: DataFrame) -> DataFrame:
+def _snapshot(
+    selected: DataFrame, ledger: DataFrame, forecasts: DataFrame, fault_share: float
+) -> DataFrame:
     described = dashboard.with_cycle_status(dashboard.ranked(selected), ledger)
     return with_forecast(described, forecasts).select(
         "district",
@@ -127,7 +130,7 @@ def _snapshot(selected: DataFrame, ledger: DataFrame, forecasts: DataFrame) -> D
         "latitude",
         "longitude",
         *LOAD_FIGURES,
-        district_status().alias("district_status"),
+        district_status(fault_share).alias("district_status"),
         "cycle_status",
         "predicted_consumption",
     )

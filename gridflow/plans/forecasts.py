@@ -62,10 +62,23 @@ def predictive_saturation_alerts(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def load_shedding_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the customers to shed, in order of priority, to bring each forecast back to green."""
-    queue = shedding.shedding_queue(billable(read_input(spark, data_dir, "meter_readings")))
-    return shedding.shedding_plan(_warnings(spark, data_dir), queue)
+def load_shedding_plan(spark: SparkSession, data_dir: str, cycle: int | None = None) -> DataFrame:
+    """Choose the customers to shed, in order of priority, to bring a cycle's forecasts to green.
+
+    By default that is the furthest cycle that has been forecast.
+    """
+    log = read_input(spark, data_dir, "forecast_log")
+    if cycle is not None:
+        log = log.where(F.col("predicted_cycle_id") == cycle)
+    chosen = forecasts.furthest_cycle(log)
+    warnings = forecasts.saturation_warnings(
+        forecasts.last_writes(chosen), read_input(spark, data_dir, "district_registry")
+    )
+    queue = shedding.shedding_queue(
+        billable(read_input(spark, data_dir, "meter_readings")),
+        read_input(spark, data_dir, "meter_accounts"),
+    )
+    return shedding.shedding_plan(warnings, queue)
 
 
 def model_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from gridflow.inputs import district_rows, read_input
 from gridflow.models import text
 from gridflow.models.holdout import MIN_TEXTS, stratified_split, training_rows
 from gridflow.operators import news
+from gridflow.operators.risk import FAULT_SHARE
 from gridflow.session import checkpointed, spread
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.news import NEWS_REPORTS, store_classifier_metrics
@@ -51,7 +52,11 @@ def news_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def news_risk_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_items: int = MIN_TEXTS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_items: int = MIN_TEXTS,
+    fault_share: float = FAULT_SHARE,
 ) -> DataFrame:
     """Train the classifier, score each report's risk and relate it to its district's latest state.
 
@@ -67,11 +72,13 @@ def news_risk_job(
         store_classifier_metrics(warehouse, metrics, fitted - started, time.monotonic() - fitted)
         items = news.distinct_reports(_items(spark, data_dir))
         scored = news.with_risk_score(text.classified(items, classifier), "predicted_category")
-        reports = news.with_latest_state(scored, read_input(spark, data_dir, "district_reports"))
+        states = read_input(spark, data_dir, "district_reports")
+        reports = news.with_latest_state(scored, states, fault_share)
         warehouse.keyed(NEWS_REPORTS).upsert_changed(
             reports.withColumn("original_category", F.col("category"))
         )
-    return warehouse.keyed(NEWS_REPORTS).read().drop("description", "text", NEWS_REPORTS.stamp)
+    stored = warehouse.keyed(NEWS_REPORTS).read()
+    return stored.drop("description", "text", "received_at", NEWS_REPORTS.stamp)
 
 
 def news_risk_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

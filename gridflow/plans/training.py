@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.inputs import district_rows, read_input
-from gridflow.models import backtest
+from gridflow.models import backtest, day_ahead
 from gridflow.models.features import TARGET, delivered_power, feature_table, one_hot_encoded
 from gridflow.models.holdout import MIN_LOAD_ROWS, random_split
 from gridflow.models.linear import fit_linear
 from gridflow.models.selection import best_trial, next_cycle_forecasts, run_trials, scored_split
-from gridflow.models.trees import fit_boosted, fit_forest
+from gridflow.models.trees import BOOSTING_STAGES, FOREST_DEPTH, TreeExamples
 from gridflow.operators.consumption import DISTRICT_KEY, assessed, load_totals
 from gridflow.operators.forecasts import compared, last_writes
 from gridflow.operators.joins import overall
-from gridflow.operators.readings import flagged
-from gridflow.schemas import Schema, empty_frame, literal_frame
+from gridflow.operators.readings import DEFAULT_LIMITS, ReadingLimits, flagged
+from gridflow.operators.risk import FAULT_SHARE
+from gridflow.schemas import LOAD_FIGURES, Schema, empty_frame, literal_frame
 from gridflow.session import checkpointed
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import (
@@ -78,19 +79,31 @@ def linear_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_split(_split_features(spark, data_dir), fit_linear)
 
 
-def forest_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_load_model(
+    spark: SparkSession, data_dir: str, forest_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Fit a random forest to district load, and score training and held-out rows."""
-    return scored_split(_split_features(spark, data_dir), fit_forest)
+    split = _split_features(spark, data_dir)
+    return scored_split(split, lambda train: TreeExamples.of(train).fit_forest(depth=forest_depth))
 
 
-def boosted_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosted_load_model(
+    spark: SparkSession, data_dir: str, boosting_stages: int = BOOSTING_STAGES
+) -> DataFrame:
     """Fit gradient-boosted trees to district load, and score training and held-out rows."""
-    return scored_split(_split_features(spark, data_dir), fit_boosted)
+    split = _split_features(spark, data_dir)
+    return scored_split(split, lambda train: TreeExamples.of(train).fit_boosted(boosting_stages))
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    forest_depth: int = FOREST_DEPTH,
+    boosting_stages: int = BOOSTING_STAGES,
+) -> DataFrame:
     """Compare the three load models on one held-out set by error and time, and pick the best."""
-    trials = run_trials(_split_features(spark, data_dir))
+    split = _split_features(spark, data_dir)
+    trials = run_trials(split, forest_depth, boosting_stages, at_once=False)
     rows = [
         {"model_name": trial.name, "is_best": trial is best_trial(trials), **trial.metrics}
         for trial in trials
@@ -99,15 +112,22 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, min_rows: int = MIN_LOAD_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_rows: int = MIN_LOAD_ROWS,
+    forest_depth: int = FOREST_DEPTH,
+    boosting_stages: int = BOOSTING_STAGES,
 ) -> DataFrame:
     """Train three load models and forecast every district's next cycle with the best.
 
     Stores the run's metrics, the current best model, the forecasts, and the errors of all stored
     forecasts whose load has since been measured. Below ``min_rows`` it stores nothing.
     """
-    split = _split_features(spark, data_dir, min_rows)
-    trials = run_trials(split)
+    needed = (*DISTRICT_KEY, "zone_type", *LOAD_FIGURES, "received_at")
+    history = checkpointed(district_rows(spark, data_dir).select(*needed))
+    split = random_split(feature_table(history), DISTRICT_KEY, min_rows)
+    trials = run_trials(split, forest_depth, boosting_stages)
     if not trials:
         return empty_frame(spark, _NEW_FORECASTS)
     best = best_trial(trials)
@@ -119,18 +139,22 @@ def forecast_job(
     stored = warehouse.keyed(FORECASTS)
     stored.upsert(last_writes(read_input(spark, data_dir, "forecast_log")), "opening")
     store_forecasts(warehouse, forecasts)
-    errors = compared(district_rows(spark, data_dir), stored.read())
+    errors = compared(history, stored.read())
     warehouse.keyed(COMPARISONS).upsert_changed(errors)
     return forecasts.withColumn("model_name", F.lit(best.name)).select(*_NEW_FORECASTS)
 
 
 def readings_to_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    limits: ReadingLimits = DEFAULT_LIMITS,
+    fault_share: float = FAULT_SHARE,
 ) -> DataFrame:
     """Go from raw readings through district totals to a next-cycle forecast in one run."""
     warehouse = Warehouse(spark, output)
-    readings = flagged(read_input(spark, data_dir, "meter_readings"))
-    totals = warehouse.publish("district_totals", assessed(load_totals(readings)))
+    readings = flagged(read_input(spark, data_dir, "meter_readings"), limits)
+    totals = warehouse.publish("district_totals", assessed(load_totals(readings), fault_share))
     if totals.count() < MIN_LOAD_ROWS:
         return empty_frame(spark, _NEW_FORECASTS).drop("zone_type", "model_name")
     features = feature_table(totals, time_column="last_received_at")
@@ -152,5 +176,11 @@ def weather_informed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.backtest_with_weather(examples)
 
 
-def _split_features(spark: SparkSession, data_dir: str, min_rows: int = MIN_LOAD_ROWS) -> DataFrame:
-    return random_split(checkpointed(forecast_features(spark, data_dir)), DISTRICT_KEY, min_rows)
+def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast every city's load for each of the next 96 cycles, and backtest that a day earlier."""
+    registry = read_input(spark, data_dir, "district_registry")
+    return day_ahead.city_forecasts(district_rows(spark, data_dir), registry)
+
+
+def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return random_split(checkpointed(forecast_features(spark, data_dir)), DISTRICT_KEY)

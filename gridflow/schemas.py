@@ -146,6 +146,7 @@ INPUTS: dict[str, Schema] = {
         "concentrator_id": "string",
         "district": "string",
     },
+    "meter_accounts": {**ARRIVAL, "meter_id": "string", "customer_class": "string"},
     "model_runs": {
         "seq": "bigint",
         "run_id": "bigint",

@@ -44,6 +44,12 @@ FORECAST_ALERTS = TableSpec(
 MODEL_RUNS = TableSpec("model_runs", INPUTS["model_runs"])
 
 BEST_MODEL = "best_model"
+BEST_MODEL_SUMMARY: Schema = {
+    "best_model_name": "string",
+    "mae": "double",
+    "rmse": "double",
+    "r2_score": "double",
+}
 
 
 def store_forecasts(warehouse: Warehouse, forecasts: DataFrame) -> None:
@@ -69,7 +75,12 @@ def log_training_run(warehouse: Warehouse, trials: Sequence[Trial]) -> None:
         }
     )
     log.append(run)
-    winner = run.where(F.col("model_name") == best_trial(trials).name).selectExpr(
+    store_best_model(warehouse, run.where(F.col("model_name") == best_trial(trials).name))
+
+
+def store_best_model(warehouse: Warehouse, entry: DataFrame) -> None:
+    """Make an entry of the model log the current best model."""
+    winner = entry.selectExpr(
         "run_id",
         "model_name AS best_model_name",
         "mae",

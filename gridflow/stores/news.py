@@ -1,16 +1,12 @@
 """Scored news, and the saved classifier that scores it."""
 
-from dataclasses import asdict
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.models.text import NewsClassifier, TfIdf
+from gridflow.models.text import NewsClassifier
 from gridflow.operators.news import REPORT_KEY
 from gridflow.schemas import Schema
-from gridflow.sources.tables import TableSpec, Warehouse
+from gridflow.sources.tables import LOAD, TableSpec, Warehouse
 
 _SCORE: Schema = {
     "original_category": "string",
@@ -32,6 +28,7 @@ NEWS_REPORTS = TableSpec(
         "correlated_with_physical_anomaly": "boolean",
         "description": "string",
         "text": "string",
+        "received_at": "timestamp",
     },
     keys=REPORT_KEY,
     stamp="analyzed_at",
@@ -44,6 +41,12 @@ SCORED_NEWS = TableSpec(
 )
 
 CLASSIFIER_METRICS = "classifier_metrics"
+CLASSIFIER_SUMMARY: Schema = {
+    "model_name": "string",
+    "total_rows": "bigint",
+    "accuracy": "double",
+    "f1_score": "double",
+}
 
 _CLASSIFIER = "news_classifier"
 
@@ -67,18 +70,14 @@ def store_classifier_metrics(
 
 def save_classifier(warehouse: Warehouse, classifier: NewsClassifier) -> None:
     """Make ``classifier`` the one that scores live news."""
-    record = {
-        **asdict(classifier.tfidf),
-        "categories": classifier.categories,
-        "weights": classifier.weights.tolist(),
-    }
-    warehouse.publish(_CLASSIFIER, warehouse.spark.createDataFrame(pa.Table.from_pylist([record])))
+    loads = warehouse.loads(_CLASSIFIER)
+    with loads.committing(None) as load:
+        classifier.save(f"{loads.folder.path}/{LOAD}={load}")
 
 
 def saved_classifier(warehouse: Warehouse) -> NewsClassifier | None:
     """The classifier that was saved last, if any."""
-    if not warehouse.is_published(_CLASSIFIER):
+    loads = warehouse.loads(_CLASSIFIER)
+    if (load := loads.last()) is None:
         return None
-    record = warehouse.published(_CLASSIFIER).first()
-    tfidf = TfIdf(record.terms, record.document_counts, record.item_count)
-    return NewsClassifier(tfidf, record.categories, np.array(record.weights))
+    return NewsClassifier.load(f"{loads.folder.path}/{LOAD}={load}")

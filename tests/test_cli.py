@@ -1,8 +1,9 @@
 import pytest
 
 from gridflow import cli
-from gridflow.schemas import METER_TOPIC, NEWS_TOPIC
-from tests.builders import Feed, bulletin, message, reading, values
+from gridflow.schemas import GRID_TOPICS, METER_TOPIC, NEWS_TOPIC
+from gridflow.sources.broker import kafka_options
+from tests.builders import Feed, bulletin, message, reading, values, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -48,3 +49,28 @@ def test_reports_run_on_what_the_service_has_stored(spark, tmp_path, warehouse,
 
     columns = ("district", "latest_avg_voltage", "latest_district_status")
     assert values(spark.read.parquet(result), *columns) == [("North", 200.0, "overload_risk")]
+
+
+def test_each_flow_subscribes_to_its_own_topics(spark, tmp_path, warehouse, monkeypatch):
+    feed, subscriptions = Feed(spark, tmp_path, "broker_messages"), []
+
+    def subscribe(spark, servers, topics, names):
+        subscriptions.append(kafka_options(servers, topics, names)["subscribe"])
+        return feed.stream
+
+    monkeypatch.setattr(cli, "subscribe_to_kafka", subscribe)
+    serve = ["serve", "--kafka", "broker.invalid", "--output", warehouse.root, "--once"]
+    cli.main([*serve, "--districts", "1", "--meters", "1", "--topics", '{"weather_data": "met"}'])
+
+    assert subscriptions == [",".join(GRID_TOPICS), "met", NEWS_TOPIC]
+
+
+def test_reading_limits_and_the_fault_share_are_settings(spark, tmp_path):
+    rows = [reading(voltage=120.0, status=status) for status in ("overload", "normal")]
+    data_dir, result = write_tables(tmp_path / "data", meter_readings=rows), str(tmp_path / "result")
+    settings = ["--set", 'limits={"voltage": [100, 130]}', "--set", "fault_share=0.5"]
+
+    cli.main(["run", "district_consumption", "--data", data_dir, "--result", result, *settings])
+
+    found = values(spark.read.parquet(result), "invalid_record_count", "district_status")
+    assert found == [(0, "normal")]

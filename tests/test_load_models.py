@@ -1,6 +1,5 @@
 import math
 import random
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,20 +10,24 @@ from gridflow.models import selection
 from gridflow.models.features import CATEGORIES, NUMERIC, TARGET, feature_table
 from gridflow.models.holdout import random_split
 from gridflow.models.linear import fit_linear
-from gridflow.models.trees import fit_boosted, fit_forest
+from gridflow.models.trees import TreeExamples
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.operators.model_log import MODEL_NAMES
 from gridflow.plans import training
 from gridflow.session import checkpointed
 from gridflow.stores.forecasts import BEST_MODEL, COMPARISONS, FORECASTS, MODEL_RUNS
-from tests.builders import at, forecast, frame, observation, report, values, write_tables
+from tests.builders import at, district, forecast, frame, observation, report, values, write_tables
 from tests.compare import assert_same_rows, query
 
 KEY = list(DISTRICT_KEY)
 
 each_model = pytest.mark.parametrize(
     "trainer",
-    [fit_linear, partial(fit_forest, trees=5), partial(fit_boosted, stages=3)],
+    [
+        fit_linear,
+        lambda train: TreeExamples.of(train).fit_forest(trees=5),
+        lambda train: TreeExamples.of(train).fit_boosted(stages=3),
+    ],
     ids=MODEL_NAMES,
 )
 
@@ -88,17 +91,18 @@ def test_the_linear_model_reaches_the_least_squares_optimum(spark, rough_data):
     assert rmse(train.predicted - train.actual) == pytest.approx(least_possible_rmse(train))
 
 
-def test_more_zone_types_than_columns_still_reach_the_optimum(spark):
-    rows = history(30)
+@pytest.mark.parametrize("zones", [3, 40])
+def test_any_number_of_zone_types_reaches_the_optimum(spark, zones):
+    rows = history(60, ["North", "South", "West", "East", "Centre", "Harbour", "Hills"])
     for number, row in enumerate(rows):
-        row["zone_type"] = f"zone {number % 5}"
-        row[TARGET] += (number % 5) ** 2 + number % 7 / 10
+        row["zone_type"] = f"zone {number % zones}"
+        row[TARGET] += (number % zones) ** 2 + number % 7 / 10
     train = checkpointed(feature_table(frame(spark, "district_reports", rows)))
 
-    fitted = fit_linear(train, max_zone_columns=2).predict(train).toPandas()
+    fitted = fit_linear(train).predict(train).toPandas()
 
     error = rmse(fitted.predicted - fitted[TARGET])
-    assert error == pytest.approx(least_possible_rmse(fitted), rel=1e-3)
+    assert error == pytest.approx(least_possible_rmse(fitted))
 
 
 @each_model
@@ -150,16 +154,13 @@ def test_every_district_is_forecast_for_the_same_cycle_and_never_below_zero(spar
     assert loads == pytest.approx([rows[5][TARGET], rows[9][TARGET], 0])
 
 
-def test_the_forecast_job_stores_its_run_and_a_rerun_doubles_nothing(
-    spark, tmp_path, warehouse, monkeypatch
-):
-    # This is about what is stored, so the slowest model gets by with two stages.
-    monkeypatch.setitem(selection.TRAINERS, "gradient_boosting", partial(fit_boosted, stages=2))
+def test_the_forecast_job_stores_its_run_and_a_rerun_doubles_nothing(spark, tmp_path, warehouse):
     log = [forecast(predicted_consumption=load) for load in (1.0, 2.0)]
     data_dir = write_tables(tmp_path / "data", district_reports=history(25), forecast_log=log)
 
     for _ in range(2):
-        result = training.forecast_job(spark, data_dir, warehouse.root)
+        # This is about what is stored, so the slowest model gets by with two stages.
+        result = training.forecast_job(spark, data_dir, warehouse.root, boosting_stages=2)
 
     assert values(result, "predicted_cycle_id", "model_name") == [(25, "linear_regression")] * 2
     stored = values(warehouse.keyed(FORECASTS).read(), "predicted_cycle_id", "district")
@@ -227,3 +228,65 @@ def test_a_weather_forecast_does_not_depend_on_the_load_it_predicts(spark, tmp_p
         return training.weather_informed_forecast(spark, data_dir).drop("actual").toArrow()
 
     assert_same_rows(predictions(5.0), predictions(5000.0))
+
+
+def test_boosting_scores_every_row_and_explains_the_held_out_ones(spark, tiny_data):
+    scored = training.boosted_load_model(spark, tiny_data, boosting_stages=10).toPandas()
+
+    test = scored[scored.split == "test"]
+    assert len(scored) == training.forecast_features(spark, tiny_data).count()
+    assert 1 - rmse(test.predicted - test.actual) ** 2 / test.actual.var(ddof=0) >= 0.85
+
+
+def test_a_model_without_an_error_does_not_win():
+    trials = [selection.Trial(name, None, {"rmse": it}) for name, it in (("a", None), ("b", 9.0))]
+
+    assert selection.best_trial(trials).name == "b"
+
+
+def test_the_day_ahead_totals_are_exact_and_the_forecast_rivals_yesterday(spark, small_data):
+    expected = query(
+        small_data,
+        """
+        WITH loads AS (
+            SELECT cycle_id, district, g.city, total_energy_consumption AS load
+            FROM district_rows JOIN district_registry g USING (district) WHERE load IS NOT NULL
+        ),
+        origins AS (SELECT unnest([max(cycle_id), max(cycle_id) - 96]) AS origin FROM loads),
+        members AS (SELECT DISTINCT origin, city, district FROM origins, loads WHERE cycle_id <= origin),
+        wanted AS (SELECT *, origin + unnest(range(1, 97)) AS cycle FROM members)
+        SELECT origin, w.city, cycle, count(*) AS members,
+               CASE WHEN count(a.load) = members THEN round(sum(a.load), 6) END AS actual,
+               CASE WHEN count(p.load) = members THEN round(sum(p.load), 6) END AS previous
+        FROM wanted w
+        LEFT JOIN loads a ON a.district = w.district AND a.cycle_id = cycle
+        LEFT JOIN loads p ON p.district = w.district AND p.cycle_id = cycle - 96
+        GROUP BY origin, w.city, cycle
+        """,
+    )
+
+    result = checkpointed(training.day_ahead_forecast(spark, small_data))
+
+    assert set(result.drop("predicted_consumption").collect()) == {
+        tuple(row.values()) for row in expected
+    }
+    rows = result.toPandas().dropna()
+    errors = rows[["predicted_consumption", "previous_day_consumption"]].sub(
+        rows.actual_consumption, axis=0
+    )
+    model_error, yesterday_error = errors.abs().mean()
+    assert model_error <= 1.25 * yesterday_error
+
+
+def test_the_day_ahead_backtest_knows_nothing_after_its_origin(spark, tmp_path):
+    loads = {(1, "North"): 10.0, (2, "North"): 20.0, (97, "North"): 999.0, (98, "South"): 5.0}
+    data_dir = write_tables(
+        tmp_path,
+        district_reports=[report(cycle_id=c, district=d, **{TARGET: v}) for (c, d), v in loads.items()],
+        district_registry=[district("North"), district("South")],
+    )
+
+    backtest = training.day_ahead_forecast(spark, data_dir).where("based_on_cycle_id = 2")
+
+    columns = ("predicted_cycle_id", "district_count", "predicted_consumption")
+    assert values(backtest, *columns)[-3:] == [(96, 1, 15.0), (97, 1, 10.0), (98, 1, 20.0)]

@@ -85,48 +85,47 @@ def test_tampered_meters_are_singled_out_with_the_right_reason(spark, tmp_path):
     assert suspects == sorted((name, name) for name in thieves)
 
 
-def test_businesses_are_shed_before_homes_and_large_loads_first(spark, tmp_path):
+def test_volunteers_are_shed_first_homes_last_and_essential_customers_never(spark, tmp_path):
     meters = {
-        "villa": ("Residential", 5.0),
-        "flat": ("Residential", 2.0),
-        "depot": ("Infrastructure", 1.5),
-        "shop": ("Commercial", 1.0),
-        "kiosk": ("Commercial", 0.5),
+        "clinic": ("essential", 1.0),
+        "villa": ("residential", 4.0),
+        "flat": ("residential", 2.0),
+        "office": ("tertiary", 1.5),
+        "shop": ("commercial", 0.5),
+        "mill": ("voluntary_industrial", 1.0),
     }
+    outdated = reading(meter_id="clinic", customer_class="commercial")
     data_dir = write_tables(
         tmp_path,
-        meter_readings=[
-            reading(meter_id=name, zone_type=zone, energy_consumption=energy)
-            for name, (zone, energy) in meters.items()
-        ],
+        meter_readings=[reading(meter_id=m, energy_consumption=e) for m, (_, e) in meters.items()],
+        meter_accounts=[outdated, *(reading(meter_id=m, customer_class=meters[m][0]) for m in meters)],
         forecast_log=[
             forecast(predicted_cycle_id=cycle, predicted_consumption=load)
             for cycle, load in enumerate([33.0, 35.0, 55.0])
         ],
     )
 
-    plan = load_shedding_plan(spark, data_dir)
+    def shed(**settings):
+        plan = load_shedding_plan(spark, data_dir, **settings)
+        return [meter for _, meter in values(plan, "shed_order", "meter_id")]
 
-    assert values(plan, "predicted_cycle_id", "shed_order", "meter_id") == [
-        (1, 1, "shop"),
-        (2, 1, "shop"),
-        (2, 2, "kiosk"),
-        (2, 3, "depot"),
-        (2, 4, "villa"),
-    ]
+    assert shed() == ["mill", "shop", "office", "villa"]
+    assert shed(cycle=1) == ["mill"]
+    assert shed(cycle=0) == []
 
 
-def test_every_warning_gets_a_plan_that_sheds_just_enough(spark, small_data):
+def test_every_warning_of_the_cycle_gets_a_plan_that_sheds_no_more_than_needed(spark, small_data):
     warnings = predictive_saturation_alerts(spark, small_data).where("predicted_percent > 60")
+    keys = values(warnings, "predicted_cycle_id", "district")
+    cycle = keys[-1][0]
     metered = {
         row["district"] for row in query(small_data, "SELECT DISTINCT district FROM billable")
     }
 
-    plan = load_shedding_plan(spark, small_data).toPandas().sort_values("shed_order")
+    plan = load_shedding_plan(spark, small_data, cycle).toPandas().sort_values("shed_order")
 
     plans = plan.groupby(["predicted_cycle_id", "district"])
-    keys = values(warnings, "predicted_cycle_id", "district")
-    assert set(plans.groups) == {key for key in keys if key[1] in metered}
+    assert set(plans.groups) == {key for key in keys if key[0] == cycle and key[1] in metered}
     for _, steps in plans:
         assert list(steps.shed_order) == list(range(1, len(steps) + 1))
-        assert list(steps.percent_after <= 60) == [False] * (len(steps) - 1) + [True]
+        assert (steps.percent_after[:-1] > 60).all()

@@ -17,8 +17,8 @@ JOBS = jobs()
         ("reading_quality_flags", 0),
         ("weather_conditions", 0),
         ("district_consumption", 1),
-        ("district_alerts", 1),
-        ("distributor_rollup", 1),
+        ("district_alerts", 2),
+        ("distributor_rollup", 2),
         ("representation_report", 1),
         ("approx_voltage_quantiles", 1),
         ("forecast_features", 1),
@@ -48,3 +48,11 @@ def test_copies_of_a_reading_are_dropped_before_the_shuffle(spark, tiny_data):
     plan = physical_plan(JOBS["meter_hourly_statement"](spark, tiny_data))
 
     assert re.search(r"WindowGroupLimit .* Partial", plan.rpartition("Exchange ")[2])
+
+
+@pytest.mark.parametrize("name", ["district_alerts", "distributor_rollup"])
+def test_raw_readings_are_totalled_without_being_sorted(spark, tiny_data, name):
+    before_the_shuffle = physical_plan(JOBS[name](spark, tiny_data)).rpartition("Exchange ")[2]
+
+    assert "HashAggregate" in before_the_shuffle
+    assert "Sort" not in before_the_shuffle

@@ -1,16 +1,15 @@
 import math
 from pathlib import Path
 
-import numpy as np
 import pytest
 
-from gridflow.models import softmax, text
+from gridflow.models import text
 from gridflow.models.holdout import stratified_split
 from gridflow.operators import news
 from gridflow.plans import news as jobs
 from gridflow.stores.news import CLASSIFIER_METRICS, NEWS_REPORTS
 from tests.builders import bulletin, frame, records, values, write_tables
-from tests.compare import assert_same_rows, query
+from tests.compare import assert_same_rows, physical_plan, query
 
 
 def items_of(spark, **sizes):
@@ -51,25 +50,15 @@ def test_too_few_items_or_classes_are_not_split(spark, sizes):
     assert stratified_split(items_of(spark, **sizes), "category", ["seq"]).count() == 0
 
 
-def test_the_solver_finds_the_optimum_also_when_sums_are_combined_in_stages(spark, monkeypatch):
-    monkeypatch.setattr(softmax, "_MAX_COLLECTED_SUMS", 2)
-    chance = np.random.default_rng(1)
-    dense = chance.random((120, 6)) * (chance.random((120, 6)) < 0.3)
-    labels = (dense[:, :3] + 0.3 * chance.random((120, 3))).argmax(axis=1)
-    rows = [
-        (row.nonzero()[0].tolist(), row[row != 0].tolist(), int(label))
-        for row, label in zip(dense, labels, strict=True)
-    ]
-    examples = spark.createDataFrame(rows, "slots array<int>, values array<double>, label int")
+def test_any_number_of_categories_is_learnt_and_scored_within_the_jvm(spark):
+    rows = [bulletin(category=f"stray {number}") for number in range(1_001)]
+    rows += [bulletin(title="Panne", description=None, category="incident") for _ in range(30)]
+    items = news.prepared(frame(spark, "news_bulletins", rows))
 
-    weights = softmax.fit_softmax(examples.repartition(4), 6, 3, penalty=1.0, tolerance=1e-6)
+    scored = text.classified(items.where("title = 'Panne'"), text.fit_classifier(items))
 
-    design, descended = np.column_stack([dense, np.ones(120)]), np.zeros((3, 7))
-    for _ in range(20_000):
-        odds = np.exp(design @ descended.T)
-        errors = odds / odds.sum(axis=1, keepdims=True) - np.eye(3)[labels]
-        descended -= 0.01 * (errors.T @ design + descended * [1, 1, 1, 1, 1, 1, 0])
-    assert weights - weights.mean(axis=0) == pytest.approx(descended, abs=1e-3)
+    assert set(values(scored, "predicted_category")) == {("incident",)}
+    assert "Python" not in physical_plan(scored)
 
 
 def test_the_vocabulary_is_cut_by_frequency_then_by_code_point(spark):
