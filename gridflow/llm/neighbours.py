@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, on a pruned graph for each shard of the vectors.
 
-Vectors are the rows of a DataFrame with ``vec_id`` and ``embedding``. One that is null or zero, that
+Vectors are the rows of a frame with ``vec_id`` and ``embedding``. One that is null or zero, that
 holds a null or non-finite component, or that has no id takes no part. Of rows that share an id, the
 greatest vector counts. Vectors are compared only with those of the same length.
 

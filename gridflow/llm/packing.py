@@ -31,7 +31,7 @@ def pack_sequences(
     may have. Other columns are left out.
 
     Every row is packed, so a repeated row is packed twice and a null id is carried along. A row
-    without ids has no piece. Pieces of equal length go in a seeded order, whatever the partitioning.
+    without ids has no piece. Pieces of equal length go in the same order in every run.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

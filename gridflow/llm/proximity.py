@@ -96,7 +96,7 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
 def _search(
     graph: Graph, points: np.ndarray, bias: np.ndarray, queries: np.ndarray, beam: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Climb towards the greatest ``query . point + bias``. Gives the beam and the nodes expanded."""
+    """Climb to the greatest ``query . point + bias``. Gives the beam and the nodes expanded."""
     none, rows = len(points) - 1, np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(points)), bool)
     seen[:, graph.entries] = True
@@ -127,7 +127,7 @@ def _search(
 def _diverse(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, pruning: Pruning
 ) -> np.ndarray:
-    """Robust pruning: keep the nearest candidate, drop those ``alpha`` times nearer to it, repeat."""
+    """Robust pruning: keep the nearest, drop all that are ``alpha`` times nearer to it, repeat."""
     none, rows = len(points) - 1, np.arange(len(nodes))
     offsets = points[candidates] - points[nodes, None]
     products = offsets @ offsets.transpose(0, 2, 1)

@@ -1,12 +1,12 @@
 """Quality rules, applied as a short-circuit cascade in order of rejections per unit of cost.
 
-The ordering is that of Hellerstein and Stonebraker, "Predicate migration" (1993). Rules are built-in
-column expressions, so the corpus is judged in one pass without a shuffle.
+The ordering is that of Hellerstein and Stonebraker, "Predicate migration" (1993). Rules are
+built-in column expressions, so the corpus is judged in one pass without a shuffle.
 """
 
 import time
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +60,7 @@ def rank_rules(
         sample.count()
         scan = _trial(sample, "scan", F.octet_length("text") < 0).seconds
         trials = [_trial(sample, name, rule) for name, rule in rules.items()]
-    estimates = [
-        RuleEstimate(trial.name, trial.rejection_rate, max(trial.seconds - scan, _LEAST_COST * scan))
-        for trial in trials
-    ]
+    estimates = [replace(it, seconds=max(it.seconds - scan, _LEAST_COST * scan)) for it in trials]
     return sorted(estimates, key=lambda rule: (-rule.rejection_rate / rule.seconds, rule.seconds))
 
 

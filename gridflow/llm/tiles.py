@@ -72,7 +72,7 @@ def verify_tiles(
     report: Callable[[Tile], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Measure every tile on the full sets of ``n``-grams, and return what ``report`` makes of it."""
+    """Measure every tile on the full ``n``-gram sets, and return what ``report`` makes of it."""
 
     def verify(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("key")

@@ -66,7 +66,7 @@ def test_classes_and_link_counts_equal_brute_force_across_many_tiles(spark):
 def test_the_pairs_of_originals_and_their_copies_imply_every_link(spark):
     rows = tangled_corpus()
     links = brute_force_links(rows)
-    original = {right: left for left, right in sorted(links, reverse=True) if links[left, right] == 1}
+    original = {b: a for a, b in sorted(links, reverse=True) if links[a, b] == 1}
 
     pairs = similar_pairs(documents(spark, rows)).collect()
 

@@ -53,7 +53,7 @@ def test_recall_holds_over_shards_and_blocks_with_a_very_common_vector(spark, sp
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0, -5.0]), (3, [2.0, -5.0]), (4, [-1e150, 0.0])]
+    usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), *[(3, [2.0, -5.0])] * 2, (4, [-1e150, 0.0])]
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [9.0]]
     rows = frame(spark, [*usable, *enumerate(unusable, 5), (None, [9.0, 9.0])])
 

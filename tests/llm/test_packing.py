@@ -54,9 +54,8 @@ def test_documents_can_be_read_back_from_their_sequences(spark, many_partitions)
     lengths = [rng.randint(1, 150) for _ in range(600)] + [64, 128, 129, 20_000]
     rows = [(n, rng.randbytes(4 * length)) for n, length in enumerate(lengths)]
     rows += [(None, rng.randbytes(40)), (700, b""), (701, None)]
-    docs = spark.createDataFrame(
-        [(*row, -1, -1) for row in [*rows, rows[600]]], "doc_id long, ids binary, start int, pool int"
-    )
+    schema = "doc_id long, ids binary, start int, pool int"
+    docs = spark.createDataFrame([(*row, -1, -1) for row in [*rows, rows[600]]], schema)
 
     packed = pack_sequences(docs, window=64, documents_per_pool=200)
 

@@ -65,7 +65,7 @@ def test_tangled_repeats_and_odd_rows_equal_brute_force(spark, many_partitions,
 def test_the_rest_keeps_its_layout_and_the_spans_are_given(spark):
     rows = [(1, "a b c"), (2, " One\n\ntwo\ta  b\nc three\n"), (3, None)]
 
-    first, second, third = remove_repeated_passages(documents(spark, rows), 3).sort("doc_id").collect()
+    first, second, third = sorted(remove_repeated_passages(documents(spark, rows), 3).collect())
 
     assert (first.text, first.removed) == ("a b c", [])
     assert (second.text, second.removed) == (" One\n\ntwo\tthree\n", [(2, 5)])
