@@ -69,7 +69,8 @@ def _run(options: argparse.Namespace) -> None:
 def _serve(options: argparse.Namespace) -> None:
     warehouse, interval = _warehouse(options), None if options.once else options.interval
     if options.kafka:
-        subscribe = partial(subscribe_to_kafka, warehouse.spark, options.kafka, names=options.topics)
+        spark = warehouse.spark
+        subscribe = partial(subscribe_to_kafka, spark, options.kafka, names=options.topics)
     else:
         subscribe = partial(subscribe_to_log, warehouse, options.log)
     fleet = Fleet(options.districts, options.meters, options.concentrators)

@@ -13,7 +13,6 @@ from gridflow.functions.clock import fraction_of_day
 from gridflow.models.features import TARGET
 from gridflow.models.least_squares import fit_ridge_formulas
 from gridflow.operators.filters import with_values
-from gridflow.operators.joins import overall
 from gridflow.operators.ordering import ARRIVAL_ORDER
 from gridflow.operators.temporal import as_of_join
 from gridflow.session import checkpointed

@@ -119,13 +119,14 @@ def readings_at_close(closings: DataFrame, readings: DataFrame) -> DataFrame:
 
 def late_counts() -> list[Column]:
     """Aggregates over readings that came after the close: all, and those of level 'meter'."""
-    return [F.count("*").alias("late_meter_count"), F.count_if(is_meter_level()).alias("late_records")]
+    of_meters = F.count_if(is_meter_level())
+    return [F.count("*").alias("late_meter_count"), of_meters.alias("late_records")]
 
 
 def with_stragglers(closed: DataFrame, stragglers: DataFrame) -> DataFrame:
     """Those of the ``closed`` cycles that have further ``late_counts``, with these added."""
     names = ("late_meter_count", "late_records")
-    more = stragglers.groupBy("cycle_id").agg(*(F.sum(name).alias(f"more_{name}") for name in names))
+    more = stragglers.groupBy("cycle_id").agg(*(F.sum(it).alias(f"more_{it}") for it in names))
     totals = {name: F.col(name) + F.col(f"more_{name}") for name in names}
     return closed.join(more, "cycle_id").withColumns(totals).select(*closed.columns)
 

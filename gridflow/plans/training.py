@@ -177,7 +177,7 @@ def weather_informed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every city's load for each of the next 96 cycles, and backtest that a day earlier."""
+    """Forecast every city's load for the next 96 cycles, and backtest that a day earlier."""
     registry = read_input(spark, data_dir, "district_registry")
     return day_ahead.city_forecasts(district_rows(spark, data_dir), registry)
 

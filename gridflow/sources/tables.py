@@ -201,8 +201,8 @@ class LogTable(_Table):
 class KeyedTable(_Table):
     """A table with one row per key. A missing table reads as empty.
 
-    An upsert writes only the rows it changes and a read picks each key's current row. A lookup scans
-    the loads of the blocks concerned, but sorts only the rows of the keys that it asks for.
+    An upsert writes only the rows it changes and a read picks each key's current row. A lookup
+    scans the loads of the blocks concerned, but sorts only the rows of the keys that it asks for.
     """
 
     def _file_schema(self) -> Schema:

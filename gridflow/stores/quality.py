@@ -71,7 +71,7 @@ def add_to_quality_report(
     needed = ("cycle_id", *quality.DISTINCT_COUNTS, *CHECK_COUNTS, "invalid_record")
     with cached(with_values(flagged, "cycle_id").select(*needed)) as readings:
         touched = touched_values(readings, "cycle_id")
-        heard.append_new(with_values(readings, "district").select(*heard.spec.keys).distinct(), load)
+        heard.append_new(readings.select(*heard.spec.keys).dropna().distinct(), load)
         districts = rows_per_cycle(heard.read(touched), "district_count")
         audits = quality.with_shortfalls(Ledger(warehouse).audits(touched), fleet.districts)
 
@@ -90,7 +90,8 @@ def settle_quality_alerts(warehouse: Warehouse, audits: DataFrame, fleet: Fleet)
     """Replace the live duplicates and coverage alerts of closing cycles by the exact ones."""
     table, closing = warehouse.keyed(QUALITY_ALERTS), audits.select("cycle_id")
     report = closing.join(warehouse.keyed(QUALITY_REPORT).matching(closing), "cycle_id", "left")
-    exact = quality.with_audited_shortfalls(report, quality.with_shortfalls(audits, fleet.districts))
+    shortfalls = quality.with_shortfalls(audits, fleet.districts)
+    exact = quality.with_audited_shortfalls(report, shortfalls)
     concerned = F.col("alert_type").isin(*quality.COVERAGE_ALERTS)
     alerts = quality.alerts_on_quality(exact).where(concerned)
     table.upsert(alerts, replacing=table.matching(closing).where(concerned))

@@ -67,7 +67,7 @@ def test_each_flow_subscribes_to_its_own_topics(spark, tmp_path, warehouse, monk
 
 def test_reading_limits_and_the_fault_share_are_settings(spark, tmp_path):
     rows = [reading(voltage=120.0, status=status) for status in ("overload", "normal")]
-    data_dir, result = write_tables(tmp_path / "data", meter_readings=rows), str(tmp_path / "result")
+    data_dir, result = write_tables(tmp_path, meter_readings=rows), str(tmp_path / "result")
     settings = ["--set", 'limits={"voltage": [100, 130]}', "--set", "fault_share=0.5"]
 
     cli.main(["run", "district_consumption", "--data", data_dir, "--result", result, *settings])

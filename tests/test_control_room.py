@@ -12,8 +12,8 @@ def made_up_news():
     outage = {"description": "coupure générale", "category": "incident", "severity": "high"}
     fair = {"description": "marché annuel", "category": "public_event", "district": "South"}
     return [
-        bulletin(title=f"Avis {number}", received_at=at(number), **(outage if number < 10 else fair))
-        for number in range(20)
+        bulletin(title=f"Avis {n}", received_at=at(n), **(outage if n < 10 else fair))
+        for n in range(20)
     ]
 
 

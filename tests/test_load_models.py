@@ -96,7 +96,7 @@ def test_any_number_of_zone_types_reaches_the_optimum(spark, zones):
     rows = history(60, ["North", "South", "West", "East", "Centre", "Harbour", "Hills"])
     for number, row in enumerate(rows):
         row["zone_type"] = f"zone {number % zones}"
-        row[TARGET] += (number % zones) ** 2 + number % 7 / 10
+        row[TARGET] += (number % zones) ** 2 + number % 11 / 10
     train = checkpointed(feature_table(frame(spark, "district_reports", rows)))
 
     fitted = fit_linear(train).predict(train).toPandas()
@@ -253,7 +253,9 @@ def test_the_day_ahead_totals_are_exact_and_the_forecast_rivals_yesterday(spark,
             FROM district_rows JOIN district_registry g USING (district) WHERE load IS NOT NULL
         ),
         origins AS (SELECT unnest([max(cycle_id), max(cycle_id) - 96]) AS origin FROM loads),
-        members AS (SELECT DISTINCT origin, city, district FROM origins, loads WHERE cycle_id <= origin),
+        members AS (
+            SELECT DISTINCT origin, city, district FROM origins JOIN loads ON cycle_id <= origin
+        ),
         wanted AS (SELECT *, origin + unnest(range(1, 97)) AS cycle FROM members)
         SELECT origin, w.city, cycle, count(*) AS members,
                CASE WHEN count(a.load) = members THEN round(sum(a.load), 6) END AS actual,
@@ -280,11 +282,9 @@ def test_the_day_ahead_totals_are_exact_and_the_forecast_rivals_yesterday(spark,
 
 def test_the_day_ahead_backtest_knows_nothing_after_its_origin(spark, tmp_path):
     loads = {(1, "North"): 10.0, (2, "North"): 20.0, (97, "North"): 999.0, (98, "South"): 5.0}
-    data_dir = write_tables(
-        tmp_path,
-        district_reports=[report(cycle_id=c, district=d, **{TARGET: v}) for (c, d), v in loads.items()],
-        district_registry=[district("North"), district("South")],
-    )
+    reports = [report(cycle_id=c, district=d, **{TARGET: load}) for (c, d), load in loads.items()]
+    registry = [district("North"), district("South")]
+    data_dir = write_tables(tmp_path, district_reports=reports, district_registry=registry)
 
     backtest = training.day_ahead_forecast(spark, data_dir).where("based_on_cycle_id = 2")
 

@@ -94,11 +94,11 @@ def test_volunteers_are_shed_first_homes_last_and_essential_customers_never(spar
         "shop": ("commercial", 0.5),
         "mill": ("voluntary_industrial", 1.0),
     }
-    outdated = reading(meter_id="clinic", customer_class="commercial")
+    classes = [("clinic", "commercial"), *((name, kind) for name, (kind, _) in meters.items())]
     data_dir = write_tables(
         tmp_path,
         meter_readings=[reading(meter_id=m, energy_consumption=e) for m, (_, e) in meters.items()],
-        meter_accounts=[outdated, *(reading(meter_id=m, customer_class=meters[m][0]) for m in meters)],
+        meter_accounts=[reading(meter_id=name, customer_class=kind) for name, kind in classes],
         forecast_log=[
             forecast(predicted_cycle_id=cycle, predicted_consumption=load)
             for cycle, load in enumerate([33.0, 35.0, 55.0])
