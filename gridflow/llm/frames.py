@@ -1,13 +1,25 @@
-"""Adding results to a corpus whose other columns and whose ids cannot be relied on."""
+"""What the operators share: adding results to any corpus, and running Python in tasks."""
 
+import os
 from collections.abc import Callable, Mapping
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.session import checkpointed
 
 
+def let_tasks_import_library(spark: SparkSession) -> None:
+    """Have Python workers look for this library where it lies here, as it may not be installed.
+
+    Executors on other machines still need it installed or sent with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
+    folders = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), root]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

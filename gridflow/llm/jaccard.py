@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.frames import with_row_key
+from gridflow.llm.frames import let_tasks_import_library, with_row_key
 from gridflow.llm.minhash import Banding, signatures
 from gridflow.llm.tiles import BLOCK_TEXTS, Tile, candidate_tiles, verify_tiles
 from gridflow.operators.graph import connected_components
@@ -88,6 +88,7 @@ class _SelfJoin:
     """The steps that all results share. Rows are known by a ``key`` that is unique."""
 
     def __init__(self, docs: DataFrame, rule: Similarity):
+        let_tasks_import_library(docs.sparkSession)
         self._rule = rule
         banding = Banding.for_recall(rule.threshold, rule.recall)
         self.docs, self.key = with_row_key(docs)

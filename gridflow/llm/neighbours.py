@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gridflow.llm.frames import let_tasks_import_library
 from gridflow.llm.proximity import Graph, Pruning, beam_search, build_graph, with_blank_row
 from gridflow.operators.ordering import top_per_key
 from gridflow.session import checkpointed
@@ -38,6 +39,7 @@ def build_index(
 
     Equal vectors of a shard share one node, which lists their ``vec_ids``.
     """
+    let_tasks_import_library(vectors.sparkSession)
     pruning = pruning or Pruning()
 
     def index_shard(rows: pa.Table) -> pa.Table:
@@ -74,6 +76,7 @@ def search_index(
     first checks a few of its queries against brute force, and widens its beam until they reach
     ``recall``.
     """
+    let_tasks_import_library(index.sparkSession)
 
     def search_shard(nodes: pa.Table, asked: pa.Table) -> pa.Table:
         if not len(nodes) or not len(asked):

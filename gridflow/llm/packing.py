@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.llm.frames import let_tasks_import_library
 from gridflow.llm.text import let
 from gridflow.llm.tokens import ID_TYPE
 
@@ -35,6 +36,7 @@ def pack_sequences(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    let_tasks_import_library(docs.sparkSession)
     pools = max(1, math.ceil(docs.count() / documents_per_pool))
     tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pieces = docs.select("doc_id", F.inline(let(F.col("ids"), lambda ids: _pieces(ids, window))))

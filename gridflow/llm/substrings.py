@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.llm.fingerprints import run_hashes, word_hashes
-from gridflow.llm.frames import spare_name, with_lookup
+from gridflow.llm.frames import let_tasks_import_library, spare_name, with_lookup
 from gridflow.operators.joins import lookup_join
 from gridflow.session import checkpointed
 
@@ -51,6 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be at least 1")
+    let_tasks_import_library(docs.sparkSession)
     anchoring, doc_id = Anchoring(window), F.col("doc_id")
     copied = spare_name(docs, "copied")
     # All joins are by id, so that they can share one shuffle of the texts.
