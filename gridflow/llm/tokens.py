@@ -1,22 +1,25 @@
 """Token ids of texts, stored as little-endian unsigned 32-bit numbers in a binary column."""
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from gridflow.llm.frames import let_tasks_import_library
+
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 750_000
+_REMEMBERED_WORDS = 800_000
 _WORDS_AT_ONCE = 512
-_TEXTS_AT_ONCE = 64
-_SEPARATOR = "~"
+_TEXTS_AT_ONCE = 2_048
+_SEPARATOR = b" ~ "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -32,34 +35,21 @@ def with_token_ids(
 ) -> DataFrame:
     """Add the ``ids`` of each ``text``, followed by ``end_id``. A null text is empty.
 
-    The file is read here and broadcast, so executors need no copy. ``word_by_word`` encodes each
-    distinct word once in a task, which is several times faster. It gives the same ids only with a
+    The file is read here and broadcast, so executors need no copy. ``word_by_word`` remembers the
+    ids of the words seen, which is several times faster. It gives the same ids only with a
     tokenizer that drops white space and lets no token reach across it.
     """
+    let_tasks_import_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    end = _packed([end_id])
 
     @F.arrow_udf("binary")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = (_WordEncoder if word_by_word else _TextEncoder)(_load(definition.value))
-        for batch in batches:
-            encoded = []
-            for first in range(0, len(batch), _TEXTS_AT_ONCE):
-                texts = batch.slice(first, _TEXTS_AT_ONCE).to_pylist()
-                encoded += [ids + end for ids in encoder.encode(texts)]
-            yield pa.array(encoded, pa.binary())
-
-    return docs.withColumn("ids", token_ids(F.coalesce("text", F.lit("")).cast("binary")))
-
+    def token_ids(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(definition.value, word_by_word)
+        firsts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
+        return pa.concat_arrays([encoder.encode(texts.slice(at, _TEXTS_AT_ONCE)) for at in firsts])
 
-@lru_cache(maxsize=1)
-def _load(definition: str) -> Tokenizer:
-    # Spark gives every core a task already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    ids = token_ids(F.coalesce("text", F.lit("")).cast("binary"))
+    return docs.withColumn("ids", F.concat(ids, F.lit(_packed([end_id]))))
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -70,8 +60,8 @@ class _TextEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return [_packed(self._ids(text)) for text in texts]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.array((_packed(self._ids(text.as_py())) for text in texts), pa.binary())
 
     def _ids(self, text: bytes) -> list[int]:
         decoded = [text.decode(errors="replace")]
@@ -79,26 +69,42 @@ class _TextEncoder:
 
 
 class _WordEncoder(_TextEncoder):
+    """Remembers the ids of the words that it saw first, which are mostly the common ones."""
+
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._known: dict[bytes, bytes] = {}
-        self._separator = self._ids(_SEPARATOR.encode())
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            words = new[first : first + _WORDS_AT_ONCE]
-            self._known.update(zip(words, self._encode_words(words), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        self._words = self._word_ids = pa.array([], pa.binary())
+        self._separator = self._ids(_SEPARATOR)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        known, words = len(self._words), split.flatten().view(pa.binary())
+        # Words are numbered as they first occur, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        distinct = numbered.dictionary
+        firsts = range(known, len(distinct), _WORDS_AT_ONCE)
+        new = (distinct.slice(at, _WORDS_AT_ONCE) for at in firsts)
+        ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, new)])
+        self._words, self._word_ids = distinct[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(numbered.indices[known:]))
+        return pc.binary_join(by_text, pa.scalar(b""))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the words in one call, or one by one if the separator cannot tell them apart."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".encode().join([*words, b""])), ID_TYPE)
+        ids = np.array(self._ids(_SEPARATOR.join([*words.to_pylist(), b""])), ID_TYPE)
         ends = (np.flatnonzero(np.isin(ids, self._separator)) * ID_TYPE.itemsize).tolist()
         if len(self._separator) != 1 or len(ends) != len(words):
             return super().encode(words)
         packed, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends[:-1])]
-        return [packed[start:end] for start, end in zip(starts, ends, strict=True)]
+        return pa.array([packed[start:end] for start, end in zip(starts, ends, strict=True)])
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, word_by_word: bool) -> _TextEncoder:
+    """One encoder for each worker, which keeps what it remembers from task to task."""
+    # Spark gives every core a task already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return _WordEncoder(tokenizer) if word_by_word else _TextEncoder(tokenizer)
