@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 # Symbols inside a word are taken for disguised letters.
 _WORD = re.compile(r"\w+(?:[@$*!]\w+)*")
-_QUOTATION = re.compile(r'"[^"\n]{1,300}"|[“„][^“”\n]{1,300}[”“]|«[^»\n]{1,300}»|^>.*', re.MULTILINE)
+_QUOTATION = re.compile(r'"[^"\n]{1,300}"|[“„][^“”\n]{1,300}[”“]|«[^»\n]{1,300}»|(?m:^>.*)')
 
 # Words that report speech, and words that address someone, in English, French, German and Spanish.
 REPORTING_CUES = frozenset(
@@ -21,7 +21,7 @@ ADDRESSING_CUES = frozenset("you your yourself tu toi vous dich dir bist tú ere
 CONTEXT_WORDS = 4
 QUOTED, REPORTED, ADDRESSED = 0.2, 0.5, 1.5
 
-_MAX_STATES = 150_000
+_MAX_STATES = 100_000
 
 Match = tuple[int, int]
 
@@ -71,15 +71,19 @@ class FuzzyLexicon:
     needs it. After that a word costs one lookup for each letter, however many terms there are.
     """
 
-    def __init__(self, terms: Sequence[str], innocent: frozenset[str] = frozenset()):
-        self._terms, self._innocent, self._root = terms, innocent, _Node()
+    def __init__(
+        self, terms: Sequence[str], innocent: frozenset[str] = frozenset(), exact: bool = False
+    ):
+        """``innocent`` words never match. With ``exact``, nothing but the terms themselves does."""
+        self._allowed = [0 if exact else allowed_edits(term) for term in terms]
+        self._innocent, self._root = innocent, _Node()
         for index, term in enumerate(terms):
             path = [self._root]
             for letter in term:
                 path.append(path[-1].children.setdefault(letter, _Node()))
             path[-1].term = index
             for node in path:
-                node.slack = max(node.slack, allowed_edits(term))
+                node.slack = max(node.slack, self._allowed[index])
         self._forget()
 
     def match(self, word: str) -> Match | None:
@@ -129,7 +133,7 @@ class FuzzyLexicon:
         key = nodes, bytes(map(fewest.get, nodes))
         if key not in self._states:
             ends = [(fewest[node], node.term) for node in nodes if node.term is not None]
-            allowed = [end for end in ends if end[0] <= allowed_edits(self._terms[end[1]])]
+            allowed = [(edits, term) for edits, term in ends if edits <= self._allowed[term]]
             self._states[key] = _State(*key, min(allowed, default=None))
         return self._states[key]
 

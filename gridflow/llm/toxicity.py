@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gridflow.llm.frames import let_tasks_import_library
 from gridflow.llm.lexicon import FuzzyLexicon, lower_words
 from gridflow.llm.text import let
 from gridflow.session import cached, checkpointed
@@ -34,6 +35,12 @@ LENGTH_SMOOTHING = 50
 _TEXTS_AT_ONCE = 256
 _EXAMPLES_PER_TASK = 20_000
 _RIDGE = 0.02
+# A word is tried as a term if it is this many times more frequent in toxic texts, and if the log
+# likelihood ratio of its counts is this share of the logarithm of the size of the vocabulary.
+_LEAST_LIFT = 5
+_LEAST_SURPRISE = 0.6
+# A term stays in the lexicon if it has this share of the greatest weight.
+_LEAST_WEIGHT = 0.05
 _HIT = pa.struct(
     {
         "position": pa.int64(),
@@ -65,6 +72,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Every row is scored alone, whatever its id, in one pass without a shuffle. A null or empty text
     has no hits and scores like any other such text.
     """
+    let_tasks_import_library(docs.sparkSession)
     weights = F.lit(list(model.weights)).cast("array<double>")
     log_odds = F.aggregate(
         "toxic_hits",
@@ -86,39 +94,48 @@ def fit_toxicity(
     Null labels and ids are ignored. Equal ids and equal texts count once, as toxic if any is.
     Without examples of both kinds the model has no terms and gives their smoothed share.
     """
+    let_tasks_import_library(docs.sparkSession)
     examples = checkpointed(_examples(docs, labels, max_examples))
     count, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     with cached(_word_counts(examples)) as words:
-        terms = _telling_terms(words, max_terms) if 0 < toxic < count else ()
+        terms = _needed_terms(examples, count, _telling_terms(words, max_terms))
         if not terms:
             return ToxicityModel((), (), math.log((toxic + 0.5) / (count - toxic + 1)))
         innocent = _innocent_neighbours(words, terms)
-    hits = examples.select("toxic", _weighed_hits(terms, innocent).alias("hits"))
-    hits = checkpointed(hits.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
-    return ToxicityModel(terms, *_fit_weights(hits, len(terms), count), innocent)
+    weights, intercept = _fit_weights(examples, count, _weighed_hits(terms, innocent), len(terms))
+    return ToxicityModel(terms, weights, intercept, innocent)
 
 
-def _fit_weights(examples: DataFrame, terms: int, count: int) -> tuple[tuple[float, ...], float]:
-    """Logistic regression on each term's evidence, without negative weights.
+def _needed_terms(examples: DataFrame, count: int, terms: tuple[str, ...]) -> tuple[str, ...]:
+    """Weed out the words that only come along with real terms, as in near copies of one text."""
+    if not terms:
+        return ()
+    weights, _ = _fit_weights(examples, count, _weighed_hits(terms, exact=True), len(terms))
+    least = _LEAST_WEIGHT * max(weights)
+    return tuple(term for term, weight in zip(terms, weights, strict=True) if weight > least)
 
-    Words that only come along with real terms, as in near copies of one text, weigh next to nothing.
-    """
+
+def _fit_weights(
+    examples: DataFrame, count: int, hits: Column, terms: int
+) -> tuple[tuple[float, ...], float]:
+    """Logistic regression on each term's evidence, without negative weights."""
 
     @F.udf(VectorUDT(), useArrow=False)
-    def by_term(hits: list[Row]) -> SparseVector:
+    def by_term(found: list[Row]) -> SparseVector:
         evidence: Counter[int] = Counter()
-        for hit in hits:
+        for hit in found:
             evidence[hit.term] += hit.evidence
         return SparseVector(terms, dict(evidence))
 
-    label = F.col("toxic").cast("double").alias("label")
+    scanned = examples.select(F.col("toxic").cast("double").alias("label"), hits.alias("hits"))
+    scanned = checkpointed(scanned.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
     fitted = LogisticRegression(
         regParam=_RIDGE / count,
         standardization=False,
         maxIter=60,
         tol=1e-4,
         lowerBoundsOnCoefficients=Matrices.dense(1, terms, [0.0] * terms),
-    ).fit(checkpointed(examples.select(label, by_term("hits").alias("features"))))
+    ).fit(checkpointed(scanned.select("label", by_term("hits").alias("features"))))
     return tuple(fitted.coefficients.toArray().tolist()), fitted.intercept
 
 
@@ -152,7 +169,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(words: DataFrame, max_terms: int) -> tuple[str, ...]:
-    """The words that are mostly toxic, by more than chance could do in so large a vocabulary."""
+    """The words whose leaning towards toxic texts is the hardest to put down to chance."""
     size, in_toxic, in_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not in_toxic or not in_clean:
         return ()
@@ -163,8 +180,9 @@ def _telling_terms(words: DataFrame, max_terms: int) -> tuple[str, ...]:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)
 
     telling = (
-        words.withColumn("surprise", surprise(toxic, in_toxic) + surprise(clean, in_clean))
-        .where((toxic / in_toxic > 5 * clean / in_clean) & (F.col("surprise") > 0.6 * math.log(size)))
+        words.where(toxic / in_toxic > _LEAST_LIFT * clean / in_clean)
+        .withColumn("surprise", surprise(toxic, in_toxic) + surprise(clean, in_clean))
+        .where(F.col("surprise") > _LEAST_SURPRISE * math.log(size))
         .orderBy(F.desc("surprise"), "word")
         .limit(max_terms)
     )
@@ -175,18 +193,20 @@ def _innocent_neighbours(words: DataFrame, terms: tuple[str, ...]) -> frozenset[
     """The words near a term that several clean examples use, the commonest first."""
     usual = words.where(F.col("clean") > F.greatest("toxic", F.lit(1)))
     hits = usual.select("clean", F.col("word").alias("text")).select(
-        "clean", F.inline(_weighed_hits(terms, frozenset()))
+        "clean", F.inline(_weighed_hits(terms))
     )
     near = hits.where(F.col("edits") > 0).orderBy(F.desc("clean"), "word")
     return frozenset(row.word for row in near.select("word").take(MAX_INNOCENT_WORDS))
 
 
-def _weighed_hits(terms: Sequence[str], innocent: frozenset[str]) -> Column:
+def _weighed_hits(
+    terms: Sequence[str], innocent: frozenset[str] = frozenset(), exact: bool = False
+) -> Column:
     """The hits in ``text``, each with its ``evidence``: its context, closeness and prominence."""
 
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan_for_terms(texts: pa.Array) -> pa.Array:
-        lexicon, scans = _lexicon(tuple(terms), innocent), []
+        lexicon, scans = _lexicon(tuple(terms), innocent, exact), []
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             scans += lexicon.scan([_decoded(text) for text in texts.slice(first, _TEXTS_AT_ONCE)])
         return pa.array(scans, _SCAN)
@@ -205,9 +225,9 @@ def _weighed_hits(terms: Sequence[str], innocent: frozenset[str]) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _lexicon(terms: tuple[str, ...], innocent: frozenset[str]) -> FuzzyLexicon:
+def _lexicon(terms: tuple[str, ...], innocent: frozenset[str], exact: bool) -> FuzzyLexicon:
     """One automaton for each worker, so that its moves are worked out once."""
-    return FuzzyLexicon(terms, innocent)
+    return FuzzyLexicon(terms, innocent, exact)
 
 
 def _content() -> Column:

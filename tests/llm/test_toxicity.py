@@ -72,11 +72,8 @@ def test_misspelt_abuse_is_caught_but_quotation_and_innocent_words_are_not(spark
     assert keeps_other_columns(scored)
 
 
-def test_the_words_of_one_much_copied_text_weigh_little(model):
-    weights = dict(zip(model.terms, model.weights))
-    insults = [weights.pop(insult) for insult in INSULTS]
-
-    assert max(weights.values()) < min(insults) / 10
+def test_the_words_of_one_much_copied_text_do_not_become_terms(model):
+    assert sorted(model.terms) == sorted(INSULTS)
 
 
 def test_without_examples_nothing_is_toxic(spark):
