@@ -60,14 +60,14 @@ def mix_sources(
     plan = docs.sparkSession.createDataFrame(_plan(totals, weights, budget, max_passes))
 
     def decided(found: Column) -> dict[str, Column]:
-        once_more = F.when(draw <= found.last_draw, 1).otherwise(0)
+        once_more = F.when((draw <= found.last_draw) | (draw == found.filler), 1).otherwise(0)
         return {
             "source_size": found.source_size,
             "target": found.target,
             "copies": F.when(F.col("size") > 0, found.passes + once_more).otherwise(0),
         }
 
-    decisions = broadcast_if_small(lookup_join(plan, _last_draws(sized, plan), ["key"]))
+    decisions = broadcast_if_small(_with_draws(plan, sized))
     return with_lookup(docs, F.col(key), decisions, decided).drop(key)
 
 
@@ -114,15 +114,29 @@ def _plan(totals: Mapping[str, int], weights: Weights, budget: float, max_passes
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(columns)))
 
 
-def _last_draws(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """For each pattern, the draw up to which its documents come nearest to the remainder."""
-    draws = sized.groupBy("key", "draw").agg(F.sum("size").alias("size"))
+def _with_draws(plan: DataFrame, sized: DataFrame) -> DataFrame:
+    """Add which draws fill each pattern's remainder.
+
+    These are all up to ``last_draw``, the last that fits, and the one ``filler`` among the others
+    that comes nearest to the gap, unless it would miss by as much as leaving the gap.
+    """
+    size, through, remainder, gap = map(F.col, ("size", "through", "remainder", "gap"))
+    draws = sized.groupBy("key", "draw").agg(F.sum(size).alias("size"))
     running = running_totals(
-        draws.withColumn("through", F.col("size")), ["key"], ["draw"], {"through": F.sum}
+        draws.withColumn("through", size), ["key"], ["draw"], {"through": F.sum}
     )
-    return (
+    fitting = checkpointed(
         lookup_join(running, plan.select("key", "remainder"), ["key"])
-        .where(2 * F.col("through") - F.col("size") < 2 * F.col("remainder"))
         .groupBy("key")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(
+            F.max(F.when(through <= remainder, F.col("draw"))).alias("last_draw"),
+            F.min(remainder - F.when(through <= remainder, through).otherwise(0)).alias("gap"),
+        )
+    )
+    fillers = (
+        lookup_join(draws, fitting, ["key"])
+        .where((F.isnull("last_draw") | (F.col("draw") > F.col("last_draw"))) & (size < 2 * gap))
+        .groupBy("key")
+        .agg(F.min(F.struct(F.abs(size - gap), "draw")).draw.alias("filler"))
     )
+    return plan.join(fitting, "key").join(fillers, "key", "left")

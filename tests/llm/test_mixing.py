@@ -65,7 +65,7 @@ def test_sources_reach_their_targets_alike_in_any_layout(spark, many_partitions)
     for source, target in targets.items():
         own = [row for row in mixed if row.source == source]
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
-        assert abs(sum(row.copies * row.size for row in own) - target) <= 20.5
+        assert abs(sum(row.copies * row.size for row in own) - target) <= 2
     copies = {(row.source, row.copies) for row in mixed if row.size}
     assert copies == {
         ("hot", 0), ("hot", 1), (None, 1), (None, 2), ("small", 2), ("web", 2), ("unweighted", 0)
