@@ -171,7 +171,9 @@ def _occurrences(
             yield _settled(held, keys)
 
     schema = ", ".join(f"{key} long" for key in keys)
-    found = texts.mapInArrow(emit, f"{schema}, doc_id long, shared boolean, later boolean")
+    # A task that runs again must form the same batches, or a row could change its way and be lost.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    found = in_order.mapInArrow(emit, f"{schema}, doc_id long, shared boolean, later boolean")
     rivals = Window.partitionBy(*keys, "salt")
     first_id, last_id = F.min("doc_id").over(rivals), F.max("doc_id").over(rivals)
     return found.withColumn("salt", F.when(F.col("later"), F.col("doc_id"))).select(
