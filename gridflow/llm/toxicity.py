@@ -102,7 +102,8 @@ def fit_toxicity(
         if not terms:
             return ToxicityModel((), (), math.log((toxic + 0.5) / (count - toxic + 1)))
         innocent = _innocent_neighbours(words, terms)
-    weights, intercept = _fit_weights(examples, count, _weighed_hits(terms, innocent), len(terms))
+    hits = _weighed_hits(terms, innocent)
+    weights, intercept = _fit_weights(examples, count, hits, len(terms), alike=True)
     return ToxicityModel(terms, weights, intercept, innocent)
 
 
@@ -116,27 +117,32 @@ def _needed_terms(examples: DataFrame, count: int, terms: tuple[str, ...]) -> tu
 
 
 def _fit_weights(
-    examples: DataFrame, count: int, hits: Column, terms: int
+    examples: DataFrame, count: int, hits: Column, terms: int, alike: bool = False
 ) -> tuple[tuple[float, ...], float]:
-    """Logistic regression on each term's evidence, without negative weights."""
+    """Logistic regression on each term's evidence, without negative weights.
+
+    The penalty draws weights towards 0 or, if the terms are taken to be ``alike``, towards a common
+    weight, so that a term with few examples counts about as much as the others.
+    """
 
     @F.udf(VectorUDT(), useArrow=False)
     def by_term(found: list[Row]) -> SparseVector:
         evidence: Counter[int] = Counter()
         for hit in found:
             evidence[hit.term] += hit.evidence
-        return SparseVector(terms, dict(evidence))
+        return SparseVector(terms + 1, {**evidence, terms: alike * evidence.total()})
 
     scanned = examples.select(F.col("toxic").cast("double").alias("label"), hits.alias("hits"))
     scanned = checkpointed(scanned.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
-    fitted = LogisticRegression(
-        regParam=_RIDGE / count,
-        standardization=False,
-        maxIter=60,
-        tol=1e-4,
-        lowerBoundsOnCoefficients=Matrices.dense(1, terms, [0.0] * terms),
-    ).fit(checkpointed(scanned.select("label", by_term("hits").alias("features"))))
-    return tuple(fitted.coefficients.toArray().tolist()), fitted.intercept
+    regression = LogisticRegression(
+        regParam=_RIDGE / count, standardization=False, maxIter=60, tol=1e-4
+    )
+    if not alike:
+        regression.setLowerBoundsOnCoefficients(Matrices.dense(1, terms + 1, [0.0] * (terms + 1)))
+    features = checkpointed(scanned.select("label", by_term("hits").alias("features")))
+    fitted = regression.fit(features)
+    *own, common = fitted.coefficients.toArray().tolist()
+    return tuple(max(common + weight, 0.0) for weight in own), fitted.intercept
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
