@@ -1,7 +1,7 @@
 """Token ids of texts, stored as little-endian unsigned 32-bit numbers in a binary column."""
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -43,10 +43,12 @@ def with_token_ids(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     @F.arrow_udf("binary")
-    def token_ids(texts: pa.Array) -> pa.Array:
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition.value, word_by_word)
-        firsts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
-        return pa.concat_arrays([encoder.encode(texts.slice(at, _TEXTS_AT_ONCE)) for at in firsts])
+        for texts in batches:
+            for first in range(0, len(texts), _TEXTS_AT_ONCE):
+                yield encoder.encode(texts.slice(first, _TEXTS_AT_ONCE))
+                pa.default_memory_pool().release_unused()
 
     ids = token_ids(F.coalesce("text", F.lit("")).cast("binary"))
     return docs.withColumn("ids", F.concat(ids, F.lit(_packed([end_id]))))
