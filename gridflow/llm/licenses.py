@@ -16,8 +16,10 @@ from gridflow.llm.frames import spare_name, with_lookup
 from gridflow.llm.license_notices import PHRASES, TEMPLATES
 from gridflow.llm.text import count_matches, let, matches
 
+# Tokens are parted by all of ASCII but letters and digits. Java matches a negated class of several
+# ranges slowly, so each of the two lists its own characters.
 SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-TOKEN = f"[^{SEPARATORS}]+"
+TOKEN = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 
 
 def scan_licenses(
