@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.frames import let_tasks_import_library, with_row_key
+from gridflow.llm.frames import with_row_key
 from gridflow.llm.minhash import Banding, signatures
 from gridflow.llm.tiles import BLOCK_TEXTS, Tile, candidate_tiles, verify_tiles
+from gridflow.llm.workers import let_tasks_import_library
 from gridflow.operators.graph import connected_components
 from gridflow.operators.joins import lookup_join
 from gridflow.session import checkpointed

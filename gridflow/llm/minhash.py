@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from gridflow.llm.fingerprints import odd_factors, run_hashes, word_hashes
+from gridflow.llm.workers import release_memory
 
 _NGRAMS_AT_ONCE = 1_024
 
@@ -74,6 +75,7 @@ def signatures(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             sets = (ngram_set(text.as_py() or b"", n) for text in batch["text"])
             rows = [
                 (key, xxh3_128_digest(ngrams), len(ngrams), banding.band_hashes(ngrams))

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridflow.llm.frames import let_tasks_import_library
 from gridflow.llm.proximity import Graph, Pruning, beam_search, build_graph, with_blank_row
+from gridflow.llm.workers import let_tasks_import_library
 from gridflow.operators.ordering import top_per_key
 from gridflow.session import checkpointed
 

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.frames import let_tasks_import_library
 from gridflow.llm.text import let
 from gridflow.llm.tokens import ID_TYPE
+from gridflow.llm.workers import let_tasks_import_library, release_memory
 
 DOCUMENTS_PER_POOL = 4_096
 
@@ -45,6 +45,7 @@ def pack_sequences(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, windows = None, None
         for batch in batches:
+            release_memory()
             places = np.empty((2, len(batch)), np.int64)
             rows = zip(batch["pool"].to_pylist(), batch["length"].to_pylist(), strict=True)
             for row, (pool, length) in enumerate(rows):

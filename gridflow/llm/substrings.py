@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.llm.fingerprints import run_hashes, word_hashes
-from gridflow.llm.frames import let_tasks_import_library, spare_name, with_lookup
+from gridflow.llm.frames import spare_name, with_lookup
+from gridflow.llm.workers import let_tasks_import_library
 from gridflow.operators.joins import lookup_join
 from gridflow.session import checkpointed
 

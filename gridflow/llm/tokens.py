@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridflow.llm.frames import let_tasks_import_library
+from gridflow.llm.workers import let_tasks_import_library, release_memory
 
 ID_TYPE = np.dtype("<u4")
 
@@ -47,8 +47,9 @@ def with_token_ids(
         encoder = _encoder(definition.value, word_by_word)
         for texts in batches:
             for first in range(0, len(texts), _TEXTS_AT_ONCE):
+                release_memory()
                 yield encoder.encode(texts.slice(first, _TEXTS_AT_ONCE))
-                pa.default_memory_pool().release_unused()
+        release_memory()
 
     ids = token_ids(F.coalesce("text", F.lit("")).cast("binary"))
     return docs.withColumn("ids", F.concat(ids, F.lit(_packed([end_id]))))

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gridflow.llm.frames import let_tasks_import_library
 from gridflow.llm.lexicon import FuzzyLexicon, lower_words
 from gridflow.llm.text import let
+from gridflow.llm.workers import let_tasks_import_library, release_memory
 from gridflow.session import cached, checkpointed
 
 MAX_EXAMPLES = 40_000
@@ -164,6 +164,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = pa.struct({"word": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
         for batch in batches:
+            release_memory()
             toxic, clean = Counter(), Counter()
             for text, label in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
                 (toxic if label else clean).update(set(lower_words(_decoded(text))))
@@ -215,6 +216,7 @@ def _weighed_hits(
         lexicon, scans = _lexicon(tuple(terms), innocent, exact), []
         for first in range(0, len(texts), _TEXTS_AT_ONCE):
             scans += lexicon.scan([_decoded(text) for text in texts.slice(first, _TEXTS_AT_ONCE)])
+        release_memory()
         return pa.array(scans, _SCAN)
 
     def weighed(scan: Column) -> Column:
