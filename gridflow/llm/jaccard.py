@@ -119,7 +119,7 @@ class _SelfJoin:
             found = [tile.keys, tile.keys[_roots(linked)], linked @ tile.copies]
             return pa.table(found, names=["original", "root", "links"]).filter(linked.any(axis=1))
 
-        forests = checkpointed(self.verified(forest, "original long, root long, links long"))
+        forests = self.verified(forest, "original long, root long, links long")
         rows = lookup_join(self.members, _joined_forests(forests), ["original"])
         return rows.select(
             "key",
@@ -140,13 +140,13 @@ def _roots(linked: np.ndarray) -> np.ndarray:
 
 def _joined_forests(forests: DataFrame) -> DataFrame:
     """Total the links of each ``original``, and merge the classes that reach over several tiles."""
-    totals = forests.groupBy("original").agg(
-        F.min("root").alias("node"), F.sum("links").alias("links")
-    )
-    bridges = lookup_join(forests, totals.drop("links"), ["original"])
-    components = checkpointed(
-        connected_components(bridges.select("node", F.col("root").alias("neighbour")))
+    totals = checkpointed(
+        forests.groupBy("original")
+        .agg(F.collect_set("root").alias("roots"), F.sum("links").alias("links"))
+        .withColumn("node", F.array_min("roots"))
     )
+    bridges = totals.select("node", F.explode("roots").alias("neighbour"))
+    components = checkpointed(connected_components(bridges))
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     labelled = lookup_join(totals, lookup_join(components, least, ["component"]), ["node"])
     return labelled.select("original", "links", F.coalesce("least", "node").alias("label"))

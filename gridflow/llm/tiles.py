@@ -38,17 +38,16 @@ class Tile:
 
 def candidate_tiles(signed: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Each ``key`` that shares a band, with its ``copies``, ``block`` and ``partners`` blocks."""
-    entries = signed.select("key", F.explode("bands").alias("bucket"))
+    entries = signed.select("key", "size", "copies", F.explode("bands").alias("bucket"))
     crowded = (
         entries.groupBy("bucket")
         .agg(F.min("key").alias("first"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    colliding = checkpointed(lookup_join(entries, crowded.drop("members"), ["bucket"], "inner"))
-    homed = (
-        colliding.groupBy("key")
+    homed = checkpointed(
+        lookup_join(entries, crowded.drop("members"), ["bucket"], "inner")
+        .groupBy("key", "size", "copies")
         .agg(F.min("first").alias("home"), F.collect_list("bucket").alias("buckets"))
-        .join(signed.select("key", "size", "copies"), "key")
     )
     load = F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_NGRAMS)
     homes = homed.groupBy("home").agg(F.ceil(load).alias("parts"))
@@ -58,10 +57,12 @@ def candidate_tiles(signed: DataFrame, block_texts: int = BLOCK_TEXTS) -> DataFr
     )
     members = blocked.select("key", "copies", "block", F.explode("buckets").alias("bucket"))
     meetings = members.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
+    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
+    # Grouped by the key alone, the result meets the texts without being shuffled again.
     return (
         lookup_join(members, meetings, ["bucket"])
-        .groupBy("key", "copies", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
+        .groupBy("key")
+        .agg(F.max("copies").alias("copies"), F.max("block").alias("block"), partners)
     )
 
 
