@@ -11,16 +11,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from gridflow.llm.workers import let_tasks_import_library, release_memory
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 800_000
-_WORDS_AT_ONCE = 512
-_TEXTS_AT_ONCE = 2_048
+_REMEMBERED_BYTES = 2**25
+_WORDS_AT_ONCE = 1_024
+_BYTES_AT_ONCE = 2**21
 _SEPARATOR = b" ~ "
 
+# A plain word is a run of Latin-1 letters, perhaps with one closing punctuation mark.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_STOPS = ".,;:!?"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a vocabulary file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
@@ -46,15 +51,22 @@ def with_token_ids(
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition.value, word_by_word)
         for texts in batches:
-            for first in range(0, len(texts), _TEXTS_AT_ONCE):
+            for some in _slices(texts):
                 release_memory()
-                yield encoder.encode(texts.slice(first, _TEXTS_AT_ONCE))
+                yield encoder.encode(some)
         release_memory()
 
     ids = token_ids(F.coalesce("text", F.lit("")).cast("binary"))
     return docs.withColumn("ids", F.concat(ids, F.lit(_packed([end_id]))))
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts of a bounded size, so that long texts need no more memory than short."""
+    parts = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
+    _, firsts, counts = np.unique(parts, return_index=True, return_counts=True)
+    return map(texts.slice, firsts.tolist(), counts.tolist())
+
+
 def _packed(ids: Sequence[int]) -> bytes:
     return np.array(ids, ID_TYPE).tobytes()
 
@@ -71,6 +83,42 @@ class _TextEncoder:
         return self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)[0].ids
 
 
+class _PlainWordEncoder:
+    """Hands plain words straight to a model that marks word ends, past the tokenizer's patterns."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        normalize = tokenizer.normalizer.normalize_str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in _LETTERS}
+        self._spelling |= {ord(stop): f" {stop}" for stop in _STOPS} | {ord(" "): " "}
+        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_end[list(vocabulary.values())] = [token.endswith(suffix) for token in vocabulary]
+
+    @classmethod
+    def if_faithful(cls, tokenizer: Tokenizer) -> "_PlainWordEncoder | None":
+        """The shortcut, provided that it agrees with the tokenizer on every letter and stop."""
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not suffix or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+            return None
+        probes = pa.array([f"{it}an{it}{stop}" for it in _LETTERS for stop in ("", *_STOPS)])
+        shortcut, expected = cls(tokenizer), _TextEncoder(tokenizer).encode(probes.view("binary"))
+        return shortcut if shortcut.encode(probes).equals(expected) else None
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        words = words.view(pa.string())
+        (text,) = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+        spelt = text.as_py().translate(self._spelling)
+        ids = np.array(self._model.encode_batch_fast([spelt])[0].ids, ID_TYPE)
+        has_stop = pc.not_equal(words, pc.ascii_rtrim(words, _STOPS))
+        last_parts = (1 + has_stop.to_numpy(zero_copy_only=False)).cumsum() - 1
+        ends = (np.flatnonzero(self._is_end[ids])[last_parts] + 1) * ID_TYPE.itemsize
+        buffers = map(pa.py_buffer, (np.append(0, ends).astype(np.int32), ids))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
+
+
 class _WordEncoder(_TextEncoder):
     """Remembers the ids of the words that it saw first, which are mostly the common ones."""
 
@@ -78,19 +126,33 @@ class _WordEncoder(_TextEncoder):
         super().__init__(tokenizer)
         self._words = self._word_ids = pa.array([], pa.binary())
         self._separator = self._ids(_SEPARATOR)
+        shortcut = _PlainWordEncoder.if_faithful(tokenizer)
+        self._encode_plain = shortcut.encode if shortcut else self._encode_words
 
     def encode(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        known, words = len(self._words), split.flatten().view(pa.binary())
-        # Words are numbered as they first occur, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct = numbered.dictionary
-        firsts = range(known, len(distinct), _WORDS_AT_ONCE)
-        new = (distinct.slice(at, _WORDS_AT_ONCE) for at in firsts)
-        ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, new)])
-        self._words, self._word_ids = distinct[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(numbered.indices[known:]))
-        return pc.binary_join(by_text, pa.scalar(b""))
+        numbered = split.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b""))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the distinct ``words``. Only these are put in a hash table."""
+        needed = pc.is_in(self._words, words)
+        known, known_ids = self._words.filter(needed), self._word_ids.filter(needed)
+        new = words.filter(pc.invert(pc.is_in(words, known)))
+        is_plain = pc.match_substring_regex(new.view(pa.string()), f"^[{_LETTERS}]+[{_STOPS}]?$")
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        new = pa.concat_arrays([plain, others])
+        new_ids = [
+            encode(kind.slice(at, _WORDS_AT_ONCE))
+            for kind, encode in ((plain, self._encode_plain), (others, self._encode_words))
+            for at in range(0, len(kind), _WORDS_AT_ONCE)
+        ]
+        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
+            self._words = pa.concat_arrays([self._words, new])
+            self._word_ids = pa.concat_arrays([self._word_ids, *new_ids])
+        places = pc.index_in(words, pa.concat_arrays([known, new]))
+        return pa.concat_arrays([known_ids, *new_ids]).take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the words in one call, or one by one if the separator cannot tell them apart."""

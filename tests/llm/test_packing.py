@@ -38,6 +38,8 @@ def test_the_ids_are_those_of_the_tokenizer(spark, name, word_by_word):
     rng, path = random.Random(16), tokenizer_file(name)
     parts = ["It", "'s", " ", " ", "\n", "é", "́", "ΣΑΣ", " ", "\x1c", "42", "?!", "😀"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)]
+    latin = [*map(chr, range(33, 256)), *"theTHE .,;:!?    " * 10]
+    texts += ["".join(rng.choices(latin, k=200)) for _ in range(100)]
     texts += [None, "", "a ~ b~ ~~", "x<|endoftext|> y", prose(rng, 20_000)]
 
     rows = with_token_ids(documents(spark, enumerate(texts)), path, 2, word_by_word).collect()
@@ -49,6 +51,19 @@ def test_the_ids_are_those_of_the_tokenizer(spark, name, word_by_word):
     assert keeps_other_columns(rows)
 
 
+def test_remembered_words_keep_their_ids_over_megabytes_of_text(spark):
+    rng, path = random.Random(20), tokenizer_file("word_bpe_49k.json")
+    common = prose(rng, 50)
+    phrases = [f"{prose(rng, 50)} {common} " for _ in range(8)]
+    docs = documents(spark, enumerate(phrase * 1_000 for phrase in phrases), parts=1)
+
+    rows = with_token_ids(docs, path, 2, word_by_word=True).select("doc_id", "ids").collect()
+
+    encoded = Tokenizer.from_file(str(path)).encode_batch(phrases, add_special_tokens=False)
+    expected = (np.array([*it.ids * 1_000, 2], ID_TYPE).tobytes() for it in encoded)
+    assert dict(rows) == dict(enumerate(expected))
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark, many_partitions):
     rng = random.Random(17)
     lengths = [rng.randint(1, 150) for _ in range(600)] + [64, 128, 129, 20_000]
