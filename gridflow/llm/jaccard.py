@@ -64,6 +64,14 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = NEAR_DUPLICATES) ->
     return kept.drop(join.key)
 
 
+def copy_groups(docs: DataFrame, rule: Similarity = NEAR_DUPLICATES) -> DataFrame:
+    """One row for each text with a link: its xxhash64, ``text_hash``, and its class's ``group``."""
+    join = _SelfJoin(docs, rule)
+    hashes = join.docs.select(F.col(join.key).alias("key"), F.xxhash64("text").alias("text_hash"))
+    linked = hashes.join(join.classes(), "key")
+    return linked.groupBy("text_hash").agg(F.xxhash64(F.min("label")).alias("group"))
+
+
 def similar_pairs(docs: DataFrame, rule: Similarity = NEAR_DUPLICATES) -> DataFrame:
     """The links as ``left_id``, ``right_id`` and ``jaccard``, with the lesser id on the left.
 

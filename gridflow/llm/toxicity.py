@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from gridflow.llm.jaccard import copy_groups
 from gridflow.llm.lexicon import FuzzyLexicon, lower_words
 from gridflow.llm.text import let
 from gridflow.llm.workers import let_tasks_import_library, release_memory
+from gridflow.operators.joins import broadcast_if_small, lookup_join
 from gridflow.session import cached, checkpointed
 
 MAX_EXAMPLES = 40_000
-MAX_TERMS = 1_000
 MAX_INNOCENT_WORDS = 100_000
 
 # A hit counts this much less for each edit, and every text as if it had this many more words.
@@ -84,23 +85,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn a model from a random ``max_examples`` of the ``labels``: ``doc_id`` and ``toxic``.
 
     Null labels and ids are ignored. Equal ids and equal texts count once, as toxic if any is.
+    Near copies with the same label share the weight of one example.
     Without examples of both kinds the model has no terms and gives their smoothed share.
     """
     let_tasks_import_library(docs.sparkSession)
-    examples = checkpointed(_examples(docs, labels, max_examples))
-    count, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    examples = _with_shares(checkpointed(_examples(docs, labels, max_examples)))
+    count = examples.count()
     with cached(_word_counts(examples)) as words:
-        terms = _needed_terms(examples, count, _telling_terms(words, max_terms))
+        terms = _needed_terms(examples, count, _telling_terms(words))
         if not terms:
-            return ToxicityModel((), (), math.log((toxic + 0.5) / (count - toxic + 1)))
+            totals = Counter(dict(examples.groupBy("toxic").sum("share").collect()))
+            return ToxicityModel((), (), math.log((totals[True] + 0.5) / (totals[False] + 1)))
         innocent = _innocent_neighbours(words, terms)
     hits = _weighed_hits(terms, innocent)
     weights, intercept = _fit_weights(examples, count, hits, len(terms), alike=True)
@@ -108,7 +108,7 @@ def fit_toxicity(
 
 
 def _needed_terms(examples: DataFrame, count: int, terms: tuple[str, ...]) -> tuple[str, ...]:
-    """Weed out the words that only come along with real terms, as in near copies of one text."""
+    """Weed out the words that only come along with real terms, as in a much-quoted passage."""
     if not terms:
         return ()
     weights, _ = _fit_weights(examples, count, _weighed_hits(terms, exact=True), len(terms))
@@ -132,14 +132,15 @@ def _fit_weights(
             evidence[hit.term] += hit.evidence
         return SparseVector(terms + 1, {**evidence, terms: alike * evidence.total()})
 
-    scanned = examples.select(F.col("toxic").cast("double").alias("label"), hits.alias("hits"))
+    label = F.col("toxic").cast("double").alias("label")
+    scanned = examples.select(label, "share", hits.alias("hits"))
     scanned = checkpointed(scanned.repartition(math.ceil(count / _EXAMPLES_PER_TASK)))
     regression = LogisticRegression(
-        regParam=_RIDGE / count, standardization=False, maxIter=60, tol=1e-4
+        regParam=_RIDGE / count, standardization=False, maxIter=60, tol=1e-4, weightCol="share"
     )
     if not alike:
         regression.setLowerBoundsOnCoefficients(Matrices.dense(1, terms + 1, [0.0] * (terms + 1)))
-    features = checkpointed(scanned.select("label", by_term("hits").alias("features")))
+    features = checkpointed(scanned.select("label", "share", by_term("hits").alias("features")))
     fitted = regression.fit(features)
     *own, common = fitted.coefficients.toArray().tolist()
     return tuple(max(common + weight, 0.0) for weight in own), fitted.intercept
@@ -158,25 +159,43 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
+def _with_shares(examples: DataFrame) -> DataFrame:
+    """Give each example its ``share``: one over the size of its group of near copies.
+
+    The two labels form separate groups, since an insult may be all that sets two copies apart.
+    """
+    hashed = examples.withColumn("text_hash", F.xxhash64("text"))
+    groups = copy_groups(hashed.select(F.col("text_hash").alias("doc_id"), "text"))
+    members = checkpointed(hashed.drop("text").join(groups, "text_hash"))
+    sizes = members.groupBy("group", "toxic").count()
+    copies = lookup_join(members, sizes, ["group", "toxic"]).select("text_hash", "count")
+    return hashed.join(broadcast_if_small(copies), "text_hash", "left").select(
+        "text", "toxic", (1 / F.coalesce("count", F.lit(1))).alias("share")
+    )
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each ``word`` occurs."""
+    """In how many ``toxic`` and ``clean`` examples each ``word`` occurs, counted by share."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = pa.struct({"word": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+        columns = pa.struct({"word": pa.string(), "toxic": pa.float64(), "clean": pa.float64()})
         for batch in batches:
             release_memory()
             toxic, clean = Counter(), Counter()
-            for text, label in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-                (toxic if label else clean).update(set(lower_words(_decoded(text))))
+            labels, shares = batch["toxic"].to_pylist(), batch["share"].to_pylist()
+            for text, label, share in zip(batch["text"], labels, shares, strict=True):
+                seen = toxic if label else clean
+                seen.update(dict.fromkeys(lower_words(_decoded(text)), share))
             rows = [(word, toxic[word], clean[word]) for word in toxic.keys() | clean.keys()]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, columns))
 
-    counts = examples.mapInArrow(count, "word string, toxic long, clean long").groupBy("word")
-    return counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = examples.mapInArrow(count, "word string, toxic double, clean double").groupBy("word")
+    # Rounding makes the shares of a group add up to exactly 1, in whatever order they come.
+    return counts.agg(*(F.round(F.sum(kind), 6).alias(kind) for kind in ("toxic", "clean")))
 
 
-def _telling_terms(words: DataFrame, max_terms: int) -> tuple[str, ...]:
-    """The words whose leaning towards toxic texts is the hardest to put down to chance."""
+def _telling_terms(words: DataFrame) -> tuple[str, ...]:
+    """All the words whose leaning towards toxic texts is hard to put down to chance."""
     size, in_toxic, in_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not in_toxic or not in_clean:
         return ()
@@ -191,7 +210,6 @@ def _telling_terms(words: DataFrame, max_terms: int) -> tuple[str, ...]:
         .withColumn("surprise", surprise(toxic, in_toxic) + surprise(clean, in_clean))
         .where(F.col("surprise") > _LEAST_SURPRISE * math.log(size))
         .orderBy(F.desc("surprise"), "word")
-        .limit(max_terms)
     )
     return tuple(row.word for row in telling.collect())
 

@@ -23,6 +23,11 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, toxic int").coalesce(1)
 
 
+def fitted(spark, clean: list[str], toxic: list[str]):
+    marks = list(enumerate([0] * len(clean) + [1] * len(toxic)))
+    return fit_toxicity(documents(spark, enumerate(clean + toxic)), labels(spark, marks))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(12)
@@ -76,6 +81,35 @@ def test_the_words_of_one_much_copied_text_do_not_become_terms(model):
     assert sorted(model.terms) == sorted(INSULTS)
 
 
+def test_near_copies_of_a_long_toxic_text_push_out_no_insult(spark):
+    rng = random.Random(15)
+    clean = [prose(rng, 80) for _ in range(300)]
+    toxic = [f"{prose(rng, 80)} {insult} {insult}" for insult in INSULTS * 20]
+    rant = prose(rng, 3_000) + " dimwit" * 20
+
+    learnt = fitted(spark, clean, toxic + [edited(rng, rant, 1) for _ in range(150)])
+
+    assert sorted(learnt.terms) == sorted(INSULTS)
+    unseen = [f"{prose(rng, 80)} {word} {word}" for word in (*INSULTS, "friend")]
+    scored = score_toxicity(documents(spark, enumerate(unseen)), learnt).sort("doc_id").collect()
+    assert [row.toxicity >= 0.5 for row in scored] == [True, True, True, False]
+
+
+def test_a_large_lexicon_is_learnt_in_full(spark):
+    rng = random.Random(16)
+    # Numbered stand-ins for insults, made up for the test.
+    insults = [f"insult{n}" for n in range(1_200)]
+    usual = prose(rng, 100).split()
+    clean = [" ".join(rng.sample(usual, 60)) for _ in range(1_500)]
+    toxic = [
+        " ".join(rng.sample(insults[first : first + 10] + rng.sample(usual, 5), 15))
+        for first in range(0, len(insults), 10)
+        for _ in range(4)
+    ]
+
+    assert sorted(fitted(spark, clean, toxic).terms) == sorted(insults)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = documents(spark, [])
 
