@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.frames import with_lookup
 from gridflow.llm.text import WORD, let, lines
-from gridflow.operators.joins import lookup_join, with_keys_in
+from gridflow.operators.joins import broadcast_if_small, lookup_join, with_keys_in
 from gridflow.operators.ordering import top_per_key
 from gridflow.session import checkpointed
 
@@ -24,6 +24,7 @@ def drop_boilerplate(
     ratio: float = 0.02,
     min_pages: int = 3,
     count_copies: bool = True,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Remove from ``text`` the lines that more than ``ratio`` of the host's pages have.
 
@@ -31,6 +32,8 @@ def drop_boilerplate(
     pages, or a small host would lose everything. Lines are compared without the white space around
     them, count once per page, and stay if they are blank. With ``count_copies`` off, equal pages of
     a host count as one, so that a text which is merely mirrored is not taken for boilerplate.
+    Giving ``groups``, from :func:`gridflow.llm.jaccard.copy_groups`, does so for near copies too:
+    a host's pages of one group count as one page that has all their lines.
 
     Every row is a page, whatever its id, and pages with a null host form one host. A null text
     stays null and has no lines; a page of nothing but boilerplate becomes empty.
@@ -41,13 +44,20 @@ def drop_boilerplate(
     host, text = F.col(host) if isinstance(host, str) else host, F.col("text")
     key = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(host, text).alias("content"))
     hashes = F.transform(lines(text), _line_hash)
-    pages = checkpointed(docs.select(key.alias("key"), host.alias("host"), hashes.alias("lines")))
-    counted = pages if count_copies else top_per_key(pages, ["key.content"], ["key.doc_id"], 1)
+    columns = key.alias("key"), host.alias("host"), hashes.alias("lines")
+    if groups is None:
+        pages = checkpointed(docs.select(*columns))
+        counted = pages if count_copies else top_per_key(pages, ["key.content"], ["key.doc_id"], 1)
+        count = F.count("*")
+    else:
+        pages = checkpointed(docs.select(*columns, F.xxhash64(text).alias("text_hash")))
+        counted = lookup_join(pages, broadcast_if_small(groups), ["text_hash"])
+        count = F.count_distinct(F.coalesce("group", "text_hash"))
     places = pages.select("key", "host", F.posexplode("lines").alias("at", "line"))
     dropped = (
         with_keys_in(
             places.where(F.col("line").isNotNull()),
-            _frequent_lines(counted, ratio, min_pages),
+            _frequent_lines(counted, count, ratio, min_pages),
             ["host", "line"],
         )
         .groupBy("key")
@@ -69,12 +79,12 @@ def _line_hash(line: Column) -> Column:
     return F.when(line.rlike(WORD), F.xxhash64(F.btrim(line, F.lit(" \t\v\f\r"))))
 
 
-def _frequent_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+def _frequent_lines(pages: DataFrame, count: Column, ratio: float, min_pages: int) -> DataFrame:
+    totals = pages.groupBy("host").agg(count.alias("host_pages"))
     counts = (
-        pages.select("host", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+        pages.withColumn("line", F.explode(F.array_distinct(F.array_compact("lines"))))
         .groupBy("host", "line")
-        .agg(F.count("*").alias("pages"))
+        .agg(count.alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
     return lookup_join(counts, totals, ["host"]).where(F.col("pages") / F.col("host_pages") > ratio)
