@@ -32,15 +32,17 @@ def scan_licenses(
     """Label every document with the licences that it declares.
 
     Adds ``n_words``; ``phrases``, each ``(word, label)`` place where a phrase starts; ``notices``,
-    each ``(block, label, containment)`` that :func:`match_templates` finds; their sorted
-    ``labels``; and ``score``, the best containment, which is 1 for a phrase and 0 for no find. A
-    notice is left out if another one explains the same words of its block and more, so that
-    "CC BY-NC" is not also "CC BY".
+    each ``(block, label, containment)`` that :func:`match_templates` or :func:`match_wrapped`
+    finds; their sorted ``labels``; and ``score``, the best containment, which is 1 for a phrase and
+    0 for no find. A notice is left out if another one in one of its blocks explains the same words
+    and more, so that "CC BY-NC" is not also "CC BY".
 
     Every row is judged alone, also one whose id is null or repeated. A null text is empty.
     """
     text = F.col("text")
-    notices = _most_specific(match_templates(docs, templates, threshold, block_break))
+    within = match_templates(docs, templates, threshold, block_break)
+    across = match_wrapped(docs, templates, threshold, block_break)
+    notices = _most_specific(within.withColumn("last_block", F.col("block")).unionByName(across))
     # All that needs the text comes before the join, which then carries it only if it is asked for.
     key = spare_name(docs, "document")
     scanned = docs.withColumns(
@@ -100,8 +102,6 @@ def match_templates(
     ``needed`` tokens must share one before the last ``needed - 1`` of either. Only these prefixes
     are joined, and only pairs that lengths and positions leave possible are intersected.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
     known = _template_table(docs.sparkSession, templates, threshold)
     vocabulary = sorted({token for row in known.collect() for token in row.wanted})
     blocks = docs.select(
@@ -133,13 +133,65 @@ def match_templates(
     )
 
 
+def match_wrapped(
+    docs: DataFrame,
+    templates: Mapping[str, str] = TEMPLATES,
+    threshold: float = 0.9,
+    block_break: str = "\n",
+) -> DataFrame:
+    """Like :func:`match_templates`, for notices that run from ``block`` to a later ``last_block``.
+
+    A notice may be wrapped over any number of blocks. Its tokens must stand in a run no longer than
+    the template divided by ``threshold``, so that stray words of adjacent blocks make no notice.
+    Runs are only sought in the documents that have enough of a template's tokens as a whole.
+    """
+    known = _template_table(docs.sparkSession, templates, threshold)
+    vocabulary = sorted({token for row in known.collect() for token in row.wanted})
+
+    def enough(tokens: Column) -> Column:
+        return F.size(F.array_intersect("wanted", tokens)) >= F.col("needed")
+
+    def placed(content: Column, block: Column) -> Column:
+        return F.transform(
+            _tokens(content), lambda token: F.struct(token.alias("token"), block.alias("block"))
+        )
+
+    def runs(places: Column) -> Column:
+        def run_from(place: Column, at: Column) -> Column:
+            run = F.slice(places, at + 1, F.col("reach"))
+            return F.when(F.array_contains("wanted", place.token) & enough(run.token), run)
+
+        return F.array_compact(F.transform(places, run_from))
+
+    present = _token_set(F.col("text"), vocabulary).alias("present")
+    places = F.flatten(F.transform(F.split("text", block_break), placed))
+    tokens, blocks = F.col("run.token"), F.col("run.block")
+    end = F.array_max(F.transform("shared", lambda it: F.array_position(tokens, it))).cast("int")
+    return (
+        docs.select(_document_key().alias("document"), "text", present)
+        .join(F.broadcast(known), enough(F.col("present")))
+        .withColumn("run", F.explode(let(places, runs)))
+        .withColumn("shared", F.array_intersect("wanted", tokens))
+        .withColumns({"block": F.get(blocks, 0), "last_block": F.get(blocks, end - 1)})
+        .where(F.col("last_block") > F.col("block"))
+        # A run whose first token comes again is also found from a later start, and counts there.
+        .where(~F.array_contains(F.slice(tokens, 2, end - 1), F.get(tokens, 0)))
+        .withColumn("containment", F.size("shared") / F.size("wanted"))
+        .select("document", "block", "last_block", "template", "label", "shared", "containment")
+    )
+
+
 def _document_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def _tokens(text: Column) -> Column:
+    return matches(F.lower(text), TOKEN)
+
+
 def _token_set(text: Column, vocabulary: list[str] | None = None) -> Column:
     """The distinct tokens. Those outside ``vocabulary`` can add to no overlap and are left out."""
-    tokens = matches(F.lower(text), TOKEN)
+    tokens = _tokens(text)
     if vocabulary is not None:
         tokens = F.filter(tokens, lambda token: token.isin(vocabulary))
     return F.array_distinct(tokens)
@@ -148,13 +200,17 @@ def _token_set(text: Column, vocabulary: list[str] | None = None) -> Column:
 def _template_table(
     spark: SparkSession, templates: Mapping[str, str], threshold: float
 ) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     labels = F.create_map(*(F.lit(part) for pair in templates.items() for part in pair))
-    needed = F.ceil(F.size("wanted") * F.lit(threshold).cast("decimal(10,9)")).cast("int")
+    share = F.lit(threshold).cast("decimal(10,9)")
+    needed = F.ceil(F.size("wanted") * share).cast("int")
+    reach = F.floor(F.size(_tokens(F.col("template"))) / share).cast("int")
     return (
         spark.range(1, numPartitions=1)
         .select(F.explode(labels).alias("template", "label"))
         .withColumn("wanted", _token_set(F.col("template")))
-        .withColumn("needed", needed)
+        .withColumns({"needed": needed, "reach": reach})
     )
 
 
@@ -166,17 +222,23 @@ def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> Column:
 
 
 def _most_specific(found: DataFrame) -> DataFrame:
-    """Each document's ``notices``, without those that a longer match in their block includes."""
+    """Each document's ``notices``, without those that a longer match in their blocks includes."""
 
     def includes(other: Column, match: Column) -> Column:
         beyond = F.array_except(match.shared, other.shared)
         return (F.size(other.shared) > F.size(match.shared)) & (F.size(beyond) == 0)
 
-    best = F.filter("rivals", lambda match: ~F.exists("rivals", lambda it: includes(it, match)))
+    match = F.struct("block", "last_block", "label", "containment", "shared")
+    outdone = F.exists("rivals", lambda it: includes(it, F.col("match")))
     return (
-        found.groupBy("document", "block")
-        .agg(F.collect_set(F.struct("label", "containment", "shared")).alias("rivals"))
-        .select(F.col("document").alias("key"), "block", F.inline(best))
+        found.withColumn("touched", F.explode(F.sequence("block", "last_block")))
+        .groupBy("document", "touched")
+        .agg(F.collect_set(match).alias("rivals"))
+        .withColumn("match", F.explode("rivals"))
+        .groupBy("document", "match")
+        .agg(F.bool_or(outdone).alias("outdone"))
+        .where(~F.col("outdone"))
+        .select(F.col("document").alias("key"), "match.*")
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_set(F.struct("block", "label", "containment"))).alias("notices")

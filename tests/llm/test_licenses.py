@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from fractions import Fraction
 
 import pytest
@@ -62,5 +63,30 @@ def test_notices_and_phrases_are_labelled_in_odd_rows_too(spark):
     assert not runs_python(scanned)
 
 
+def test_a_hard_wrapped_notice_is_found_once_at_any_width(spark):
+    # The customary LGPL header. The other texts are made up for the test.
+    header = (
+        "This library is free software; you can redistribute it and/or\n"
+        "modify it under the terms of the GNU Lesser General Public\n"
+        "License as published by the Free Software Foundation; either\n"
+        "version 2.1 of the License, or (at your option) any later version."
+    )
+    cases = [(header, ["lgpl"])]
+    for width in range(1, 100):
+        lines = textwrap.wrap(header, width, break_long_words=False)
+        cases.append(("\r\n * ".join(lines), ["lgpl"]))
+    cases += [
+        ("Creative Commons\nAttribution-\nShareAlike\n\n4.0 International", ["cc-by-sa"]),
+        ("All rights\nreserved. Text.\nAll\nrights reserved.", ["all-rights-reserved"] * 2),
+        ("All guests are welcome.\nKnow your rights.\nThis table is reserved.", []),
+    ]
+
+    scanned = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+
+    rows = scanned.sort("doc_id").collect()
+    assert [(row.text, [notice.label for notice in row.notices]) for row in rows] == cases
+    assert (rows[0].notices, rows[0].labels) == ([(1, "lgpl", 1.0)], ["lgpl"])
+
+
 def test_an_empty_corpus_has_no_licences(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
