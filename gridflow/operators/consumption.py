@@ -10,9 +10,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.functions.clock import CYCLE, seconds_between, sent_at
+from gridflow.functions.clock import (
+    CYCLE,
+    past_the_hour,
+    seconds_between,
+    sent_at,
+    with_past_the_hour,
+)
 from gridflow.functions.exact import percent
-from gridflow.operators.ordering import newest_per_key
+from gridflow.operators.ordering import ROWS_PER_SORT, newest_per_key
 from gridflow.operators.readings import (
     CHECK_COUNTS,
     READING_KEY,
@@ -41,29 +47,26 @@ def load_totals(flagged: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataF
 
     Repeated and implausible readings count. Descriptive fields that are not keys are those of the
     reading that arrived last.
+
+    Picking a text in an aggregate makes Spark sort its input. So a batch is counted first, and one
+    that is too large to sort cheaply is reduced to subtotals. A stream allows only one aggregate.
     """
-    return (
-        complete(flagged)
-        .groupBy(*keys)
-        .agg(
-            *_last_described([name for name in DESCRIPTION if name not in keys], "received_at"),
-            F.sum("energy_consumption").alias("total_energy_consumption"),
-            F.avg("voltage").alias("avg_voltage"),
-            F.avg("current").alias("avg_current"),
-            F.count("*").alias("total_meters"),
-            *fault_counts(),
-            *check_counts(),
-            F.sum("invalid_record").alias("invalid_record_count"),
-            F.max("timestamp").alias("last_meter_timestamp"),
-            F.max("received_at").alias("last_received_at"),
-        )
+    readings, described = complete(flagged), _described_besides(keys)
+    totals = readings.groupBy(*keys).agg(
+        *_last_described(described, "received_at"),
+        *_load_figures(),
+        F.max("timestamp").alias("last_meter_timestamp"),
+        F.max("received_at").alias("last_received_at"),
     )
+    if flagged.isStreaming or flagged.count() <= ROWS_PER_SORT:
+        return totals
+    return merge_load_totals(_subtotals(readings, [*keys, *described]), keys).select(totals.columns)
 
 
-def merge_load_totals(totals: DataFrame) -> DataFrame:
-    """Combine partial load totals into one row per cycle and district."""
-    return totals.groupBy(*DISTRICT_KEY).agg(
-        *_last_described(DESCRIPTION, "last_received_at"),
+def merge_load_totals(totals: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataFrame:
+    """Combine partial load totals into one row for each value of ``keys``."""
+    return totals.groupBy(*keys).agg(
+        *_last_described(_described_besides(keys), "last_received_at"),
         *(F.sum(name).alias(name) for name in _ADDITIVE),
         _merged_mean("avg_voltage", "total_meters"),
         _merged_mean("avg_current", "total_meters"),
@@ -157,6 +160,39 @@ def representation_rates(counts: DataFrame, expected_meters: int) -> DataFrame:
     )
 
 
+def _load_figures() -> list[Column]:
+    return [
+        F.sum("energy_consumption").alias("total_energy_consumption"),
+        F.avg("voltage").alias("avg_voltage"),
+        F.avg("current").alias("avg_current"),
+        F.count("*").alias("total_meters"),
+        *fault_counts(),
+        *check_counts(),
+        F.sum("invalid_record").alias("invalid_record_count"),
+    ]
+
+
+def _subtotals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Load totals by ``keys`` and by the hour and spelling of ``timestamp``, without a sort.
+
+    The timestamps of such a group differ only in some digits, which are compared as a number.
+    """
+    text = F.col("timestamp")
+    return (
+        readings.groupBy(*keys, with_past_the_hour(text, F.lit(0)).alias("_hour"))
+        .agg(
+            *_load_figures(),
+            F.max(past_the_hour(text)).alias("_past"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .withColumn("last_meter_timestamp", with_past_the_hour(F.col("_hour"), F.col("_past")))
+    )
+
+
+def _described_besides(keys: Sequence[str]) -> list[str]:
+    return [name for name in DESCRIPTION if name not in keys]
+
+
 def _last_described(fields: Sequence[str], arrival: str) -> list[Column]:
     last = F.max(F.struct(arrival, *fields))
     return [last[name].alias(name) for name in fields]

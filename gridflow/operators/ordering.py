@@ -10,6 +10,9 @@ from gridflow.session import checkpointed
 
 ARRIVAL_ORDER = ("received_at", "seq")
 
+# Sorting this many whole readings takes a task about 200 MB. One Parquet split can hold millions.
+ROWS_PER_SORT = 500_000
+
 Aggregate = Callable[[Column | str], Column]
 
 # How two partial results of each aggregate combine, when either may be null.
