@@ -4,7 +4,9 @@ import pytest
 
 from gridflow.operators import consumption
 from gridflow.operators.readings import flagged
-from tests.builders import at, frame, reading, values
+from gridflow.plans.storage import late_reading_merge
+from gridflow.stores import districts
+from tests.builders import at, frame, reading, values, write_tables
 from tests.compare import assert_same_rows, physical_plan
 
 # Made up for the test: readable and deliberately corrupted times.
@@ -30,6 +32,18 @@ def sorts_its_input(rows) -> bool:
     return "Sort" in physical_plan(rows).rpartition("Exchange ")[2]
 
 
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that receives whatever the module's function returns from now on."""
+    results, function = [], getattr(module, name)
+
+    def recorded(*arguments):
+        results.append(function(*arguments))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recorded)
+    return results
+
+
 def test_many_readings_give_the_same_totals_without_being_sorted(spark, monkeypatch):
     pairs = [(first, second) for first in TIMESTAMPS for second in TIMESTAMPS]
     rows = [
@@ -47,3 +61,15 @@ def test_many_readings_give_the_same_totals_without_being_sorted(spark, monkeypa
     assert not sorts_its_input(totals)
     assert_same_rows(totals.toArrow(), expected)
     assert values(totals, "cycle_id", "last_meter_timestamp") == list(enumerate(map(max, pairs)))
+
+
+def test_many_late_readings_are_merged_without_being_sorted(spark, tmp_path, monkeypatch):
+    late = reading(timestamp=at().isoformat(), received_at=at(60), status="overload", voltage=220.0)
+    data_dir = write_tables(tmp_path, meter_readings=[*(reading() for _ in range(19)), late])
+    monkeypatch.setattr(consumption, "ROWS_PER_SORT", 10)
+    totals = results_of(monkeypatch, districts, "load_totals")
+
+    revised = late_reading_merge(spark, data_dir).drop("total_energy_consumption")
+
+    assert revised.collect() == [(1, "North", 1, 20, 201.0, "normal", "overload_risk")]
+    assert [sorts_its_input(batch.select("*")) for batch in totals] == [False]
