@@ -4,6 +4,7 @@ import pytest
 
 from gridflow.operators import consumption
 from gridflow.operators.readings import flagged
+from gridflow.plans.consumption import district_consumption
 from gridflow.plans.storage import late_reading_merge
 from gridflow.stores import districts
 from tests.builders import at, frame, reading, values, write_tables
@@ -73,3 +74,22 @@ def test_many_late_readings_are_merged_without_being_sorted(spark, tmp_path, mon
 
     assert revised.collect() == [(1, "North", 1, 20, 201.0, "normal", "overload_risk")]
     assert [sorts_its_input(batch.select("*")) for batch in totals] == [False]
+
+
+def test_a_large_backfill_keeps_descriptions_apart_without_sorting(spark, tmp_path, monkeypatch):
+    rows = [
+        reading(city=city, latitude=latitude, timestamp=text)
+        for city in ("Rivertown", None)
+        for latitude in (10.0, None)
+        for text in TIMESTAMPS
+    ]
+    data_dir = write_tables(tmp_path, meter_readings=rows)
+    expected = district_consumption(spark, data_dir).toArrow()
+    monkeypatch.setattr(consumption, "ROWS_PER_SORT", 10)
+
+    backfill = district_consumption(spark, data_dir)
+
+    assert not sorts_its_input(backfill)
+    assert physical_plan(backfill).count("Exchange ") == 2
+    assert expected.num_rows == 4
+    assert_same_rows(backfill.toArrow(), expected)
