@@ -1,5 +1,6 @@
 """Stored tables: append-only logs, tables with one row per key, and reports replaced as a whole."""
 
+import math
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators.joins import with_keys_in, without_keys_in
-from gridflow.operators.ordering import newest_per_key
+from gridflow.operators.ordering import ROWS_PER_SORT, newest_per_key
 from gridflow.schemas import Schema, conform, ddl, empty_frame
 from gridflow.session import cached, fresh_folder
 from gridflow.sources.files import BATCH_BYTES, Folder
@@ -289,9 +290,13 @@ def _winners(
 ) -> DataFrame:
     """The offered rows that are greatest in ``order`` for their key, stored rows included.
 
-    One shuffle settles both the repeats within a batch and those against the table.
+    One shuffle settles both the repeats within a batch and those against the table. Many rows are
+    cut into small ranges of keys before they are sorted, or each task would sort its whole split.
     """
     contest = offered.withColumn(_STORED, F.lit(False)).unionByName(
         stored.withColumn(_STORED, F.lit(True)), allowMissingColumns=True
     )
+    if (ranges := math.ceil(contest.count() / ROWS_PER_SORT)) > 1:
+        cores = contest.sparkSession.sparkContext.defaultParallelism
+        contest = contest.repartitionByRange(max(ranges, cores), *keys)
     return newest_per_key(contest, keys, order).where(~F.col(_STORED)).drop(_STORED)

@@ -6,7 +6,9 @@ from gridflow.operators import consumption
 from gridflow.operators.readings import flagged
 from gridflow.plans.consumption import district_consumption
 from gridflow.plans.storage import late_reading_merge
+from gridflow.sources import tables
 from gridflow.stores import districts
+from gridflow.stores.raw import READING_ARCHIVE, archive_readings
 from tests.builders import at, frame, reading, values, write_tables
 from tests.compare import assert_same_rows, physical_plan
 
@@ -93,3 +95,16 @@ def test_a_large_backfill_keeps_descriptions_apart_without_sorting(spark, tmp_pa
     assert physical_plan(backfill).count("Exchange ") == 2
     assert expected.num_rows == 4
     assert_same_rows(backfill.toArrow(), expected)
+
+
+def test_a_large_load_is_archived_in_small_ranges(spark, warehouse, monkeypatch):
+    rows = [reading(seq=seq) for seq in range(200)]
+    monkeypatch.setattr(tables, "ROWS_PER_SORT", 20)
+
+    for load in (rows[:150] + rows[:10], rows[100:]):
+        archive_readings(warehouse, frame(spark, "meter_readings", load))
+
+    archive = warehouse.log(READING_ARCHIVE).read()
+    assert values(archive, "seq") == [(seq,) for seq in range(200)]
+    files = spark.read.parquet(*archive.inputFiles()).groupBy("_metadata.file_path").count()
+    assert max(values(files, "count")) <= (20,)
