@@ -6,6 +6,7 @@ from gridflow.operators import consumption
 from gridflow.operators.readings import flagged
 from gridflow.plans.consumption import district_consumption
 from gridflow.plans.storage import late_reading_merge
+from gridflow.plans.streams import stream_reading_dedup
 from gridflow.sources import tables
 from gridflow.stores import districts
 from gridflow.stores.raw import READING_ARCHIVE, archive_readings
@@ -108,3 +109,19 @@ def test_a_large_load_is_archived_in_small_ranges(spark, warehouse, monkeypatch)
     assert values(archive, "seq") == [(seq,) for seq in range(200)]
     files = spark.read.parquet(*archive.inputFiles()).groupBy("_metadata.file_path").count()
     assert max(values(files, "count")) <= (20,)
+
+
+def test_a_large_batch_is_sorted_only_once_to_drop_its_copies(spark, tmp_path, monkeypatch):
+    keys = [(cycle, f"M{meter}") for cycle in (1, 9, 17) for meter in range(10)]
+    rows = [
+        reading(cycle_id=cycle, meter_id=meter, received_at=at(turn))
+        for turn in (0, 2, 1)
+        for cycle, meter in keys
+    ]
+    monkeypatch.setattr(tables, "ROWS_PER_SORT", 20)
+    winners = results_of(monkeypatch, tables, "_winners")
+
+    kept = stream_reading_dedup(spark, write_tables(tmp_path, meter_readings=rows))
+
+    assert values(kept, "cycle_id", "meter_id", "received_at") == [(*key, at(2)) for key in keys]
+    assert [sorts_its_input(batch) for batch in winners] == [False]
