@@ -32,7 +32,7 @@ def drop_boilerplate(
     pages, or a small host would lose everything. Lines are compared without the white space around
     them, count once per page, and stay if they are blank. With ``count_copies`` off, equal pages of
     a host count as one, so that a text which is merely mirrored is not taken for boilerplate.
-    Giving ``groups``, from :func:`gridflow.llm.jaccard.copy_groups`, does so for near copies too:
+    Giving ``groups``, from :func:`gridflow.llm.mirrors.mirror_groups`, does so for near copies too:
     a host's pages of one group count as one page that has all their lines.
 
     Every row is a page, whatever its id, and pages with a null host form one host. A null text
