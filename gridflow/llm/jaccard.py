@@ -154,7 +154,7 @@ def _joined_forests(forests: DataFrame) -> DataFrame:
         .withColumn("node", F.array_min("roots"))
     )
     bridges = totals.select("node", F.explode("roots").alias("neighbour"))
-    components = checkpointed(connected_components(bridges))
+    components = connected_components(bridges)
     least = components.groupBy("component").agg(F.min("node").alias("least"))
     labelled = lookup_join(totals, lookup_join(components, least, ["component"]), ["node"])
     return labelled.select("original", "links", F.coalesce("least", "node").alias("label"))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.operators.joins import lookup_join
-from gridflow.session import checkpointed
+from gridflow.session import checkpointed, fresh_folder
+from gridflow.sources.files import Folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,21 +18,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That removes a fixed share of the nodes on average whatever the shape of the graph, so even a
     long chain needs a logarithmic number of passes, each on a smaller graph than the last. Nodes
     without an edge to another node are left out.
+
+    The passes hand on their results as Parquet files, whose size Spark knows. A checkpoint would
+    inherit the estimate of its joins, a product whose digits triple with every pass, and after a
+    dozen passes that one number would fill the heap.
     """
+    passes = Folder(edges.sparkSession, fresh_folder(edges.sparkSession))
     merges = []
-    links = checkpointed(_undirected(edges))
+    links = _stored(_undirected(edges), f"{passes.path}/links-0")
     while not links.isEmpty():
-        merge = checkpointed(_merge_targets(links, salt=len(merges)))
-        links = checkpointed(
-            _undirected(_follow(_follow(links, "node", merge), "neighbour", merge))
-        )
+        done = len(merges)
+        merge = _stored(_merge_targets(links, salt=done), f"{passes.path}/merge-{done}")
+        contracted = _undirected(_follow(_follow(links, "node", merge), "neighbour", merge))
+        links = _stored(contracted, f"{passes.path}/links-{done + 1}")
         merges.append(merge)
     labels = merges.pop() if merges else links.select("node", F.col("node").alias("component"))
     for merge in reversed(merges):
         labels = _follow(merge, "component", labels)
+    labels = checkpointed(labels)
+    passes.remove("")
     return labels
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = ("node", "neighbour")
     return (
