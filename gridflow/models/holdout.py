@@ -93,6 +93,11 @@ def held_out_rows(split: DataFrame) -> DataFrame:
     return split.where(is_held_out())
 
 
+def training_tasks(row_count: int, rows_worth_a_task: int) -> int:
+    light_tasks = min(_MAX_LIGHT_TASKS, math.ceil(row_count / rows_worth_a_task))
+    return max(_MIN_TASKS, light_tasks, math.ceil(row_count / _ROWS_PER_TASK))
+
+
 def in_training_layout(
     rows: DataFrame, keys: Sequence[str], row_count: int, rows_worth_a_task: int = 5_000
 ) -> DataFrame:
@@ -100,8 +105,7 @@ def in_training_layout(
 
     MLlib seeds its sampling by partition, so this is what makes a fit repeatable on any cluster.
     """
-    light_tasks = min(_MAX_LIGHT_TASKS, math.ceil(row_count / rows_worth_a_task))
-    tasks = max(_MIN_TASKS, light_tasks, math.ceil(row_count / _ROWS_PER_TASK))
+    tasks = training_tasks(row_count, rows_worth_a_task)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 

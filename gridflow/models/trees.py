@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.exact import exact_mean
 from gridflow.models.features import CATEGORIES, NUMERIC, TARGET, CategoryLevels
-from gridflow.models.holdout import SEED, in_training_layout
+from gridflow.models.holdout import SEED, in_training_layout, training_tasks
 from gridflow.operators.consumption import DISTRICT_KEY
 from gridflow.session import checkpointed
 
@@ -85,7 +85,7 @@ class TreeLoadModel:
 
 @dataclass(frozen=True)
 class TreeExamples:
-    """Training rows that have been encoded once, for any number of tree models."""
+    """Training rows that have been encoded and laid out once, for any number of tree models."""
 
     encoder: TreeEncoder
     vectors: DataFrame
@@ -96,20 +96,26 @@ class TreeExamples:
         row_count = train.count()
         encoder = TreeEncoder.fit(train, row_count)
         vectors = encoder.encode(train).select(*DISTRICT_KEY, "features", TARGET)
-        return cls(encoder, checkpointed(vectors), row_count)
+        laid_out = in_training_layout(vectors, DISTRICT_KEY, row_count, _FOREST_ROWS_WORTH_A_TASK)
+        return cls(encoder, checkpointed(laid_out), row_count)
 
     def fit_forest(self, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH) -> TreeLoadModel:
         """Fit a random forest in which every split may use every feature."""
         forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="all")
-        return self._fit(forest, _FOREST_ROWS_WORTH_A_TASK)
+        return self._fit(forest, self.vectors)
 
     def fit_boosted(self, stages: int = BOOSTING_STAGES) -> TreeLoadModel:
         """Fit gradient-boosted trees on squared error."""
         boosting = GBTRegressor(maxIter=stages, maxDepth=BOOSTING_DEPTH, stepSize=LEARNING_RATE)
-        return self._fit(boosting, _BOOSTING_ROWS_WORTH_A_TASK)
+        return self._fit(boosting, self._laid_out(_BOOSTING_ROWS_WORTH_A_TASK))
 
-    def _fit(self, estimator: Estimator, rows_worth_a_task: int) -> TreeLoadModel:
-        vectors = in_training_layout(self.vectors, DISTRICT_KEY, self.row_count, rows_worth_a_task)
+    def _laid_out(self, rows_worth_a_task: int) -> DataFrame:
+        """The stored layout serves every model, unless the set is small enough for fewer tasks."""
+        if training_tasks(self.row_count, rows_worth_a_task) == self.vectors.rdd.getNumPartitions():
+            return self.vectors
+        return in_training_layout(self.vectors, DISTRICT_KEY, self.row_count, rows_worth_a_task)
+
+    def _fit(self, estimator: Estimator, vectors: DataFrame) -> TreeLoadModel:
         estimator.setParams(
             labelCol=TARGET, maxBins=_QUANTILE_BINS, maxMemoryInMB=_STATISTICS_MB, seed=SEED
         )
