@@ -7,7 +7,8 @@ from gridflow.models import trees
 from gridflow.models.features import TARGET, feature_table
 from gridflow.models.holdout import in_training_layout
 from gridflow.operators.consumption import DISTRICT_KEY
-from tests.builders import frame, report
+from gridflow.plans.training import forecast_job
+from tests.builders import frame, report, write_tables
 from tests.compare import physical_plan
 
 REPORTS = [report(cycle_id=cycle, **{TARGET: float(cycle % 7)}) for cycle in range(60)]
@@ -61,3 +62,12 @@ def test_boosting_takes_fewer_tasks_on_a_small_set(train, fitted_on, monkeypatch
     forest, boosting = map(keys_by_task, fitted_on)
     assert (len(forest), len(boosting)) == (6, 2)
     assert boosting == keys_by_task(in_training_layout(train, DISTRICT_KEY, len(REPORTS)))
+
+
+def test_the_forecast_job_lays_its_rows_out_once(spark, tmp_path, warehouse, fitted_on):
+    data_dir = write_tables(tmp_path / "data", district_reports=REPORTS)
+
+    forecasts = forecast_job(spark, data_dir, warehouse.root, forest_depth=1, boosting_stages=1)
+
+    assert forecasts.count() == 1
+    assert [shuffles_or_sorts(rows) for rows in fitted_on] == [False, False]
