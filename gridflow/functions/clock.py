@@ -18,10 +18,6 @@ _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _WITH_OFFSET = _DATE_AND_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"
 _WITHOUT_OFFSET = _DATE_AND_TIME + r"\z"
 
-# The minutes, seconds and fraction of an ISO-8601 text, and the position at which they start.
-_PAST_THE_HOUR = r"\A\d{4}-\d\d-\d\dT\d\d:(\d\d:\d\d(?:\.\d{1,6})?)"
-_MINUTES_AT = 15
-
 # 1 January 1970 was a Thursday.
 _EPOCH_WEEKDAY = 3
 
@@ -61,26 +57,6 @@ def iso_text(instant: Column) -> Column:
     return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
-def past_the_hour(text: Column) -> Column:
-    """The digits ``MMSSffffff`` of an ISO-8601 text as a number; 0 for a text that has none.
-
-    Texts that differ in these digits alone are in the same order as their numbers.
-    """
-    found = F.regexp_extract(text, _PAST_THE_HOUR, 1)
-    digits = F.concat(found.substr(1, 2), found.substr(4, 2), found.substr(7, 6))
-    return F.rpad(digits, 10, "0").cast("bigint")
-
-
-def with_past_the_hour(text: Column, number: Column) -> Column:
-    """``text`` with ``number`` in place of the digits that ``past_the_hour`` reads, if any."""
-    width = F.length(F.regexp_extract(text, _PAST_THE_HOUR, 1))
-    digits = F.lpad(number.cast("string"), 10, "0")
-    spelt = F.concat(
-        digits.substr(1, 2), F.lit(":"), digits.substr(3, 2), F.lit("."), digits.substr(5, 6)
-    )
-    return F.overlay(text, F.left(spelt, width), _MINUTES_AT, width)
-
-
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, with their fraction and sign."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

@@ -10,13 +10,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.functions.clock import (
-    CYCLE,
-    past_the_hour,
-    seconds_between,
-    sent_at,
-    with_past_the_hour,
-)
+from gridflow.functions.clock import CYCLE, seconds_between, sent_at
+from gridflow.functions.digits import digit_mask, digit_number, with_digits
 from gridflow.functions.exact import percent
 from gridflow.operators.ordering import ROWS_PER_SORT, newest_per_key
 from gridflow.operators.readings import (
@@ -173,19 +168,20 @@ def _load_figures() -> list[Column]:
 
 
 def _subtotals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Load totals by ``keys`` and by the hour and spelling of ``timestamp``, without a sort.
+    """Load totals by ``keys`` and by the spelling of ``timestamp``, without a sort.
 
-    The timestamps of such a group differ only in some digits, which are compared as a number.
+    The timestamps of such a group differ only in their digits, which are compared as a number.
     """
-    text = F.col("timestamp")
+    text, digits = F.col("timestamp"), F.col("_digits")
     return (
-        readings.groupBy(*keys, with_past_the_hour(text, F.lit(0)).alias("_hour"))
+        readings.withColumn("_digits", digit_number(text))
+        .groupBy(*keys, digit_mask(text, digits).alias("_mask"))
         .agg(
             *_load_figures(),
-            F.max(past_the_hour(text)).alias("_past"),
+            F.max(digits).alias("_digits"),
             F.max("received_at").alias("last_received_at"),
         )
-        .withColumn("last_meter_timestamp", with_past_the_hour(F.col("_hour"), F.col("_past")))
+        .withColumn("last_meter_timestamp", with_digits(F.col("_mask"), digits))
     )
 
 

@@ -1,6 +1,7 @@
 """Batches with more rows than one task should sort: how they are planned, and what they give."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridflow.operators import consumption
 from gridflow.operators.readings import flagged
@@ -67,6 +68,48 @@ def test_many_readings_give_the_same_totals_without_being_sorted(spark, monkeypa
     assert values(totals, "cycle_id", "last_meter_timestamp") == list(enumerate(map(max, pairs)))
 
 
+def test_subtotals_do_not_grow_with_the_readings_in_any_spelling(spark, monkeypatch):
+    spellings = [
+        "2025-05-19 12:10:{:02}+00:00",
+        "2025-05-19T12:10:00.1234567{:02}Z",
+        "20250519T1210{:02}Z",
+        "17476566000{:02}",
+    ]
+    rows = [
+        reading(cycle_id=cycle, timestamp=spelling.format(turn))
+        for cycle, spelling in enumerate(spellings)
+        for turn in range(30)
+    ]
+    monkeypatch.setattr(consumption, "ROWS_PER_SORT", 10)
+    subtotals = results_of(monkeypatch, consumption, "_subtotals")
+
+    totals = consumption.load_totals(flagged(frame(spark, "meter_readings", rows)))
+
+    assert [batch.count() for batch in subtotals] == [len(spellings)]
+    last = [(cycle, spelling.format(29)) for cycle, spelling in enumerate(spellings)]
+    assert values(totals, "cycle_id", "last_meter_timestamp") == last
+
+
+def test_a_large_batch_keeps_the_greatest_of_any_two_texts_unchanged(spark, monkeypatch):
+    # Made up for the test: deliberately corrupted times, of which the last two are not UTF-8.
+    texts = [b"9" * 38, b"9" * 39, b"0" * 38 + b"1", b"000", b"007", b"-1e5", b" 1\n", b"a\x001"]
+    texts += ["٣5😀".encode(), "٣7😀".encode(), b"1\xff2", b"1\xfe3"]
+    pairs = [(first, second) for first in texts for second in texts]
+    rows = [
+        reading(cycle_id=cycle, timestamp=text.hex())
+        for cycle, pair in enumerate(pairs)
+        for text in pair
+    ]
+    readings = frame(spark, "meter_readings", rows)
+    readings = readings.withColumn("timestamp", F.unhex("timestamp").cast("string"))
+    monkeypatch.setattr(consumption, "ROWS_PER_SORT", 10)
+
+    totals = consumption.load_totals(flagged(readings))
+
+    found = totals.withColumn("last", F.lower(F.hex("last_meter_timestamp")))
+    assert values(found, "cycle_id", "last") == list(enumerate(max(pair).hex() for pair in pairs))
+
+
 def test_many_late_readings_are_merged_without_being_sorted(spark, tmp_path, monkeypatch):
     late = reading(timestamp=at().isoformat(), received_at=at(60), status="overload", voltage=220.0)
     data_dir = write_tables(tmp_path, meter_readings=[*(reading() for _ in range(19)), late])
