@@ -7,7 +7,7 @@ from gridflow.models.text import fit_classifier
 from gridflow.operators.forecasts import last_writes
 from gridflow.operators.news import prepared
 from gridflow.operators.readings import READING_KEY
-from gridflow.session import cached, spread
+from gridflow.session import cached, small_splits, spread
 from gridflow.sources.files import BATCH_BYTES
 from gridflow.sources.tables import Warehouse
 from gridflow.stores.forecasts import FORECAST_ALERTS
@@ -41,7 +41,8 @@ def stream_reading_dedup(
     """Stream readings into a table that holds one per meter and cycle, however often it came."""
     warehouse = Warehouse(spark, output)
     readings = stream_input(spark, data_dir, "meter_readings", batch_bytes)
-    supervise(start_deduplication(readings, warehouse))
+    with small_splits(spark):
+        supervise(start_deduplication(readings, warehouse))
     measures = ("energy_consumption", "voltage", "current", "status")
     stored = warehouse.log(UNIQUE_READINGS).read()
     return stored.select(*READING_KEY, "seq", "district", *measures, "received_at")

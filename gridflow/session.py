@@ -15,6 +15,10 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# This much Parquet holds about a million readings, which take some 300 MB in memory.
+_SMALL_SPLIT_BYTES = 16 * 2**20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -85,6 +89,25 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the session read files in small splits for the length of a ``with`` block.
+
+    A task that shuffles into more than 200 partitions buffers all its rows. An ordinary split of
+    whole readings does not fit, and would be spilled before it is written again for the shuffle.
+    """
+    configured = spark.conf.get(_SPLIT_SETTING)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if as_bytes(configured) <= _SMALL_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, configured)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block, unless an outer block does."""

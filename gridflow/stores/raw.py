@@ -16,7 +16,7 @@ from gridflow.schemas import (
     PAYLOADS,
     WEATHER_TOPIC,
 )
-from gridflow.session import concurrently
+from gridflow.session import concurrently, small_splits
 from gridflow.sources.messages import decode_grid_topic
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import EACH_CYCLE, TWO_HOURS, six_hours_of
@@ -66,7 +66,8 @@ def land_grid_messages(warehouse: Warehouse, messages: DataFrame, load: str) ->
 
 def archive_readings(warehouse: Warehouse, readings: DataFrame) -> None:
     """Add the readings that the archive does not hold yet, going by their ``seq``."""
-    warehouse.log(READING_ARCHIVE).append_new(readings)
+    with small_splits(warehouse.spark):
+        warehouse.log(READING_ARCHIVE).append_new(readings)
 
 
 def archive_manifest(warehouse: Warehouse) -> DataFrame:
