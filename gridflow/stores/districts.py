@@ -128,7 +128,9 @@ def add_load_totals(
     table, alerts = warehouse.keyed(DISTRICT_LOAD), warehouse.keyed(DISTRICT_ALERTS)
     if table.loads.has(load):
         return
-    with cached(totals), cached(table.matching(totals.select("cycle_id").distinct())) as stored:
+    # Only the progress of a cycle needs the districts that the totals leave alone.
+    scope = DISTRICT_KEY if expected_districts is None else ["cycle_id"]
+    with cached(totals), cached(table.matching(totals.select(*scope).distinct())) as stored:
 
         def update_dependants(revised: DataFrame) -> None:
             keys = revised.select(*DISTRICT_KEY)
@@ -164,7 +166,8 @@ def late_revisions(warehouse: Warehouse, fault_share: float = FAULT_SHARE) -> Da
     That is ``status_before``. It is null where every reading was late.
     """
     late = warehouse.keyed(LATE_READINGS).read()
-    revised = late.join(warehouse.keyed(DISTRICT_LOAD).read(), list(DISTRICT_KEY))
+    stored = warehouse.keyed(DISTRICT_LOAD).matching(late.select(*DISTRICT_KEY))
+    revised = late.join(stored, list(DISTRICT_KEY))
     without_late = revised.select(
         F.struct("*").alias("revised"),
         *((F.col(total) - F.col(late)).alias(total) for total, late in _LATE_COUNTS.items()),
