@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,22 @@ from gridflow.sources.loads import BLOCK, LOAD, Loads, block_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Deals many rows out in ranges of the given keys, each of them small enough for a task to sort.
+Cut = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 # Values of a table's partitioning column, as cycles or epoch seconds. None stands for all.
 Touched = Sequence[int | None] | None
 
 _LIVE = "live"
+_RANGE = "_range"
 _STORED = "_stored"
 
 # Rows that are spread more widely than this are matched against the whole table.
 _MAX_TOUCHED = 1_000
 
+# Drawing this many keys for each range makes the ranges even to within about 5%.
+_DRAWS_PER_RANGE = 500
+
 
 def touched_values(rows: DataFrame, column: Column | str) -> Touched:
     """The distinct values of an integer column, for reading only the folders that hold them."""
@@ -33,6 +42,34 @@ def touched_values(rows: DataFrame, column: Column | str) -> Touched:
     return [value for (value,) in found] if len(found) <= _MAX_TOUCHED else None
 
 
+def cut_by_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A cut for any keys. It reads the rows once to count them and once for the ranges' bounds."""
+    if (size := rows.count()) <= ROWS_PER_SORT:
+        return rows
+    return rows.repartitionByRange(_ranges_for(rows, size), *keys)
+
+
+def cut_by_integer_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A cut that takes both the size and the bounds from one pass over the key's only column.
+
+    ``repartitionByRange`` draws its bounds in the same way, but decodes whole rows to do so.
+    """
+    (key,) = keys
+    share = min(_DRAWS_PER_RANGE / ROWS_PER_SORT, 1.0)
+    drawn = rows.select(key).sample(share, seed=0).fillna(0).toArrow()[key].to_numpy()
+    if (size := len(drawn) / share) <= ROWS_PER_SORT:
+        return rows
+    ranges = _ranges_for(rows, size)
+    bounds = np.unique(np.quantile(drawn.astype(float), np.arange(1, ranges) / ranges)).tolist()
+    buckets = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=key, outputCol=_RANGE)
+    number = F.coalesce(F.col(_RANGE).cast("int"), F.lit(0))
+    return buckets.transform(rows).withColumn(_RANGE, number).repartitionById(ranges, _RANGE)
+
+
+def _ranges_for(rows: DataFrame, size: float) -> int:
+    return max(math.ceil(size / ROWS_PER_SORT), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Partition a table into folders of ``span`` cycles, or ``span`` seconds of a time column."""
@@ -177,12 +214,24 @@ class LogTable(_Table):
         if not self.loads.has(load):
             self._write(rows, load)
 
-    def append_new(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add one row for each key that the table does not hold yet."""
+    def append_new(
+        self,
+        rows: DataFrame,
+        load: str | None = None,
+        stored: DataFrame | None = None,
+        cut: Cut = cut_by_count,
+    ) -> None:
+        """Add one row for each key that the table does not hold yet.
+
+        A caller that has looked up the ``stored`` rows of these keys already, perhaps among others,
+        passes them.
+        """
         if self.loads.has(load):
             return
-        stored = self.read(self.touched_by(rows)).select(*self.spec.keys)
-        self._write(_winners(rows, stored, self.spec.keys, [_STORED, *self.spec.newest]), load)
+        if stored is None:
+            stored = self.read(self.touched_by(rows))
+        keys, order = self.spec.keys, [_STORED, *self.spec.newest]
+        self._write(_winners(rows, stored.select(*keys), keys, order, cut), load)
 
     def read(self, touched: Touched = None, with_load: bool = False) -> DataFrame:
         """All rows, or those of the blocks that hold the ``touched`` values."""
@@ -286,7 +335,11 @@ class KeyedTable(_Table):
 
 
 def _winners(
-    offered: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]
+    offered: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cut: Cut = cut_by_count,
 ) -> DataFrame:
     """The offered rows that are greatest in ``order`` for their key, stored rows included.
 
@@ -296,7 +349,8 @@ def _winners(
     contest = offered.withColumn(_STORED, F.lit(False)).unionByName(
         stored.withColumn(_STORED, F.lit(True)), allowMissingColumns=True
     )
-    if (ranges := math.ceil(contest.count() / ROWS_PER_SORT)) > 1:
-        cores = contest.sparkSession.sparkContext.defaultParallelism
-        contest = contest.repartitionByRange(max(ranges, cores), *keys)
-    return newest_per_key(contest, keys, order).where(~F.col(_STORED)).drop(_STORED)
+    contest = cut(contest, keys)
+    if _RANGE in contest.columns:
+        # Spark cannot tell that the key decides the range, and would shuffle the rows again.
+        keys = [*keys, _RANGE]
+    return newest_per_key(contest, keys, order).where(~F.col(_STORED)).drop(_STORED, _RANGE)

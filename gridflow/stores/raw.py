@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridflow.operators.ordering import ARRIVAL_ORDER
@@ -18,7 +18,7 @@ from gridflow.schemas import (
 )
 from gridflow.session import concurrently, small_splits
 from gridflow.sources.messages import decode_grid_topic
-from gridflow.sources.tables import TableSpec, Warehouse
+from gridflow.sources.tables import TableSpec, Warehouse, cut_by_integer_key
 from gridflow.stores.layout import EACH_CYCLE, TWO_HOURS, six_hours_of
 
 LANDED = {
@@ -65,9 +65,20 @@ def land_grid_messages(warehouse: Warehouse, messages: DataFrame, load: str) ->
 
 
 def archive_readings(warehouse: Warehouse, readings: DataFrame) -> None:
-    """Add the readings that the archive does not hold yet, going by their ``seq``."""
+    """Add the readings that the archive does not hold yet, going by their ``seq``.
+
+    The pass that looks up their blocks also finds the span of their ``seq``. No stored reading
+    outside that span can be a copy, so the archive is read only within it.
+    """
+    archive, seq, span = warehouse.log(READING_ARCHIVE), F.col("seq"), Observation()
+    observed = readings.observe(span, F.min(seq).alias("first"), F.max(seq).alias("last"))
     with small_splits(warehouse.spark):
-        warehouse.log(READING_ARCHIVE).append_new(readings)
+        touched = archive.touched_by(observed)
+        stored = archive.read(touched)
+        # Only a lookup that found blocks is sure to have passed over all the readings.
+        if touched:
+            stored = stored.where(seq.isNull() | seq.between(span.get["first"], span.get["last"]))
+        archive.append_new(readings, stored=stored, cut=cut_by_integer_key)
 
 
 def archive_manifest(warehouse: Warehouse) -> DataFrame:
