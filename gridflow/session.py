@@ -18,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 # This much Parquet holds about a million readings, which take some 300 MB in memory.
 _SMALL_SPLIT_BYTES = 16 * 2**20
+# A stored message, with its own number, time and measures, seldom takes less room than one bigint.
+_LEAST_ROW_BYTES = 8
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -89,6 +91,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    """A generous guess at the number of whole messages in ``rows``, from the size of their files.
+
+    Counting a micro-batch would decode every column of it. That is done only where a source, such
+    as a broker, does not tell its size. The guess serves to size tasks, and does not hold for joins.
+    """
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    # Spark scales even its stand-in for an unknown size by the width of the columns selected.
+    return rows.count() if size >= unknown // 1000 else size // _LEAST_ROW_BYTES
+
+
 @contextmanager
 def small_splits(spark: SparkSession) -> Iterator[None]:
     """Have the session read files in small splits for the length of a ``with`` block.

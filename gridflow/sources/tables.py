@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridflow.operators.joins import with_keys_in, without_keys_in
 from gridflow.operators.ordering import ROWS_PER_SORT, newest_per_key
 from gridflow.schemas import Schema, conform, ddl, empty_frame
-from gridflow.session import cached, fresh_folder
+from gridflow.session import cached, estimated_rows, fresh_folder
 from gridflow.sources.files import BATCH_BYTES, Folder
 from gridflow.sources.loads import BLOCK, LOAD, Loads, block_folder
 
@@ -42,9 +42,13 @@ def touched_values(rows: DataFrame, column: Column | str) -> Touched:
     return [value for (value,) in found] if len(found) <= _MAX_TOUCHED else None
 
 
-def cut_by_count(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A cut for any keys. It reads the rows once to count them and once for the ranges' bounds."""
-    if (size := rows.count()) <= ROWS_PER_SORT:
+def cut_by_count(rows: DataFrame, keys: Sequence[str], estimate: bool = False) -> DataFrame:
+    """A cut for any keys. It reads the rows once to count them and once for the ranges' bounds.
+
+    With ``estimate``, the size of their files stands in for the count.
+    """
+    size = estimated_rows(rows) if estimate else rows.count()
+    if size <= ROWS_PER_SORT:
         return rows
     return rows.repartitionByRange(_ranges_for(rows, size), *keys)
 
@@ -175,14 +179,25 @@ class _Table:
         partitions = [BLOCK, LOAD] if self.spec.blocks else [LOAD]
         return {**self._file_schema(), **dict.fromkeys(partitions, "bigint")}
 
-    def _write(self, rows: DataFrame, name: str | None, regroup: bool = False) -> int:
-        """Commit a load and return its id. ``regroup`` gathers the rows into well-sized files."""
+    def _write(
+        self,
+        rows: DataFrame,
+        name: str | None,
+        regroup: bool = False,
+        sorted_by_block: bool = False,
+    ) -> int:
+        """Commit a load and return its id. ``regroup`` gathers the rows into well-sized files.
+
+        Rows that are ``sorted_by_block`` bring that column along, and are not sorted again.
+        """
         if self.spec.stamp and self.spec.stamp not in rows.columns:
             rows = rows.withColumn(self.spec.stamp, F.current_timestamp())
-        rows = conform(rows, self._file_schema())
+        known_block = {BLOCK: "bigint"} if sorted_by_block else {}
+        rows = conform(rows, {**self._file_schema(), **known_block})
         with self.loads.committing(name) as load:
             if self.spec.blocks:
-                rows = rows.withColumns({BLOCK: self.spec.blocks.start(), LOAD: F.lit(load)})
+                block = F.col(BLOCK) if sorted_by_block else self.spec.blocks.start()
+                rows = rows.withColumns({BLOCK: block, LOAD: F.lit(load)})
                 rows = rows.hint("rebalance", BLOCK) if regroup else rows
                 rows.write.partitionBy(BLOCK, LOAD).parquet(self._folder.path, mode="append")
             else:
@@ -231,7 +246,10 @@ class LogTable(_Table):
         if stored is None:
             stored = self.read(self.touched_by(rows))
         keys, order = self.spec.keys, [_STORED, *self.spec.newest]
-        self._write(_winners(rows, stored.select(*keys), keys, order, cut), load)
+        blocks = self.spec.blocks
+        block = blocks.start() if blocks and blocks.column in keys else None
+        new = _winners(rows, stored.select(*keys), keys, order, cut, block)
+        self._write(new, load, sorted_by_block=block is not None)
 
     def read(self, touched: Touched = None, with_load: bool = False) -> DataFrame:
         """All rows, or those of the blocks that hold the ``touched`` values."""
@@ -340,11 +358,13 @@ def _winners(
     keys: Sequence[str],
     order: Sequence[str],
     cut: Cut = cut_by_count,
+    block: Column | None = None,
 ) -> DataFrame:
     """The offered rows that are greatest in ``order`` for their key, stored rows included.
 
     One shuffle settles both the repeats within a batch and those against the table. Many rows are
     cut into small ranges of keys before they are sorted, or each task would sort its whole split.
+    A ``block`` that follows from the key is added as a column, and leads the order of that sort.
     """
     contest = offered.withColumn(_STORED, F.lit(False)).unionByName(
         stored.withColumn(_STORED, F.lit(True)), allowMissingColumns=True
@@ -353,4 +373,6 @@ def _winners(
     if _RANGE in contest.columns:
         # Spark cannot tell that the key decides the range, and would shuffle the rows again.
         keys = [*keys, _RANGE]
+    if block is not None:
+        contest, keys = contest.withColumn(BLOCK, block), [BLOCK, *keys]
     return newest_per_key(contest, keys, order).where(~F.col(_STORED)).drop(_STORED, _RANGE)

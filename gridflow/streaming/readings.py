@@ -20,7 +20,7 @@ from gridflow.operators.readings import complete, fault_counts, identified
 from gridflow.operators.risk import FAULT_SHARE
 from gridflow.schemas import FAULT_COUNTS, INPUTS
 from gridflow.session import cached
-from gridflow.sources.tables import TableSpec, Warehouse
+from gridflow.sources.tables import TableSpec, Warehouse, cut_by_count
 from gridflow.stores.districts import add_punctual_then_late
 from gridflow.stores.layout import six_hours_of
 from gridflow.stores.quality import METER_SUMMARIES
@@ -141,7 +141,8 @@ def start_deduplication(
     Copies may come at any distance, so streaming state would have to keep every key for ever. Each
     batch is checked against the stored readings of its own cycles instead.
     """
-    sink = warehouse.log(UNIQUE_READINGS).append_new
+    cut = partial(cut_by_count, estimate=True)
+    sink = partial(warehouse.log(UNIQUE_READINGS).append_new, cut=cut)
     return start_flow(identified(readings), warehouse, "unique_readings", sink, interval)
 
 

@@ -46,3 +46,15 @@ def test_null_keys_copies_and_empty_batches(spark, warehouse, tmp_path, monkeypa
     kept = [(-1, "", 3), (7, "M1", 2), (8, "M1", 5)]
     assert values(table.read(), "cycle_id", "meter_id", "seq") == kept
     assert [values(table.read([cycle]), "seq") for cycle in (-1, 7, 8)] == [[(3,)], [(2,)], [(5,)]]
+
+
+def test_rows_are_counted_only_if_their_source_does_not_tell_its_size(spark, tmp_path):
+    unsized = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)], 1), "seq bigint")
+    unsized.write.parquet(path := str(tmp_path / "rows"))
+    in_files = spark.read.parquet(path)
+
+    with executed_plans(spark) as plans:
+        assert estimated_rows(in_files) >= 2
+
+    assert plans == []
+    assert estimated_rows(unsized.union(in_files)) == 4
