@@ -37,7 +37,9 @@ _ADDITIVE = (
 )
 
 
-def load_totals(flagged: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataFrame:
+def load_totals(
+    flagged: DataFrame, keys: Sequence[str] = DISTRICT_KEY, size: int | None = None
+) -> DataFrame:
     """Total the complete ones among flagged readings by ``keys``.
 
     Repeated and implausible readings count. Descriptive fields that are not keys are those of the
@@ -45,6 +47,7 @@ def load_totals(flagged: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataF
 
     Picking a text in an aggregate makes Spark sort its input. So a batch is counted first, and one
     that is too large to sort cheaply is reduced to subtotals. A stream allows only one aggregate.
+    A caller that knows roughly how many readings there are passes that ``size`` to save the count.
     """
     readings, described = complete(flagged), _described_besides(keys)
     totals = readings.groupBy(*keys).agg(
@@ -53,7 +56,7 @@ def load_totals(flagged: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataF
         F.max("timestamp").alias("last_meter_timestamp"),
         F.max("received_at").alias("last_received_at"),
     )
-    if flagged.isStreaming or flagged.count() <= ROWS_PER_SORT:
+    if flagged.isStreaming or (flagged.count() if size is None else size) <= ROWS_PER_SORT:
         return totals
     return merge_load_totals(_subtotals(readings, [*keys, *described]), keys).select(totals.columns)
 

@@ -280,6 +280,10 @@ class KeyedTable(_Table):
         """All rows, or those of the blocks that hold the ``touched`` values."""
         return self._current(self._scan(touched))
 
+    def written_keys(self) -> DataFrame:
+        """The keys of all stored rows, replaced and withdrawn ones too, which takes no shuffle."""
+        return self._scan().select(*self.spec.keys)
+
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``keys``, which has some of the key columns."""
         return self._current(with_keys_in(self._scan(self.touched_by(keys)), keys, keys.columns))

@@ -21,7 +21,7 @@ from gridflow.operators.ordering import ARRIVAL_ORDER
 from gridflow.operators.readings import CHECK_COUNTS
 from gridflow.operators.risk import FAULT_SHARE, district_status, risk_alerts
 from gridflow.schemas import FAULT_COUNTS, INPUTS, LOAD_FIGURES, PLACE
-from gridflow.session import cached
+from gridflow.session import cached, estimated_rows
 from gridflow.sources.tables import TableSpec, Warehouse
 from gridflow.stores.layout import ONE_DAY, TWO_HOURS
 
@@ -151,7 +151,8 @@ def add_punctual_then_late(
     def summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*DISTRICT_KEY).sum(*_LATE_COUNTS.values()).toDF(*counts.columns)
 
-    by_lateness = load_totals(readings.withColumn("late", arrived_late()), (*DISTRICT_KEY, "late"))
+    timed = readings.withColumn("late", arrived_late())
+    by_lateness = load_totals(timed, (*DISTRICT_KEY, "late"), estimated_rows(readings))
     with cached(by_lateness):
         punctual, late = (by_lateness.where(test).drop("late") for test in ("NOT late", "late"))
         add_load_totals(warehouse, punctual, f"{load}-punctual", fault_share=fault_share)
@@ -165,9 +166,9 @@ def late_revisions(warehouse: Warehouse, fault_share: float = FAULT_SHARE) -> Da
 
     That is ``status_before``. It is null where every reading was late.
     """
-    late = warehouse.keyed(LATE_READINGS).read()
-    stored = warehouse.keyed(DISTRICT_LOAD).matching(late.select(*DISTRICT_KEY))
-    revised = late.join(stored, list(DISTRICT_KEY))
+    late_counts = warehouse.keyed(LATE_READINGS)
+    stored = warehouse.keyed(DISTRICT_LOAD).matching(late_counts.written_keys())
+    revised = late_counts.read().join(stored, list(DISTRICT_KEY))
     without_late = revised.select(
         F.struct("*").alias("revised"),
         *((F.col(total) - F.col(late)).alias(total) for total, late in _LATE_COUNTS.items()),

@@ -1,9 +1,15 @@
-"""How much of the district table a few late readings make a merge sort."""
+"""How much a merge of late readings reads and sorts, and what it makes of odd rows."""
 
+import pytest
+
+from gridflow.operators import consumption
 from gridflow.operators.readings import flagged
 from gridflow.sources import tables
 from gridflow.stores.districts import DISTRICT_LOAD, add_punctual_then_late, late_revisions
-from tests.builders import at, frame, reading, values
+from gridflow.streaming.readings import start_late_merge
+from gridflow.streaming.runner import supervise
+from tests.builders import Feed, at, frame, reading, values
+from tests.compare import physical_plan
 
 
 def test_only_the_revised_districts_are_sorted(spark, warehouse, monkeypatch):
@@ -24,3 +30,22 @@ def test_only_the_revised_districts_are_sorted(spark, warehouse, monkeypatch):
     assert sorted_districts == {("South",)}
     stored = values(warehouse.keyed(DISTRICT_LOAD).read(), "district", "total_meters")
     assert stored == [("North", 1), ("South", 2), ("West", 1)]
+
+
+@pytest.mark.parametrize("rows_per_sort", [consumption.ROWS_PER_SORT, 2])
+def test_batches_with_nulls_and_copies_are_read_once(
+    spark, warehouse, tmp_path, monkeypatch, rows_per_sort
+):
+    monkeypatch.setattr(consumption, "ROWS_PER_SORT", rows_per_sort)
+    feed = Feed(spark, tmp_path, "meter_readings")
+    late = reading(timestamp=at().isoformat(), received_at=at(60), status="overload")
+    incomplete = [{**late, name: None} for name in ("cycle_id", "district", "timestamp")]
+
+    for batch in ([], [reading(), late, late, *incomplete], [late]):
+        supervise(flow := start_late_merge(flagged(feed.deliver(batch)), warehouse))
+        assert sum(progress["numInputRows"] for progress in flow.recentProgress) == len(batch)
+
+    revised = late_revisions(warehouse)
+    assert physical_plan(revised).count("Window [") == 2
+    figures = ("late_readings", "total_meters", "status_before", "district_status")
+    assert values(revised, *figures) == [(3, 4, "normal", "overload_risk")]
