reading_archive_append: sample a load while looking up its blocks

Symptom: Every load after the first was read three times.
Evidence: On 0.57 million readings the job read 4,902,181 rows in 19 scans. Finding a load's blocks and sampling its keys were separate passes.
Fix: Draw the sample in the pass that finds the blocks, so that only stored keys are read for the range bounds.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1748 -> 992 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.27 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 5670 -> 4184 s, shuffle 22.53 -> 22.64 GB, spill 0.00 -> 0.00 GB, read 29.03 -> 19.83 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 1171 -> 1237 s, shuffle 4.08 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -53,14 +53,20 @@ def cut_by_count(rows: DataFrame, keys: Sequence[str], estimate: bool = False) -
     return rows.repartitionByRange(_ranges_for(rows, size), *keys)
 
 
-def cut_by_integer_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cut_by_integer_key(
+    rows: DataFrame, keys: Sequence[str], offered_draw: Sequence[int] | None = None
+) -> DataFrame:
     """A cut that takes both the size and the bounds from one pass over the key's only column.
 
-    ``repartitionByRange`` draws its bounds in the same way, but decodes whole rows to do so.
+    ``repartitionByRange`` draws its bounds in the same way, but decodes whole rows to do so. A
+    caller that has gathered ``drawn_key`` over the offered rows passes that ``offered_draw``, and
+    only the stored rows are read.
     """
     (key,) = keys
-    share = min(_DRAWS_PER_RANGE / ROWS_PER_SORT, 1.0)
-    drawn = rows.select(key).sample(share, seed=0).fillna(0).toArrow()[key].to_numpy()
+    share = _drawn_share()
+    undrawn = rows if offered_draw is None else rows.where(F.col(_STORED))
+    drawn = undrawn.select(key).sample(share, seed=0).fillna(0).toArrow()[key].to_numpy()
+    drawn = np.append(drawn, offered_draw or [])
     if (size := len(drawn) / share) <= ROWS_PER_SORT:
         return rows
     ranges = _ranges_for(rows, size)
@@ -70,6 +76,15 @@ def cut_by_integer_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return buckets.transform(rows).withColumn(_RANGE, number).repartitionById(ranges, _RANGE)
 
 
+def drawn_key(key: str) -> Column:
+    """An integer key in the random share of rows that bounds are drawn from, and null elsewhere."""
+    return F.when(F.rand(seed=0) < _drawn_share(), F.coalesce(key, F.lit(0)))
+
+
+def _drawn_share() -> float:
+    return min(_DRAWS_PER_RANGE / ROWS_PER_SORT, 1.0)
+
+
 def _ranges_for(rows: DataFrame, size: float) -> int:
     return max(math.ceil(size / ROWS_PER_SORT), rows.sparkSession.sparkContext.defaultParallelism)
 

@@ -18,7 +18,7 @@ from gridflow.schemas import (
 )
 from gridflow.session import concurrently, small_splits
 from gridflow.sources.messages import decode_grid_topic
-from gridflow.sources.tables import TableSpec, Warehouse, cut_by_integer_key
+from gridflow.sources.tables import TableSpec, Warehouse, cut_by_integer_key, drawn_key
 from gridflow.stores.layout import EACH_CYCLE, TWO_HOURS, six_hours_of
 
 LANDED = {
@@ -68,17 +68,25 @@ def archive_readings(warehouse: Warehouse, readings: DataFrame) -> None:
     """Add the readings that the archive does not hold yet, going by their ``seq``.
 
     The pass that looks up their blocks also finds the span of their ``seq``. No stored reading
-    outside that span can be a copy, so the archive is read only within it.
+    outside that span can be a copy, so the archive is read only within it. The same pass draws the
+    sample by which the readings are cut into ranges.
     """
     archive, seq, span = warehouse.log(READING_ARCHIVE), F.col("seq"), Observation()
-    observed = readings.observe(span, F.min(seq).alias("first"), F.max(seq).alias("last"))
+    observed = readings.withColumn("_drawn", drawn_key("seq")).observe(
+        span,
+        F.min(seq).alias("first"),
+        F.max(seq).alias("last"),
+        F.collect_list("_drawn").alias("draw"),
+    )
     with small_splits(warehouse.spark):
         touched = archive.touched_by(observed)
-        stored = archive.read(touched)
+        stored, cut = archive.read(touched), cut_by_integer_key
         # Only a lookup that found blocks is sure to have passed over all the readings.
         if touched:
-            stored = stored.where(seq.isNull() | seq.between(span.get["first"], span.get["last"]))
-        archive.append_new(readings, stored=stored, cut=cut_by_integer_key)
+            found = span.get
+            stored = stored.where(seq.isNull() | seq.between(found["first"], found["last"]))
+            cut = partial(cut, offered_draw=found["draw"])
+        archive.append_new(readings, stored=stored, cut=cut)
 
 
 def archive_manifest(warehouse: Warehouse) -> DataFrame:

@@ -88,3 +88,20 @@ def test_micro_batches_can_be_archived(spark, warehouse, archive, tmp_path):
 
     assert flow.awaitTermination(60)
     assert values(warehouse.log(READING_ARCHIVE).read(), "seq") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("rows_per_sort", [tables.ROWS_PER_SORT, 10])
+def test_a_load_is_read_once_to_plan_and_once_to_store(
+    spark, warehouse, archive, tmp_path, monkeypatch, rows_per_sort
+):
+    monkeypatch.setattr(tables, "ROWS_PER_SORT", rows_per_sort)
+    archive([reading(seq=1)])
+    rows = [reading(seq=seq) for seq in (None, None, 2, *range(30))]
+    stream = Feed(spark, tmp_path, "meter_readings").deliver(rows)
+
+    flow = start_flow(stream, warehouse, "raw", lambda load, _: archive_readings(warehouse, load))
+
+    assert flow.awaitTermination(60)
+    assert sum(batch["numInputRows"] for batch in flow.recentProgress) == 2 * len(rows)
+    stored = values(warehouse.log(READING_ARCHIVE).read(), "seq")
+    assert stored == [(seq,) for seq in (None, *range(30))]
